@@ -14,6 +14,7 @@ from dawnpost.sources.outputs import KeyedTable
 from dawnpost.sources.tables import Tables
 
 JOURNAL_KEY = ["user_id", "report_date"]
+_ANY_DAY = date(2000, 1, 1)
 _LINE_COUNTS = {
     "n_events": "day_events",
     "n_completed": "completed_tasks",
@@ -74,7 +75,7 @@ def reissue(spark: SparkSession, input_folder: str, archive_folder: str) -> Data
 
     stale = scratch.stage(late_days(tables.completions, tables.activity_log, located))
     dates = sorted(row.local_date for row in stale.select("local_date").distinct().collect())
-    first, last = (dates[0], dates[-1]) if dates else (date.min, date.min)
+    first, last = (dates[0], dates[-1]) if dates else (_ANY_DAY, _ANY_DAY)
     partitions = [(day,) for day in dates]
 
     rebuilt = _archive_rows(tables, Days.between(located, first, last).of_dates(stale))

@@ -4,7 +4,8 @@ import pytest
 
 from dawnpost.session import build_session
 from dawnpost.skew import GROUP_ROWS_SETTING
-from tests.support import settings
+from tests.awkward import AwkwardTables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,26 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_rows(spark):
+    return AwkwardTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_rows, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Make groups of a few rows count as large, and keep their ranges in separate tasks."""

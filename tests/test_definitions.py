@@ -9,10 +9,35 @@ from tests.support import assert_matches, database
 QUERIES = queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
 
+# The queries that treat large groups differently from small ones.
+ORDERED = """
+    activity_minutes activity_sessions activity_switches agenda_timeline calendar_clashes
+    completed_today completion_context due_task_lists journal_events project_history
+    project_tree_rollup stream_activity_sessions stream_completion_effort week_ahead_agenda
+""".split()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+
+def check(spark, data_dir, name):
     expected = database(data_dir).sql(definition(name))
     assert len(expected) > 0
     assert_matches(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_sample_tables(spark, sample_dir, name):
+    check(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_with_groups_cut_into_ranges(spark, awkward_dir, tiny_tasks, name):
+    check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
