@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import computed_once
 from dawnpost.functions.display import text_or_null
 
 # Spark writes JSON times to the millisecond unless told otherwise.
@@ -43,8 +44,5 @@ def decode(rows: DataFrame, schema: str) -> DataFrame:
     )
     numbers_as_text = re.sub(r"\b(bigint|double)\b", "string", schema)
     by_value = F.try_variant_get(F.try_parse_json("parsed.mistyped"), "$.body", numbers_as_text)
-    return (
-        rows.withColumn("parsed", parsed)
-        .withColumn("body", F.coalesce(by_value.try_cast(schema), "parsed.body"))
-        .drop("parsed")
-    )
+    body = F.coalesce(by_value.try_cast(schema), "parsed.body")
+    return computed_once(rows.withColumn("parsed", parsed), body=body).drop("parsed")

@@ -58,7 +58,7 @@ def backfill(
     gaps = [list(run) for done, run in groupby(wanted, lambda d: str(d) in finished) if not done]
     for step in (step for gap in gaps for step in batched(gap, days_per_step)):
         finished.update(map(str, step))
-        rows = _archive_rows(tables, Days.between(located, step[0], step[-1]))
+        rows = _archive_rows(tables, Days.between(located, step[0], step[-1]).staged())
         archive.upsert(rows, finished_days=sorted(finished))
     return archive.read([(day,) for day in wanted])
 

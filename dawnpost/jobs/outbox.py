@@ -11,10 +11,11 @@ from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs.sync import current_labels, current_projects
 from dawnpost.operators.days import Days, located_users, today
 from dawnpost.operators.digests import agendas, journals
+from dawnpost.session import side_by_side
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.schemas import FEEDS
-from dawnpost.sources.snapshots import rejection
+from dawnpost.sources.snapshots import sorted_by_feed
 from dawnpost.sources.tables import Tables
 
 KINDS = ("agenda", "journal")
@@ -52,15 +53,12 @@ class Outbox:
         messages = {kind: rows.select(*_MESSAGE) for kind, rows in digests.items()}
         self._replace(self.messages, as_of, messages)
 
-    def write_unusable(self, as_of: datetime, kinds: Sequence[str], snapshots: DataFrame) -> None:
-        """Record the responses that a run had to do without, and those of unknown feeds."""
-
-        def unusable(needed: list[str]) -> DataFrame:
-            concerned = ~F.col("feed").isin([feed for feed in FEEDS if feed not in needed])
-            judged = snapshots.where(concerned).withColumn("reason", rejection(needed))
-            return judged.dropna(subset="reason").distinct()
-
-        self._replace(self.set_aside, as_of, {kind: unusable(_FEEDS[kind]) for kind in kinds})
+    def write_unusable(self, as_of: datetime, kinds: Sequence[str], judged: DataFrame) -> None:
+        """Record the responses that each kind had to do without, and those of unknown feeds."""
+        rejected = judged.where(F.col("usable_as") == "nothing").drop("usable_as").distinct()
+        feed = F.col("feed")
+        missed = {k: rejected.where(feed.isin(_FEEDS[k]) | ~feed.isin(*FEEDS)) for k in kinds}
+        self._replace(self.set_aside, as_of, missed)
 
     def read(self, as_of: datetime, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The messages of one run."""
@@ -82,14 +80,32 @@ def _check_kinds(kinds: Sequence[str]) -> None:
 
 
 def _digests(
-    tables: Tables, as_of: datetime, kinds: Sequence[str], time_reports: DataFrame | None = None
+    tables: Tables, days: Days, kinds: Sequence[str], time_reports: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    days = today(tables, as_of)
     builders = {
         "agenda": lambda: agendas(tables, days),
         "journal": lambda: journals(tables, days, time_reports),
     }
-    return {kind: builders[kind]() for kind in kinds}
+    built = side_by_side(tables.spark, *(builders[kind] for kind in kinds))
+    return dict(zip(kinds, built, strict=True))
+
+
+def _fetched_tables(stored: Tables, snapshots: DataFrame, kinds: Sequence[str]) -> Tables:
+    """The tables that the given kinds read, with fetched records in the place of stored ones."""
+    tables = stored.replacing(
+        calendars=feeds.scan_calendars(snapshots),
+        calendar_events=feeds.scan_calendar_events(snapshots),
+        projects=current_projects(stored.projects, snapshots),
+    )
+    if "agenda" in kinds:
+        tables = tables.replacing(
+            forecasts=feeds.scan_forecasts(snapshots),
+            tasks=feeds.scan_tasks(snapshots),
+            task_labels=current_labels(stored.task_labels, snapshots),
+        )
+    if "journal" in kinds:
+        tables = tables.replacing(completions=feeds.scan_completions(snapshots))
+    return tables
 
 
 def publish(
@@ -104,7 +120,7 @@ def publish(
     tables = Tables(spark, input_folder)
     tables.check(*dict.fromkeys(name for kind in kinds for name in _STORED_TABLES[kind]))
     outbox = Outbox(spark, outbox_folder)
-    outbox.write(as_of, _digests(tables, as_of, kinds))
+    outbox.write(as_of, _digests(tables, today(tables, as_of).staged(), kinds))
     return outbox.read(as_of, kinds)
 
 
@@ -122,20 +138,18 @@ def publish_fetched(
     """
     _check_kinds(kinds)
     stored = Tables(spark, input_folder)
-    snapshots = stored.feed_snapshots
-    fetched = stored.replacing(
-        forecasts=feeds.scan_forecasts(snapshots),
-        calendars=feeds.scan_calendars(snapshots),
-        calendar_events=feeds.scan_calendar_events(snapshots),
-        tasks=feeds.scan_tasks(snapshots),
-        completions=feeds.scan_completions(snapshots),
-        projects=current_projects(stored.projects, snapshots),
+    needed = sorted({feed for kind in kinds for feed in _FEEDS[kind]})
+    snapshots, days = side_by_side(
+        spark, lambda: sorted_by_feed(stored.feed_snapshots, needed), today(stored, as_of).staged
     )
-    if "agenda" in kinds:
-        fetched = fetched.replacing(task_labels=current_labels(stored.task_labels, snapshots))
     outbox = Outbox(spark, outbox_folder)
-    outbox.write_unusable(as_of, kinds, snapshots)
-    outbox.write(as_of, _digests(fetched, as_of, kinds, feeds.scan_activity_report(snapshots)))
+
+    def write_messages() -> None:
+        reports = feeds.scan_activity_report(snapshots) if "journal" in kinds else None
+        fetched = _fetched_tables(stored, snapshots, kinds)
+        outbox.write(as_of, _digests(fetched, days, kinds, reports))
+
+    side_by_side(spark, write_messages, lambda: outbox.write_unusable(as_of, kinds, snapshots))
     return outbox.read(as_of, kinds)
 
 
@@ -166,7 +180,7 @@ def schedule_agendas(
     can pick up each wave as its time comes. Running a date again replaces only that date.
     """
     tables = Tables(spark, input_folder)
-    days = Days.at_local_time(located_users(tables), day, clock)
+    days = Days.at_local_time(located_users(tables), day, clock).staged()
     compact = F.translate(F.col("as_of_utc").cast("string").substr(1, 19), " -:", "T")
     messages = agendas(tables, days).withColumns(
         {"send_date": F.lit(day), "send_at": F.concat(compact, F.lit("Z"))}

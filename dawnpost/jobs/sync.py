@@ -13,9 +13,10 @@ from dawnpost import scratch
 from dawnpost.operators.changes import event_changes, refreshed_lists, task_changes
 from dawnpost.operators.completions import COMPLETION_KEY
 from dawnpost.operators.events import EVENT_KEY
+from dawnpost.operators.projects import project_history
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import KeyedTable, OutputTable
-from dawnpost.sources.snapshots import answered_users
+from dawnpost.sources.snapshots import AGE, answered_users, usable
 from dawnpost.sources.tables import Tables
 
 
@@ -94,3 +95,19 @@ def merge_completions(spark: SparkSession, input_folder: str, copy_folder: str)
     fetched = feeds.scan_completions(tables.feed_snapshots)
     copy.append_new(fetched.withColumn("origin", F.lit("feed")), COMPLETION_KEY)
     return copy.read()
+
+
+def record_project_history(
+    spark: SparkSession, input_folder: str, history_folder: str
+) -> DataFrame:
+    """Bring the table `versions` of project names and positions up to date, and return it.
+
+    Raw responses expire and can arrive out of order, so every usable project list is kept in the
+    table `lists`, and the versions are derived from all of them.
+    """
+    fetched = usable(Tables(spark, input_folder).feed_snapshots, "projects")
+    lists = OutputTable(spark, f"{history_folder}/lists")
+    lists.append_new(fetched.select("user_id", *AGE, "payload"), ["snapshot_id"])
+    versions = OutputTable(spark, f"{history_folder}/versions")
+    versions.replace(project_history(lists.read()))
+    return versions.read()

@@ -1,66 +1,95 @@
-"""Fitting each model on the input tables, saving it to a new folder, and applying it."""
+"""Applying each model to the input tables.
 
+A job uses the model last saved in its folder. If there is none, or `refit` asks for it, it first
+fits one and saves it there.
+"""
+
+import uuid
+from collections.abc import Callable
 from datetime import date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnpost import scratch
 from dawnpost.models import rhythms, task_done, task_project, tracked_time, work_label
+from dawnpost.models.linear import LinearModel
+from dawnpost.models.task_project import ProjectModel
 from dawnpost.operators.activity import daily_tracked_time
 from dawnpost.operators.days import located_users, today
+from dawnpost.sources.folders import Folder
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.tables import Tables
 
 
-def predict_work_label(spark: SparkSession, input_folder: str, model_folder: str) -> DataFrame:
-    """Score every task as work or not. The model loads with `PipelineModel.load`."""
+def _saved_model(
+    spark: SparkSession, model_folder: str, refit: bool, fit_into: Callable[[str], None]
+) -> str:
+    """The path of the model to use. A fit only counts once it has been saved completely."""
+    folder = Folder(spark, model_folder)
+    name = None if refit else folder.read_last("*.fitted")
+    if name is None:
+        name = f"fit-{uuid.uuid4().hex[:8]}"
+        fit_into(f"{model_folder}/{name}")
+        folder.create(f"{len(folder.matching('*.fitted')) + 1:08d}.fitted", name)
+    return f"{model_folder}/{name}"
+
+
+def predict_work_label(
+    spark: SparkSession, input_folder: str, model_folder: str, refit: bool = False
+) -> DataFrame:
+    """Score every task as work or not."""
     tables = Tables(spark, input_folder)
     tasks = scratch.checkpoint(work_label.examples(tables.tasks, tables.task_labels))
-    model = work_label.fit(tasks)
-    model.save(model_folder)
-    return work_label.score(model, tasks)
+    path = _saved_model(spark, model_folder, refit, lambda new: work_label.fit(tasks).save(new))
+    return work_label.score(PipelineModel.load(path), tasks)
 
 
-def suggest_task_project(spark: SparkSession, input_folder: str, model_folder: str) -> DataFrame:
-    """Suggest a project for every task. The model loads with `ProjectModel.load`."""
+def suggest_task_project(
+    spark: SparkSession, input_folder: str, model_folder: str, refit: bool = False
+) -> DataFrame:
+    """Suggest one of the user's current projects for every task."""
     tables = Tables(spark, input_folder)
     tasks = scratch.stage(task_project.examples(tables.tasks, tables.projects))
-    task_project.ProjectModel.fit(tasks, tables.projects).save(model_folder)
-    return task_project.ProjectModel.load(spark, model_folder).suggest(tasks)
+    path = _saved_model(spark, model_folder, refit, lambda new: ProjectModel.fit(tasks).save(new))
+    return ProjectModel.load(spark, path).suggest(tasks, tables.projects)
 
 
 def predict_task_done(
-    spark: SparkSession, as_of: datetime, input_folder: str, model_folder: str
+    spark: SparkSession, as_of: datetime, input_folder: str, model_folder: str, refit: bool = False
 ) -> DataFrame:
-    """Score the tasks on everybody's agenda. The model loads with `LinearModel.load`."""
+    """Score the tasks on everybody's agenda by how likely they are to get done."""
     tables = Tables(spark, input_folder)
-    days = today(tables, as_of)
-    tasks = scratch.checkpoint(task_done.examples(tables, days))
-    model = task_done.fit(tasks)
-    model.save(spark, model_folder)
-    return task_done.score(model, tasks)
+    tasks = scratch.checkpoint(task_done.examples(tables, today(tables, as_of)))
+    path = _saved_model(
+        spark, model_folder, refit, lambda new: task_done.fit(tasks).save(spark, new)
+    )
+    return task_done.score(LinearModel.load(spark, path), tasks)
 
 
 def predict_tracked_time(
-    spark: SparkSession, first: date, last: date, input_folder: str, model_folder: str
+    spark: SparkSession,
+    first: date,
+    last: date,
+    input_folder: str,
+    model_folder: str,
+    refit: bool = False,
 ) -> DataFrame:
-    """Learn from the days before `first`, and predict each day up to `last` from those before it.
-
-    The model loads with `LinearModel.load`.
-    """
+    """Predict each day from `first` to `last`, with a model of the days before `first`."""
     tables = Tables(spark, input_folder)
-    located = located_users(tables)
-    daily = daily_tracked_time(tables.activity_log, located)
+    daily = daily_tracked_time(tables.activity_log, located_users(tables))
     days = scratch.checkpoint(tracked_time.examples(daily, first, last))
-    model = tracked_time.fit(days, before=first)
-    model.save(spark, model_folder)
-    return tracked_time.predict(model, days, first)
+    path = _saved_model(
+        spark, model_folder, refit, lambda new: tracked_time.fit(days, first).save(spark, new)
+    )
+    return tracked_time.predict(LinearModel.load(spark, path), days, first)
 
 
-def cluster_daily_rhythms(spark: SparkSession, input_folder: str, model_folder: str) -> DataFrame:
-    """Give every user who tracks time a rhythm. The mean profiles are saved as Parquet."""
+def cluster_daily_rhythms(spark: SparkSession, input_folder: str, rhythms_folder: str) -> DataFrame:
+    """Cluster the users anew, and replace the table of the clusters' mean profiles."""
     tables = Tables(spark, input_folder)
-    located = located_users(tables)
-    users = scratch.checkpoint(rhythms.profiles(tables.activity_log, located))
+    users = scratch.checkpoint(rhythms.profiles(tables.activity_log, located_users(tables)))
     members = rhythms.assign(rhythms.fit(users), users)
-    rhythms.mean_profiles(members).write.parquet(model_folder)
-    return rhythms.with_distances(members, spark.read.parquet(model_folder))
+    means = OutputTable(spark, rhythms_folder)
+    means.replace(rhythms.mean_profiles(members))
+    return rhythms.with_distances(members, means.read())

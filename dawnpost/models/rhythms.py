@@ -15,10 +15,11 @@ _HOURS = range(24)
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
 _USERS_PER_TASK = 200_000
+_MIN_TASKS = 8
 
 
 def profiles(activity_log: DataFrame, located: DataFrame) -> DataFrame:
-    """Per user with a span: `tracked_seconds`, their `profile` of 24 hourly shares, and its peak."""
+    """Per user with a span: `tracked_seconds`, a `profile` of 24 hourly shares, and its peak."""
     hour = F.hour(local_time(F.col("ts_utc"), F.col("tz")))
     by_hour = F.col("by_hour")
     totals = F.transform(F.lit(list(_HOURS)), lambda h: F.zeroifnull(F.try_element_at(by_hour, h)))
@@ -41,20 +42,23 @@ def profiles(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     )
 
 
-def fit(users: DataFrame, n_rhythms: int = N_RHYTHMS) -> list[list[float]]:
-    """The centres of up to `n_rhythms` clusters of profiles, the earliest peak first."""
-    n_users = users.count()
-    if n_users == 0:
-        return []
+def _k_means(users: DataFrame, n_rhythms: int) -> list[list[float]]:
     # The seeded start samples rows by their position, so that is fixed first.
+    n_tasks = max(users.count() // _USERS_PER_TASK, _MIN_TASKS)
     points = scratch.checkpoint(
-        users.repartition(n_users // _USERS_PER_TASK + 1, "user_id")
+        users.repartition(n_tasks, "user_id")
         .sortWithinPartitions("user_id")
         .select(array_to_vector("profile").alias("features"))
     )
     fits = [KMeans(k=n_rhythms, seed=seed, maxIter=100, tol=1e-5).fit(points) for seed in _SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = [centre.round(9).tolist() for centre in best.clusterCenters()]
+    return [centre.round(9).tolist() for centre in best.clusterCenters()]
+
+
+def fit(users: DataFrame, n_rhythms: int = N_RHYTHMS) -> list[list[float]]:
+    """The centres of up to `n_rhythms` clusters of profiles, the earliest peak first."""
+    few = [row.profile for row in users.select("profile").distinct().take(n_rhythms + 1)]
+    centres = few if len(few) <= n_rhythms else _k_means(users, n_rhythms)
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
 
 
@@ -70,7 +74,8 @@ def assign(centres: list[list[float]], users: DataFrame) -> DataFrame:
         lambda centre: _squared_distance(F.col("profile"), centre),
     )
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return users.withColumn("distances", distances).withColumn("cluster_id", nearest).drop("distances")
+    measured = users.withColumn("distances", distances)
+    return measured.withColumn("cluster_id", nearest).drop("distances")
 
 
 def mean_profiles(members: DataFrame) -> DataFrame:
@@ -78,7 +83,9 @@ def mean_profiles(members: DataFrame) -> DataFrame:
     # Decimal sums come out the same in whatever order tasks finish.
     shares = (F.col("profile")[hour].cast("decimal(19,18)") for hour in _HOURS)
     mean = F.array(*(F.avg(share).cast("double") for share in shares))
-    return members.groupBy("cluster_id").agg(F.count("*").alias("n_users"), mean.alias("mean_profile"))
+    return members.groupBy("cluster_id").agg(
+        F.count("*").alias("n_users"), mean.alias("mean_profile")
+    )
 
 
 def with_distances(members: DataFrame, means: DataFrame) -> DataFrame:

@@ -2,24 +2,30 @@
 
 The model is three tables. `by_name` says which project names a word points to across all users,
 which helps people who have filed little; `by_user` says which of a user's own projects it points
-to, which covers names that nobody else uses; and `projects` holds each project's popularity with
-its owner. A word only points to where a fair share of its tasks went, so a task is never compared
+to, which covers names that nobody else uses; and `popularity` says how much each project is
+used. A word only points to where a fair share of its tasks went, so a task is never compared
 with all of its user's projects.
 """
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.words import words
 from dawnpost.models import holdout
 from dawnpost.operators.tasks import PROJECT_KEY, TASK_KEY
+from dawnpost.session import side_by_side
 from dawnpost.skew import first_per_key, lookup
 
 # The part of a word's tasks that must have gone to one place for the word to point there.
 _MIN_SHARE = 0.01
+# By how much a word must raise the odds of a name. This silences words like "check", which go
+# with every name.
+_MIN_LIFT = 2
 # Tasks added to every word's count, so that a word seen once or twice says little.
 _DOUBT = 3
 # The weight of a user's own habits and of a project's popularity; the names' weight is 1.
@@ -49,33 +55,40 @@ def examples(tasks: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def _pointers(uses: DataFrame, clue: list[str], target: str, weight: float) -> DataFrame:
+def _odds(share: Column) -> Column:
+    return F.try_divide(share, 1 - share)
+
+
+def _pointers(uses: DataFrame, clue: list[str], target: str) -> DataFrame:
     counts = uses.groupBy(*clue, target).agg(F.sum("count").alias("count"))
     totals = uses.groupBy(*clue).agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + _DOUBT)
     pointing = lookup(counts, totals, clue).where(share >= _MIN_SHARE)
-    return pointing.select(*clue, target, _points(weight * share))
+    return pointing.select(*clue, target, share.alias("share"))
 
 
 @dataclass(frozen=True)
 class ProjectModel:
     by_name: DataFrame
     by_user: DataFrame
-    projects: DataFrame
+    popularity: DataFrame
 
     @classmethod
-    def fit(cls, tasks: DataFrame, projects: DataFrame) -> "ProjectModel":
+    def fit(cls, tasks: DataFrame) -> "ProjectModel":
         """Learn from the training examples."""
         filed = tasks.where(holdout.is_train())
-        uses = scratch.checkpoint(
-            filed.withColumn("word", F.explode("words")).groupBy(*PROJECT_KEY, "name", "word").count()
-        )
-        popularity = _points(_POPULARITY_WEIGHT * F.log1p(F.zeroifnull("count")))
-        counted = _named(projects).join(filed.groupBy(*PROJECT_KEY).count(), PROJECT_KEY, "left")
+        used = filed.withColumn("word", F.explode("words"))
+        uses = scratch.checkpoint(used.groupBy(*PROJECT_KEY, "name", "word").count())
+
+        share, usual_share = F.col("share"), F.col("count") / max(filed.count(), 1)
+        is_telling = _odds(share) >= _MIN_LIFT * _odds(usual_share)
+        by_name = lookup(_pointers(uses, ["word"], "name"), filed.groupBy("name").count(), ["name"])
+        by_user = _pointers(uses, ["user_id", "word"], "project_id")
+        popularity = _points(_POPULARITY_WEIGHT * F.log1p(F.count("*")))
         return cls(
-            by_name=_pointers(uses, ["word"], "name", 1.0),
-            by_user=_pointers(uses, ["user_id", "word"], "project_id", _OWN_WEIGHT),
-            projects=counted.select(*PROJECT_KEY, "name", popularity),
+            by_name=by_name.where(is_telling).select("word", "name", _points(share)),
+            by_user=by_user.select(*PROJECT_KEY, "word", _points(_OWN_WEIGHT * share)),
+            popularity=filed.groupBy(*PROJECT_KEY).agg(popularity),
         )
 
     @classmethod
@@ -83,10 +96,13 @@ class ProjectModel:
         return cls(*(spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)))
 
     def save(self, path: str) -> None:
-        for table in fields(self):
-            getattr(self, table.name).write.parquet(f"{path}/{table.name}")
+        writes = (
+            partial(getattr(self, table.name).write.parquet, f"{path}/{table.name}")
+            for table in fields(self)
+        )
+        side_by_side(self.by_name.sparkSession, *writes)
 
-    def suggest(self, tasks: DataFrame) -> DataFrame:
+    def suggest(self, tasks: DataFrame, projects: DataFrame) -> DataFrame:
         """The examples of users who have a project, each with `suggested_project_id`.
 
         If no word points anywhere, that is the user's most used project.
@@ -94,23 +110,24 @@ class ProjectModel:
         task = [*TASK_KEY, "split", "filed_under"]
         tasks = tasks.withColumnRenamed("project_id", "filed_under").select(*task, "words")
         clues = tasks.select(*task, F.explode("words").alias("word"))
+        projects = scratch.stage(
+            _named(projects).join(self.popularity, PROJECT_KEY, "left").fillna(0, ["points"])
+        )
         most_used = [F.desc("points"), "project_id"]
-        favourites = first_per_key(self.projects, ["user_id"], most_used)
-        namesakes = first_per_key(self.projects, ["user_id", "name"], most_used).drop("points")
-
-        vote = [*task, "project_id", "points"]
-        votes = (
-            lookup(clues.join(self.by_name, "word"), namesakes, ["user_id", "name"])
-            .select(*vote)
-            .union(clues.join(self.by_user, ["user_id", "word"]).select(*vote))
-            .union(lookup(tasks, favourites.withColumn("points", F.lit(0)), ["user_id"]).select(*vote))
+        favourites = first_per_key(projects, ["user_id"], most_used)
+        namesakes = first_per_key(projects, ["user_id", "name"], most_used).drop("points")
+
+        votes = pooled(
+            lookup(clues.join(self.by_name, "word"), namesakes, ["user_id", "name"]),
+            clues.join(self.by_user, ["user_id", "word"]),
+            lookup(tasks, favourites.withColumn("points", F.lit(0)), ["user_id"]),
         )
-        total = F.col("votes") + F.col("points")
+        best = F.min_by("project_id", F.struct(-F.col("votes") - F.col("points"), "project_id"))
         return (
             votes.groupBy(*task, "project_id")
             .agg(F.sum("points").alias("votes"))
-            .join(self.projects, PROJECT_KEY)
+            .join(projects, PROJECT_KEY)
             .groupBy(*task)
-            .agg(F.min_by("project_id", F.struct(-total, "project_id")).alias("suggested_project_id"))
+            .agg(best.alias("suggested_project_id"))
             .withColumnRenamed("filed_under", "project_id")
         )

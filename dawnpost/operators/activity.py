@@ -40,7 +40,7 @@ def span_rows(activity_log: DataFrame) -> DataFrame:
 
 def local_spans(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     """The spans of located users, with `tz` and `local_date`."""
-    return with_local_date(span_rows(activity_log), located, "ts_utc").distinct()
+    return with_local_date(span_rows(activity_log).distinct(), located, "ts_utc")
 
 
 def activity_order() -> list[Column]:

@@ -6,6 +6,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
+from dawnpost.functions.columns import computed_once
 from dawnpost.functions.instants import from_local, instant, known_zone, local_date, naive_utc
 from dawnpost.sources.tables import Tables
 
@@ -23,7 +25,7 @@ def resolve_locations(users: DataFrame, locations: DataFrame) -> DataFrame:
     no digest.
     """
     chosen = locations.join(users, ["user_id", "location"], "left_semi")
-    return chosen.withColumn("tz", known_zone(F.col("tz"))).where(F.col("tz").isNotNull())
+    return computed_once(chosen, tz=known_zone(F.col("tz"))).where(F.col("tz").isNotNull())
 
 
 def located_users(tables: Tables) -> DataFrame:
@@ -93,9 +95,13 @@ class Days:
         )
         return cls(bounds, *_enclosing(first, last))
 
+    def staged(self) -> "Days":
+        """The same days with their bounds worked out once, for a job that joins them many times."""
+        return replace(self, bounds=scratch.stage(self.bounds))
+
     def of_users(self, users: DataFrame) -> "Days":
         """The same days for only the users that occur in a frame."""
-        return replace(self, bounds=self.bounds.join(users, "user_id", "left_semi"))
+        return replace(self, bounds=self.bounds.join(users, "user_id", "left_semi")).staged()
 
     def of_dates(self, user_days: DataFrame) -> "Days":
         """Only the given distinct pairs of `user_id` and `local_date`, which must be covered."""

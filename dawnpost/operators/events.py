@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import computed_once
 from dawnpost.functions.instants import from_local, known_zone, parse_date, parse_instant, seconds
 from dawnpost.skew import top_per_key
 from dawnpost.sources.tables import Tables
@@ -55,12 +56,12 @@ def start_instant(all_day_offset_hours: int | None = None) -> Column:
 
 def normalize_starts(events: DataFrame, all_day_offset_hours: int | None = None) -> DataFrame:
     """Replace `start` and `calendar_tz` by the instant `start_utc` and the flag `all_day`."""
-    return events.withColumns(
-        {
-            "start_utc": start_instant(all_day_offset_hours),
-            "all_day": _all_day_start(all_day_offset_hours).isNotNull(),
-        }
-    ).drop("start", "calendar_tz")
+    day_start = F.col("day_start")
+    return computed_once(
+        events.withColumn("day_start", _all_day_start(all_day_offset_hours)),
+        start_utc=F.coalesce(day_start, parse_instant(F.col("start.date_time"))),
+        all_day=day_start.isNotNull(),
+    ).drop("start", "calendar_tz", "day_start")
 
 
 def _may_start_between(earliest: datetime, latest: datetime) -> Column:
@@ -87,7 +88,7 @@ def subscribed_events(
     if near is not None:
         events = events.where(_may_start_between(*near))
     selected = select_calendars(tables.subscriptions, tables.calendars)
-    return normalize_starts(union_calendars(events, selected), all_day_offset_hours)
+    return union_calendars(normalize_starts(events, all_day_offset_hours), selected)
 
 
 def upcoming_events(

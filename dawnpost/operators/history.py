@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.instants import local_date, week_start
 from dawnpost.operators.activity import SPAN, is_span, local_spans, top_activity
 from dawnpost.operators.completions import COMPLETION_KEY, completion_counts
@@ -17,14 +18,14 @@ def weekly_review(
     A day is active if it has a completion or a span. The change is null after an empty week.
     """
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday("local_date")).alias("active")
-    records = (
-        with_local_date(events, located, "start_utc")
-        .select(*USER_DAY, F.lit(1).alias("n_events"))
-        .unionByName(completion_counts(completions, located).select("*", weekday_bit), True)
-        .unionByName(local_spans(activity_log, located).select("*", weekday_bit), True)
+    records = pooled(
+        with_local_date(events, located, "start_utc").select(*USER_DAY, F.lit(1).alias("n_events")),
+        completion_counts(completions, located).select("*", weekday_bit),
+        local_spans(activity_log, located).select("*", weekday_bit),
     )
     week = ["user_id", "week_start"]
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_events", "n_completed", "seconds")]
+    summed = ("n_events", "n_completed", "seconds")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in summed]
     active = F.bit_or("active").alias("active")
     week_before = (
         Window.partitionBy("user_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)

@@ -9,7 +9,7 @@ from dawnpost import scratch
 from dawnpost.operators.tasks import PROJECT_KEY
 from dawnpost.skew import Walk, first_per_key, nulls_last, number_rows, walk_groups
 from dawnpost.sources.feeds import listed_records, project_columns
-from dawnpost.sources.snapshots import AGE, usable
+from dawnpost.sources.snapshots import AGE
 
 # Lines of an outline per block, and blocks per block of the next size.
 _BLOCK = 32
@@ -99,14 +99,14 @@ def project_tree_rollup(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     return placed.join(totals, PROJECT_KEY)
 
 
-def project_history(snapshots: DataFrame) -> DataFrame:
-    """The versions of every project's name and position, each valid from one fetch to a later one.
+def project_history(usable_lists: DataFrame) -> DataFrame:
+    """The versions of every project's name and position in the usable snapshots of project lists.
 
-    A listing holds from its own fetch (`step` 1) to the user's next usable one (`step` -1). Where
-    that repeats it the two steps cancel, and those that remain open and close versions in turn.
+    A listing holds from its own fetch (`step` 1) to the user's next one (`step` -1). Where that
+    repeats it the two steps cancel, and those that remain open and close versions in turn.
     """
     tracked = ["project_name", "project_order", "project_indent"]
-    fetches = scratch.checkpoint(usable(snapshots, "projects").select("user_id", *AGE, "payload"))
+    fetches = usable_lists.select("user_id", *AGE, "payload")
     step = F.col("step")
 
     def changes(lists: DataFrame, walk: Walk) -> DataFrame:

@@ -6,18 +6,18 @@ without losing a line, a section of more than `PAGE_ROWS` lines continues on fur
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.display import escape, minutes, text
 from dawnpost.operators.activity import activity_order
 from dawnpost.operators.completions import completion_order
 from dawnpost.operators.days import USER_DAY
-from dawnpost.skew import Order, number_pages
 from dawnpost.operators.tasks import task_order
 from dawnpost.operators.timeline import time_label, timeline_order
+from dawnpost.skew import Order, number_pages
 
 PAGE_ROWS = 1_000_000
 
@@ -92,9 +92,8 @@ def gather_pages(
 
     Every user and day has a page 1, even with nothing to show.
     """
-    pooled = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), lines)
     kinds = list(dict.fromkeys(section.line for section in sections))
-    paged = number_pages(pooled, [*USER_DAY, "section"], kinds, page_rows)
+    paged = number_pages(pooled(*lines), [*USER_DAY, "section"], kinds, page_rows)
 
     def sorted_lines(section: Section) -> Column:
         own = F.when(F.col("section") == section.name, F.col(section.line))

@@ -1,17 +1,17 @@
 """Cutting events into each user's local days and putting them in order."""
 
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.display import clock_12
 from dawnpost.functions.instants import from_local, local_date, local_time
 from dawnpost.operators.days import LONGEST_DAY, USER_DAY, Days
 from dawnpost.operators.events import dedupe_events, subscribed_events, upcoming_events
-from dawnpost.skew import nulls_last, number_rows
 from dawnpost.operators.weather import weather_events
+from dawnpost.skew import nulls_last, number_rows
 from dawnpost.sources.tables import Tables
 
 _AGENDA_BOUNDS = ("tz", "local_date", "as_of_utc", "d1", "d2")
@@ -44,9 +44,9 @@ def time_label() -> Column:
     return clock_12(local_time(F.col("start_utc"), F.col("tz")))
 
 
-def merge_timeline(*sources: DataFrame) -> DataFrame:
-    """Pool entries from several sources by column name. What a source lacks is null."""
-    return reduce(lambda pooled, more: pooled.unionByName(more, allowMissingColumns=True), sources)
+def merge_timeline(events: DataFrame, weather: DataFrame) -> DataFrame:
+    """Pool events with weather entries, which have no calendar and their kind as `event_id`."""
+    return pooled(events, weather.withColumnRenamed("kind", "event_id"))
 
 
 def event_display(timeline: DataFrame) -> DataFrame:

@@ -140,8 +140,10 @@ def forecast_drift(predicted_days: DataFrame, forecasts: DataFrame) -> DataFrame
     def finite(value: Column) -> Column:
         return F.abs(value) < float("inf")
 
-    predicted, stored = F.col("temperatureHigh"), F.col("temp_high")
-    highs = predicted_days.select("snapshot_id", "lead_days", "tz", *AREA_DAY, "day.temperatureHigh")
+    predicted, stored = F.col("predicted"), F.col("temp_high")
+    highs = predicted_days.select(
+        "snapshot_id", "lead_days", "tz", *AREA_DAY, F.col("day.temperatureHigh").alias("predicted")
+    )
     final = latest_forecasts(forecasts).where(finite(stored)).select(*AREA_DAY, stored)
     error = F.abs(predicted - stored)
     return (

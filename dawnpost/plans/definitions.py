@@ -1,7 +1,8 @@
 """The queries' results stated in plain SQL, which the tests hold the Spark plans against.
 
 A definition is a `.sql` file in DuckDB's dialect beside its query. It says what the result is,
-with no regard for scale. A line `-- uses: a, b` makes other definitions available as tables.
+with no regard for scale. A line `-- uses: a, b` makes other definitions available as tables, and
+`a as b` lets one stand in for the input table `b` in all that follow it.
 """
 
 import re
@@ -25,11 +26,14 @@ def definition(name: str, overrides: Mapping[str, str] | None = None) -> str:
     """The named definition as one statement. `overrides` replaces definitions by other SQL."""
     ordered: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(use: str) -> None:
+        part, _, alias = use.partition(" as ")
         sql = (overrides or {}).get(part) or _FILES[part].read_text(encoding="utf-8")
         for used in _used_by(sql):
             include(used)
         ordered.setdefault(part, sql)
+        if alias:
+            ordered[alias] = f"SELECT * FROM {part}"
 
     include(name)
     # Inlined, a step's zone conversion could run ahead of the step that drops invalid zones.

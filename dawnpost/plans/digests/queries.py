@@ -39,7 +39,7 @@ def report_headings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def render_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The eight HTML sections of each user's two digests, or their messages for an empty day."""
     tables = Tables(spark, data_dir)
-    days = today(tables, as_of)
+    days = today(tables, as_of).staged()
     shown = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
     lines = digests.agenda_lines(tables, days) + digests.journal_lines(tables, days)
     rendered = sections.render_sections(sections.gather_pages(days.dates(), lines, shown), shown)

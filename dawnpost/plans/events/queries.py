@@ -94,14 +94,11 @@ def events_whole_day(
 
 
 def merge_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The pool that the agenda is cut from: upcoming events and today's weather entries.
-
-    A weather entry has no calendar, and its kind as `event_id`.
-    """
+    """The pool that the agenda is cut from: upcoming events and today's weather entries."""
     tables = Tables(spark, data_dir)
     days = today(tables, as_of)
-    weather = weather_events(tables.forecasts, days).withColumnRenamed("kind", "event_id")
-    pooled = timeline.merge_timeline(days.attach(upcoming_events(spark, data_dir, as_of)), weather)
+    upcoming = days.attach(upcoming_events(spark, data_dir, as_of))
+    pooled = timeline.merge_timeline(upcoming, weather_events(tables.forecasts, days))
     return pooled.select(*EVENT_KEY, "start_utc", "summary")
 
 

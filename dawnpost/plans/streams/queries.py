@@ -10,16 +10,19 @@ from dawnpost.scratch import new_folder
 from dawnpost.sources.tables import Tables
 from dawnpost.streaming import records, responses
 from dawnpost.streaming.arrivals import replay
+from dawnpost.streaming.live import LiveTable
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(Tables(spark, data_dir), table, new_folder(spark, "arrivals"))
+def _after_replay(live: LiveTable, data_dir: str) -> DataFrame:
+    tables = Tables(live.spark, data_dir)
+    folder = new_folder(live.spark, "arrivals")
+    return live.catch_up(*(replay(tables, name, f"{folder}/{name}") for name in live.follows))
 
 
 def stream_snapshot_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's last usable response and its current run of failed fetches."""
     cache = responses.SnapshotCache(spark, new_folder(spark, "cache"))
-    return cache.catch_up(_replayed(spark, data_dir, "feed_snapshots"))
+    return _after_replay(cache, data_dir)
 
 
 def stream_agenda_timeline(
@@ -28,41 +31,40 @@ def stream_agenda_timeline(
     """Every user's timeline for today and tomorrow, following calendar and weather responses."""
     tables = Tables(spark, data_dir)
     timeline = responses.AgendaTimeline(tables, today(tables, as_of), new_folder(spark, "timeline"))
-    return timeline.catch_up(_replayed(spark, data_dir, "feed_snapshots"))
+    return _after_replay(timeline, data_dir)
 
 
 def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per user and weather alert for their location."""
     alerts = responses.WeatherAlerts(Tables(spark, data_dir), new_folder(spark, "alerts"))
-    return alerts.catch_up(_replayed(spark, data_dir, "feed_snapshots"))
+    return _after_replay(alerts, data_dir)
 
 
 def stream_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that have been moved or renamed since they were first fetched."""
     changes = responses.EventChanges(spark, new_folder(spark, "changes"))
-    return changes.catch_up(_replayed(spark, data_dir, "feed_snapshots"))
+    return _after_replay(changes, data_dir)
 
 
 def stream_activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's daily seconds per activity, despite late and resent rows."""
     totals = records.ActivityTotals(Tables(spark, data_dir), new_folder(spark, "totals"))
-    return totals.catch_up(_replayed(spark, data_dir, "activity_log"))
+    return _after_replay(totals, data_dir)
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working sessions from the spans that arrived at most a day late."""
     sessions = records.ActivitySessions(spark, new_folder(spark, "sessions"))
-    return sessions.catch_up(_replayed(spark, data_dir, "activity_log"))
+    return _after_replay(sessions, data_dir)
 
 
 def stream_completed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's list of completed tasks, with how often each was ticked."""
     lists = records.CompletedTasks(Tables(spark, data_dir), new_folder(spark, "lists"))
-    return lists.catch_up(_replayed(spark, data_dir, "completions"))
+    return _after_replay(lists, data_dir)
 
 
 def stream_completion_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked time in the half hour before each completion."""
     effort = records.CompletionEffort(spark, new_folder(spark, "effort"))
-    streams = (_replayed(spark, data_dir, table) for table in ("completions", "activity_log"))
-    return effort.catch_up(effort.combine(*streams))
+    return _after_replay(effort, data_dir)

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnpost.jobs import ingest, sync
-from dawnpost.operators import projects
 from dawnpost.plans.feeds.queries import flat_events, flat_tasks
 from dawnpost.scratch import new_folder
-from dawnpost.sources.tables import Tables
 
 
 def refresh_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +35,7 @@ def merge_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each project was called and where it stood, from fetch to fetch."""
-    return projects.project_history(Tables(spark, data_dir).feed_snapshots)
+    return sync.record_project_history(spark, data_dir, new_folder(spark, "history"))
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,14 @@ Everything here lives under the shared folder that the cluster names in `spark.c
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's own folder under `spark.checkpoint.dir`.
@@ -36,7 +41,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, partition_by: Sequence[str] = (), spark: SparkSession | None = None
+) -> DataFrame:
     """Compute `rows` once into Parquet, and read them back in their own session or another.
 
     Unlike a checkpoint, the result has a measured size, from which Spark decides whether it is
@@ -44,5 +51,22 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `stage` itself made within it.
+
+    Frames that were staged in the block cannot be read afterwards.
+    """
+    made: list[str] = []
+    token = _staged_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

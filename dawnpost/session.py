@@ -1,5 +1,10 @@
-"""The Spark settings that the library's plans count on."""
+"""The Spark settings that the library's plans count on, and sharing a session between steps."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_SETTINGS = {
@@ -16,7 +21,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
-    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -33,3 +39,11 @@ def build_session(name: str = "dawnpost", settings: dict[str, str] | None = None
     """Start a session. Master, memory and shuffle width come from spark-submit or `settings`."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
     return prepare(builder.getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one fills the executors that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
+    return [step.result() for step in running]

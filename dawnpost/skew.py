@@ -24,6 +24,13 @@ Order = Sequence[Column | str]
 # F.sum, F.min or F.max, and the value it is taken of.
 Aggregate = tuple[Callable[[Column], Column], Column]
 
+# How each aggregate joins the results of two runs of rows, either of which may be null.
+_COMBINE = {
+    F.sum: lambda first, second: F.coalesce(first + second, first, second),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
 
 def nulls_last(name: str) -> list[Column]:
     """The part of an order that sorts by one column with its nulls at the end."""
@@ -118,20 +125,22 @@ class Walk:
         if not self.in_ranges:
             return rows.withColumns(over(_leading_rows(self.group, order, exclusive)))
 
-        # Each range is led by an extra row that stands for all the ranges already passed.
         ranges = [*self.group, "_range"]
         carried = (
             rows.groupBy(*ranges)
             .agg(*(total.alias(name) for name, total in totals.items()))
             .withColumns(over(_leading_rows(self.group, [direction("_range")], exclusive=True)))
-            .withColumn("_own", F.lit(False))
+            .select(*ranges, F.struct(*totals).alias("_carried"))
         )
+        combined = {
+            name: _COMBINE[function](F.col("_carried")[name], F.col(name))
+            for name, (function, _) in aggregates.items()
+        }
         return (
-            rows.withColumn("_own", F.lit(True))
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumns(over(_leading_rows(ranges, ["_own", *order], exclusive)))
-            .where("_own")
-            .drop("_own")
+            rows.join(carried, ranges)
+            .withColumns(over(_leading_rows(ranges, order, exclusive)))
+            .withColumns(combined)
+            .drop("_carried")
         )
 
 

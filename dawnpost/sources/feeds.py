@@ -28,8 +28,7 @@ SECONDS_HEADER = "Time Spent (seconds)"
 def listed_records(pages: DataFrame, feed: str) -> DataFrame:
     """One row per `record` with an id in the given usable snapshots, at `list_pos` from 0."""
     spec = FEEDS[feed]
-    # With a plain explode Spark adds a filter for empty lists that parses the payload again.
-    records = F.posexplode_outer("body" if spec.sends_list else "body.items")
+    records = F.posexplode("body" if spec.sends_list else "body.items")
     return (
         decode(pages, spec.schema)
         .select("*", records.alias("list_pos", "record"))
@@ -61,7 +60,7 @@ def listed_events(pages: DataFrame) -> DataFrame:
         "calendar_id",
         *AGE,
         F.col("body.timeZone").alias("calendar_tz"),
-        F.posexplode_outer("body.items").alias("list_pos", "record"),
+        F.posexplode("body.items").alias("list_pos", "record"),
     )
     start = F.struct("record.start.date", F.col("record.start.dateTime").alias("date_time"))
     return listed.where(F.col("record.id").isNotNull()).select(

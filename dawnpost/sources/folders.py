@@ -9,6 +9,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())

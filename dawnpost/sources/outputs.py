@@ -190,17 +190,12 @@ class KeyedTable:
             )
         return rows.where(~F.col("_removed")).drop("write", "_removed", "_key", "_newest")
 
-    def with_current(
-        self,
-        rows: DataFrame,
-        keys: DataFrame | None = None,
-        partitions: Iterable[Partition] | None = None,
-    ) -> DataFrame:
-        """`rows` together with what the table now holds under `keys`, by default their own."""
+    def with_current(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """`rows` together with what the table now holds under the keys that occur in `keys`."""
         if not self.exists():
             return rows
-        wanted = self._with_key(rows if keys is None else keys).select("_key").distinct()
-        current = lookup(self._with_key(self.read(partitions)), wanted, ["_key"], "left_semi")
+        wanted = self._with_key(keys).select("_key").distinct()
+        current = lookup(self._with_key(self.read()), wanted, ["_key"], "left_semi")
         return rows.unionByName(current.select(*rows.columns))
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None, **progress) -> None:
@@ -223,9 +218,15 @@ class KeyedTable:
         partitions: Iterable[Partition] | None = None,
         **progress,
     ) -> None:
-        """Combine partial aggregates with the stored ones of their keys and upsert the result."""
-        combined = self.with_current(partials, partitions=partitions)
-        self.upsert(combined.groupBy(*self.key).agg(*merge), **progress)
+        """Combine partial aggregates with the stored ones of their keys and upsert the result.
+
+        `partitions` must include all that the partials fall into.
+        """
+        rows = partials.withColumn("_changed", F.lit(True))
+        if self.exists():
+            rows = rows.unionByName(self.read(partitions), allowMissingColumns=True)
+        merged = rows.groupBy(*self.key).agg(*merge, F.max("_changed").alias("_changed"))
+        self.upsert(merged.where("_changed").drop("_changed"), **progress)
 
     def _layers(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
         layers = defaultdict(list)

@@ -31,9 +31,11 @@ def dates_around(dates: Iterable[date], before: int = 0, after: int = 0) -> list
 class LiveTable(ABC):
     """A result under `folder` that is updated, exactly once, from each micro-batch of a stream.
 
-    Starting again on the same folder resumes where the last run stopped.
+    It takes one stream for each input table that it `follows`. Starting again on the same folder
+    resumes where the last run stopped.
     """
 
+    follows: tuple[str, ...]
     output_mode = "append"
     table: KeyedTable
 
@@ -41,9 +43,9 @@ class LiveTable(ABC):
         self.spark = prepare(spark)
         self.folder = folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
         """The part of the work that runs as the streaming query itself."""
-        return stream
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,27 +55,35 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Follow `stream`. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        """Follow the streams. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
         writer = (
-            self.transform(stream)
+            self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_once)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
         return self.read()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark's own state only advances if the batch is read exactly once and to its end. Staging
-        # also takes the rows out of the stream's session, in which skewed joins are not split.
-        rows = scratch.stage(batch, self.spark)
         if awaits(self.table, batch_id):
-            self.apply(rows, batch_id)
+            with scratch.scope(self.spark):
+                self.apply(batch, batch_id)
+        else:
+            # Spark's own state only advances if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+
+    def _staged(self, batch: DataFrame) -> DataFrame:
+        """A costly or stateful batch computed once, outside the stream's session.
+
+        In that session Spark turns adaptive execution off for stateful queries.
+        """
+        return scratch.stage(batch, spark=self.spark)
 
 
 class Ledger:

@@ -22,6 +22,8 @@ from dawnpost.streaming.live import Ledger, LiveTable, dates_around
 class ActivityTotals(LiveTable):
     """Each user's seconds and spans per local day and activity, from a stream of the log."""
 
+    follows = ("activity_log",)
+
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables.spark, folder)
         self.located = located_users(tables)
@@ -44,6 +46,8 @@ class ActivityTotals(LiveTable):
 class CompletedTasks(LiveTable):
     """Every day's journal list of completed tasks, from a stream of completions."""
 
+    follows = ("completions",)
+
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables.spark, folder)
         self.located = located_users(tables)
@@ -80,6 +84,8 @@ class ActivitySessions(LiveTable):
     are kept by the date of their end, and only those that a new span could reach are read.
     """
 
+    follows = ("activity_log",)
+
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(days=1)):
         super().__init__(spark, folder)
         self.max_delay = max_delay
@@ -121,15 +127,15 @@ class CompletionEffort(LiveTable):
     state. A batch recomputes the completions that it brings or that its spans lie shortly before.
     """
 
+    follows = ("completions", "activity_log")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.spans = Ledger(spark, f"{folder}/spans", SPAN, "ts_utc")
         self.ticks = Ledger(spark, f"{folder}/completions", COMPLETION_KEY, "completed_utc")
         self.table = KeyedTable(spark, f"{folder}/effort", COMPLETION_KEY, ["utc_date"])
 
-    @staticmethod
-    def combine(completions: DataFrame, activity_log: DataFrame) -> DataFrame:
-        """The one stream that this table follows, made of its two."""
+    def transform(self, completions: DataFrame, activity_log: DataFrame) -> DataFrame:
         ticks = completions.select(*COMPLETION_KEY, "completed_utc").dropna()
         return ticks.unionByName(span_rows(activity_log), allowMissingColumns=True)
 
@@ -147,7 +153,7 @@ class CompletionEffort(LiveTable):
             "ts_utc",
             _periods(affected, "completed_utc", -1, 0),
         )
-        effort = completion_effort(affected, leading_up)
+        effort = completion_effort(affected, scratch.checkpoint(leading_up))
         dated = effort.withColumn("utc_date", F.col("completed_utc").cast("date"))
         self.table.upsert(dated, batch=batch_id)
 
@@ -167,4 +173,5 @@ def _periods(records: DataFrame, moment: str, *shifts: int) -> DataFrame:
 
 def _in_periods(records: DataFrame, moment: str, periods: DataFrame) -> DataFrame:
     placed = records.withColumn("period", _period(moment))
-    return lookup(placed, periods.distinct(), ["user_id", "period"], "left_semi").drop("period")
+    wanted = scratch.stage(periods.distinct())
+    return placed.join(wanted, ["user_id", "period"], "left_semi").drop("period")

@@ -7,7 +7,6 @@ from dawnpost import scratch
 from dawnpost.operators.days import Days, located_users
 from dawnpost.operators.events import EVENT_KEY, normalize_starts
 from dawnpost.operators.timeline import agenda_timeline
-from dawnpost.skew import lookup
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import KeyedTable, OutputTable
 from dawnpost.sources.schemas import FEEDS
@@ -23,6 +22,8 @@ class SnapshotCache(LiveTable):
     rows of a second table.
     """
 
+    follows = ("feed_snapshots",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.failures = KeyedTable(spark, f"{folder}/failures", ["source"])
@@ -32,10 +33,11 @@ class SnapshotCache(LiveTable):
         return stream.withColumn("usable", rejection().isNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self._staged(batch)
         source = F.struct(*SOURCE).alias("source")
         arrived = source_states(batch, F.col("usable")).select(source, "last", "good")
         states = scratch.checkpoint(
-            self.table.with_current(arrived)
+            self.table.with_current(arrived, keys=batch.select(source))
             .groupBy("source")
             .agg(F.max("last").alias("last"), F.max("good").alias("good"))
         )
@@ -75,6 +77,7 @@ class WeatherAlerts(LiveTable):
     Spark's state holds each area's alerts, and only a new or earlier sighting reaches its users.
     """
 
+    follows = ("feed_snapshots",)
     output_mode = "update"
 
     def __init__(self, tables: Tables, folder: str):
@@ -93,6 +96,7 @@ class WeatherAlerts(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self._staged(batch)
         if awaits(self.sightings, batch_id):
             self.sightings.append_new(batch, batch.columns, batch=batch_id)
         alerts, _ = self.sightings.read_last_write()
@@ -109,6 +113,7 @@ class EventChanges(LiveTable):
     table again.
     """
 
+    follows = ("feed_snapshots",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -120,11 +125,14 @@ class EventChanges(LiveTable):
         # On one page the first listing counts, at either end.
         oldest = F.struct(*AGE, "list_pos", "start_utc", "summary")
         latest = oldest.withField("list_pos", -F.col("list_pos"))
-        return listed.groupBy(*EVENT_KEY).agg(F.min(oldest).alias("old"), F.max(latest).alias("new"))
+        return listed.groupBy(*EVENT_KEY).agg(
+            F.min(oldest).alias("old"), F.max(latest).alias("new")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         old, new = F.col("old"), F.col("new")
-        compared = batch.where(old["snapshot_id"] != new["snapshot_id"]).select(
+        relisted = self._staged(batch.where(old["snapshot_id"] != new["snapshot_id"]))
+        compared = relisted.select(
             *EVENT_KEY,
             old["start_utc"].alias("old_start_utc"),
             new["start_utc"].alias("new_start_utc"),
@@ -134,7 +142,8 @@ class EventChanges(LiveTable):
             (~old["summary"].eqNullSafe(new["summary"])).alias("renamed"),
         )
         changed = F.col("moved") | F.col("renamed")
-        self.table.upsert(compared.where(changed), removing=compared.where(~changed), batch=batch_id)
+        as_before = compared.where(~changed)
+        self.table.upsert(compared.where(changed), removing=as_before, batch=batch_id)
 
 
 class AgendaTimeline(LiveTable):
@@ -144,6 +153,8 @@ class AgendaTimeline(LiveTable):
     are for. A batch rebuilds the timelines of the users for whom it brought a newer one.
     """
 
+    follows = ("feed_snapshots",)
+
     def __init__(self, tables: Tables, days: Days, folder: str):
         super().__init__(tables.spark, folder)
         self.tables = tables
@@ -161,8 +172,10 @@ class AgendaTimeline(LiveTable):
         return pages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = newest(self.pages.with_current(batch), SOURCE)
-        news = scratch.stage(winners.join(batch, "snapshot_id", "left_semi"))
+        batch = self._staged(newest(batch, SOURCE))
+        ages = self.pages.with_current(batch.select(*SOURCE, *AGE), keys=batch)
+        winners = scratch.stage(newest(ages, SOURCE))
+        news = batch.join(winners, "snapshot_id", "left_semi")
         if awaits(self.pages, batch_id):
             self.pages.upsert(news, batch=batch_id)
 
@@ -170,7 +183,7 @@ class AgendaTimeline(LiveTable):
         affected = scratch.stage(
             in_changed_areas.select("user_id").union(news.select("user_id")).dropna().distinct()
         )
-        pages = self.pages.read()
+        pages = self.pages.read().withColumn("usable_as", F.col("feed"))
         own_pages = scratch.stage(
             pages.join(affected, "user_id", "left_semi").unionByName(
                 pages.where(F.col("feed") == "forecast")

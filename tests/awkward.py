@@ -8,6 +8,8 @@ import json
 import random
 from datetime import UTC, date, datetime, timedelta, timezone
 
+from dawnpost.sources.schemas import FEEDS
+
 DAY = date(2024, 3, 10)
 NOON = datetime(2024, 3, 10, 12, 30)
 
@@ -244,10 +246,8 @@ class AwkwardTables:
         return {"row_headers": self.pick([headers] * 5 + [headers[:1]]), "rows": rows}
 
     def feed_snapshots(self):
-        feeds = "forecast calendars events events projects labels tasks completions activity".split()
-
         def snapshot(snapshot_id):
-            feed = self.pick(feeds)
+            feed = self.pick([*FEEDS, "events"])
             keys = {"user_id": self.pick([self.user()] * 20 + [None])}
             if feed == "forecast":
                 keys = {"location_id": self.pick([*range(5), None]), "tz": self.pick(ZONES)}

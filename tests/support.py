@@ -4,14 +4,17 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dawnpost.sources.folders import Folder
 from dawnpost.sources.schemas import TABLES
 
 _SQL_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
@@ -32,6 +35,32 @@ def settings(spark, changed: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(path_end: str, after: int = 0):
+    """Stop a job between writing rows and committing them, once a table has had `after` commits."""
+    create, commits = Folder.create, []
+
+    def create_or_stop(folder, name, content):
+        if folder.path.endswith(path_end):
+            commits.append(name)
+            if len(commits) > after:
+                raise Stopped(folder.path)
+        create(folder, name, content)
+
+    with patch.object(Folder, "create", create_or_stop):
+        yield
+
+
+def evaluate(spark, function, value_type: str, values: list) -> list:
+    """What a column function makes of each value."""
+    rows = spark.createDataFrame(enumerate(values), f"n long, value {value_type}")
+    return [row[0] for row in rows.sort("n").select(function(F.col("value"))).collect()]
+
+
 def arrow_table(name: str, rows) -> pa.Table:
     """Rows of an input table, given as dicts or as tuples whose last values may be left out."""
     schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
@@ -39,6 +68,10 @@ def arrow_table(name: str, rows) -> pa.Table:
     return pa.Table.from_pylist(named, schema)
 
 
+def frame(spark, name: str, rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows).to_pylist(), TABLES[name])
+
+
 def write_tables(folder: Path, **tables) -> str:
     """An input folder with the given rows. Tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -55,9 +88,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples in sorted order, nulls first."""
-    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -68,13 +101,14 @@ def _comparable(value):
 
 
 def assert_same_rows(found, expected) -> None:
-    found, expected = (Counter(tuple(map(_comparable, r)) for r in rows) for rows in (found, expected))
+    found = Counter(tuple(map(_comparable, row)) for row in found)
+    expected = Counter(tuple(map(_comparable, row)) for row in expected)
     extra, missing = list(found - expected), list(expected - found)
     assert not extra and not missing, f"extra {extra[:3]!r:.900}, missing {missing[:3]!r:.900}"
 
 
-def assert_matches(frame: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+def assert_matches(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """The same columns, types and rows."""
     types = [_SQL_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types))
+    assert_same_rows(result.collect(), expected.fetchall())

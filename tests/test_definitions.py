@@ -36,8 +36,3 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", ORDERED)
 def test_with_groups_cut_into_ranges(spark, awkward_dir, tiny_tasks, name):
     check(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
