@@ -14,7 +14,6 @@ from dawnpost.sources.outputs import KeyedTable
 from dawnpost.sources.tables import Tables
 
 JOURNAL_KEY = ["user_id", "report_date"]
-_ANY_DAY = date(2000, 1, 1)
 _LINE_COUNTS = {
     "n_events": "day_events",
     "n_completed": "completed_tasks",
@@ -74,11 +73,9 @@ def reissue(spark: SparkSession, input_folder: str, archive_folder: str) -> Data
     archive = open_archive(spark, archive_folder)
 
     stale = scratch.stage(late_days(tables.completions, tables.activity_log, located))
-    dates = sorted(row.local_date for row in stale.select("local_date").distinct().collect())
-    first, last = (dates[0], dates[-1]) if dates else (_ANY_DAY, _ANY_DAY)
-    partitions = [(day,) for day in dates]
+    partitions = stale.select("local_date").distinct().collect()
 
-    rebuilt = _archive_rows(tables, Days.between(located, first, last).of_dates(stale))
+    rebuilt = _archive_rows(tables, Days.listed(located, stale))
     if not archive.exists():
         archive.upsert(rebuilt)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dawnpost.models import holdout
 from dawnpost.models.linear import LinearModel
+from dawnpost.operators.completions import timed_completions
 from dawnpost.operators.days import Days
 from dawnpost.operators.tasks import TASK_KEY, days_overdue, due_tasks, with_projects
 from dawnpost.skew import lookup
@@ -20,10 +21,9 @@ def examples(tables: Tables, days: Days) -> DataFrame:
     """The agenda's tasks with what was known when the day began, and whether they got `done`."""
     ticked = F.col("completed_utc")
     ticks = (
-        days.attach(tables.completions, "d0", "d1")
+        days.attach(timed_completions(tables.completions, "task_id"), "d0", "d1")
         .where(ticked < F.col("d1"))
-        .select(*TASK_KEY, "completion_id", (ticked < F.col("d0")).alias("is_past"))
-        .distinct()
+        .select(*TASK_KEY, (ticked < F.col("d0")).alias("is_past"))
     )
     per_task = ticks.groupBy(*TASK_KEY).agg(
         F.count_if("is_past").alias("n_task_ticks"), F.bool_or(~F.col("is_past")).alias("done")

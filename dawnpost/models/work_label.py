@@ -17,8 +17,8 @@ _HASHED_WORDS = 1 << 18
 
 def examples(tasks: DataFrame, task_labels: DataFrame) -> DataFrame:
     """Every task once, with its `words`, its `split`, and `is_work` if it has any known label."""
-    flagged = with_label_flag(tasks.select(*TASK_KEY, "content", "label_ids"), task_labels)
-    return flagged.select(
+    distinct = tasks.select(*TASK_KEY, "content", "label_ids").distinct()
+    return with_label_flag(distinct, task_labels).select(
         *TASK_KEY,
         holdout.split(F.isnotnull("has_label"), otherwise="unlabelled").alias("split"),
         F.col("has_label").alias("is_work"),

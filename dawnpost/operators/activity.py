@@ -7,6 +7,7 @@ activity and lasts a positive number of seconds. It belongs to the local day on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
 from dawnpost.functions.display import minutes
 from dawnpost.functions.instants import (
     from_second_number,
@@ -16,7 +17,7 @@ from dawnpost.functions.instants import (
     seconds,
 )
 from dawnpost.operators.days import USER_DAY, Days, with_local_date
-from dawnpost.skew import lookup, number_rows
+from dawnpost.skew import number_rows
 
 SPAN = ["user_id", "ts_utc", "activity", "seconds"]
 MIN_SHOWN_SECONDS = 6
@@ -55,7 +56,7 @@ def top_activity() -> Column:
 
 def activity_totals(activity_log: DataFrame, days: Days) -> DataFrame:
     """The `seconds` per user, covered day and activity."""
-    spans = days.records(span_rows(activity_log), "ts_utc").drop("tz").distinct()
+    spans = days.records(span_rows(activity_log).distinct(), "ts_utc")
     return spans.groupBy(*USER_DAY, "activity").agg(F.sum("seconds").alias("seconds"))
 
 
@@ -137,14 +138,15 @@ def reconcile_reports(reports: DataFrame, activity_log: DataFrame, located: Data
 
     Only days whose report has rows are compared. A side that lacks the activity is null.
     """
-    reports = reports.join(located, "user_id", "left_semi").select(
-        "user_id",
-        F.col("report_date").alias("local_date"),
-        "activity",
-        F.col("seconds").alias("reported"),
+    reports = scratch.stage(
+        reports.join(located, "user_id", "left_semi").select(
+            "user_id",
+            F.col("report_date").alias("local_date"),
+            "activity",
+            F.col("seconds").alias("reported"),
+        )
     )
-    dated = with_local_date(span_rows(activity_log), located, "ts_utc").drop("tz")
-    spans = lookup(dated, reports.select(*USER_DAY).distinct(), USER_DAY, "left_semi").distinct()
+    spans = Days.listed(located, reports).records(span_rows(activity_log).distinct(), "ts_utc")
     difference = F.zeroifnull("reported_seconds") - F.zeroifnull("logged_seconds")
     return (
         reports.dropna()

@@ -14,7 +14,7 @@ from dawnpost.sources.tables import Tables
 
 def _dangling(rows: DataFrame, targets: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` is null or matches none of the same user's targets."""
-    return rows.join(targets, ["user_id", column], "left_anti")
+    return rows.distinct().join(targets, ["user_id", column], "left_anti")
 
 
 def offending_rows(tables: Tables) -> DataFrame:

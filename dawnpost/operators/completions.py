@@ -16,13 +16,20 @@ def completion_order() -> list[Column]:
     return [F.col("completed_utc"), F.col("completion_id")]
 
 
+def timed_completions(completions: DataFrame, *columns: str) -> DataFrame:
+    """Each completion that has a time once, with that time and the named columns."""
+    timed = completions.where(F.col("completed_utc").isNotNull())
+    return timed.select(*COMPLETION_KEY, *columns, "completed_utc").distinct()
+
+
 def completions_today(completions: DataFrame, days: Days) -> DataFrame:
-    """The completions of the covered days, however late they arrived."""
-    return days.records(completions, "completed_utc")
+    """Each completion of the covered days once, however late it arrived."""
+    ticks = timed_completions(completions, "task_id", "project_id", "content")
+    return days.records(ticks, "completed_utc")
 
 
 def dedupe_completions(named: DataFrame) -> DataFrame:
-    """The first completion per user, day, content and project name; `n_ticks` counts them all.
+    """Of distinct completions, the first per user, day, content and project name, and `n_ticks`.
 
     Projects of one name merge, and so do all unknown ones.
     """
@@ -30,7 +37,7 @@ def dedupe_completions(named: DataFrame) -> DataFrame:
         named.groupBy(*LIST_ITEM)
         .agg(
             F.min(F.struct(*completion_order())).alias("first"),
-            F.count_distinct("completion_id").alias("n_ticks"),
+            F.count("*").alias("n_ticks"),
         )
         .select(*LIST_ITEM, "first.*", "n_ticks")
     )
@@ -50,9 +57,9 @@ def order_completions(completed: DataFrame) -> DataFrame:
 def completion_counts(completions: DataFrame, located: DataFrame) -> DataFrame:
     """How many tasks each user ticked on each local day that has any."""
     return (
-        with_local_date(completions, located, "completed_utc")
+        with_local_date(timed_completions(completions), located, "completed_utc")
         .groupBy(*USER_DAY)
-        .agg(F.count_distinct("completion_id").alias("n_completed"))
+        .agg(F.count("*").alias("n_completed"))
     )
 
 
@@ -82,15 +89,12 @@ def completion_streaks(daily_counts: DataFrame) -> DataFrame:
 def plan_versus_done(tasks: DataFrame, completions: DataFrame, days: Days) -> DataFrame:
     """Per user: the tasks due by today, how many of them got done, and what else was completed."""
     planned = (
-        days.attach(tasks, "local_date")
+        days.attach(tasks.select(*TASK_KEY, "due_date").distinct(), "local_date")
         .where(F.col("due_date") <= F.col("local_date"))
         .select(*TASK_KEY, F.lit(True).alias("planned"), F.lit(0).alias("ticks"))
     )
-    ticked = (
-        completions_today(completions, days)
-        .select(*TASK_KEY, "completion_id")
-        .distinct()
-        .select(*TASK_KEY, F.lit(False).alias("planned"), F.lit(1).alias("ticks"))
+    ticked = completions_today(completions, days).select(
+        *TASK_KEY, F.lit(False).alias("planned"), F.lit(1).alias("ticks")
     )
     per_task = (
         planned.unionByName(ticked)

@@ -17,6 +17,8 @@ WIDEST_OFFSET = timedelta(hours=16)
 
 USER_DAY = ["user_id", "local_date"]
 
+_ANY_DAY = date(2000, 1, 1)
+
 
 def resolve_locations(users: DataFrame, locations: DataFrame) -> DataFrame:
     """The saved location that each user has chosen.
@@ -95,6 +97,14 @@ class Days:
         )
         return cls(bounds, *_enclosing(first, last))
 
+    @classmethod
+    def listed(cls, located: DataFrame, user_days: DataFrame) -> "Days":
+        """The pairs of a located `user_id` and a `local_date` that occur in a frame."""
+        only = scratch.stage(user_days.select(*USER_DAY).distinct())
+        first, last = only.select(F.min("local_date"), F.max("local_date")).first()
+        spanned = cls.between(located, first or _ANY_DAY, last or _ANY_DAY)
+        return replace(spanned, only=only)
+
     def staged(self) -> "Days":
         """The same days with their bounds worked out once, for a job that joins them many times."""
         return replace(self, bounds=scratch.stage(self.bounds))
@@ -103,10 +113,6 @@ class Days:
         """The same days for only the users that occur in a frame."""
         return replace(self, bounds=self.bounds.join(users, "user_id", "left_semi")).staged()
 
-    def of_dates(self, user_days: DataFrame) -> "Days":
-        """Only the given distinct pairs of `user_id` and `local_date`, which must be covered."""
-        return replace(self.of_users(user_days), only=user_days.select(*USER_DAY))
-
     def dates(self) -> DataFrame:
         """One row per user and covered `local_date`."""
         if self.only is not None:

@@ -80,7 +80,7 @@ def subscribed_events(
     near: tuple[datetime, datetime] | None = None,
     all_day_offset_hours: int | None = None,
 ) -> DataFrame:
-    """The events of every user's subscribed calendars, with normalised starts, null or not.
+    """Each event of every user's subscribed calendars once, with its normalised start or null.
 
     `near` is a period of interest. Most events outside it are then never read or parsed.
     """
@@ -88,19 +88,19 @@ def subscribed_events(
     if near is not None:
         events = events.where(_may_start_between(*near))
     selected = select_calendars(tables.subscriptions, tables.calendars)
-    return union_calendars(normalize_starts(events, all_day_offset_hours), selected)
+    return union_calendars(normalize_starts(events, all_day_offset_hours).distinct(), selected)
 
 
 def upcoming_events(
     events: DataFrame, as_of: Column, count: int = UPCOMING_PER_CALENDAR
 ) -> DataFrame:
-    """The next `count` events of each calendar from `as_of` on, with `pos` from 1."""
-    ahead = events.where(F.col("start_utc") >= as_of).distinct()
+    """The next `count` subscribed events of each calendar from `as_of` on, with `pos` from 1."""
+    ahead = events.where(F.col("start_utc") >= as_of)
     return top_per_key(ahead, ["user_id", "calendar_id"], ["start_utc", "event_id"], count)
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One event per user, start and summary, with `n_copies` counting those merged into it.
+    """One subscribed event per user, start and summary; `n_copies` counts those merged into it.
 
     The one from the calendar that the user lists first survives. Events without a start drop out.
     """
@@ -108,7 +108,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("start_utc").isNotNull())
         .groupBy("user_id", "start_utc", "summary")
-        .agg(survivor.alias("kept"), F.count_distinct("calendar_id", "event_id").alias("n_copies"))
+        .agg(survivor.alias("kept"), F.count("*").alias("n_copies"))
         .select(
             "user_id",
             "kept.calendar_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dawnpost.functions.columns import pooled
 from dawnpost.functions.instants import local_date, week_start
 from dawnpost.operators.activity import SPAN, is_span, local_spans, top_activity
-from dawnpost.operators.completions import COMPLETION_KEY, completion_counts
+from dawnpost.operators.completions import completion_counts, timed_completions
 from dawnpost.operators.days import USER_DAY, with_local_date
 
 
@@ -59,7 +59,7 @@ def late_days(completions: DataFrame, activity_log: DataFrame, located: DataFram
             .select(*USER_DAY, received, F.lit(is_completion).alias("is_completion"))
         )
 
-    ticks = completions.select(*COMPLETION_KEY, "completed_utc", received).distinct()
+    ticks = timed_completions(completions, "received_utc")
     spans = activity_log.where(is_span()).groupBy(*SPAN).agg(F.min(received).alias("received_utc"))
     return (
         late(ticks, "completed_utc", is_completion=True)

@@ -36,13 +36,15 @@ class _Tier:
 
 def attendance(calendar_events: DataFrame) -> DataFrame:
     """One row per meeting (`event_id`) and attendee (`user_id`)."""
-    meetings = (
-        calendar_events.groupBy("event_id")
-        .agg((F.min("calendar_id") != F.max("calendar_id")).alias("is_meeting"))
-        .where("is_meeting")
+    # An event is in two calendars if its lowest and highest calendar differ.
+    held = scratch.checkpoint(
+        calendar_events.groupBy("event_id", "user_id").agg(
+            F.min("calendar_id").alias("lowest"), F.max("calendar_id").alias("highest")
+        )
     )
-    held = lookup(calendar_events, meetings, ["event_id"], "left_semi")
-    return scratch.stage(held.select("event_id", "user_id").distinct())
+    events = held.groupBy("event_id").agg((F.min("lowest") != F.max("highest")).alias("is_meeting"))
+    attended = lookup(held, events.where("is_meeting"), ["event_id"], "left_semi")
+    return scratch.stage(attended.select("event_id", "user_id"))
 
 
 def _merge_circles(seats: DataFrame) -> DataFrame:

@@ -124,8 +124,9 @@ def project_history(usable_lists: DataFrame) -> DataFrame:
     def fetched_at(wanted_step: int) -> Column:
         return F.max(F.when(step == wanted_step, F.col("fetch.fetched_at")))
 
+    remaining = walk_groups(fetches, ["user_id"], AGE, changes, row_weight=20)
     return (
-        number_rows(walk_groups(fetches, ["user_id"], AGE, changes), PROJECT_KEY, ["fetch", step])
+        number_rows(remaining, PROJECT_KEY, ["fetch", step])
         .groupBy(*PROJECT_KEY, F.ceil(F.col("pos") / 2).alias("version"), *tracked)
         .agg(fetched_at(1).alias("valid_from"), fetched_at(-1).alias("valid_to"))
     )

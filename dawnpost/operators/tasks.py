@@ -36,7 +36,7 @@ def with_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def with_label_flag(tasks: DataFrame, task_labels: DataFrame, label: str = WORK_LABEL) -> DataFrame:
-    """Each task once, with `has_label` in the place of `label_ids`.
+    """Put `has_label` in the place of the `label_ids` of distinct tasks.
 
     It is true if the task has a label of its user with exactly that name, false if it only has
     other labels of theirs, and null if it has none.
@@ -52,7 +52,7 @@ def with_label_flag(tasks: DataFrame, task_labels: DataFrame, label: str = WORK_
 
 
 def _due_by_tomorrow(tasks: DataFrame, days: Days) -> DataFrame:
-    soon = tasks.where(F.col("due_date") <= days.latest.date() + timedelta(days=1))
+    soon = tasks.where(F.col("due_date") <= days.latest.date() + timedelta(days=1)).distinct()
     return days.attach(soon, "local_date").where(days_overdue() >= -1)
 
 
@@ -87,7 +87,7 @@ def tasks_due_without_label(
 
 def tasks_due_tomorrow(tasks: DataFrame, days: Days) -> DataFrame:
     """The tasks due on the user's tomorrow."""
-    return _due_by_tomorrow(tasks, days).where(days_overdue() < 0).drop("label_ids").distinct()
+    return _due_by_tomorrow(tasks, days).where(days_overdue() < 0).drop("label_ids")
 
 
 def order_tasks(tasks: DataFrame, *within: str) -> DataFrame:
@@ -100,11 +100,11 @@ def overdue_aging(
 ) -> DataFrame:
     """Per project with overdue tasks: their ages, the oldest one, and the last completion there."""
     age = F.col("age")
+    past = tasks.where(F.col("due_date") < days.latest.date())
     overdue = (
-        days.attach(tasks, "local_date")
-        .select(*PROJECT_KEY, "task_id", days_overdue().alias("age"))
+        days.attach(past.select(*PROJECT_KEY, "task_id", "due_date").distinct(), "local_date")
+        .withColumn("age", days_overdue())
         .where(age > 0)
-        .distinct()
         .groupBy(*PROJECT_KEY)
         .agg(
             F.count_if(age <= 7).alias("n_week"),
@@ -137,10 +137,10 @@ def label_workload(tasks: DataFrame, task_labels: DataFrame, days: Days) -> Data
         "n_tomorrow": age == -1,
         "n_undated": age.isNull(),
     }
+    labelled = tasks.select(*TASK_KEY, "due_date", F.explode("label_ids").alias("label_id"))
     counts = (
-        days.attach(tasks, "local_date")
-        .select(*TASK_KEY, days_overdue().alias("age"), F.explode("label_ids").alias("label_id"))
-        .distinct()
+        days.attach(labelled.distinct(), "local_date")
+        .withColumn("age", days_overdue())
         .groupBy(*LABEL_KEY)
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )

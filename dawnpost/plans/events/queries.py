@@ -36,9 +36,8 @@ def select_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events of all subscribed calendars, each with its calendar's place in the list."""
-    stored = Tables(spark, data_dir).calendar_events
-    pooled = events.union_calendars(stored, select_calendars(spark, data_dir))
-    return flat_events(pooled, "source_pos").distinct()
+    stored = flat_events(Tables(spark, data_dir).calendar_events).distinct()
+    return events.union_calendars(stored, select_calendars(spark, data_dir))
 
 
 def normalize_starts(spark: SparkSession, data_dir: str) -> DataFrame:

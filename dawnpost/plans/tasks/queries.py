@@ -40,7 +40,7 @@ def tasks_due_tomorrow(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 def tasks_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open task with its project's name and position."""
     tables = Tables(spark, data_dir)
-    return tasks.with_projects(tables.tasks.drop("label_ids"), tables.projects).distinct()
+    return tasks.with_projects(tables.tasks.drop("label_ids").distinct(), tables.projects)
 
 
 def order_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +80,21 @@ def completions_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     """Every tick of each user's today, before ticks of the same task are merged."""
     tables = Tables(spark, data_dir)
     ticks = completions.completions_today(tables.completions, today(tables, as_of))
-    return ticks.select(*_COMPLETION).distinct()
+    return ticks.select(*_COMPLETION)
 
 
 def completions_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completion with its project's name."""
     tables = Tables(spark, data_dir)
-    named = tasks.with_projects(tables.completions, tables.projects)
-    return named.select(*_COMPLETION, "project_name").distinct()
+    named = tasks.with_projects(tables.completions.select(*_COMPLETION).distinct(), tables.projects)
+    return named.select(*_COMPLETION, "project_name")
 
 
 def dedupe_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day of the history, the first tick of each task text and project name."""
     tables = Tables(spark, data_dir)
-    dated = with_local_date(tables.completions, located_users(tables), "completed_utc")
+    ticks = completions.timed_completions(tables.completions, "project_id", "content")
+    dated = with_local_date(ticks, located_users(tables), "completed_utc")
     return completions.dedupe_completions(tasks.with_projects(dated, tables.projects))
 
 

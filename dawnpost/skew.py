@@ -17,6 +17,7 @@ from pyspark.sql.window import WindowSpec
 
 from dawnpost import scratch
 
+# The most rows of one group that a single task is given.
 GROUP_ROWS_SETTING = "spark.dawnpost.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
@@ -62,14 +63,17 @@ def lookup(rows: DataFrame, summary: DataFrame, key: list[str], how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def split_large_groups(
-    rows: DataFrame, group: list[str], limit: int | None = None
+    rows: DataFrame, group: list[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows in groups of up to `limit` rows, and those in larger groups if there are any.
 
-    The limit defaults to the setting `spark.dawnpost.groupRows`. Group columns must not be null.
+    Group columns must not be null.
     """
-    limit = limit or int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     large = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
     if large.isEmpty():
         return rows, None
@@ -145,15 +149,19 @@ class Walk:
 
 
 def walk_groups(
-    rows: DataFrame, group: list[str], order: Order, work: Callable[[DataFrame, Walk], DataFrame]
+    rows: DataFrame,
+    group: list[str],
+    order: Order,
+    work: Callable[[DataFrame, Walk], DataFrame],
+    row_weight: int = 1,
 ) -> DataFrame:
     """Apply `work` to the distinct rows of every group, giving it a `Walk` along `order`.
 
     `work` must treat each group on its own. For groups that fit a task, whatever it groups by
     `group` and further columns needs no more shuffles. `rows` is read once more to count groups,
-    so checkpoint it if it is costly.
+    so checkpoint it if it is costly. A bulky row counts as `row_weight` ordinary ones.
     """
-    small, large = split_large_groups(rows, group)
+    small, large = split_large_groups(rows, group, _group_limit(rows) // row_weight)
     result = work(small.repartition(*group).distinct(), Walk(group, order))
     if large is None:
         return result
@@ -168,7 +176,7 @@ def _number_in_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFr
 
 def number_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
     """Add `pos`, counting from 1 along `order` within each group."""
-    small, large = split_large_groups(scratch.checkpoint(rows), group)
+    small, large = split_large_groups(scratch.checkpoint(rows), group, _group_limit(rows))
     pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     numbered = small.withColumn("pos", pos.cast("long"))
     if large is None:
