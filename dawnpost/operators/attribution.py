@@ -1,19 +1,17 @@
-"""What was on screen around a completed task or during an event."""
+"""What was on screen when a task was completed, and just before."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawnpost import scratch
-from dawnpost.functions.instants import instant, second_number, seconds, seconds_between
-from dawnpost.operators.activity import span_end, span_rows, top_activity
+from dawnpost.functions.instants import instant, seconds, seconds_between
+from dawnpost.operators.activity import span_rows
 from dawnpost.operators.completions import COMPLETION_KEY
 from dawnpost.skew import Walk, walk_groups
 
 CONTEXT_SECONDS = 3600
 LEAD_UP_SECONDS = 1800
-SLOT_SECONDS = 3600
 
 
 def _timed(completions: DataFrame) -> DataFrame:
@@ -85,42 +83,3 @@ def completion_effort(completions: DataFrame, activity_log: DataFrame) -> DataFr
     history = spans.unionByName(readings, allowMissingColumns=True)
     order = ["ts_utc", "edge", "completion_id", "activity", "seconds"]
     return walk_groups(history, ["user_id"], order, totals)
-
-
-def activity_during_events(events: DataFrame, activity_log: DataFrame) -> DataFrame:
-    """Per user and distinct event start: the tracked time in the hour from it, and on what most.
-
-    Slots and spans meet by user and clock hour, so a span only sees the slots around it. A pair
-    counts in the hour in which its overlap begins.
-    """
-
-    def hour_of(moment: Column) -> Column:
-        return F.floor(second_number(moment) / 3600)
-
-    def by_hour(rows: DataFrame, start: str, end: str) -> DataFrame:
-        last = F.col(end) - F.expr("INTERVAL 1 MICROSECOND")
-        return rows.withColumn("hour", F.explode(F.sequence(hour_of(F.col(start)), hour_of(last))))
-
-    slot = ["user_id", "start_utc"]
-    slots = scratch.stage(events.groupBy(*slot).agg(F.count("*").alias("n_events")))
-    periods = slots.select(*slot, (F.col("start_utc") + seconds(SLOT_SECONDS)).alias("slot_end"))
-    spans = span_rows(activity_log).distinct().withColumn("span_end", span_end())
-
-    begins, ends = F.greatest("start_utc", "ts_utc"), F.least("slot_end", "span_end")
-    overlaps = (
-        by_hour(spans, "ts_utc", "span_end")
-        .join(by_hour(periods, "start_utc", "slot_end"), ["user_id", "hour"])
-        .where((begins < ends) & (hour_of(begins) == F.col("hour")))
-        .groupBy(*slot, "activity")
-        .agg(F.sum(seconds_between(begins, ends)).alias("seconds"))
-        .where(F.col("seconds") > 0)
-    )
-    return (
-        overlaps.unionByName(slots, allowMissingColumns=True)
-        .groupBy(*slot)
-        .agg(
-            F.max("n_events").alias("n_events"),
-            F.zeroifnull(F.sum("seconds")).alias("tracked_seconds"),
-            top_activity().alias("top_activity"),
-        )
-    )

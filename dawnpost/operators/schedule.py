@@ -1,4 +1,4 @@
-"""Patterns in a user's own events: clashes, weekly routines and retyped copies."""
+"""Patterns in a user's own events: clashes and weekly routines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from dawnpost import scratch
 from dawnpost.functions.display import clock_24
 from dawnpost.functions.instants import iso_weekday, local_time, seconds
-from dawnpost.functions.words import words
 from dawnpost.operators.days import with_local_date
 from dawnpost.operators.events import EVENT_KEY
-from dawnpost.skew import Walk, lookup, walk_groups
-
-_SLOT = ["user_id", "start_utc"]
+from dawnpost.skew import Walk, walk_groups
 
 
 def calendar_clashes(events: DataFrame, within_seconds: int = 1800) -> DataFrame:
@@ -69,60 +66,3 @@ def recurring_routines(events: DataFrame, located: DataFrame, min_dates: int = 3
         .where(F.col("n_dates") >= min_dates)
         .withColumn("n_skipped", n_weeks - F.col("n_dates"))
     )
-
-
-def _shared_words(events: DataFrame) -> DataFrame:
-    """Per `event`: its `n_words`, and those `shared` with events of its slot, rarest first."""
-    used = events.withColumn("words", words(F.col("summary"))).select(
-        *_SLOT,
-        F.struct("source_pos", "event_id", "calendar_id").alias("event"),
-        F.size("words").alias("n_words"),
-        F.explode_outer("words").alias("word"),
-    )
-    repeated = used.groupBy(*_SLOT, "word").count().where(F.col("count") > 1)
-    return (
-        lookup(used, repeated, [*_SLOT, "word"])
-        .groupBy(*_SLOT, "event", "n_words")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("shared"))
-    )
-
-
-def near_duplicate_events(events: DataFrame, min_similarity: float = 0.6) -> DataFrame:
-    """The events whose words are much like those of an earlier listed event at the same instant.
-
-    Similarity is the Jaccard index of the word sets. The result is exact, yet a crowded instant is
-    not compared pair by pair. Two sets this similar have one of their rarest words in common
-    (prefix filtering), and of events that differ only in words nobody else uses, only the first
-    can be anyone's match.
-    """
-    # The slack keeps floating point from asking for one word too many.
-    needed = F.ceil(F.col("n_words") * min_similarity - 1e-9)
-    n_probes = (F.size("shared") - needed + 1).cast("int")
-    candidates = scratch.checkpoint(_shared_words(scratch.checkpoint(events)).where(n_probes > 0))
-
-    def by_rare_word(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("word", F.explode(F.slice("shared", 1, n_probes)))
-
-    firsts = candidates.groupBy(*_SLOT, "n_words", "shared").agg(F.min("event").alias("match"))
-    matches = by_rare_word(firsts).withColumnsRenamed(
-        {"n_words": "match_n_words", "shared": "match_shared"}
-    )
-    common = F.size(F.array_intersect("shared", "match_shared"))
-    similarity = F.col("similarity")
-    return (
-        by_rare_word(candidates)
-        .join(matches, [*_SLOT, "word"])
-        .where(F.col("match") < F.col("event"))
-        .withColumn("similarity", common / (F.col("n_words") + F.col("match_n_words") - common))
-        .where(similarity >= min_similarity)
-        .groupBy("user_id", "event")
-        .agg(F.min(F.struct(-similarity, "match", similarity)).alias("best"))
-        .select(
-            "user_id",
-            "event.calendar_id",
-            "event.event_id",
-            F.col("best.match.calendar_id").alias("match_calendar_id"),
-            F.col("best.match.event_id").alias("match_event_id"),
-            "best.similarity",
-        )
-    )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnpost.operators import activity, attribution, history, sessions, sketches
+from dawnpost.operators import activity, attribution, history, sessions, sketches, slots
 from dawnpost.operators.days import located_users, today
 from dawnpost.operators.events import distinct_events, timed_events
 from dawnpost.plans.defaults import AS_OF
@@ -54,7 +54,7 @@ def activity_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_during_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user did on screen in the hour after their events began."""
     tables = Tables(spark, data_dir)
-    return attribution.activity_during_events(timed_events(tables), tables.activity_log)
+    return slots.activity_during_events(timed_events(tables), tables.activity_log)
 
 
 def completion_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dawnpost.functions.instants import instant
-from dawnpost.operators import events, meetings, schedule, timeline
+from dawnpost.operators import events, meetings, retyped, schedule, timeline
 from dawnpost.operators.days import LONGEST_DAY, Days, located_users, today, with_local_date
 from dawnpost.operators.events import EVENT_KEY
 from dawnpost.operators.timeline import Bounds
@@ -147,7 +147,7 @@ def calendar_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retyped copies of an event, which exact de-duplication leaves on the agenda."""
-    return schedule.near_duplicate_events(events.distinct_events(Tables(spark, data_dir)))
+    return retyped.near_duplicate_events(events.distinct_events(Tables(spark, data_dir)))
 
 
 def recurring_routines(spark: SparkSession, data_dir: str) -> DataFrame:
