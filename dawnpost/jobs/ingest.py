@@ -30,7 +30,7 @@ def land(snapshots: DataFrame, landing_folder: str) -> None:
     snapshots.write.mode("append").options(**EXACT_TIMES).json(landing_folder)
 
 
-def quarantine(spark: SparkSession, landing_folder: str, folder: str) -> DataFrame:
+def quarantine(spark: SparkSession, landing_folder: str, intake_folder: str) -> DataFrame:
     """Sort landed snapshots into the tables `accepted` and `quarantined`; return the latter.
 
     Snapshots that are there already are skipped. Lines too damaged to be a snapshot at all are
@@ -39,20 +39,20 @@ def quarantine(spark: SparkSession, landing_folder: str, folder: str) -> DataFra
     landed = spark.read.schema(f"{TABLES['feed_snapshots']}, damaged string").json(
         landing_folder, columnNameOfCorruptRecord="damaged"
     )
-    judged = scratch.stage(landed.withColumn("reason", rejection()))
-    identity = F.array(*(F.isnull(name) for name in ("snapshot_id", "feed", "fetched_at", "ok")))
-    is_damaged = F.col("damaged").isNotNull() | F.array_contains(identity, True)
-
-    line = F.coalesce("damaged", F.to_json(F.struct(*landed.columns), EXACT_TIMES))
-    damaged_lines = judged.where(is_damaged).select(line.alias("line"))
-    OutputTable(spark, f"{folder}/damaged_lines").append_new(damaged_lines, ["line"])
-
-    snapshots = judged.where(~is_damaged).drop("damaged")
-    snapshots = snapshots.withColumn("fetch_date", F.col("fetched_at").cast("date"))
-    accepted = OutputTable(spark, f"{folder}/accepted", ["feed", "fetch_date"])
-    accepted.append_new(snapshots.where(F.isnull("reason")).drop("reason"), ["snapshot_id"])
-    quarantined = OutputTable(spark, f"{folder}/quarantined", ["fetch_date"])
-    quarantined.append_new(snapshots.where(F.isnotnull("reason")), ["snapshot_id"])
+    lacking = F.array(*(F.isnull(name) for name in ("snapshot_id", "feed", "fetched_at", "ok")))
+    is_damaged = F.isnotnull("damaged") | F.array_contains(lacking, True)
+    line = F.coalesce("damaged", F.to_json(F.struct(*landed.columns), EXACT_TIMES)).alias("line")
+
+    accepted = OutputTable(spark, f"{intake_folder}/accepted", ["feed", "fetch_date"])
+    quarantined = OutputTable(spark, f"{intake_folder}/quarantined", ["fetch_date"])
+    damaged_lines = OutputTable(spark, f"{intake_folder}/damaged_lines")
+    with scratch.scope(spark):
+        judged = scratch.stage(landed.withColumn("reason", rejection()))
+        snapshots = judged.where(~is_damaged).drop("damaged")
+        snapshots = snapshots.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        accepted.append_new(snapshots.where(F.isnull("reason")).drop("reason"), ["snapshot_id"])
+        quarantined.append_new(snapshots.where(F.isnotnull("reason")), ["snapshot_id"])
+        damaged_lines.append_new(judged.where(is_damaged).select(line), ["line"])
     return quarantined.read()
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
 from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs.sync import current_labels, current_projects
 from dawnpost.operators.days import Days, located_users, today
@@ -120,7 +121,8 @@ def publish(
     tables = Tables(spark, input_folder)
     tables.check(*dict.fromkeys(name for kind in kinds for name in _STORED_TABLES[kind]))
     outbox = Outbox(spark, outbox_folder)
-    outbox.write(as_of, _digests(tables, today(tables, as_of).staged(), kinds))
+    with scratch.scope(spark):
+        outbox.write(as_of, _digests(tables, today(tables, as_of).staged(), kinds))
     return outbox.read(as_of, kinds)
 
 
@@ -139,17 +141,21 @@ def publish_fetched(
     _check_kinds(kinds)
     stored = Tables(spark, input_folder)
     needed = sorted({feed for kind in kinds for feed in _FEEDS[kind]})
-    snapshots, days = side_by_side(
-        spark, lambda: sorted_by_feed(stored.feed_snapshots, needed), today(stored, as_of).staged
-    )
     outbox = Outbox(spark, outbox_folder)
 
-    def write_messages() -> None:
+    def write_messages(snapshots: DataFrame, days: Days) -> None:
         reports = feeds.scan_activity_report(snapshots) if "journal" in kinds else None
         fetched = _fetched_tables(stored, snapshots, kinds)
         outbox.write(as_of, _digests(fetched, days, kinds, reports))
 
-    side_by_side(spark, write_messages, lambda: outbox.write_unusable(as_of, kinds, snapshots))
+    with scratch.scope(spark):
+        judge = partial(sorted_by_feed, stored.feed_snapshots, needed)
+        snapshots, days = side_by_side(spark, judge, today(stored, as_of).staged)
+        side_by_side(
+            spark,
+            partial(write_messages, snapshots, days),
+            partial(outbox.write_unusable, as_of, kinds, snapshots),
+        )
     return outbox.read(as_of, kinds)
 
 

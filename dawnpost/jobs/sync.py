@@ -1,7 +1,8 @@
 """Applying fetched responses to working copies of the stored tables.
 
-The input folder is never changed. A job's first run starts its copy from the stored table, and
-later runs continue from the copy, so applying the same responses again changes nothing.
+A job's first run starts its copy from the stored table, and later runs continue from the copy, so
+applying the same responses again changes nothing. A copy kept in `<input folder>/<table name>` is
+what all other jobs then read.
 """
 
 from collections.abc import Callable

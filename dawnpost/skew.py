@@ -74,10 +74,10 @@ def split_large_groups(
 
     Group columns must not be null.
     """
-    large = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
+    large = scratch.checkpoint(rows.groupBy(*group).count().where(F.col("count") > limit))
     if large.isEmpty():
         return rows, None
-    large = scratch.stage(large)
+    large = scratch.stage(large.select(*group))
     return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
 
 

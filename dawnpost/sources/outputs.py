@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes the old files before the new ones are in place. Here every write
 goes to a new folder, and only counts once a small commit file lists it:
 
-    outbox/write=00000001-9f2c41d7/run_id=20240310T123000Z/kind=agenda/part-….parquet
-    outbox/_commits/00000001.json
+    messages/write=00000001-9f2c41d7/run_id=20240310T123000Z/kind=agenda/part-….parquet
+    messages/_commits/00000001.json
 
 A reader therefore sees the table as it was before a write or after it, never a mix. Nothing is
 ever deleted; `unused_folders` tells a retention job what may go. A table takes one writer at a
@@ -31,11 +31,17 @@ Partition = tuple
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
+    layout: dict = field(default_factory=dict)
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
 
+def _head(folder: Folder) -> _Commit:
+    latest = folder.read_last("_commits/[0-9]*.json")
+    return _Commit(**json.loads(latest)) if latest else _Commit()
+
+
 def _partition_of(folder: str) -> Partition:
     return tuple(level.partition("=")[2] for level in folder.split("/")[1:])
 
@@ -48,112 +54,131 @@ def _within(folders: list[str], partitions: Iterable[Partition] | None) -> list[
     return [f for f in folders if any(_partition_of(f)[:depth] in wanted for depth in depths)]
 
 
-class OutputTable:
-    """A table that is appended to, or replaced whole or by partition, in single atomic steps.
+class CommittedTable:
+    """The folders and commits of an output table.
 
     Partition values must be dates or plain names. A write can record `progress`, such as the
     number of a micro-batch, which is committed together with its rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], **layout):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._format = file_format
+        self._layout = {"partition_by": self.partition_by, **layout}
+        self._format = layout.get("file_format", "parquet")
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return _head(self._folder).version > 0
 
     def progress(self) -> dict:
         """What the writes so far have recorded, later values replacing earlier ones."""
-        return self._head().progress
+        return _head(self._folder).progress
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the table's rows, oldest first."""
-        return _within(self._head().folders, partitions)
+        return _within(_head(self._folder).folders, partitions)
 
     def partitions(self) -> list[Partition]:
-        """The partitions that hold rows, their values as text."""
-        return sorted({_partition_of(folder) for folder in self.folders()})
+        """The partitions that have folders, their values as text."""
+        return sorted(self._layers())
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed, or that a running job is writing."""
-        written = self._folder.matching(self._leaves("write=*"))
-        return sorted(set(written) - set(self.folders()))
+        return sorted(set(self._written("write=*")) - set(self.folders()))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        return self.read_folders(self.folders(partitions)).drop("write")
+        return self._scan(self.folders(partitions)).drop("write")
 
-    def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
-        """The rows that the latest write added, and the partitions they fell into."""
-        head = self._head()
-        folders = [f for f in head.folders if f.startswith(f"write={head.version:08d}-")]
-        return self.read_folders(folders).drop("write"), [_partition_of(f) for f in folders]
+    def compact(self, max_layers: int) -> None:
+        """Rewrite each partition that is spread over more than `max_layers` writes."""
+        deep = [part for part, layers in self._layers().items() if len(layers) > max_layers]
+        if deep:
+            self._write(self.read(deep).hint("rebalance", *self.partition_by), deep, {})
+
+    def _layers(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
+        layers = defaultdict(list)
+        for folder in self.folders(partitions):
+            layers[_partition_of(folder)].append(folder)
+        return layers
+
+    def _written(self, write: str) -> list[str]:
+        return self._folder.matching("/".join([write, *(f"{c}=*" for c in self.partition_by)]))
 
-    def read_folders(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders. Their column `write` sorts by age."""
-        declared = self._head().schema
+        declared = _head(self._folder).schema
         if declared is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(declared).add("write", "string")
         reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
         return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
-    def append(self, rows: DataFrame, **progress) -> None:
-        self.replace(rows, [], **progress)
+    def _write(
+        self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
+    ) -> None:
+        head = _head(self._folder)
+        replaced = set(_within(head.folders, replacing))
+        kept = [folder for folder in head.folders if folder not in replaced]
+        if kept:
+            if head.layout != self._layout:
+                raise ValueError(f"{self.path} holds a table laid out as {head.layout}")
+            rows = rows.select(*StructType.fromJson(head.schema).names)
+        if self.partition_by and not replacing:
+            # Keeps every task from opening a small file in every partition.
+            rows = rows.hint("rebalance", *self.partition_by)
+
+        version = head.version + 1
+        write = f"write={version:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.format(self._format).partitionBy(self.partition_by).save(f"{self.path}/{write}")
+
+        folders, schema = kept + self._written(write), rows.schema.jsonValue()
+        commit = _Commit(version, self._layout, schema, folders, head.progress | progress)
+        self._folder.create(f"_commits/{version:08d}.json", json.dumps(asdict(commit), indent=1))
+
+
+class OutputTable(CommittedTable):
+    """A table that is appended to, or replaced whole or by partition."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        super().__init__(spark, path, partition_by, file_format=file_format)
+
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, **progress
+    ) -> None:
+        """Put `rows` in the place of the given partitions, or of the whole table."""
+        self._write(rows, partitions, progress)
 
     def append_new(self, rows: DataFrame, key: list[str], **progress) -> None:
         """Append one row for each key that the table lacks.
 
         A key must always fall into the same partition, as only the partitions of `rows` are read.
         """
+        new = rows.dropDuplicates(key)
         if self.exists():
             touched = None
             if self.partition_by:
                 touched = rows.select(*self.partition_by).distinct().collect()
-            seen = self.read(touched)
-            self.append(rows.dropDuplicates(key).join(seen, key, "left_anti"), **progress)
-        else:
-            self.append(rows.dropDuplicates(key), **progress)
+            new = new.join(self.read(touched), key, "left_anti").select(*rows.columns)
+        self._write(new, [], progress)
 
-    def replace(
-        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, **progress
-    ) -> None:
-        """Put `rows` in the place of the given partitions, or of the whole table."""
-        head = self._head()
-        version = head.version + 1
-        write = f"write={version:08d}-{uuid.uuid4().hex[:8]}"
-        if head.schema is not None and partitions is not None:
-            rows = rows.select(*StructType.fromJson(head.schema).names)
-        if self.partition_by and not partitions:
-            # Keeps every task from opening a small file in every partition.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.format(self._format).partitionBy(self.partition_by).save(f"{self.path}/{write}")
-
-        replaced = set(_within(head.folders, partitions))
-        folders = [folder for folder in head.folders if folder not in replaced]
-        folders += self._folder.matching(self._leaves(write))
-        commit = _Commit(version, rows.schema.jsonValue(), folders, head.progress | progress)
-        self._folder.create(f"_commits/{version:08d}.json", json.dumps(asdict(commit), indent=1))
-
-    def _head(self) -> _Commit:
-        latest = self._folder.read_last("_commits/[0-9]*.json")
-        return _Commit(**json.loads(latest)) if latest else _Commit()
-
-    def _leaves(self, write: str) -> str:
-        return "/".join([write, *(f"{column}=*" for column in self.partition_by)])
+    def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
+        """The rows that the latest write added, and the partitions they fell into."""
+        head = _head(self._folder)
+        folders = [f for f in head.folders if f.startswith(f"write={head.version:08d}-")]
+        return self._scan(folders).drop("write"), [_partition_of(f) for f in folders]
 
 
-class KeyedTable:
-    """An output table in which writing a key replaces all earlier rows of that key.
+class KeyedTable(CommittedTable):
+    """A table in which writing a key replaces all earlier rows of that key.
 
     An upsert only appends its own rows, so it costs the same however large the table is; readers
     skip what has been superseded. A partition is rewritten once `max_layers` upserts lie on it.
@@ -168,27 +193,21 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
         max_layers: int = 16,
     ):
-        self.files = OutputTable(spark, path, partition_by)
         self.key = list(dict.fromkeys([*key, *partition_by]))
         self._max_layers = max_layers
-
-    def exists(self) -> bool:
-        return self.files.exists()
-
-    def progress(self) -> dict:
-        return self.files.progress()
+        super().__init__(spark, path, partition_by, key=self.key)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows of every key."""
         stacks = self._layers(partitions).values()
-        rows = self.files.read_folders([folder for stack in stacks for folder in stack])
+        rows = self._scan([folder for stack in stacks for folder in stack])
         if upper := [folder for stack in stacks for folder in stack[1:]]:
-            rewritten = self._with_key(self.files.read_folders(upper))
+            rewritten = self._with_key(self._scan(upper))
             newest = rewritten.groupBy("_key").agg(F.max("write").alias("_newest"))
             rows = lookup(self._with_key(rows), newest, ["_key"], "left").where(
                 F.col("_newest").isNull() | (F.col("write") == F.col("_newest"))
             )
-        return rows.where(~F.col("_removed")).drop("write", "_removed", "_key", "_newest")
+        return rows.where(F.isnull("_removed")).drop("write", "_removed", "_key", "_newest")
 
     def with_current(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """`rows` together with what the table now holds under the keys that occur in `keys`."""
@@ -200,16 +219,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None, **progress) -> None:
         """Write `rows`. The keys in `removing` lose their rows, unless `rows` brings new ones."""
-        layer = rows.withColumn("_removed", F.lit(False))
         if removing is not None:
             marks = removing.select(*self.key, F.lit(True).alias("_removed"))
-            layer = layer.unionByName(marks, allowMissingColumns=True)
-        self.files.append(layer, **progress)
-
-        deep = [part for part, stack in self._layers().items() if len(stack) > self._max_layers]
-        if deep:
-            merged = self.read(deep).hint("rebalance", *self.files.partition_by)
-            self.files.replace(merged.withColumn("_removed", F.lit(False)), deep)
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._write(rows, [], progress)
+        self.compact(self._max_layers)
 
     def accumulate(
         self,
@@ -228,11 +242,18 @@ class KeyedTable:
         merged = rows.groupBy(*self.key).agg(*merge, F.max("_changed").alias("_changed"))
         self.upsert(merged.where("_changed").drop("_changed"), **progress)
 
-    def _layers(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
-        layers = defaultdict(list)
-        for folder in self.files.folders(partitions):
-            layers[_partition_of(folder)].append(folder)
-        return layers
+    def _write(
+        self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
+    ) -> None:
+        if "_removed" not in rows.columns:
+            rows = rows.withColumn("_removed", F.lit(None).cast("boolean"))
+        super()._write(rows, replacing, progress)
 
     def _with_key(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_key", F.struct(*self.key))
+
+
+def open_table(spark: SparkSession, path: str) -> OutputTable | KeyedTable:
+    """The output table at `path`, of the kind and layout in which it was written."""
+    layout = _head(Folder(spark, path)).layout
+    return (KeyedTable if "key" in layout else OutputTable)(spark, path, **layout)

@@ -2,8 +2,10 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dawnpost.session import prepare
+from dawnpost.sources.outputs import open_table
 from dawnpost.sources.schemas import TABLES
 
 
@@ -12,10 +14,11 @@ class SchemaMismatch(ValueError):
 
 
 class Tables:
-    """The tables stored as `<folder>/<name>.parquet`, each available as an attribute.
+    """The tables in an input folder, each available as an attribute.
 
-    A table is opened with its declared schema when first used, so a folder need only hold what
-    the job reads. Frames given by name stand in for the stored tables.
+    A table is read from `<folder>/<name>.parquet` with its declared schema, unless a job keeps a
+    newer copy of it in `<folder>/<name>`. It is opened when first used, so a folder need only hold
+    what the job reads. Frames given by name stand in for the stored tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **stand_ins: DataFrame):
@@ -29,7 +32,8 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+            declared = StructType.fromDDL(TABLES[name])
+            self._frames[name] = self._open(name, declared).select(*declared.names)
         return self._frames[name]
 
     def replacing(self, **stand_ins: DataFrame) -> "Tables":
@@ -45,16 +49,21 @@ class Tables:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
+        copy = open_table(self.spark, f"{self.folder}/{name}")
+        if copy.exists():
+            return copy.read()
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
     def _problems(self, name: str) -> list[str]:
         try:
-            found = dict(self.spark.read.parquet(self._path(name)).dtypes)
+            found = dict(self._open(name).dtypes)
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
+        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(TABLES[name])}
         return [
-            f"{name}.{column} should be {declared} but is {found.get(column, 'missing')}"
-            for column, declared in getattr(self, name).dtypes
-            if found.get(column) != declared
+            f"{name}.{column} should be {wanted} but is {found.get(column, 'missing')}"
+            for column, wanted in declared.items()
+            if found.get(column) != wanted
         ]
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dawnpost import scratch
 from dawnpost.session import prepare
-from dawnpost.sources.outputs import KeyedTable, OutputTable, Partition
+from dawnpost.sources.outputs import CommittedTable, KeyedTable, OutputTable, Partition
 
 
-def awaits(table: OutputTable | KeyedTable, batch_id: int) -> bool:
+def awaits(table: CommittedTable, batch_id: int) -> bool:
     """Whether a micro-batch has yet to be applied to a table.
 
     After a stop Spark repeats the unfinished batch. Each table commits the batch's number with its
@@ -101,6 +101,7 @@ class Ledger:
     def admit(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
         """Record a batch. Returns those of its records that were new, and their UTC dates."""
         if awaits(self.table, batch_id):
+            self.table.compact(max_layers=64)
             dated = records.withColumn("utc_date", F.col(self._moment).cast("date"))
             self.table.append_new(dated, self._key, batch=batch_id)
         new, partitions = self.table.read_last_write()

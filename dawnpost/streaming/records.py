@@ -13,6 +13,7 @@ from dawnpost.operators.completions import COMPLETION_KEY, LIST_ITEM, completion
 from dawnpost.operators.days import USER_DAY, located_users, with_local_date
 from dawnpost.operators.sessions import LONGEST_PAUSE_SECONDS, extend_sessions
 from dawnpost.operators.tasks import with_projects
+from dawnpost.session import side_by_side
 from dawnpost.skew import lookup
 from dawnpost.sources.outputs import KeyedTable
 from dawnpost.sources.tables import Tables
@@ -98,8 +99,11 @@ class ActivitySessions(LiveTable):
         return stream.where(is_span()).select(*SPAN, (delay > self.max_delay).alias("is_late"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.late.admit(batch.where("is_late").select(*SPAN), batch_id)
-        new, dates = self.spans.admit(batch.where(~F.col("is_late")).select(*SPAN), batch_id)
+        (new, dates), _ = side_by_side(
+            self.spark,
+            lambda: self.spans.admit(batch.where(~F.col("is_late")).select(*SPAN), batch_id),
+            lambda: self.late.admit(batch.where("is_late").select(*SPAN), batch_id),
+        )
         reopened = self._within_reach(new, min(dates)) if dates and self.table.exists() else None
         sessions = extend_sessions(reopened, new)
         dated = sessions.withColumn("end_date", F.col("end_utc").cast("date"))
@@ -114,7 +118,7 @@ class ActivitySessions(LiveTable):
 
     def _within_reach(self, new: DataFrame, earliest: date) -> DataFrame:
         oldest = (str(earliest - timedelta(days=1)),)
-        recent = self.table.read([part for part in self.table.files.partitions() if part >= oldest])
+        recent = self.table.read([part for part in self.table.partitions() if part >= oldest])
         reach = F.min("ts_utc") - seconds(LONGEST_PAUSE_SECONDS)
         sessions = lookup(recent, new.groupBy("user_id").agg(reach.alias("reach")), ["user_id"])
         return scratch.checkpoint(sessions.where(F.col("end_utc") >= F.col("reach")).drop("reach"))
@@ -141,8 +145,11 @@ class CompletionEffort(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ticks = batch.select(*COMPLETION_KEY, "completed_utc").dropna()
-        new_ticks, tick_dates = self.ticks.admit(ticks, batch_id)
-        new_spans, span_dates = self.spans.admit(span_rows(batch), batch_id)
+        (new_ticks, tick_dates), (new_spans, span_dates) = side_by_side(
+            self.spark,
+            lambda: self.ticks.admit(ticks, batch_id),
+            lambda: self.spans.admit(span_rows(batch), batch_id),
+        )
         dates = tick_dates + span_dates
 
         changed = _periods(new_ticks, "completed_utc", 0).union(_periods(new_spans, "ts_utc", 0, 1))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import pooled
 from dawnpost.operators.days import Days, located_users
 from dawnpost.operators.events import EVENT_KEY, normalize_starts
 from dawnpost.operators.timeline import agenda_timeline
+from dawnpost.skew import lookup
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import KeyedTable, OutputTable
-from dawnpost.sources.schemas import FEEDS
 from dawnpost.sources.snapshots import AGE, SOURCE, newest, rejection, source_states, usable
 from dawnpost.sources.tables import Tables
 from dawnpost.streaming.live import LiveTable, awaits
@@ -165,11 +166,13 @@ class AgendaTimeline(LiveTable):
     def transform(self, stream: DataFrame) -> DataFrame:
         page = ["feed", *AGE, "ok", "tz", "payload"]
         dated = feeds.forecast_days(feeds.decoded_forecasts(stream), current_only=True)
-        pages = dated.select(*page, "location_id", F.col("forecast_date").alias("report_date"))
-        for feed in ("calendars", "events"):
-            more = usable(stream, feed).select(*page, *FEEDS[feed].keys)
-            pages = pages.unionByName(more, allowMissingColumns=True)
-        return pages
+        day = F.col("forecast_date")
+        near = dated.where(day.between(self.days.earliest.date(), self.days.latest.date()))
+        return pooled(
+            near.select(*page, "location_id", day.alias("report_date")),
+            usable(stream, "calendars").select(*page, "user_id"),
+            usable(stream, "events").select(*page, "user_id", "calendar_id"),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self._staged(newest(batch, SOURCE))
@@ -179,20 +182,22 @@ class AgendaTimeline(LiveTable):
         if awaits(self.pages, batch_id):
             self.pages.upsert(news, batch=batch_id)
 
-        in_changed_areas = self.days.bounds.join(news, "location_id", "left_semi")
-        affected = scratch.stage(
-            in_changed_areas.select("user_id").union(news.select("user_id")).dropna().distinct()
-        )
+        areas = news.select("location_id").distinct()
+        residents = lookup(self.days.bounds, areas, ["location_id"], "left_semi")
+        affected = self.days.of_users(pooled(residents, news).select("user_id").distinct())
+        self.table.upsert(self._rebuilt(affected), removing=affected.bounds, batch=batch_id)
+
+    def _rebuilt(self, affected: Days) -> DataFrame:
         pages = self.pages.read().withColumn("usable_as", F.col("feed"))
-        own_pages = scratch.stage(
-            pages.join(affected, "user_id", "left_semi").unionByName(
-                pages.where(F.col("feed") == "forecast")
+        their_pages = scratch.stage(
+            pooled(
+                pages.join(affected.bounds, "user_id", "left_semi"),
+                pages.join(affected.bounds.select("location_id").distinct(), "location_id"),
             )
         )
         current = self.tables.replacing(
-            forecasts=feeds.scan_forecasts(own_pages),
-            calendars=feeds.scan_calendars(own_pages),
-            calendar_events=feeds.scan_calendar_events(own_pages),
+            forecasts=feeds.scan_forecasts(their_pages),
+            calendars=feeds.scan_calendars(their_pages),
+            calendar_events=feeds.scan_calendar_events(their_pages),
         )
-        timeline = agenda_timeline(current, self.days.of_users(affected))
-        self.table.upsert(timeline, removing=affected, batch=batch_id)
+        return agenda_timeline(current, affected)

@@ -16,11 +16,6 @@ from dawnpost.sources.tables import Tables
 from tests.support import assert_matches, assert_same_rows, database, rows_of, write_tables
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_holds_in_order(document, parts):
     position = 0
     for part in filter(None, parts):

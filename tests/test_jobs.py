@@ -5,9 +5,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from dawnpost.jobs import archive, ingest, outbox, sync
-from dawnpost.operators.events import EVENT_KEY
 from dawnpost.plans.defaults import AS_OF, LOCAL_MORNING
-from dawnpost.sources.outputs import KeyedTable, OutputTable
+from dawnpost.sources.outputs import open_table
 from dawnpost.sources.tables import Tables
 from tests.support import Stopped, assert_same_rows, rows_of, stopping_at, write_tables
 
@@ -47,7 +46,7 @@ def test_scheduling_a_date_again_drops_its_old_waves_only(spark, tmp_path):
     folder = str(tmp_path / "schedule")
     for day, zone in [(FIRST, "UTC"), (LAST, "UTC"), (LAST, "Japan")]:
         outbox.schedule_agendas(spark, day, LOCAL_MORNING, living_in(zone), folder)
-    assert OutputTable(spark, folder).partitions() == [
+    assert open_table(spark, folder).partitions() == [
         ("2024-03-09", "20240309T053000Z"),
         ("2024-03-11", "20240310T203000Z"),
     ]
@@ -57,15 +56,15 @@ def test_a_stopped_backfill_builds_only_the_remaining_days(spark, awkward_dir, t
     at_once = archive.backfill(spark, FIRST, LAST, awkward_dir, str(tmp_path / "at_once"))
 
     folder = str(tmp_path / "stopped")
-    files = archive.open_archive(spark, folder).files
+    table = archive.open_archive(spark, folder)
     with stopping_at("stopped", after=1), pytest.raises(Stopped):
         archive.backfill(spark, FIRST, LAST, awkward_dir, folder, days_per_step=1)
-    [finished] = files.folders()
+    [finished] = table.folders()
 
     resumed = archive.backfill(spark, FIRST, LAST, awkward_dir, folder)
     assert_same_rows(resumed.collect(), at_once.collect())
     archive.backfill(spark, FIRST, LAST, awkward_dir, folder)
-    assert files.folders()[0] == finished and len(files.folders()) == 3
+    assert table.folders()[0] == finished and len(table.folders()) == 3
 
 
 def test_reissuing_replaces_stale_journals_and_nothing_else(spark, tmp_path):
@@ -90,9 +89,9 @@ def test_reissuing_replaces_stale_journals_and_nothing_else(spark, tmp_path):
     assert reissued == [(1, FIRST, 0, 1, midnight, 0, 0, 2, 150)]
     assert rows_of(table.read(), "user_id", "shown_seconds") == [(1, 150), (2, 60)]
 
-    written = table.files.folders()
+    written = table.folders()
     assert archive.reissue(spark, now, folder).collect() == reissued
-    assert table.files.folders() == written
+    assert table.folders() == written
 
 
 @pytest.mark.parametrize(
@@ -120,7 +119,7 @@ def test_a_second_upsert_of_events_finds_nothing_new(spark, awkward_dir, tmp_pat
     first = sync.upsert_calendar_events(spark, awkward_dir, str(tmp_path))
     second = sync.upsert_calendar_events(spark, awkward_dir, str(tmp_path))
     assert rows_of(second.select("outcome").distinct()) == [("kept",), ("unchanged",)]
-    copy = KeyedTable(spark, str(tmp_path), EVENT_KEY).read()
+    copy = open_table(spark, str(tmp_path)).read()
     assert_same_rows(copy.collect(), first.drop("outcome").collect())
 
 
@@ -129,11 +128,33 @@ def test_closed_tasks_leave_the_copy(spark, awkward_dir, tmp_path):
     second = sync.sync_open_tasks(spark, awkward_dir, str(tmp_path))
     assert rows_of(second.select("outcome").distinct()) == [("kept",), ("unchanged",)]
     still_open = rows_of(first.where("outcome != 'closed'"), "user_id", "task_id", "content")
-    copy = OutputTable(spark, str(tmp_path)).read()
+    copy = open_table(spark, str(tmp_path)).read()
     assert rows_of(copy, "user_id", "task_id", "content") == still_open
     assert len(still_open) < first.count()
 
 
+def test_loaded_and_refreshed_tables_take_the_place_of_the_stored_ones(
+    spark, awkward_dir, awkward_rows, tmp_path
+):
+    data_dir = write_tables(tmp_path / "data", **awkward_rows)
+    loaded = {
+        "forecast": "forecasts",
+        "calendars": "calendars",
+        "events": "calendar_events",
+        "tasks": "tasks",
+        "completions": "completions",
+    }
+    for feed, name in loaded.items():
+        ingest.load_feed(spark, feed, data_dir, f"{data_dir}/{name}")
+    sync.refresh_projects(spark, data_dir, f"{data_dir}/projects")
+    sync.refresh_task_labels(spark, data_dir, f"{data_dir}/task_labels")
+    Tables(spark, data_dir).check(*loaded.values())
+
+    in_steps = outbox.publish(spark, AS_OF, data_dir, str(tmp_path / "in_steps"), ["agenda"])
+    at_once = outbox.daily_agenda(spark, AS_OF, awkward_dir, str(tmp_path / "at_once"))
+    assert rows_of(in_steps, "user_id", "html") == rows_of(at_once, "user_id", "html")
+
+
 def test_every_landed_line_ends_up_in_exactly_one_place(spark, awkward_dir, tmp_path):
     snapshots = Tables(spark, awkward_dir).feed_snapshots
     landing, folder = tmp_path / "landing", str(tmp_path / "intake")
@@ -143,8 +164,8 @@ def test_every_landed_line_ends_up_in_exactly_one_place(spark, awkward_dir, tmp_
 
     for _ in range(2):
         quarantined = ingest.quarantine(spark, str(landing), folder)
-    accepted = OutputTable(spark, f"{folder}/accepted").read()
+    accepted = open_table(spark, f"{folder}/accepted").read()
     sorted_out = accepted.select(*snapshots.columns).union(quarantined.select(*snapshots.columns))
     assert_same_rows(sorted_out.collect(), snapshots.distinct().collect())
-    damaged = OutputTable(spark, f"{folder}/damaged_lines").read()
+    damaged = open_table(spark, f"{folder}/damaged_lines").read()
     assert rows_of(damaged) == [('{"feed":"labels"}',), ('{"snapshot_id": 1, "fe',)]

@@ -10,7 +10,7 @@ from dawnpost.functions.mail import is_address
 from dawnpost.jobs import mail
 from dawnpost.jobs.outbox import Outbox
 from dawnpost.plans.defaults import AS_OF
-from dawnpost.sources.outputs import OutputTable
+from dawnpost.sources.outputs import open_table
 from tests.support import evaluate, rows_of
 
 MESSAGE_SCHEMA = (
@@ -69,5 +69,5 @@ def test_a_rerun_hands_over_only_what_was_held_and_is_now_deliverable(spark, tmp
 
     second = export(("a@example.com", "One"), ("b@example.com", "Two"), ("no address", "Three"))
     assert rows_of(second, "user_id", "status") == [(0, "ready"), (1, "ready"), (2, "held")]
-    handover = OutputTable(spark, str(tmp_path / "mail/handover"), ["run_id"], "json")
+    handover = open_table(spark, str(tmp_path / "mail/handover"))
     assert rows_of(handover.read_last_write()[0], "user_id") == [(1,)]

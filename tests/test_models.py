@@ -1,5 +1,7 @@
 """Models are judged on held-out rows, must not learn from those, and must be repeatable."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +88,61 @@ def test_rhythms_are_tight_and_settled(spark, sample_dir):
     assert users.distance.sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Made-up users who follow plain rules, among repeated, wordless and invalid rows.
+
+    Invoices are work, belong in project 1 and get done; roses are none of that. A user tracks time
+    at one of four hours, on weekdays only.
+    """
+    users, noon = range(1, 13), predictions.AS_OF
+    tasks, completions, log = [], [], []
+    for user in users:
+        for task in range(0, 30, 2):
+            tasks.append((user, task, 1, f"Send INVOICE {task}", None, noon.date(), [1, None]))
+            long_ago = noon.date() - timedelta(days=20)
+            tasks.append((user, task + 1, 2, "water the roses 🌹", None, long_ago, [2, 2]))
+            completions.append((user, task, task, 1, None, noon, noon))
+        tasks += [(user, 100, None, "invoice"), (user, 101, 77, "Roses"), (user, 102, None, None)]
+        for day in range(28):
+            start = datetime(2024, 2, 12, 6 * (user % 4)) + timedelta(days=day)
+            seconds = 600 * user if start.weekday() < 5 else -1
+            log += [(user, start, "edit", seconds, start), (user, start, None, 5000, start)]
+        log.append((user, datetime(2024, 2, 12, 23), "mail", user * user, noon))
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        users=[(user, None, None, "Home") for user in users],
+        locations=[(user, "Home", 1, None, None, "UTC") for user in users],
+        projects=[(u, *named) for u in users for named in [(1, "Billing"), (2, f"Plot {u}")]],
+        task_labels=[(user, *named) for user in users for named in [(1, "Work"), (2, "work")]],
+        tasks=tasks + tasks[::3],
+        completions=completions * 2,
+        activity_log=log + log[::3],
+    )
+
+
+def test_planted_rules_about_tasks_are_found(spark, planted_dir):
+    work = predictions.predict_work_label(spark, planted_dir).where("split = 'test'").collect()
+    assert work and all((row.work_score > 0.5) == row.is_work for row in work)
+
+    done = predictions.predict_task_done(spark, planted_dir).where("split = 'test'").collect()
+    assert done and all(abs(row.done_score - row.done) < 0.1 for row in done)
+
+    suggested = predictions.suggest_task_project(spark, planted_dir).where("split != 'train'")
+    for task, project in rows_of(suggested, "task_id", "suggested_project_id"):
+        assert project == 1 + task % 2
+
+
+def test_planted_rules_about_time_are_found(spark, planted_dir):
+    days = predictions.predict_tracked_time(spark, planted_dir).collect()
+    assert len(days) == 12 * 7
+    assert all(abs(day.predicted_seconds - day.actual_seconds) < 60 for day in days)
+
+    rhythms = predictions.cluster_daily_rhythms(spark, planted_dir)
+    expected = [(user, 6 * (user % 4), user % 4) for user in range(1, 13)]
+    assert rows_of(rhythms, "user_id", "peak_hour", "cluster_id") == expected
+
+
 @pytest.fixture(scope="module")
 def other_answers_dir(awkward_rows, tmp_path_factory):
     """The awkward tables in reverse, with other answers for all that is held out."""

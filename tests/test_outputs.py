@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.sources.folders import Folder
-from dawnpost.sources.outputs import KeyedTable, OutputTable
+from dawnpost.sources.outputs import KeyedTable, OutputTable, open_table
 from dawnpost.sources.tables import SchemaMismatch, Tables
 from tests.support import Stopped, rows_of, stopping_at
 
@@ -22,7 +22,7 @@ def rows(spark):
 
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path, rows):
     table = OutputTable(spark, str(tmp_path / "a folder"), ["day"])
-    table.append(rows((MONDAY, "a", 1), (TUESDAY, "a", 2)))
+    table.replace(rows((MONDAY, "a", 1), (TUESDAY, "a", 2)))
     before = table.read()
     table.replace(rows((TUESDAY, "b", 3)), [(TUESDAY,)])
     assert rows_of(table.read()) == [(MONDAY, "a", 1), (TUESDAY, "b", 3)]
@@ -63,11 +63,19 @@ def test_upserts_replace_and_remove_keys_through_compaction(spark, tmp_path, row
     assert rows_of(table.read(), "value") == [(1,), (2,), (4,), (5,), (6,)]
 
     table.upsert(rows(), removing=rows((MONDAY, "a", 0)))
-    assert len(table.files.folders()) == 2
+    assert len(table.folders()) == 2
     table.accumulate(rows((MONDAY, None, 10)), [F.sum("value").alias("value")], [(MONDAY,)])
     assert rows_of(table.read()) == [(MONDAY, None, 15), (MONDAY, "b", 6), (TUESDAY, "a", 4)]
 
 
+def test_a_table_remembers_its_layout(spark, tmp_path, rows):
+    KeyedTable(spark, str(tmp_path), ["key"], ["day"]).upsert(rows((MONDAY, "a", 1)))
+    open_table(spark, str(tmp_path)).upsert(rows((MONDAY, "a", 2)))
+    assert rows_of(open_table(spark, str(tmp_path)).read()) == [(MONDAY, "a", 2)]
+    with pytest.raises(ValueError, match="laid out"):
+        KeyedTable(spark, str(tmp_path), ["value"]).upsert(rows((MONDAY, "a", 3)))
+
+
 def test_checking_input_tables_names_every_difference(spark, tmp_path):
     wrong = spark.createDataFrame([], "user_id int, name string, location string, extra date")
     wrong.write.parquet(str(tmp_path / "users.parquet"))

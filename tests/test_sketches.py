@@ -12,28 +12,28 @@ from dawnpost.plans.definitions import definition
 from tests.support import database
 
 
-def test_reach(spark, sample_dir):
-    exact = database(sample_dir).sql(f"""
+def test_reach(spark, data_dir):
+    exact = database(data_dir).sql(f"""
         SELECT activity, period, count(DISTINCT user_id)
         FROM ({definition("spans")}),
              unnest([strftime(date_trunc('week', ts_utc), '%Y-%m-%d'), 'all']) AS periods(period)
         GROUP BY ALL
     """)
-    reach = queries.approx_activity_reach(spark, sample_dir).collect()
+    reach = queries.approx_activity_reach(spark, data_dir).collect()
     estimates = {(activity, period): users for activity, period, users in reach}
     for activity, period, users in exact.fetchall():
         assert abs(estimates.pop((activity, period)) - users) <= 0.03 * users
     assert not estimates
 
 
-def test_quantiles(spark, sample_dir):
-    exact = database(sample_dir).sql(f"""
+def test_quantiles(spark, data_dir):
+    exact = database(data_dir).sql(f"""
         SELECT tz, isodow(local_date), list(tracked_seconds ORDER BY tracked_seconds)
         FROM ({definition("daily_tracked_time")})
         GROUP BY ALL
     """)
     totals_of = {(zone, weekday): totals for zone, weekday, totals in exact.fetchall()}
-    for row in queries.approx_tracked_time_quantiles(spark, sample_dir).collect():
+    for row in queries.approx_tracked_time_quantiles(spark, data_dir).collect():
         totals = totals_of.pop((row.tz, row.weekday))
         assert row.n_days == len(totals)
         for name, share in sketches.QUANTILES.items():
@@ -43,13 +43,13 @@ def test_quantiles(spark, sample_dir):
     assert not totals_of
 
 
-def test_top_activities(spark, sample_dir):
-    exact = database(sample_dir).sql(f"""
+def test_top_activities(spark, data_dir):
+    exact = database(data_dir).sql(f"""
         SELECT ts_utc::DATE AS day, activity, count(*), sum(count(*)) OVER (PARTITION BY day)
         FROM ({definition("spans")})
         GROUP BY day, activity
     """)
-    found = {row[:2]: row for row in queries.approx_top_activities(spark, sample_dir).collect()}
+    found = {row[:2]: row for row in queries.approx_top_activities(spark, data_dir).collect()}
     for day, activity, spans, day_spans in exact.fetchall():
         if row := found.pop((day, activity), None):
             assert row.day_spans == day_spans and spans >= 0.005 * day_spans

@@ -4,8 +4,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dawnpost.skew import nulls_last, number_pages, number_rows, split_large_groups, walk_groups
-from tests.support import rows_of
+from dawnpost.skew import (
+    lookup,
+    nulls_last,
+    number_pages,
+    number_rows,
+    split_large_groups,
+    walk_groups,
+)
+from tests.support import rows_of, settings
 
 ORDER = ["place", "id"]
 
@@ -81,3 +88,20 @@ def test_pages_are_filled_in_order(spark, rows, tiny_tasks):
     paged = number_pages(as_frame(spark, rows), ["key"], ORDER, page_rows=10)
     expected = [(row[2], n // 10 + 1) for members in groups(rows) for n, row in enumerate(members)]
     assert rows_of(paged, "id", "page") == sorted(expected)
+
+
+def test_a_lookup_splits_a_hot_key_even_before_a_grouping_by_it(spark):
+    like_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    number = F.col("id")
+    rows = spark.range(90_000, numPartitions=8).withColumn("key", number * (number % 3))
+    with settings(spark, like_a_cluster):
+        joined = lookup(rows, rows.groupBy("key").agg(F.max(number).alias("last")), ["key"])
+        sums = joined.groupBy("key", number % 7).agg(F.sum("last").alias("total"))
+        result = sums.agg(F.max("total"))
+        result.collect()
+    assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()
