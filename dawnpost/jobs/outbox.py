@@ -149,8 +149,8 @@ def publish_fetched(
         outbox.write(as_of, _digests(fetched, days, kinds, reports))
 
     with scratch.scope(spark):
-        judge = partial(sorted_by_feed, stored.feed_snapshots, needed)
-        snapshots, days = side_by_side(spark, judge, today(stored, as_of).staged)
+        sort_out = partial(sorted_by_feed, stored.feed_snapshots, needed)
+        snapshots, days = side_by_side(spark, sort_out, today(stored, as_of).staged)
         side_by_side(
             spark,
             partial(write_messages, snapshots, days),
@@ -188,7 +188,7 @@ def schedule_agendas(
     tables = Tables(spark, input_folder)
     days = Days.at_local_time(located_users(tables), day, clock).staged()
     compact = F.translate(F.col("as_of_utc").cast("string").substr(1, 19), " -:", "T")
-    messages = agendas(tables, days).withColumns(
+    messages = days.attach(agendas(tables, days), "tz", "as_of_utc").withColumns(
         {"send_date": F.lit(day), "send_at": F.concat(compact, F.lit("Z"))}
     )
     schedule = OutputTable(spark, schedule_folder, ["send_date", "send_at"])

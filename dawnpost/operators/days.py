@@ -60,8 +60,8 @@ class Days:
     """The local days that a run covers.
 
     `bounds` has one row per user, whose days run from `local_date` to `last_date`, that is from
-    `d0` to `d1`. `only` can narrow them to listed dates. Limits that come from a join do not reach
-    the file scan, so `earliest` and `latest` are constants that enclose everybody's days and do.
+    `d0` to `d1`. `only` can narrow them to listed dates. `earliest` and `latest` enclose
+    everybody's days; being constants, they reach the file scan, which limits from a join do not.
     """
 
     bounds: DataFrame
@@ -113,12 +113,20 @@ class Days:
         """The same days for only the users that occur in a frame."""
         return replace(self, bounds=self.bounds.join(users, "user_id", "left_semi")).staged()
 
-    def dates(self) -> DataFrame:
-        """One row per user and covered `local_date`."""
-        if self.only is not None:
-            return self.only
-        each = F.explode(F.sequence("local_date", "last_date"))
-        return self.bounds.select("user_id", each.alias("local_date"))
+    def dates(self, details: DataFrame | None = None) -> DataFrame:
+        """One row per user and covered `local_date`, with the user's row of `details` if given.
+
+        Details are joined before the dates multiply the rows. Spark does not foresee that growth,
+        and could otherwise pick the multiplied side for a broadcast.
+        """
+        if self.only is None:
+            covered, dates = self.bounds, F.sequence("local_date", "last_date")
+        else:
+            covered, dates = self.only, F.array("local_date")
+        covered = covered.select("user_id", dates.alias("dates"))
+        if details is not None:
+            covered = covered.join(details, "user_id")
+        return covered.withColumn("local_date", F.explode("dates")).drop("dates")
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows of covered users, with the named columns of their bounds."""

@@ -54,8 +54,8 @@ def _subject(about: str) -> Column:
     return text(F.col("name"), f"'s {about} for ", F.date_format("local_date", "EEE MMM-dd"))
 
 
-def report_headings(user_days: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the user's `name` and `email`, the agenda's two date headings and both subjects."""
+def report_headings(days: Days, users: DataFrame) -> DataFrame:
+    """Per user and covered day: `name` and `email`, the two date headings and both subjects."""
     today = F.col("local_date")
     headings = {
         "today_heading": text("Today, ", F.date_format(today, "MM.dd.EEE:")),
@@ -63,7 +63,7 @@ def report_headings(user_days: DataFrame, users: DataFrame) -> DataFrame:
         "agenda_subject": _subject("Daily Agenda"),
         "journal_subject": _subject("Daily Journal Items"),
     }
-    return user_days.join(users.select("user_id", "name", "email"), "user_id").withColumns(headings)
+    return days.dates(users.select("user_id", "name", "email")).withColumns(headings)
 
 
 def agenda_lines(tables: Tables, days: Days) -> list[DataFrame]:
@@ -142,9 +142,9 @@ def _rendered(pages: DataFrame, shown: Sequence[Section], **figures: Column) ->
 def agendas(tables: Tables, days: Days, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Every covered user's agenda: the weather, then events and due tasks for today and tomorrow.
 
-    Beside the message are the user's `tz` and `as_of_utc`, and the `first_entry` left today.
+    Beside the message is the `first_entry` that is left today.
     """
-    readers = report_headings(days.bounds.select(*USER_DAY, "tz", "as_of_utc"), tables.users)
+    readers = report_headings(days, tables.users)
     readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
     pages = sections.gather_pages(readers, agenda_lines(tables, days), AGENDA_SECTIONS, page_rows)
     html = _document(
@@ -161,10 +161,7 @@ def agendas(tables: Tables, days: Days, page_rows: int = PAGE_ROWS) -> DataFrame
         _headed(2, "Also due today", F.col("other_tasks")),
     )
     return _rendered(pages, AGENDA_SECTIONS, first_entry=F.get("today_events", 0)).select(
-        *_message_columns("agenda_subject", AGENDA_PLAIN_TEXT, AGENDA_PARTS, html),
-        "tz",
-        "as_of_utc",
-        "first_entry",
+        *_message_columns("agenda_subject", AGENDA_PLAIN_TEXT, AGENDA_PARTS, html), "first_entry"
     )
 
 
@@ -175,7 +172,7 @@ def journals(
 
     Beside the message is `shown_seconds`, the sum of the time that it lists.
     """
-    readers = report_headings(days.dates(), tables.users)
+    readers = report_headings(days, tables.users)
     lines = journal_lines(tables, days, time_reports)
     pages = sections.gather_pages(readers, lines, JOURNAL_SECTIONS, page_rows)
     html = _document(

@@ -33,7 +33,7 @@ def _with_line_total(messages: DataFrame) -> DataFrame:
 def report_headings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's date headings and subject lines."""
     tables = Tables(spark, data_dir)
-    return digests.report_headings(today(tables, as_of).dates(), tables.users).drop("name", "email")
+    return digests.report_headings(today(tables, as_of), tables.users).drop("name", "email")
 
 
 def render_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -22,6 +22,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One digest compiles more pieces of code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
