@@ -68,6 +68,8 @@ def update_cache(spark: SparkSession, input_folder: str, cache_folder: str) -> D
 
 def load_feed(spark: SparkSession, feed: str, input_folder: str, table_folder: str) -> DataFrame:
     """Replace a table by the typed records of one feed, and return it."""
+    if feed not in SCANS:
+        raise ValueError(f"no feed {feed!r}; there are {', '.join(SCANS)}")
     table = OutputTable(spark, table_folder, _PARTITIONS.get(feed, ()))
     table.replace(SCANS[feed](Tables(spark, input_folder).feed_snapshots))
     return table.read()

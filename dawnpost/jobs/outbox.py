@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs.sync import current_labels, current_projects
 from dawnpost.operators.days import Days, located_users, today
@@ -62,7 +63,9 @@ class Outbox:
         self._replace(self.set_aside, as_of, missed)
 
     def read(self, as_of: datetime, kinds: Sequence[str] = KINDS) -> DataFrame:
-        """The messages of one run."""
+        """The messages of one run, which must have been published."""
+        if run_id(as_of) not in self.messages.progress().get("runs", []):
+            raise FileNotFoundError(f"{self.messages.path} has no run {run_id(as_of)}")
         return self.messages.read([(run_id(as_of), kind) for kind in kinds])
 
     @staticmethod
@@ -72,7 +75,8 @@ class Outbox:
             rows.select(F.lit(run).alias("run_id"), F.lit(kind).alias("kind"), "*")
             for kind, rows in by_kind.items()
         )
-        table.replace(reduce(DataFrame.union, labelled), [(run, kind) for kind in by_kind])
+        runs = sorted({run, *table.progress().get("runs", [])})
+        table.replace(pooled(*labelled), [(run, kind) for kind in by_kind], runs=runs)
 
 
 def _check_kinds(kinds: Sequence[str]) -> None:

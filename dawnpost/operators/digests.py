@@ -16,7 +16,7 @@ from dawnpost.operators import sections
 from dawnpost.operators.activity import activity_minutes, activity_totals
 from dawnpost.operators.completions import completed_tasks
 from dawnpost.operators.days import USER_DAY, Days
-from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS, PAGE_ROWS, Section
+from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS, PAGE_BYTES, Section
 from dawnpost.operators.tasks import due_tasks, with_projects
 from dawnpost.operators.timeline import agenda_entries, journal_entries
 from dawnpost.operators.weather import weather_report_html
@@ -139,14 +139,14 @@ def _rendered(pages: DataFrame, shown: Sequence[Section], **figures: Column) ->
     return pages.withColumns({"line_counts": counts, **figures, **tables})
 
 
-def agendas(tables: Tables, days: Days, page_rows: int = PAGE_ROWS) -> DataFrame:
+def agendas(tables: Tables, days: Days, page_bytes: int = PAGE_BYTES) -> DataFrame:
     """Every covered user's agenda: the weather, then events and due tasks for today and tomorrow.
 
     Beside the message is the `first_entry` that is left today.
     """
     readers = report_headings(days, tables.users)
     readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
-    pages = sections.gather_pages(readers, agenda_lines(tables, days), AGENDA_SECTIONS, page_rows)
+    pages = sections.gather_pages(readers, agenda_lines(tables, days), AGENDA_SECTIONS, page_bytes)
     html = _document(
         AGENDA_TITLE,
         text("<p>Good morning", text_or_null(", ", escape(F.col("name"))), "!</p>\n"),
@@ -166,7 +166,7 @@ def agendas(tables: Tables, days: Days, page_rows: int = PAGE_ROWS) -> DataFrame
 
 
 def journals(
-    tables: Tables, days: Days, time_reports: DataFrame | None = None, page_rows: int = PAGE_ROWS
+    tables: Tables, days: Days, time_reports: DataFrame | None = None, page_bytes: int = PAGE_BYTES
 ) -> DataFrame:
     """The journal of every covered user and day: events, completed tasks and time spent.
 
@@ -174,7 +174,7 @@ def journals(
     """
     readers = report_headings(days, tables.users)
     lines = journal_lines(tables, days, time_reports)
-    pages = sections.gather_pages(readers, lines, JOURNAL_SECTIONS, page_rows)
+    pages = sections.gather_pages(readers, lines, JOURNAL_SECTIONS, page_bytes)
     html = _document(
         JOURNAL_TITLE,
         _headed(2, "Events", F.col("day_events")),

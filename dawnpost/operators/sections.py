@@ -1,7 +1,7 @@
 """Folding each user's ordered rows into the HTML tables of a digest.
 
 A section is a single text value, so its lines have to meet in one task. To keep that bounded
-without losing a line, a section of more than `PAGE_ROWS` lines continues on further pages.
+without losing a line, a section of more than `PAGE_BYTES` continues on further pages.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from dawnpost.operators.tasks import task_order
 from dawnpost.operators.timeline import time_label, timeline_order
 from dawnpost.skew import Order, number_pages
 
-PAGE_ROWS = 1_000_000
+PAGE_BYTES = 128 * 2**20
 
 TABLE_START = '<table class="table table-striped">'
 TABLE_END = "</table>"
@@ -86,14 +86,15 @@ def gather_pages(
     user_days: DataFrame,
     lines: Sequence[DataFrame],
     sections: Sequence[Section],
-    page_rows: int = PAGE_ROWS,
+    page_bytes: int = PAGE_BYTES,
 ) -> DataFrame:
     """Extend `user_days` by `page` and one column per section that holds its sorted lines.
 
     Every user and day has a page 1, even with nothing to show.
     """
     kinds = list(dict.fromkeys(section.line for section in sections))
-    paged = number_pages(pooled(*lines), [*USER_DAY, "section"], kinds, page_rows)
+    size = F.octet_length(F.coalesce(*(f"{kind}.html" for kind in kinds)))
+    paged = number_pages(pooled(*lines), [*USER_DAY, "section"], kinds, size, page_bytes)
 
     def sorted_lines(section: Section) -> Column:
         own = F.when(F.col("section") == section.name, F.col(section.line))

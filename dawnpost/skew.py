@@ -68,13 +68,14 @@ def _group_limit(rows: DataFrame) -> int:
 
 
 def split_large_groups(
-    rows: DataFrame, group: list[str], limit: int
+    rows: DataFrame, group: list[str], limit: int, weight: Column | int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows in groups of up to `limit` rows, and those in larger groups if there are any.
 
-    Group columns must not be null.
+    A row counts as `weight` rows. Group columns must not be null.
     """
-    large = scratch.checkpoint(rows.groupBy(*group).count().where(F.col("count") > limit))
+    sizes = rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size"))
+    large = scratch.checkpoint(sizes.where(F.col("size") > limit))
     if large.isEmpty():
         return rows, None
     large = scratch.stage(large.select(*group))
@@ -161,7 +162,7 @@ def walk_groups(
     `group` and further columns needs no more shuffles. `rows` is read once more to count groups,
     so checkpoint it if it is costly. A bulky row counts as `row_weight` ordinary ones.
     """
-    small, large = split_large_groups(rows, group, _group_limit(rows) // row_weight)
+    small, large = split_large_groups(rows, group, _group_limit(rows), row_weight)
     result = work(small.repartition(*group).distinct(), Walk(group, order))
     if large is None:
         return result
@@ -169,11 +170,6 @@ def walk_groups(
     return result.unionByName(work(ranged, Walk(group, order, in_ranges=True)).drop("_range"))
 
 
-def _number_in_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
-    walk = Walk(group, order, in_ranges=True)
-    return walk.up_to(_cut_into_ranges(rows, group, order), pos=(F.sum, F.lit(1))).drop("_range")
-
-
 def number_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
     """Add `pos`, counting from 1 along `order` within each group."""
     small, large = split_large_groups(scratch.checkpoint(rows), group, _group_limit(rows))
@@ -181,15 +177,20 @@ def number_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
     numbered = small.withColumn("pos", pos.cast("long"))
     if large is None:
         return numbered
-    return numbered.unionByName(_number_in_ranges(large, group, order))
+    walk = Walk(group, order, in_ranges=True)
+    counted = walk.up_to(_cut_into_ranges(large, group, order), pos=(F.sum, F.lit(1)))
+    return numbered.unionByName(counted.drop("_range"))
 
 
-def number_pages(rows: DataFrame, group: list[str], order: Order, page_rows: int) -> DataFrame:
-    """Add `page`, counting from 1, so that no page of a group has more than `page_rows` rows."""
-    small, large = split_large_groups(scratch.checkpoint(rows), group, page_rows)
+def number_pages(
+    rows: DataFrame, group: list[str], order: Order, size: Column, page_size: int
+) -> DataFrame:
+    """Add `page` from 1. Laid end to end, rows are on the page of `page_size` where they begin."""
+    small, large = split_large_groups(scratch.checkpoint(rows), group, page_size, size)
     paged = small.withColumn("page", F.lit(1).cast("long"))
     if large is None:
         return paged
-    numbered = _number_in_ranges(large, group, order)
-    page = F.ceil(F.col("pos") / page_rows)
-    return paged.unionByName(numbered.withColumn("page", page).drop("pos"))
+    walk = Walk(group, order, in_ranges=True)
+    placed = walk.before(_cut_into_ranges(large, group, order), _filled=(F.sum, size))
+    page = F.floor(F.zeroifnull("_filled") / page_size) + 1
+    return paged.unionByName(placed.withColumn("page", page).drop("_range", "_filled"))

@@ -118,9 +118,11 @@ def test_a_section_too_long_for_one_message_continues_in_the_next(
 
     tables = Tables(spark, awkward_dir)
     whole = build(tables, today(tables, AS_OF)).collect()
-    paged = build(tables, today(tables, AS_OF), page_rows=5).collect()
+    paged = build(tables, today(tables, AS_OF), page_bytes=300).collect()
     assert lines(paged) == lines(whole)
-    assert max(max(message.line_counts.values()) for message in paged) == 5
+    assert len(paged) > len(whole)
+    for message in paged:
+        assert all(len("".join(shown[1:-1]).encode()) < 300 for shown in lines([message]).values())
     assert all(m.subject.endswith(f" (part {m.page})") == (m.page > 1) for m in paged)
 
 

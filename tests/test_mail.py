@@ -9,7 +9,7 @@ import pytest
 from dawnpost.functions.mail import is_address
 from dawnpost.jobs import mail
 from dawnpost.jobs.outbox import Outbox
-from dawnpost.plans.defaults import AS_OF
+from dawnpost.plans.defaults import AS_OF, PREVIOUS_AS_OF
 from dawnpost.sources.outputs import open_table
 from tests.support import evaluate, rows_of
 
@@ -71,3 +71,9 @@ def test_a_rerun_hands_over_only_what_was_held_and_is_now_deliverable(spark, tmp
     assert rows_of(second, "user_id", "status") == [(0, "ready"), (1, "ready"), (2, "held")]
     handover = open_table(spark, str(tmp_path / "mail/handover"))
     assert rows_of(handover.read_last_write()[0], "user_id") == [(1,)]
+
+
+def test_a_run_that_was_never_published_is_refused(spark, tmp_path, export):
+    export(("a@example.com", "One"))
+    with pytest.raises(FileNotFoundError, match="20240309T133000Z"):
+        mail.export(spark, PREVIOUS_AS_OF, str(tmp_path / "outbox"), str(tmp_path / "mail"))

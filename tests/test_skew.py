@@ -85,8 +85,12 @@ def test_numbering_across_ranges(spark, rows, tiny_tasks):
 
 
 def test_pages_are_filled_in_order(spark, rows, tiny_tasks):
-    paged = number_pages(as_frame(spark, rows), ["key"], ORDER, page_rows=10)
-    expected = [(row[2], n // 10 + 1) for members in groups(rows) for n, row in enumerate(members)]
+    paged = number_pages(as_frame(spark, rows), ["key"], ORDER, F.col("place"), page_size=40)
+    expected = [
+        (row[2], sum(earlier[1] for earlier in members[:n]) // 40 + 1)
+        for members in groups(rows)
+        for n, row in enumerate(members)
+    ]
     assert rows_of(paged, "id", "page") == sorted(expected)
 
 
