@@ -64,6 +64,7 @@ _OPTION_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     time: {"type": time.fromisoformat},
     datetime: {"type": iso_instant},
     datetime | None: {"type": iso_instant},

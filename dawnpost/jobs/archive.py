@@ -63,17 +63,19 @@ def backfill(
     return archive.read([(day,) for day in wanted])
 
 
-def reissue(spark: SparkSession, input_folder: str, archive_folder: str) -> DataFrame:
+def reissue(
+    spark: SparkSession, input_folder: str, archive_folder: str, first: date | None = None
+) -> DataFrame:
     """Rebuild the journals of days that got records after they had ended.
 
-    Only journals that differ from the archived ones are written. Returns each such day with what
-    came late and the figures of its journal.
+    It looks at the whole history, or at the days from `first` on, and writes only journals that
+    differ from the archived ones. Returns each day with what came late and its journal's figures.
     """
     tables = Tables(spark, input_folder)
     located = located_users(tables)
     archive = open_archive(spark, archive_folder)
 
-    stale = scratch.stage(late_days(tables.completions, tables.activity_log, located))
+    stale = scratch.stage(late_days(tables.completions, tables.activity_log, located, first))
     partitions = stale.select("local_date").distinct().collect()
 
     rebuilt = _archive_rows(tables, Days.listed(located, stale))

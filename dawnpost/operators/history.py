@@ -1,5 +1,7 @@
 """Looking back over many days: weekly summaries, and days that late records have changed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from dawnpost.functions.columns import pooled
 from dawnpost.functions.instants import local_date, week_start
 from dawnpost.operators.activity import SPAN, is_span, local_spans, top_activity
 from dawnpost.operators.completions import completion_counts, timed_completions
-from dawnpost.operators.days import USER_DAY, with_local_date
+from dawnpost.operators.days import USER_DAY, Days, with_local_date
 
 
 def weekly_review(
@@ -48,16 +50,19 @@ def weekly_review(
     )
 
 
-def late_days(completions: DataFrame, activity_log: DataFrame, located: DataFrame) -> DataFrame:
-    """The users' days for which a completion or span first arrived after the day had ended."""
+def late_days(
+    completions: DataFrame, activity_log: DataFrame, located: DataFrame, first: date | None = None
+) -> DataFrame:
+    """The users' days, from `first` on, for which a completion or span arrived after their end."""
     received = F.col("received_utc")
 
     def late(records: DataFrame, moment: str, is_completion: bool) -> DataFrame:
-        return (
-            with_local_date(records, located, moment)
-            .where(local_date(received, F.col("tz")) > F.col("local_date"))
-            .select(*USER_DAY, received, F.lit(is_completion).alias("is_completion"))
-        )
+        if first is None:
+            dated = with_local_date(records, located, moment)
+        else:
+            dated = Days.between(located, first, date.max).records(records, moment)
+        belated = dated.where(local_date(received, F.col("tz")) > F.col("local_date"))
+        return belated.select(*USER_DAY, received, F.lit(is_completion).alias("is_completion"))
 
     ticks = timed_completions(completions, "received_utc")
     spans = activity_log.where(is_span()).groupBy(*SPAN).agg(F.min(received).alias("received_utc"))

@@ -91,6 +91,8 @@ def test_reissuing_replaces_stale_journals_and_nothing_else(spark, tmp_path):
 
     written = table.folders()
     assert archive.reissue(spark, now, folder).collect() == reissued
+    assert archive.reissue(spark, now, folder, first=FIRST).collect() == reissued
+    assert archive.reissue(spark, now, folder, first=midnight.date()).collect() == []
     assert table.folders() == written
 
 
