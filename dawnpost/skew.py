@@ -44,14 +44,17 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int) -
     For a `count` of up to 1000 Spark applies the limit before the shuffle as well, so a frequent
     key does no harm.
     """
-    pos = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # As a struct the key matches no earlier partitioning. If it did, as after a join on it, Spark
+    # would drop both the shuffle and the limit before it.
+    pos = F.row_number().over(Window.partitionBy(F.struct(*key)).orderBy(*order))
     first = rows.withColumn("pos", pos).where(F.col("pos") <= count)
     return first.withColumn("pos", F.col("pos").cast("long"))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each key."""
-    return top_per_key(rows, key, order, 1).drop("pos")
+    """The first row of each key. If a shuffle is needed, each task sends one row per key."""
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_nth", nth).where(F.col("_nth") == 1).drop("_nth")
 
 
 def lookup(rows: DataFrame, summary: DataFrame, key: list[str], how: str = "inner") -> DataFrame:

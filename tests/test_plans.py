@@ -12,6 +12,7 @@ from dawnpost.plans.catalogue import queries
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.sources import feeds
 from dawnpost.sources.tables import Tables
+from tests.support import settings
 
 QUERIES = queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas")
@@ -70,3 +71,11 @@ def test_a_scan_checks_once_decodes_once_and_shuffles_once(spark, sample_dir, sc
 
 def test_sessions_of_ordinary_users_take_one_shuffle(spark, sample_dir):
     assert plan_of(QUERIES["activity_sessions"](spark, sample_dir)).count(") Exchange") == 1
+
+
+def test_each_task_keeps_only_a_calendars_next_hundred_even_after_a_shuffled_join(
+    spark, sample_dir
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(QUERIES["upcoming_events"](spark, sample_dir))
+    assert "row_number(), 100, Partial" in plan
