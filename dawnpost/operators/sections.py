@@ -21,6 +21,7 @@ from dawnpost.skew import Order, number_pages
 
 PAGE_BYTES = 128 * 2**20
 
+# The markup around a section's lines.
 TABLE_START = '<table class="table table-striped">'
 TABLE_END = "</table>"
 
@@ -34,6 +35,7 @@ class Section:
     when_empty: str
 
 
+# The sections of each digest in the order shown, with their messages for an empty day.
 AGENDA_SECTIONS = (
     Section("today_events", "event_line", "No Events"),
     Section("work_tasks", "task_line", "No Tasks for Work Today"),
