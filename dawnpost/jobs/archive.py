@@ -76,7 +76,7 @@ def reissue(
     archive = open_archive(spark, archive_folder)
 
     stale = scratch.stage(late_days(tables.completions, tables.activity_log, located, first))
-    partitions = stale.select("local_date").distinct().collect()
+    stale_dates = stale.select("local_date").distinct().collect()
 
     rebuilt = _archive_rows(tables, Days.listed(located, stale))
     if not archive.exists():
@@ -84,13 +84,13 @@ def reissue(
     else:
         rebuilt = scratch.stage(rebuilt)
         outdated = scratch.stage(
-            _fingerprints(rebuilt).subtract(_fingerprints(archive.read(partitions)))
+            _fingerprints(rebuilt).subtract(_fingerprints(archive.read(stale_dates)))
         )
         if not outdated.isEmpty():
             archive.upsert(rebuilt.join(outdated, JOURNAL_KEY, "left_semi"))
 
     sums = (F.sum(name).alias(name) for name in (*_LINE_COUNTS, "shown_seconds"))
-    figures = archive.read(partitions).groupBy(*JOURNAL_KEY).agg(*sums)
+    figures = archive.read(stale_dates).groupBy(*JOURNAL_KEY).agg(*sums)
     return stale.withColumnRenamed("local_date", "report_date").join(figures, JOURNAL_KEY)
 
 

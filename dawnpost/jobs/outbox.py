@@ -64,7 +64,7 @@ class Outbox:
 
     def read(self, as_of: datetime, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The messages of one run, which must have been published."""
-        if run_id(as_of) not in self.messages.progress().get("runs", []):
+        if run_id(as_of) not in self.messages.progress():
             raise FileNotFoundError(f"{self.messages.path} has no run {run_id(as_of)}")
         return self.messages.read([(run_id(as_of), kind) for kind in kinds])
 
@@ -75,8 +75,7 @@ class Outbox:
             rows.select(F.lit(run).alias("run_id"), F.lit(kind).alias("kind"), "*")
             for kind, rows in by_kind.items()
         )
-        runs = sorted({run, *table.progress().get("runs", [])})
-        table.replace(pooled(*labelled), [(run, kind) for kind in by_kind], runs=runs)
+        table.replace(pooled(*labelled), [(run, kind) for kind in by_kind], **{run: "written"})
 
 
 def _check_kinds(kinds: Sequence[str]) -> None:

@@ -7,8 +7,8 @@ goes to a new folder, and only counts once a small commit file lists it:
     messages/_commits/00000001.json
 
 A reader therefore sees the table as it was before a write or after it, never a mix. Nothing is
-ever deleted; `unused_folders` tells a retention job what may go. A table takes one writer at a
-time.
+ever deleted; `unused_folders` tells a retention job what may go. Jobs may replace different
+partitions at the same time; of any other overlapping writes only the first counts.
 """
 
 import json
@@ -28,12 +28,17 @@ from dawnpost.sources.folders import Folder
 Partition = tuple
 
 
+class ConcurrentWrite(RuntimeError):
+    """The rows that a write was based on changed while it ran, so it was not committed."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     layout: dict = field(default_factory=dict)
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
 
@@ -119,24 +124,34 @@ class CommittedTable:
     def _write(
         self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
     ) -> None:
-        head = _head(self._folder)
-        replaced = set(_within(head.folders, replacing))
-        kept = [folder for folder in head.folders if folder not in replaced]
-        if kept:
-            if head.layout != self._layout:
-                raise ValueError(f"{self.path} holds a table laid out as {head.layout}")
-            rows = rows.select(*StructType.fromJson(head.schema).names)
+        start = _head(self._folder)
+        if _within(start.folders, replacing) != start.folders:
+            if start.layout != self._layout:
+                raise ValueError(f"{self.path} holds a table laid out as {start.layout}")
+            rows = rows.select(*StructType.fromJson(start.schema).names)
         if self.partition_by and not replacing:
             # Keeps every task from opening a small file in every partition.
             rows = rows.hint("rebalance", *self.partition_by)
 
-        version = head.version + 1
-        write = f"write={version:08d}-{uuid.uuid4().hex[:8]}"
+        write = f"write={start.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.format(self._format).partitionBy(self.partition_by).save(f"{self.path}/{write}")
+        written = self._written(write)
 
-        folders, schema = kept + self._written(write), rows.schema.jsonValue()
-        commit = _Commit(version, self._layout, schema, folders, head.progress | progress)
-        self._folder.create(f"_commits/{version:08d}.json", json.dumps(asdict(commit), indent=1))
+        head = _head(self._folder)
+        relied_on = replacing or None
+        if _within(head.folders, relied_on) != _within(start.folders, relied_on):
+            raise ConcurrentWrite(f"another job has changed {self.path}; run this one again")
+        replaced = set(_within(head.folders, replacing))
+        commit = _Commit(
+            version=head.version + 1,
+            layout=self._layout,
+            schema=rows.schema.jsonValue(),
+            folders=[folder for folder in head.folders if folder not in replaced] + written,
+            added=written,
+            progress=head.progress | progress,
+        )
+        name = f"_commits/{commit.version:08d}.json"
+        self._folder.create(name, json.dumps(asdict(commit), indent=1))
 
 
 class OutputTable(CommittedTable):
@@ -166,14 +181,14 @@ class OutputTable(CommittedTable):
         if self.exists():
             touched = None
             if self.partition_by:
+                # One small row per partition, however many rows there are.
                 touched = rows.select(*self.partition_by).distinct().collect()
             new = new.join(self.read(touched), key, "left_anti").select(*rows.columns)
         self._write(new, [], progress)
 
     def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
         """The rows that the latest write added, and the partitions they fell into."""
-        head = _head(self._folder)
-        folders = [f for f in head.folders if f.startswith(f"write={head.version:08d}-")]
+        folders = _head(self._folder).added
         return self._scan(folders).drop("write"), [_partition_of(f) for f in folders]
 
 

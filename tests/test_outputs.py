@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.sources.folders import Folder
-from dawnpost.sources.outputs import KeyedTable, OutputTable, open_table
+from dawnpost.sources.outputs import ConcurrentWrite, KeyedTable, OutputTable, open_table
 from dawnpost.sources.tables import SchemaMismatch, Tables
 from tests.support import Stopped, rows_of, stopping_at
 
@@ -41,6 +41,23 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, rows):
     assert table.progress() == {"step": 1}
 
 
+def test_overlapping_writes_both_count_only_if_their_partitions_differ(spark, tmp_path, rows):
+    class Overtaken(OutputTable):
+        """Lets another job replace Monday between its own writing and committing."""
+
+        def _written(self, write):
+            OutputTable(spark, self.path, ["day"]).replace(rows((MONDAY, "fast", 1)), [(MONDAY,)])
+            return super()._written(write)
+
+    table = Overtaken(spark, str(tmp_path), ["day"])
+    table.replace(rows((TUESDAY, "slow", 2)), [(TUESDAY,)])
+    with pytest.raises(ConcurrentWrite):
+        table.replace(rows((MONDAY, "slow", 3)), [(MONDAY,)])
+    with pytest.raises(ConcurrentWrite):
+        table.append_new(rows((MONDAY, "slow", 4)), ["key"])
+    assert rows_of(table.read()) == [(MONDAY, "fast", 1), (TUESDAY, "slow", 2)]
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("1.json", "first")
