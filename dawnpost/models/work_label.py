@@ -13,6 +13,8 @@ from dawnpost.operators.tasks import TASK_KEY, with_label_flag
 
 # Hashing fixes the model's size, however many different words there are.
 _HASHED_WORDS = 1 << 18
+# Every task sends a full vector of counts per class to be merged, so their number is bounded.
+_MAX_FITTING_TASKS = 512
 
 
 def examples(tasks: DataFrame, task_labels: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def fit(tasks: DataFrame) -> PipelineModel:
         HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
         NaiveBayes(labelCol="is_work", smoothing=0.05),
     ]
-    return Pipeline(stages=stages).fit(seen.union(prior))
+    return Pipeline(stages=stages).fit(seen.union(prior).coalesce(_MAX_FITTING_TASKS))
 
 
 def score(model: PipelineModel, tasks: DataFrame) -> DataFrame:
