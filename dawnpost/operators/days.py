@@ -87,12 +87,14 @@ class Days:
     def between(cls, located: DataFrame, first: date, last: date) -> "Days":
         """The dates from `first` to `last` for everybody."""
         zone = F.col("tz")
+        # A plain date literal passes through Java's old calendar, which lacks some days.
+        first_date, last_date = (F.lit(day.isoformat()).cast("date") for day in (first, last))
         bounds = located.withColumns(
             {
-                "local_date": F.lit(first),
-                "last_date": F.lit(last),
-                "d0": from_local(F.lit(first), zone),
-                "d1": from_local(F.date_add(F.lit(last), 1), zone),
+                "local_date": first_date,
+                "last_date": last_date,
+                "d0": from_local(first_date, zone),
+                "d1": from_local(F.date_add(last_date, 1), zone),
             }
         )
         return cls(bounds, *_enclosing(first, last))

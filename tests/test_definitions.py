@@ -1,10 +1,12 @@
 """Every query that SQL can state gives exactly what its definition says."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from dawnpost.plans.catalogue import queries
 from dawnpost.plans.definitions import definition, is_defined
-from tests.support import assert_matches, database
+from tests.support import assert_matches, database, write_tables
 
 QUERIES = queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
@@ -36,3 +38,20 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", ORDERED)
 def test_with_groups_cut_into_ranges(spark, awkward_dir, tiny_tasks, name):
     check(spark, awkward_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_activity", "completion_context", "reissue_late_journals", "stream_activity_totals"],
+)
+def test_with_records_from_far_off_times(spark, tmp_path, name):
+    moments = [datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 12, 1)]
+    delay = timedelta(days=2)
+    data_dir = write_tables(
+        tmp_path,
+        users=[(1, None, None, "Home")],
+        locations=[(1, "Home", 1, None, None, "UTC")],
+        activity_log=[(1, moment, "edit", 90, moment + delay) for moment in moments],
+        completions=[(1, n, n, None, "Done", moment, moment) for n, moment in enumerate(moments)],
+    )
+    check(spark, data_dir, name)

@@ -73,6 +73,16 @@ def test_appending_only_new_keys(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(MONDAY, "a", 1), (TUESDAY, "b", 2)]
 
 
+def test_compacting_keeps_rows_and_progress(spark, tmp_path, rows):
+    table = OutputTable(spark, str(tmp_path), ["day"])
+    table.append_new(rows((MONDAY, "a", 1), (TUESDAY, "b", 2)), ["key"], batch=0)
+    table.append_new(rows((MONDAY, "c", 3)), ["key"], batch=1)
+    before, tuesday = rows_of(table.read()), table.folders([(TUESDAY,)])
+    table.compact(max_layers=1)
+    assert len(table.folders()) == 2 and table.folders([(TUESDAY,)]) == tuesday
+    assert rows_of(table.read()) == before and table.progress() == {"batch": 1}
+
+
 def test_upserts_replace_and_remove_keys_through_compaction(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["day"], max_layers=2)
     table.upsert(rows((MONDAY, "a", 1), (MONDAY, "a", 2), (MONDAY, None, 3), (TUESDAY, "a", 4)))
