@@ -22,13 +22,17 @@ SLICE_BYTES = 1 << 19
 _ARCHIVE = "dawnpost-tasks.zip"
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Python workers reuse freed arrays, rather than have the system hand them fresh pages each time.
+_WORKER_ALLOCATOR = {"MALLOC_MMAP_THRESHOLD_": 32 << 20, "MALLOC_TRIM_THRESHOLD_": 128 << 20}
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let executors import the library, and keep the batches they hand to Python small."""
+    """Let executors import the library, and size their Python workers' batches and memory."""
     session.prepare(spark)
     if spark.conf.get(_BATCH_BYTES[0], None) is None:
         spark.conf.set(*_BATCH_BYTES)
+    for name, size in _WORKER_ALLOCATOR.items():
+        spark.sparkContext.environment.setdefault(name, str(size))
     package = Path(dawnpost.__file__).parent
     shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
     # A package that is not a folder came as an archive, which spark-submit has shipped already.
@@ -68,9 +72,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
 
 
-ROW_KEY = "struct<id: bigint, hash: bigint>"
-
-
 def text_function(
     spark: SparkSession,
     schema: str,

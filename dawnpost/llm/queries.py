@@ -7,11 +7,19 @@ tables. It reports on every document, giving digests in the place of long output
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawnpost.llm import pii_patterns
 from dawnpost.llm.decontamination import find_contamination
 from dawnpost.llm.language import fit_languages, identify_languages
+from dawnpost.llm.licenses import scan_licenses
+from dawnpost.llm.near_duplicates import near_duplicates
+from dawnpost.llm.packing import pack_best_fit
+from dawnpost.llm.pieces import cut_into_pieces
+from dawnpost.llm.pii import find_pii
 from dawnpost.llm.quality import fit_quality, score_quality
+from dawnpost.llm.repeats import remove_repeats
 from dawnpost.llm.token_counts import count_tokens
 
+SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 MIN_QUALITY = 0.3
 
@@ -25,6 +33,13 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2048 tokens."""
+    pieces = cut_into_pieces(read_table(spark, folder, "documents"), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(checked, SEQUENCE_TOKENS)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 1024 tokens."""
     counted = count_tokens(read_table(spark, folder, "documents"))
@@ -32,6 +47,24 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return remove_repeats(read_table(spark, folder, "documents"), window=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at 80% of four-word shingles, and which one stays."""
+    docs = read_table(spark, folder, "documents")
+    grouped = near_duplicates(docs, shingle_words=4, min_percent=80)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict; the labels of a fifth are held out of the fit."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(5, 0)
@@ -42,6 +75,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of fixed form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return find_pii(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii_patterns.KINDS),
+        F.sha2(listed(of_kinds(*pii_patterns.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in a ten-word window of the benchmark, and whose."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -66,3 +117,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "cross_entropy",
         "rejected",
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document is in its entirety, and all that it states."""
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "text_license",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+    )
