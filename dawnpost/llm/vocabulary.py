@@ -5,6 +5,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -75,7 +76,11 @@ class Vocabulary:
         """
         raw = texts.data.tobytes()
         points, at = texts.code_points()
-        special = [match.span() for match in self._special_pattern.finditer(raw)]
+        special = [
+            match.span()
+            for start, end in pairwise(texts.offsets.tolist())
+            for match in self._special_pattern.finditer(raw, start, end)
+        ]
         edges = np.searchsorted(at, np.append(texts.offsets, np.array(special, np.int64)))
 
         kinds = self._kinds(points)
