@@ -64,7 +64,7 @@ class Texts:
         return points, np.flatnonzero(self.data & 0xC0 != 0x80)
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for each run between ASCII white space, and the offsets of each text's words."""
+        """A hash for each run between ASCII white space, and the byte at which it begins."""
         inside = (self.data != 32) & (self.data - 9 > 4)
         begins = np.ones(len(inside) + 1, bool)
         begins[1:] = ~inside
@@ -74,7 +74,7 @@ class Texts:
         words = Texts(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
         distinct, which = words.distinct()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[which], np.searchsorted(np.flatnonzero(begins), self.offsets)
+        return hashes[which], np.flatnonzero(begins)
 
     def distinct(self) -> tuple[list[bytes], np.ndarray]:
         """The different texts, and for each text its place among them."""

@@ -23,7 +23,8 @@ class ShingleSets:
     def of(cls, texts: Texts, shingle_words: int) -> Self:
         """A-Z are lowered. A text of fewer words has one shingle, and one without words none."""
         lowered = np.frombuffer(texts.data.tobytes().lower(), np.uint8)
-        words, offsets = Texts(lowered, texts.offsets).word_hashes()
+        words, at = Texts(lowered, texts.offsets).word_hashes()
+        offsets = np.searchsorted(at, texts.offsets)
         counts = np.diff(offsets)
         padding = np.where(counts > 0, np.maximum(shingle_words - counts, 0), 0)
         words = np.insert(words, np.repeat(offsets[1:], padding), 0)

@@ -12,25 +12,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawnpost.llm.arrays import Texts, changes, sum_runs
+from dawnpost.llm.arrays import Texts, changes, spread, sum_runs
 from dawnpost.llm.frames import attach, bounded_sample, stage, text_function, whole_text
 
 _BUCKET_BITS = 18
 _NGRAM_SIZES = range(2, 5)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# A word that repeats the one before it is read as this word, so stutter is learned once for all.
+# The one bucket of all repetitions of a word and of their n-grams, so stutter is learned once.
 _AGAIN = 1
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For words and each n-gram size: the buckets of all texts, and the offsets of each text's."""
-    words, offsets = texts.word_hashes()
-    fresh = np.append(changes(words), True)
-    fresh[offsets] = True
-    yield np.where(fresh[:-1], words >> 64 - _BUCKET_BITS, _AGAIN).astype(np.uint32), offsets
+    words, starts = texts.word_hashes()
+    offsets = np.searchsorted(starts, texts.offsets)
+    again = np.setdiff1d(np.flatnonzero(~changes(words)), offsets)
+    buckets = (words >> 64 - _BUCKET_BITS).astype(np.uint32)
+    buckets[again] = _AGAIN
+    yield buckets, offsets
 
     points, at = texts.code_points()
     offsets = np.searchsorted(at, texts.offsets)
+    first, second = np.searchsorted(at, [starts[again - 1], starts[again]])
+    stuttered = spread(first, second - first)
     # Each character ends one n-gram of each size, which stops short at the start of its text.
     hashes = points * _MULTIPLIER
     for _ in _NGRAM_SIZES:
@@ -38,7 +42,9 @@ def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         earlier[1:] = hashes ^ hashes >> 15
         earlier[offsets] = 0
         hashes = (earlier[:-1] + points) * _MULTIPLIER
-        yield hashes >> 32 - _BUCKET_BITS, offsets
+        buckets = hashes >> 32 - _BUCKET_BITS
+        buckets[stuttered] = _AGAIN
+        yield buckets, offsets
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
