@@ -1,46 +1,46 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by large and small stars in turn (Kiveris and others, SoCC 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.skew import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` on an edge (`node`, `neighbour`) the `component` it belongs to.
 
-    A component is named after one of its nodes. Nodes with only a loop have no row.
+    A component is named after its least node. Nodes with only a loop have no row.
 
-    In each pass every node takes the name of whichever of itself and its neighbours hashes lowest,
-    and edges inside a name vanish. The graph shrinks by a constant factor whatever its shape, so
-    even a long chain needs only a logarithmic number of ever cheaper passes.
+    Each pass moves edges toward lower nodes without adding any, until every component is a star.
+    Close-knit groups need a pass or two, and a chain about the logarithm of its length.
     """
-    reverse = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    edges = _proper(edges.unionByName(reverse))
-    names = edges.select("node", F.col("node").alias("component")).limit(0)
+    ends = "node", "neighbour"
+    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = scratch.stage(edges.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(edges):
+        edges = scratch.stage(_small_star(_large_star(edges)).distinct())
+    return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 
-    passes = []
-    while not edges.isEmpty():
-        renaming = scratch.stage(_lowest_neighbours(edges, salt=len(passes)))
-        passes.append(renaming)
-        edges = _proper(_renamed(_renamed(edges, "node", renaming), "neighbour", renaming))
 
-    for renaming in reversed(passes):
-        names = _renamed(renaming, "component", names)
-    return names
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node that has a lower neighbour has any other."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    return scratch.stage(edges.where(F.col("node") != F.col("neighbour")).distinct())
+def _with_lowest_below(edges: DataFrame, end: str) -> DataFrame:
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return lookup(edges, lowest, [end], "left")
 
 
-def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    choices = edges.select("node", F.explode(F.array("node", "neighbour")).alias("choice"))
-    lowest = F.min_by("choice", F.xxhash64(F.lit(salt), "choice"))
-    return choices.groupBy("node").agg(lowest.alias("component"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours on to its lowest one."""
+    return _with_lowest_below(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the nodes in one column by their components, where `names` has one."""
-    new = names.select(F.col("node").alias(column), F.col("component").alias("new"))
-    return rows.join(new, column, "left").withColumn(column, F.coalesce("new", column)).drop("new")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node keeps its lowest neighbour and hands its other lower ones on to that."""
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return _with_lowest_below(edges, "high").select(high, "lowest").toDF("high", "low")
