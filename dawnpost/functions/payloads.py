@@ -1,9 +1,10 @@
 """Checking and decoding JSON text without ever failing the job."""
 
-import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from dawnpost.functions.columns import computed_once
 from dawnpost.functions.display import text_or_null
@@ -12,17 +13,21 @@ from dawnpost.functions.display import text_or_null
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
+_NOTE_UNREAD = "map('columnNameOfCorruptRecord', 'unread')"
+# A JSON string up to its closing quote.
+_STRING = r'("(?:[^"\\]++|\\.)*+)"'
 
 
 def is_json(payload: Column) -> Column:
     """Whether `payload` is exactly one well-formed JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. Here the payload is read
-    as the first item of a list whose second item is only reached if nothing lies in between.
+    as the first item of a list whose second item is only reached if nothing lies in between. That
+    item is the payload's own hash, which no payload can foresee.
     """
-    items = F.from_json(text_or_null("[", payload, f',"{_END_MARK}"]'), "array<string>", _STRICT)
-    return F.slice(items, 2, 2).eqNullSafe(F.array(F.lit(_END_MARK)))
+    end_mark = F.xxhash64(payload).cast("string")
+    items = F.from_json(text_or_null("[", payload, ',"', end_mark, '"]'), "array<string>", _STRICT)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(end_mark))
 
 
 def first_character(payload: Column) -> Column:
@@ -34,15 +39,58 @@ def decode(rows: DataFrame, schema: str) -> DataFrame:
     """Add the well-formed JSON in `payload` as a typed column `body`.
 
     A value that does not fit its declared type becomes null and nothing else is lost. On its own
-    `from_json` would drop the whole list that holds such a value, so the few payloads it objects
-    to are read again as a variant, which is slower but converts value by value.
+    `from_json` would drop the whole list that holds such a value, and would take an object or list
+    for text. So the few payloads where that may have happened are read again, level by level, which
+    is slower but converts each value alone and in the same way.
     """
+    payload = F.col("payload")
     parsed = F.from_json(
-        text_or_null('{"body":', F.col("payload"), "}"),
+        text_or_null('{"body":', payload, "}"),
         f"body {schema}, mistyped string",
         {"columnNameOfCorruptRecord": "mistyped"},
     )
-    numbers_as_text = re.sub(r"\b(bigint|double)\b", "string", schema)
-    by_value = F.try_variant_get(F.try_parse_json("parsed.mistyped"), "$.body", numbers_as_text)
-    body = F.coalesce(by_value.try_cast(schema), "parsed.body")
-    return computed_once(rows.withColumn("parsed", parsed), body=body).drop("parsed")
+    in_doubt, by_value = _readings(schema)
+    # A blank at the end of every string tells it from the text of an object or list.
+    marked = F.when(F.expr(in_doubt), F.regexp_replace(payload, _STRING, '$1 "'))
+    body = F.when(F.isnull("marked"), F.col("parsed.body")).otherwise(F.expr(by_value))
+    prepared = rows.withColumn("parsed", parsed).withColumn("marked", marked)
+    return computed_once(prepared, body=body).drop("parsed", "marked")
+
+
+@cache
+def _readings(schema: str) -> tuple[str, str]:
+    """SQL for whether the plain reading is in doubt, and for the reading value by value."""
+    kind = DataType.fromDDL(schema)
+    in_doubt = f"parsed.mistyped IS NOT NULL OR {_has_bracketed_text('parsed.body', kind)}"
+    return in_doubt, _converted("rtrim(marked)", kind)
+
+
+def _has_bracketed_text(value: str, kind: DataType) -> str:
+    match kind:
+        case ArrayType():
+            return f"exists({value}, item -> {_has_bracketed_text('item', kind.elementType)})"
+        case StructType():
+            return " OR ".join(_has_bracketed_text(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case StringType():
+            return f"left({value}, 1) IN ('{{', '[')"
+    return "false"
+
+
+def _converted(written: str, kind: DataType) -> str:
+    """SQL for the typed value of the JSON text `written`, in which every string ends in a blank."""
+    is_string = f"endswith({written}, ' ')"
+    unless_string = f"if({is_string}, NULL, {written})"
+    match kind:
+        case ArrayType():
+            items = f"from_json({unless_string}, 'array<string>')"
+            return f"transform({items}, item -> {_converted('item', kind.elementType)})"
+        case StructType():
+            as_text = ", ".join(f"`{name} ` string" for name in kind.names)
+            record = f"from_json({unless_string}, '{as_text}, unread string', {_NOTE_UNREAD})"
+            fields = (f"'{f.name}', {_converted(f'record.`{f.name} `', f.dataType)}" for f in kind)
+            typed = f"named_struct({', '.join(fields)})"
+            is_read = "record IS NOT NULL AND record.unread IS NULL"
+            return f"transform(array({record}), record -> if({is_read}, {typed}, NULL))[0]"
+    plain = f"if(right({written}, 1) IN ('}}', ']'), NULL, {written})"
+    value = f"if({is_string}, left({written}, length({written}) - 1), {plain})"
+    return f"try_cast({value} AS {kind.simpleString()})"

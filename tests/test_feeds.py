@@ -34,6 +34,7 @@ def test_a_payload_must_be_exactly_one_json_value_of_the_right_shape(spark):
         "malformed_json": [
             "", " ", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}',
             '{"a": 01}', '{"a": "line\nbreak"}', '{"a": [1}', "[" * 5000,
+            '{},"end of payload"] junk',
         ],
     }
     cases = [(reason, payload) for reason, payloads in verdicts.items() for payload in payloads]
@@ -79,6 +80,20 @@ def test_a_mistyped_value_costs_only_itself(spark):
     ]
 
 
+def test_an_object_is_no_text_but_text_may_look_like_one(spark):
+    contents = [{"a": [1]}, [], '{"a":[1]}', '[x] "y" \\', " ", "", 12.0, True]
+    records = [{"id": n, "content": content} for n, content in enumerate(contents)]
+    tasks = feeds.scan_tasks(snapshots(spark, "tasks", json.dumps([*records, '{"id": 99}']) + " "))
+    expected = [None, None, *contents[2:6], "12.0", "true"]
+    assert rows_of(tasks, "task_id", "content") == list(enumerate(expected))
+
+
+def test_a_cell_is_read_alike_beside_a_mistyped_row(spark):
+    payload = {"row_headers": ["Activity", "Time Spent (seconds)"], "rows": [["a", 12.0], 5]}
+    report = feeds.scan_activity_report(snapshots(spark, "activity", json.dumps(payload)))
+    assert rows_of(report, "pos", "activity", "seconds") == [(1, "a", None), (2, None, None)]
+
+
 def test_overlapping_pages_give_a_completion_once(spark):
     pages = (
         json.dumps({"items": [{"id": 1, "content": "old", "task_id": 5}]}),

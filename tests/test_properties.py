@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from dawnpost.functions import display, instants
 from dawnpost.functions.mail import encoded_header
-from dawnpost.functions.payloads import is_json
+from dawnpost.functions.payloads import decode, is_json
 from dawnpost.operators import events, tasks
 from dawnpost.operators.days import today
 from dawnpost.plans.defaults import AS_OF
@@ -93,3 +93,13 @@ def test_any_label_splits_the_due_tasks_in_two(spark, awkward_dir):
         lacking = tasks.tasks_due_without_label(tables.tasks, tables.task_labels, days, label)
         assert rows_of(carrying.union(lacking), *tasks.TASK_KEY) == rows_of(due, *tasks.TASK_KEY)
         assert carrying.isEmpty() == (label != "work")
+
+
+@few_examples
+@given(batches(st.dictionaries(st.sampled_from("abcde"), json_values | st.floats(-1e9, 1e9))))
+def test_a_mistyped_record_never_changes_another(spark, records):
+    schema = "array<struct<a:string,b:bigint,c:double,d:array<bigint>,e:struct<a:string>>>"
+    payloads = [json.dumps([record, *beside]) for beside in ([], [5]) for record in records]
+    rows = spark.createDataFrame(enumerate(payloads), "n long, payload string")
+    firsts = [repr(row.body[0]) for row in decode(rows, schema).sort("n").collect()]
+    assert firsts[: len(records)] == firsts[len(records) :]
