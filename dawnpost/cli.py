@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from dawnpost import scratch
 from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs import archive, follow, ingest, mail, outbox, sync, training
+from dawnpost.operators.digests import Rules
+from dawnpost.operators.timeline import Bounds
 from dawnpost.plans.catalogue import queries
 from dawnpost.session import build_session
 
 
 def query(
-    spark: SparkSession, name: str, input_folder: str, as_of: datetime | None = None
+    spark: SparkSession,
+    name: str,
+    input_folder: str,
+    as_of: datetime | None = None,
+    runs: Sequence[datetime] | None = None,
+    day: date | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
-    """Run one of the ready-made queries."""
+    """Run one of the ready-made queries, with exactly the dates that it asks for."""
     known = queries()
     if name not in known:
         raise ValueError(f"no query {name!r}; there are {', '.join(sorted(known))}")
-    if ("as_of" in inspect.signature(known[name]).parameters) != (as_of is not None):
-        raise ValueError(f"{name} {'needs' if as_of is None else 'does not take'} --as-of")
-    return known[name](spark, input_folder, **({"as_of": as_of} if as_of else {}))
+    dates = {"as_of": as_of, "runs": runs, "day": day, "first": first, "last": last}
+    for option, value in dates.items():
+        if (option in inspect.signature(known[name]).parameters) != (value is not None):
+            verb = "needs" if value is None else "does not take"
+            raise ValueError(f"{name} {verb} {_flag(option)}")
+    given = {option: value for option, value in dates.items() if value is not None}
+    return known[name](spark, input_folder, **given)
 
 
 COMMANDS = {
@@ -69,18 +83,32 @@ _OPTION_KINDS = {
     datetime: {"type": iso_instant},
     datetime | None: {"type": iso_instant},
     Sequence[str]: {"nargs": "+"},
+    Sequence[datetime] | None: {"type": iso_instant, "nargs": "+"},
+    Bounds: {"type": Bounds, "metavar": "|".join(bounds.value for bounds in Bounds)},
 }
 
 
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
+def _options(job: Callable) -> list[inspect.Parameter]:
+    """A job's parameters after the session, with each of its `rules` as one of them."""
+    parameters = dict(inspect.signature(job).parameters)
+    if parameters.pop("rules", None):
+        parameters |= inspect.signature(Rules).parameters
+    return list(parameters.values())[1:]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dawnpost")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _options(job):
             command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+                _flag(parameter.name),
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
                 **_OPTION_KINDS[parameter.annotation],
@@ -94,6 +122,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command, result_folder = options.pop("command"), options.pop("result_folder")
+    if rules := {name: options.pop(name) for name in asdict(Rules()) if name in options}:
+        options["rules"] = Rules(**rules)
     spark = build_session(f"dawnpost {command}")
     with scratch.scope(spark):
         try:

@@ -20,3 +20,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def pooled(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, with columns matched by name. What a frame lacks is null."""
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), frames)
+
+
+def total_or_null(values: Column | str) -> Column:
+    """The sum of values; null if it is too large for their type, or if any of them already was."""
+    return F.when(F.count(values) == F.count("*"), F.try_sum(values))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.operators.days import Days, located_users
-from dawnpost.operators.digests import journals
+from dawnpost.operators.digests import Rules, journals
 from dawnpost.operators.history import late_days
 from dawnpost.sources.outputs import KeyedTable
 from dawnpost.sources.tables import Tables
@@ -26,10 +26,10 @@ def open_archive(spark: SparkSession, archive_folder: str) -> KeyedTable:
     return KeyedTable(spark, archive_folder, JOURNAL_KEY, ["report_date"])
 
 
-def _archive_rows(tables: Tables, days: Days) -> DataFrame:
+def _archive_rows(tables: Tables, days: Days, rules: Rules) -> DataFrame:
     counts = (F.col("line_counts")[section].alias(name) for name, section in _LINE_COUNTS.items())
-    return journals(tables, days).select(
-        *JOURNAL_KEY, "page", "subject", *counts, "shown_seconds", "html"
+    return journals(tables, days, rules).select(
+        *JOURNAL_KEY, "subject", *counts, "shown_seconds", "html"
     )
 
 
@@ -40,6 +40,7 @@ def backfill(
     input_folder: str,
     archive_folder: str,
     days_per_step: int = 31,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Archive everybody's journal for each day from `first` to `last`, and return those journals.
 
@@ -58,13 +59,17 @@ def backfill(
     for step in (step for gap in gaps for step in batched(gap, days_per_step)):
         finished.update(map(str, step))
         with scratch.scope(spark):
-            rows = _archive_rows(tables, Days.between(located, step[0], step[-1]).staged())
-            archive.upsert(rows, finished_days=sorted(finished))
+            days = Days.between(located, step[0], step[-1]).staged()
+            archive.upsert(_archive_rows(tables, days, rules), finished_days=sorted(finished))
     return archive.read([(day,) for day in wanted])
 
 
 def reissue(
-    spark: SparkSession, input_folder: str, archive_folder: str, first: date | None = None
+    spark: SparkSession,
+    input_folder: str,
+    archive_folder: str,
+    first: date | None = None,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Rebuild the journals of days that got records after they had ended.
 
@@ -78,7 +83,7 @@ def reissue(
     stale = scratch.stage(late_days(tables.completions, tables.activity_log, located, first))
     stale_dates = stale.select("local_date").distinct().collect()
 
-    rebuilt = _archive_rows(tables, Days.listed(located, stale))
+    rebuilt = _archive_rows(tables, Days.listed(located, stale), rules)
     if not archive.exists():
         archive.upsert(rebuilt)
     else:
@@ -89,10 +94,9 @@ def reissue(
         if not outdated.isEmpty():
             archive.upsert(rebuilt.join(outdated, JOURNAL_KEY, "left_semi"))
 
-    sums = (F.sum(name).alias(name) for name in (*_LINE_COUNTS, "shown_seconds"))
-    figures = archive.read(stale_dates).groupBy(*JOURNAL_KEY).agg(*sums)
+    figures = archive.read(stale_dates).select(*JOURNAL_KEY, *_LINE_COUNTS, "shown_seconds")
     return stale.withColumnRenamed("local_date", "report_date").join(figures, JOURNAL_KEY)
 
 
 def _fingerprints(archived: DataFrame) -> DataFrame:
-    return archived.select(*JOURNAL_KEY, "page", "subject", "shown_seconds", F.sha2("html", 256))
+    return archived.select(*JOURNAL_KEY, "subject", "shown_seconds", F.sha2("html", 256))

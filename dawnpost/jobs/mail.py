@@ -12,7 +12,7 @@ from dawnpost.functions.mail import alternative_mail, encoded_header, is_address
 from dawnpost.jobs.outbox import Outbox, run_id
 from dawnpost.sources.outputs import OutputTable
 
-_MAIL_KEY = ["run_id", "kind", "user_id", "page"]
+_MAIL_KEY = ["run_id", "kind", "user_id"]
 _ENVELOPE = [*_MAIL_KEY, "recipient", "subject"]
 
 

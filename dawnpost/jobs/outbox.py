@@ -1,6 +1,7 @@
 """The daily runs, and the outbox that they publish their messages to."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime, time
 from functools import partial
 
@@ -12,12 +13,11 @@ from dawnpost.functions.columns import pooled
 from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs.sync import current_labels, current_projects
 from dawnpost.operators.days import Days, located_users, today
-from dawnpost.operators.digests import agendas, journals
+from dawnpost.operators.digests import Rules, agendas, journals
 from dawnpost.session import side_by_side
 from dawnpost.sources import feeds
-from dawnpost.sources.outputs import OutputTable
+from dawnpost.sources.outputs import ConcurrentWrite, OutputTable
 from dawnpost.sources.schemas import FEEDS
-from dawnpost.sources.snapshots import sorted_by_feed
 from dawnpost.sources.tables import Tables
 
 KINDS = ("agenda", "journal")
@@ -31,7 +31,9 @@ _FEEDS = {
     "agenda": ["forecast", "calendars", "events", "projects", "labels", "tasks"],
     "journal": ["calendars", "events", "projects", "completions", "activity"],
 }
-_MESSAGE = "user_id report_date page subject sender recipient text line_counts parts html".split()
+_MESSAGE = "user_id report_date subject sender recipient text line_counts parts html".split()
+# No listed record is shorter than {"id":1}, and no line of a time report much shorter.
+_BYTES_PER_RECORD = 8
 
 
 def run_id(as_of: datetime) -> str:
@@ -40,7 +42,7 @@ def run_id(as_of: datetime) -> str:
 
 
 class Outbox:
-    """The tables `messages` and `set_aside`, both kept by run and kind.
+    """The table `messages`, kept by run and kind, and for each kind the responses `set_aside`.
 
     One run covers two or three local dates and the next run covers some of them again, so keeping
     messages by date would let runs overwrite each other.
@@ -48,19 +50,27 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.messages = OutputTable(spark, f"{folder}/messages", ["run_id", "kind"])
-        self.set_aside = OutputTable(spark, f"{folder}/set_aside", ["run_id", "kind"])
+        self.set_aside = {kind: OutputTable(spark, f"{folder}/set_aside/{kind}") for kind in KINDS}
 
     def write(self, as_of: datetime, digests: dict[str, DataFrame]) -> None:
         """Replace a run's messages of the given kinds, all in one step."""
-        messages = {kind: rows.select(*_MESSAGE) for kind, rows in digests.items()}
-        self._replace(self.messages, as_of, messages)
+        run = run_id(as_of)
+        labelled = (
+            rows.select(F.lit(run).alias("run_id"), F.lit(kind).alias("kind"), *_MESSAGE)
+            for kind, rows in digests.items()
+        )
+        replaced = [(run, kind) for kind in digests]
+        self.messages.replace(pooled(*labelled), replaced, **{run: "written"})
 
-    def write_unusable(self, as_of: datetime, kinds: Sequence[str], judged: DataFrame) -> None:
-        """Record the responses that each kind had to do without, and those of unknown feeds."""
-        rejected = judged.where(F.col("usable_as") == "nothing").drop("usable_as").distinct()
+    def write_unusable(self, kinds: Sequence[str], judged: DataFrame) -> None:
+        """Record, once each, the responses that a kind did without and those of unknown feeds."""
+        rejected = judged.where(F.col("usable_as") == "nothing").drop("usable_as")
         feed = F.col("feed")
-        missed = {k: rejected.where(feed.isin(_FEEDS[k]) | ~feed.isin(*FEEDS)) for k in kinds}
-        self._replace(self.set_aside, as_of, missed)
+        for kind in kinds:
+            missed = rejected.where(feed.isin(_FEEDS[kind]) | ~feed.isin(*FEEDS))
+            # An overlapping run records the same ones, and the next run any that it lacked.
+            with suppress(ConcurrentWrite):
+                self.set_aside[kind].append_new(missed, ["snapshot_id"])
 
     def read(self, as_of: datetime, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The messages of one run, which must have been published."""
@@ -68,15 +78,6 @@ class Outbox:
             raise FileNotFoundError(f"{self.messages.path} has no run {run_id(as_of)}")
         return self.messages.read([(run_id(as_of), kind) for kind in kinds])
 
-    @staticmethod
-    def _replace(table: OutputTable, as_of: datetime, by_kind: dict[str, DataFrame]) -> None:
-        run = run_id(as_of)
-        labelled = (
-            rows.select(F.lit(run).alias("run_id"), F.lit(kind).alias("kind"), "*")
-            for kind, rows in by_kind.items()
-        )
-        table.replace(pooled(*labelled), [(run, kind) for kind in by_kind], **{run: "written"})
-
 
 def _check_kinds(kinds: Sequence[str]) -> None:
     if not kinds or set(kinds) - set(KINDS):
@@ -84,17 +85,24 @@ def _check_kinds(kinds: Sequence[str]) -> None:
 
 
 def _digests(
-    tables: Tables, days: Days, kinds: Sequence[str], time_reports: DataFrame | None = None
+    tables: Tables,
+    days: Days,
+    kinds: Sequence[str],
+    rules: Rules,
+    sources: DataFrame | None = None,
+    time_reports: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     builders = {
-        "agenda": lambda: agendas(tables, days),
-        "journal": lambda: journals(tables, days, time_reports),
+        "agenda": lambda: agendas(tables, days, rules, sources),
+        "journal": lambda: journals(tables, days, rules, sources, time_reports),
     }
     built = side_by_side(tables.spark, *(builders[kind] for kind in kinds))
     return dict(zip(kinds, built, strict=True))
 
 
-def _fetched_tables(stored: Tables, snapshots: DataFrame, kinds: Sequence[str]) -> Tables:
+def _fetched_tables(
+    stored: Tables, snapshots: DataFrame, days: Days, kinds: Sequence[str]
+) -> Tables:
     """The tables that the given kinds read, with fetched records in the place of stored ones."""
     tables = stored.replacing(
         calendars=feeds.scan_calendars(snapshots),
@@ -108,16 +116,27 @@ def _fetched_tables(stored: Tables, snapshots: DataFrame, kinds: Sequence[str])
             task_labels=current_labels(stored.task_labels, snapshots),
         )
     if "journal" in kinds:
-        tables = tables.replacing(completions=feeds.scan_completions(snapshots))
+        ticks = feeds.scan_completions(stored.feed_snapshots, (days.earliest, days.latest))
+        tables = tables.replacing(completions=ticks)
     return tables
 
 
+def _fetched_sources(stored: Tables, snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The responses in use, each with the most records that its payload could hold as `size`."""
+    in_use = snapshots.where(F.col("usable_as") != "nothing")
+    if "journal" in kinds:
+        in_use = pooled(in_use, stored.feed_snapshots.where(F.col("feed") == "completions"))
+    size = F.octet_length("payload") / _BYTES_PER_RECORD
+    return in_use.select("user_id", size.alias("size")).dropna()
+
+
 def publish(
     spark: SparkSession,
     as_of: datetime,
     input_folder: str,
     outbox_folder: str,
     kinds: Sequence[str] = KINDS,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Publish the given kinds of digest from the stored tables, and return the messages."""
     _check_kinds(kinds)
@@ -125,7 +144,7 @@ def publish(
     tables.check(*dict.fromkeys(name for kind in kinds for name in _STORED_TABLES[kind]))
     outbox = Outbox(spark, outbox_folder)
     with scratch.scope(spark):
-        outbox.write(as_of, _digests(tables, today(tables, as_of).staged(), kinds))
+        outbox.write(as_of, _digests(tables, today(tables, as_of).staged(), kinds, rules))
     return outbox.read(as_of, kinds)
 
 
@@ -135,6 +154,7 @@ def publish_fetched(
     input_folder: str,
     outbox_folder: str,
     kinds: Sequence[str] = KINDS,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Publish the given kinds of digest straight from the raw responses, and return the messages.
 
@@ -148,40 +168,56 @@ def publish_fetched(
 
     def write_messages(snapshots: DataFrame, days: Days) -> None:
         reports = feeds.scan_activity_report(snapshots) if "journal" in kinds else None
-        fetched = _fetched_tables(stored, snapshots, kinds)
-        outbox.write(as_of, _digests(fetched, days, kinds, reports))
+        fetched = _fetched_tables(stored, snapshots, days, kinds)
+        sources = _fetched_sources(stored, snapshots, kinds)
+        outbox.write(as_of, _digests(fetched, days, kinds, rules, sources, reports))
 
     with scratch.scope(spark):
-        sort_out = partial(sorted_by_feed, stored.feed_snapshots, needed)
-        snapshots, days = side_by_side(spark, sort_out, today(stored, as_of).staged)
+        days = today(stored, as_of)
+        near = days.earliest, days.latest
+        sort_out = partial(feeds.current_responses, stored.feed_snapshots, needed, near)
+        snapshots, days = side_by_side(spark, sort_out, days.staged)
         side_by_side(
             spark,
             partial(write_messages, snapshots, days),
-            partial(outbox.write_unusable, as_of, kinds, snapshots),
+            partial(outbox.write_unusable, kinds, snapshots),
         )
     return outbox.read(as_of, kinds)
 
 
 def daily_agenda(
-    spark: SparkSession, as_of: datetime, input_folder: str, outbox_folder: str
+    spark: SparkSession,
+    as_of: datetime,
+    input_folder: str,
+    outbox_folder: str,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """The morning run: publish everybody's agenda from the raw responses."""
-    return publish_fetched(spark, as_of, input_folder, outbox_folder, ["agenda"])
+    return publish_fetched(spark, as_of, input_folder, outbox_folder, ["agenda"], rules)
 
 
 def daily_journal(
-    spark: SparkSession, as_of: datetime, input_folder: str, outbox_folder: str
+    spark: SparkSession,
+    as_of: datetime,
+    input_folder: str,
+    outbox_folder: str,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """The evening run: publish everybody's journal from the raw responses.
 
     `as_of` only picks the day. Whatever has been fetched about that day counts, so running it
     again later brings the journals up to date.
     """
-    return publish_fetched(spark, as_of, input_folder, outbox_folder, ["journal"])
+    return publish_fetched(spark, as_of, input_folder, outbox_folder, ["journal"], rules)
 
 
 def schedule_agendas(
-    spark: SparkSession, day: date, clock: time, input_folder: str, schedule_folder: str
+    spark: SparkSession,
+    day: date,
+    clock: time,
+    input_folder: str,
+    schedule_folder: str,
+    rules: Rules = Rules(),
 ) -> DataFrame:
     """Build each user's agenda as of `clock` on `day` in their own zone, and return the messages.
 
@@ -191,7 +227,7 @@ def schedule_agendas(
     tables = Tables(spark, input_folder)
     days = Days.at_local_time(located_users(tables), day, clock).staged()
     compact = F.translate(F.col("as_of_utc").cast("string").substr(1, 19), " -:", "T")
-    messages = days.attach(agendas(tables, days), "tz", "as_of_utc").withColumns(
+    messages = days.attach(agendas(tables, days, rules), "tz", "as_of_utc").withColumns(
         {"send_date": F.lit(day), "send_at": F.concat(compact, F.lit("Z"))}
     )
     schedule = OutputTable(spark, schedule_folder, ["send_date", "send_at"])

@@ -2,8 +2,12 @@
 
 A span is one distinct row of the log, whenever and however often it arrived, that names an
 activity and lasts a positive number of seconds. It belongs to the local day on which it starts.
+
+No number in the log fails a job. A sum beyond 64 bits is null, as is a time after the year 9999.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +15,12 @@ from dawnpost import scratch
 from dawnpost.functions.display import minutes
 from dawnpost.functions.instants import (
     from_second_number,
+    instant,
     local_hour_start,
     local_time,
     second_number,
     seconds,
+    seconds_between,
 )
 from dawnpost.operators.days import USER_DAY, Days, with_local_date
 from dawnpost.skew import number_rows
@@ -24,14 +30,25 @@ MIN_SHOWN_SECONDS = 6
 
 # Every zone in use is a whole number of quarter hours from UTC.
 _QUARTER_HOUR = 900
+# A long span is first cut into blocks, so that no list of its quarter hours grows with it.
+_BLOCK = 64 * 86_400
 
 
 def is_span() -> Column:
     return F.col("activity").isNotNull() & F.col("seconds").isNotNull() & (F.col("seconds") > 0)
 
 
+def never() -> Column:
+    """Stands for the end of a span that outlasts the calendar."""
+    return instant(datetime.max)
+
+
+def _has_end() -> Column:
+    return F.col("seconds") <= seconds_between(F.col("ts_utc"), never())
+
+
 def span_end() -> Column:
-    return F.col("ts_utc") + seconds(F.col("seconds"))
+    return F.when(_has_end(), F.col("ts_utc") + seconds(F.col("seconds"))).otherwise(never())
 
 
 def span_rows(activity_log: DataFrame) -> DataFrame:
@@ -57,45 +74,48 @@ def top_activity() -> Column:
 def activity_totals(activity_log: DataFrame, days: Days) -> DataFrame:
     """The `seconds` per user, covered day and activity."""
     spans = days.records(span_rows(activity_log).distinct(), "ts_utc")
-    return spans.groupBy(*USER_DAY, "activity").agg(F.sum("seconds").alias("seconds"))
+    return spans.groupBy(*USER_DAY, "activity").agg(F.try_sum("seconds").alias("seconds"))
 
 
 def activity_minutes(totals: DataFrame, min_seconds: int = MIN_SHOWN_SECONDS) -> DataFrame:
-    """The totals of more than `min_seconds`, with their `minutes` to one decimal."""
-    shown = totals.where(F.col("seconds") > min_seconds)
+    """The totals of more than `min_seconds`, or too large to tell, with their `minutes`."""
+    shown = totals.where(F.isnull("seconds") | (F.col("seconds") > min_seconds))
     return shown.withColumn("minutes", minutes(F.col("seconds")).cast("double"))
 
 
-def rank_activities(totals: DataFrame) -> DataFrame:
+def rank_activities(totals: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Number the activities of each user and day, most seconds first."""
-    return number_rows(totals, USER_DAY, activity_order())
+    return number_rows(totals, USER_DAY, activity_order(), sources)
 
 
 def daily_tracked_time(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     """The `tracked_seconds` of each user and local day that has any, with the user's `tz`."""
     spans = local_spans(activity_log, located)
-    return spans.groupBy(*USER_DAY, "tz").agg(F.sum("seconds").alias("tracked_seconds"))
+    return spans.groupBy(*USER_DAY, "tz").agg(F.try_sum("seconds").alias("tracked_seconds"))
 
 
 def hourly_activity(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     """The seconds per user, local clock hour and activity, spans being split between hours.
 
-    Spans are cut at UTC quarter hours, each of which lies within one hour of any local clock.
+    Spans are cut at UTC quarter hours, each of which lies within one hour of any local clock. One
+    that outlasts the calendar has no hours to be split between, and counts under a null hour.
     """
     first, end, quarter, zone = (F.col(name) for name in ("first", "end", "quarter", "tz"))
-    quarters = F.sequence(first - first % _QUARTER_HOUR, end - 1, F.lit(_QUARTER_HOUR))
+    blocks = F.sequence(first - first % _QUARTER_HOUR, end - 1, F.lit(_BLOCK))
+    quarters = F.sequence("block", F.least(end, F.col("block") + _BLOCK) - 1, F.lit(_QUARTER_HOUR))
     pieces = (
         local_spans(activity_log, located)
         .withColumn("first", second_number(F.col("ts_utc")))
-        .withColumn("end", first + F.col("seconds"))
-        .withColumn("quarter", F.explode(quarters))
+        .withColumn("end", F.when(_has_end(), first + F.col("seconds")))
+        .withColumn("block", F.explode_outer(blocks))
+        .withColumn("quarter", F.explode_outer(quarters))
         .withColumn("hour_start_utc", local_hour_start(from_second_number(quarter), zone))
     )
     covered = F.least(end, quarter + _QUARTER_HOUR) - F.greatest(first, quarter)
     reading = local_time(F.col("hour_start_utc"), zone)
     return (
         pieces.groupBy("user_id", "tz", "hour_start_utc", "activity")
-        .agg(F.sum(covered).alias("seconds"))
+        .agg(F.try_sum(F.coalesce(covered, "seconds")).alias("seconds"))
         .select(
             "user_id",
             "hour_start_utc",
@@ -147,12 +167,22 @@ def reconcile_reports(reports: DataFrame, activity_log: DataFrame, located: Data
         )
     )
     spans = Days.listed(located, reports).records(span_rows(activity_log).distinct(), "ts_utc")
-    difference = F.zeroifnull("reported_seconds") - F.zeroifnull("logged_seconds")
+    # Decimals hold any sum, so that two sides beyond 64 bits can still be compared.
+    sides = "reported", "seconds"
+    sums = (F.sum(F.col(side).cast("decimal(19,0)")).alias(side) for side in sides)
+    difference = F.zeroifnull("reported") - F.zeroifnull("seconds")
     return (
         reports.dropna()
         .unionByName(spans, allowMissingColumns=True)
         .groupBy("user_id", F.col("local_date").alias("report_date"), "activity")
-        .agg(F.sum("reported").alias("reported_seconds"), F.sum("seconds").alias("logged_seconds"))
-        .withColumn("difference", difference)
-        .where(F.col("difference") != 0)
+        .agg(*sums)
+        .where(difference != 0)
+        .select(
+            "user_id",
+            "report_date",
+            "activity",
+            F.col("reported").try_cast("long").alias("reported_seconds"),
+            F.col("seconds").try_cast("long").alias("logged_seconds"),
+            difference.try_cast("long").alias("difference"),
+        )
     )

@@ -49,9 +49,9 @@ def completed_tasks(completions: DataFrame, projects: DataFrame, days: Days) ->
     return dedupe_completions(named).drop("n_ticks")
 
 
-def order_completions(completed: DataFrame) -> DataFrame:
+def order_completions(completed: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Number the completions of each user and day, oldest first."""
-    return number_rows(completed, USER_DAY, completion_order())
+    return number_rows(completed, USER_DAY, completion_order(), sources)
 
 
 def completion_counts(completions: DataFrame, located: DataFrame) -> DataFrame:

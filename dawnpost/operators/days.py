@@ -134,12 +134,15 @@ class Days:
         """The rows of covered users, with the named columns of their bounds."""
         return rows.join(self.bounds.select("user_id", *columns), "user_id")
 
+    def near(self, rows: DataFrame, moment: str) -> DataFrame:
+        """The rows whose `moment` may fall on a covered day, found by the scan alone."""
+        return rows.where(F.col(moment).between(instant(self.earliest), instant(self.latest)))
+
     def records(self, rows: DataFrame, moment: str) -> DataFrame:
         """The rows whose `moment` falls on a covered day, with `tz` and that day's `local_date`."""
         when = F.col(moment)
-        near = rows.where(when.between(instant(self.earliest), instant(self.latest)))
         dated = (
-            self.attach(near, "tz", "d0", "d1")
+            self.attach(self.near(rows, moment), "tz", "d0", "d1")
             .where((when >= F.col("d0")) & (when < F.col("d1")))
             .select(*rows.columns, "tz", local_date(when, F.col("tz")).alias("local_date"))
         )

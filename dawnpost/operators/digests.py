@@ -1,24 +1,25 @@
 """The two messages: the agenda, which looks ahead, and the journal, which looks back.
 
 Both come as one row per user and day, with the envelope, the finished `html`, its `parts` by name
-and the `line_counts` of its sections. Only a section too long for one message adds further rows,
-told apart by `page`.
+and the `line_counts` of its sections.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.display import escape, text, text_or_null
 from dawnpost.operators import sections
 from dawnpost.operators.activity import activity_minutes, activity_totals
 from dawnpost.operators.completions import completed_tasks
 from dawnpost.operators.days import USER_DAY, Days
-from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS, PAGE_BYTES, Section
-from dawnpost.operators.tasks import due_tasks, with_projects
-from dawnpost.operators.timeline import agenda_entries, journal_entries
+from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS, MAX_ROW_BYTES, Section
+from dawnpost.operators.tasks import WORK_LABEL, due_tasks, with_projects
+from dawnpost.operators.timeline import Bounds, agenda_entries, journal_entries, stored_events_near
 from dawnpost.operators.weather import weather_report_html
 from dawnpost.sources.tables import Tables
 
@@ -43,6 +44,9 @@ AGENDA_PARTS = (
 )
 JOURNAL_PARTS = ("day_events", "completed_tasks", "time_spent")
 
+# A message holds each section twice, as a part and within the document.
+_MAX_MESSAGE_BYTES = MAX_ROW_BYTES // 2
+
 _STYLE = (
     "body{font-family:sans-serif;max-width:44em;margin:auto}"
     ".table{width:100%;border-collapse:collapse}.table td{padding:.3em .6em}"
@@ -50,6 +54,20 @@ _STYLE = (
 )
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What a team may choose about its digests.
+
+    Tasks with the `work_label` make the work list. `day_limits` says whether an event at midnight
+    belongs to the day. With `all_day_offset_hours`, the journal puts all-day events at that hour of
+    their date in UTC, and not at midnight in their calendar's zone.
+    """
+
+    work_label: str = WORK_LABEL
+    day_limits: Bounds = Bounds.OPEN
+    all_day_offset_hours: int | None = None
+
+
 def _subject(about: str) -> Column:
     return text(F.col("name"), f"'s {about} for ", F.date_format("local_date", "EEE MMM-dd"))
 
@@ -66,17 +84,18 @@ def report_headings(days: Days, users: DataFrame) -> DataFrame:
     return days.dates(users.select("user_id", "name", "email")).withColumns(headings)
 
 
-def agenda_lines(tables: Tables, days: Days) -> list[DataFrame]:
+def agenda_lines(tables: Tables, days: Days, rules: Rules = Rules()) -> list[DataFrame]:
     """The lines of the agenda's five sections."""
-    tasks = with_projects(due_tasks(tables.tasks, tables.task_labels, days), tables.projects)
+    entries = agenda_entries(tables, days, rules.day_limits)
+    due = due_tasks(tables.tasks, tables.task_labels, days, rules.work_label)
     return [
-        sections.event_lines(agenda_entries(tables, days), text(F.col("section"), "_events")),
-        sections.task_lines(tasks, text(F.col("section"), "_tasks")),
+        sections.event_lines(entries, text(F.col("section"), "_events")),
+        sections.task_lines(with_projects(due, tables.projects), text(F.col("section"), "_tasks")),
     ]
 
 
 def journal_lines(
-    tables: Tables, days: Days, time_reports: DataFrame | None = None
+    tables: Tables, days: Days, rules: Rules = Rules(), time_reports: DataFrame | None = None
 ) -> list[DataFrame]:
     """The lines of the journal's three sections.
 
@@ -86,15 +105,30 @@ def journal_lines(
         spent = sections.time_lines(activity_minutes(activity_totals(tables.activity_log, days)))
     else:
         reported = time_reports.withColumnRenamed("report_date", "local_date")
-        covered = reported.join(days.dates(), USER_DAY, "left_semi")
+        covered = reported.dropna(subset="seconds").join(days.dates(), USER_DAY, "left_semi")
         spent = sections.time_lines(activity_minutes(covered), order=["pos"])
+    entries = journal_entries(tables, days, rules.day_limits, rules.all_day_offset_hours)
     return [
-        sections.event_lines(journal_entries(tables, days), F.lit("day_events")),
+        sections.event_lines(entries, F.lit("day_events")),
         sections.completion_lines(completed_tasks(tables.completions, tables.projects, days)),
         spent,
     ]
 
 
+def agenda_sources(tables: Tables, days: Days) -> DataFrame:
+    """The `user_id` of each stored record that may become a line of the agenda."""
+    return pooled(stored_events_near(tables, days), tables.tasks).select("user_id")
+
+
+def journal_sources(tables: Tables, days: Days) -> DataFrame:
+    """The `user_id` of each stored record that may become a line of the journal."""
+    return pooled(
+        stored_events_near(tables, days),
+        days.near(tables.completions, "completed_utc"),
+        days.near(tables.activity_log, "ts_utc"),
+    ).select("user_id")
+
+
 def _headed(level: int, heading: Column | str, content: Column) -> Column:
     """`content` under a heading; null, heading and all, if there is no content."""
     return text_or_null(f"<h{level}>", heading, f"</h{level}>\n", content, "\n")
@@ -116,13 +150,10 @@ def _by_name(values: dict[str, Column]) -> Column:
 def _message_columns(
     subject: str, plain_text: str, parts: Sequence[str], html: Column
 ) -> list[Column]:
-    page = F.col("page")
-    continued = F.when(page > 1, text(" (part ", page.cast("string"), ")"))
     return [
         F.col("user_id"),
         F.col("local_date").alias("report_date"),
-        page,
-        text(F.col(subject), continued).alias("subject"),
+        F.col(subject).alias("subject"),
         F.col("email").alias("sender"),
         F.col("email").alias("recipient"),
         F.lit(plain_text).alias("text"),
@@ -132,21 +163,37 @@ def _message_columns(
     ]
 
 
-def _rendered(pages: DataFrame, shown: Sequence[Section], **figures: Column) -> DataFrame:
-    """Turn the section columns from lines into HTML, after taking `figures` from the lines."""
+def _rendered(
+    readers: DataFrame,
+    lines: Sequence[DataFrame],
+    shown: Sequence[Section],
+    sources: DataFrame,
+    **figures: Column,
+) -> DataFrame:
+    """The readers with the HTML of each section, `line_counts`, and `figures` of the sections."""
+    gathered = sections.gather_sections(readers, lines, shown, sources, _MAX_MESSAGE_BYTES)
     counts = _by_name({section.name: sections.line_count(section.name) for section in shown})
     tables = {section.name: sections.section_html(section) for section in shown}
-    return pages.withColumns({"line_counts": counts, **figures, **tables})
+    return gathered.withColumns({"line_counts": counts, **figures, **tables})
 
 
-def agendas(tables: Tables, days: Days, page_bytes: int = PAGE_BYTES) -> DataFrame:
+def agendas(
+    tables: Tables, days: Days, rules: Rules = Rules(), sources: DataFrame | None = None
+) -> DataFrame:
     """Every covered user's agenda: the weather, then events and due tasks for today and tomorrow.
 
-    Beside the message is the `first_entry` that is left today.
+    Beside the message is the `first_entry` that is left today. `sources` can offer a cheaper way to
+    find busy users than counting them in the tables.
     """
     readers = report_headings(days, tables.users)
     readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
-    pages = sections.gather_pages(readers, agenda_lines(tables, days), AGENDA_SECTIONS, page_bytes)
+    rendered = _rendered(
+        readers,
+        agenda_lines(tables, days, rules),
+        AGENDA_SECTIONS,
+        agenda_sources(tables, days) if sources is None else sources,
+        first_entry=F.col("today_events.first"),
+    )
     html = _document(
         AGENDA_TITLE,
         text("<p>Good morning", text_or_null(", ", escape(F.col("name"))), "!</p>\n"),
@@ -160,32 +207,37 @@ def agendas(tables: Tables, days: Days, page_bytes: int = PAGE_BYTES) -> DataFra
         _headed(3, "Due tomorrow", F.col("tomorrow_tasks")),
         _headed(2, "Also due today", F.col("other_tasks")),
     )
-    return _rendered(pages, AGENDA_SECTIONS, first_entry=F.get("today_events", 0)).select(
+    return rendered.select(
         *_message_columns("agenda_subject", AGENDA_PLAIN_TEXT, AGENDA_PARTS, html), "first_entry"
     )
 
 
 def journals(
-    tables: Tables, days: Days, time_reports: DataFrame | None = None, page_bytes: int = PAGE_BYTES
+    tables: Tables,
+    days: Days,
+    rules: Rules = Rules(),
+    sources: DataFrame | None = None,
+    time_reports: DataFrame | None = None,
 ) -> DataFrame:
     """The journal of every covered user and day: events, completed tasks and time spent.
 
-    Beside the message is `shown_seconds`, the sum of the time that it lists.
+    Beside the message is `shown_seconds`, the sum of the time that it lists; null if too large.
     """
-    readers = report_headings(days, tables.users)
-    lines = journal_lines(tables, days, time_reports)
-    pages = sections.gather_pages(readers, lines, JOURNAL_SECTIONS, page_bytes)
+    spent = F.col("time_spent")
+    rendered = _rendered(
+        report_headings(days, tables.users),
+        journal_lines(tables, days, rules, time_reports),
+        JOURNAL_SECTIONS,
+        journal_sources(tables, days) if sources is None else sources,
+        shown_seconds=F.when(spent.isNotNull(), spent["seconds"]).otherwise(0),
+    )
     html = _document(
         JOURNAL_TITLE,
         _headed(2, "Events", F.col("day_events")),
         _headed(2, "Completed tasks", F.col("completed_tasks")),
         _headed(2, "Minutes spent", F.col("time_spent")),
     )
-    # One absurd time report must not overflow everybody's run.
-    shown_seconds = F.aggregate(
-        F.coalesce("time_spent.seconds", F.array()), F.lit(0).cast("long"), F.try_add
-    )
-    return _rendered(pages, JOURNAL_SECTIONS, shown_seconds=shown_seconds).select(
+    return rendered.select(
         *_message_columns("journal_subject", JOURNAL_PLAIN_TEXT, JOURNAL_PARTS, html),
         "shown_seconds",
     )

@@ -64,7 +64,7 @@ def normalize_starts(events: DataFrame, all_day_offset_hours: int | None = None)
     ).drop("start", "calendar_tz", "day_start")
 
 
-def _may_start_between(earliest: datetime, latest: datetime) -> Column:
+def may_start_between(earliest: datetime, latest: datetime) -> Column:
     """A test on the unparsed start that Parquet can apply, since ISO text sorts by date.
 
     The written date is at most one day off the date in UTC.
@@ -86,7 +86,7 @@ def subscribed_events(
     """
     events = tables.calendar_events
     if near is not None:
-        events = events.where(_may_start_between(*near))
+        events = events.where(may_start_between(*near))
     selected = select_calendars(tables.subscriptions, tables.calendars)
     return union_calendars(normalize_starts(events, all_day_offset_hours).distinct(), selected)
 

@@ -1,25 +1,26 @@
 """Folding each user's ordered rows into the HTML tables of a digest.
 
-A section is a single text value, so its lines have to meet in one task. To keep that bounded
-without losing a line, a section of more than `PAGE_BYTES` continues on further pages.
+A section is a single text value of any length. The lines of a busy user are sorted and joined in
+ranges, side by side, so that only the few finished pieces have to meet in one task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dawnpost.functions.columns import pooled
+from dawnpost.functions.columns import pooled, total_or_null
 from dawnpost.functions.display import escape, minutes, text
 from dawnpost.operators.activity import activity_order
 from dawnpost.operators.completions import completion_order
 from dawnpost.operators.days import USER_DAY
 from dawnpost.operators.tasks import task_order
 from dawnpost.operators.timeline import time_label, timeline_order
-from dawnpost.skew import Order, number_pages
+from dawnpost.skew import Order, in_ranges, split_busy_users
 
-PAGE_BYTES = 128 * 2**20
+# What a row of Spark holds, less some room for its other columns.
+MAX_ROW_BYTES = 2**31 - 2**24
 
 # The markup around a section's lines.
 TABLE_START = '<table class="table table-striped">'
@@ -84,41 +85,86 @@ def time_lines(totals: DataFrame, order: Order | None = None) -> DataFrame:
     return _lines(totals, F.lit("time_spent"), "time_line", fields, *cells)
 
 
-def gather_pages(
+def gather_sections(
     user_days: DataFrame,
     lines: Sequence[DataFrame],
     sections: Sequence[Section],
-    page_bytes: int = PAGE_BYTES,
+    sources: DataFrame,
+    max_bytes: int = MAX_ROW_BYTES,
 ) -> DataFrame:
-    """Extend `user_days` by `page` and one column per section that holds its sorted lines.
+    """Extend `user_days` by a struct per section: `n_rows`, `html`, the `first` line and `seconds`.
 
-    Every user and day has a page 1, even with nothing to show.
+    `sources` are the records behind the lines, by which busy users are found. If a user's day has
+    more than `max_bytes` of HTML, no row could hold it, and the job fails with their id.
     """
-    kinds = list(dict.fromkeys(section.line for section in sections))
-    size = F.octet_length(F.coalesce(*(f"{kind}.html" for kind in kinds)))
-    paged = number_pages(pooled(*lines), [*USER_DAY, "section"], kinds, size, page_bytes)
-
+    small, large = split_busy_users(pooled(*lines), sources)
+    gathered = _pieces(small, USER_DAY, sections)
+    if large is not None:
+        kinds = dict.fromkeys(section.line for section in sections)
+        ranges = in_ranges(large, [*USER_DAY, "section"], list(kinds))
+        pieces = _pieces(ranges, [*USER_DAY, "_range"], sections)
+        whole = _within_limit(pieces, sections, max_bytes).groupBy(*USER_DAY)
+        gathered = gathered.unionByName(whole.agg(*map(_joined_pieces, sections)))
+    return user_days.join(gathered, USER_DAY, "left")
+
+
+def _pieces(lines: DataFrame, group: list[str], sections: Sequence[Section]) -> DataFrame:
     def sorted_lines(section: Section) -> Column:
         own = F.when(F.col("section") == section.name, F.col(section.line))
         return F.sort_array(F.collect_list(own)).alias(section.name)
 
-    pages = paged.groupBy(*USER_DAY, "page").agg(*map(sorted_lines, sections))
-    return user_days.join(pages, USER_DAY, "left").fillna(1, ["page"])
+    def piece(section: Section) -> Column:
+        own, seconds = F.col(section.name), F.lit(0).cast("long")
+        if section.line == "time_line":
+            seconds = F.aggregate(own["seconds"], seconds, F.try_add)
+        return F.struct(
+            F.size(own).cast("long").alias("n_rows"),
+            text(own["html"]).alias("html"),
+            F.get(own, 0).alias("first"),
+            seconds.alias("seconds"),
+        ).alias(section.name)
+
+    listed = lines.groupBy(*group).agg(*map(sorted_lines, sections))
+    return listed.select(*group, *map(piece, sections))
+
+
+def _within_limit(pieces: DataFrame, sections: Sequence[Section], max_bytes: int) -> DataFrame:
+    size = sum(F.octet_length(f"{section.name}.html").cast("long") for section in sections)
+    total = F.sum(size).over(Window.partitionBy(*USER_DAY))
+    complaint = F.format_string(
+        "the digest of user %d for %s has %d bytes, more than a row can hold",
+        "user_id",
+        F.col("local_date").cast("string"),
+        "bytes",
+    )
+    fits = F.assert_true(F.col("bytes") <= max_bytes, complaint).isNull()
+    return pieces.withColumn("bytes", total).where(fits)
+
+
+def _joined_pieces(section: Section) -> Column:
+    piece = F.col(section.name)
+    in_order = F.sort_array(F.collect_list(F.struct("_range", piece["html"].alias("html"))))
+    return F.struct(
+        F.sum(piece["n_rows"]).alias("n_rows"),
+        text(in_order["html"]).alias("html"),
+        F.min(piece["first"]).alias("first"),
+        total_or_null(piece["seconds"]).alias("seconds"),
+    ).alias(section.name)
 
 
 def line_count(name: str) -> Column:
-    """The number of lines that the named section has on a gathered page."""
-    return F.zeroifnull(F.array_size(name)).cast("long")
+    """The number of lines that the named section has, once gathered."""
+    return F.zeroifnull(F.col(name)["n_rows"])
 
 
 def section_html(section: Section) -> Column:
-    """A section's HTML on a gathered page; null on later pages to which it does not extend."""
+    """A gathered section's table, or its message if it has no line."""
     table = text(TABLE_START, F.col(section.name)["html"], TABLE_END)
-    return F.when(line_count(section.name) > 0, table).when(F.col("page") == 1, section.when_empty)
+    return F.when(line_count(section.name) > 0, table).otherwise(section.when_empty)
 
 
-def render_sections(pages: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """One row per section of each gathered page, with its `n_rows` and `html`."""
+def render_sections(gathered: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """One row per gathered section, with its `n_rows` and `html`."""
     rendered = [
         F.struct(
             F.lit(section.name).alias("section"),
@@ -127,4 +173,4 @@ def render_sections(pages: DataFrame, sections: Sequence[Section]) -> DataFrame:
         )
         for section in sections
     ]
-    return pages.select(*USER_DAY, "page", F.inline(F.array(*rendered))).dropna(subset=["html"])
+    return gathered.select(*USER_DAY, F.inline(F.array(*rendered)))

@@ -90,9 +90,9 @@ def tasks_due_tomorrow(tasks: DataFrame, days: Days) -> DataFrame:
     return _due_by_tomorrow(tasks, days).where(days_overdue() < 0).drop("label_ids")
 
 
-def order_tasks(tasks: DataFrame, *within: str) -> DataFrame:
+def order_tasks(tasks: DataFrame, *within: str, sources: DataFrame | None = None) -> DataFrame:
     """Number each user's tasks in project order and then task order; unknown projects go last."""
-    return number_rows(tasks, ["user_id", *within], task_order())
+    return number_rows(tasks, ["user_id", *within], task_order(), sources)
 
 
 def overdue_aging(

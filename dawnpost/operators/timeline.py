@@ -9,7 +9,12 @@ from dawnpost.functions.columns import pooled
 from dawnpost.functions.display import clock_12
 from dawnpost.functions.instants import from_local, local_date, local_time
 from dawnpost.operators.days import LONGEST_DAY, USER_DAY, Days
-from dawnpost.operators.events import dedupe_events, subscribed_events, upcoming_events
+from dawnpost.operators.events import (
+    dedupe_events,
+    may_start_between,
+    subscribed_events,
+    upcoming_events,
+)
 from dawnpost.operators.weather import weather_events
 from dawnpost.skew import nulls_last, number_rows
 from dawnpost.sources.tables import Tables
@@ -54,9 +59,16 @@ def event_display(timeline: DataFrame) -> DataFrame:
     return timeline.withColumn("time_label", time_label()).drop("tz")
 
 
-def order_timeline(timeline: DataFrame, *within: str) -> DataFrame:
+def order_timeline(
+    timeline: DataFrame, *within: str, sources: DataFrame | None = None
+) -> DataFrame:
     """Number each user's entries by start and summary, anew for each value of `within`."""
-    return number_rows(timeline, ["user_id", *within], timeline_order())
+    return number_rows(timeline, ["user_id", *within], timeline_order(), sources)
+
+
+def stored_events_near(tables: Tables, days: Days) -> DataFrame:
+    """The stored rows that may start on a covered day or the next, found by the scan alone."""
+    return tables.calendar_events.where(may_start_between(days.earliest, days.latest + LONGEST_DAY))
 
 
 def events_rest_of_today(
@@ -103,7 +115,8 @@ def agenda_entries(tables: Tables, days: Days, bounds: Bounds = Bounds.OPEN) ->
 
 def agenda_timeline(tables: Tables, days: Days, bounds: Bounds = Bounds.OPEN) -> DataFrame:
     """The agenda's entries as shown: numbered per section and labelled in local time."""
-    shown = event_display(order_timeline(agenda_entries(tables, days, bounds), "section"))
+    entries, stored = agenda_entries(tables, days, bounds), stored_events_near(tables, days)
+    shown = event_display(order_timeline(entries, "section", sources=stored))
     return shown.select("user_id", "section", "pos", "start_utc", "time_label", "summary")
 
 

@@ -17,6 +17,11 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_tracked_time(tables.activity_log, located_users(tables))
 
 
+def _log_near(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    tables = Tables(spark, folder)
+    return today(tables, as_of).near(tables.activity_log, "ts_utc")
+
+
 def activity_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's seconds per activity today, however few."""
     tables = Tables(spark, data_dir)
@@ -25,13 +30,14 @@ def activity_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def rank_activities(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """All of each user's activities today, ranked as the time service ranks its report."""
-    return activity.rank_activities(activity_totals(spark, data_dir, as_of))
+    totals = activity_totals(spark, data_dir, as_of)
+    return activity.rank_activities(totals, _log_near(spark, data_dir, as_of))
 
 
 def activity_minutes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Where each user's time went today as the journal shows it: ranked and in minutes."""
     shown = activity.activity_minutes(activity_totals(spark, data_dir, as_of))
-    ranked = activity.rank_activities(shown)
+    ranked = activity.rank_activities(shown, _log_near(spark, data_dir, as_of))
     return ranked.select("user_id", "pos", "activity", "seconds", "minutes")
 
 

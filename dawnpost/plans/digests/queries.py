@@ -42,8 +42,9 @@ def render_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     days = today(tables, as_of).staged()
     shown = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
     lines = digests.agenda_lines(tables, days) + digests.journal_lines(tables, days)
-    rendered = sections.render_sections(sections.gather_pages(days.dates(), lines, shown), shown)
-    return rendered.select("user_id", "section", "n_rows", "html")
+    sources = digests.agenda_sources(tables, days).union(digests.journal_sources(tables, days))
+    gathered = sections.gather_sections(days.dates(), lines, shown, sources)
+    return sections.render_sections(gathered, shown).select("user_id", "section", "n_rows", "html")
 
 
 def daily_agenda(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -114,7 +115,7 @@ def journal_backfill(
     last: date = defaults.LAST_ARCHIVED_DAY,
 ) -> DataFrame:
     """The archive of every user's journal for a range of past days."""
-    return archive.backfill(spark, first, last, data_dir, new_folder(spark, "archive")).drop("page")
+    return archive.backfill(spark, first, last, data_dir, new_folder(spark, "archive"))
 
 
 def reissue_late_journals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,8 @@ def _dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct events over all time, numbered within their local day."""
-    return timeline.order_timeline(_dated_history(spark, data_dir).drop("tz"), "local_date")
+    history, stored = _dated_history(spark, data_dir), Tables(spark, data_dir).calendar_events
+    return timeline.order_timeline(history.drop("tz"), "local_date", sources=stored)
 
 
 def event_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,9 @@ def agenda_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def journal_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's events over the whole of today, as the journal lists them."""
     tables = Tables(spark, data_dir)
-    ordered = timeline.order_timeline(timeline.journal_entries(tables, today(tables, as_of)))
+    days = today(tables, as_of)
+    stored = timeline.stored_events_near(tables, days)
+    ordered = timeline.order_timeline(timeline.journal_entries(tables, days), sources=stored)
     shown = timeline.event_display(ordered)
     return shown.select("user_id", "pos", "start_utc", "time_label", "summary")
 

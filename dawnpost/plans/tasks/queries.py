@@ -45,7 +45,8 @@ def tasks_with_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's whole backlog, numbered in project order and then task order."""
-    backlog = tasks.order_tasks(tasks_with_projects(spark, data_dir))
+    stored = Tables(spark, data_dir).tasks
+    backlog = tasks.order_tasks(tasks_with_projects(spark, data_dir), sources=stored)
     return backlog.select("user_id", "pos", "task_id", "content", "project_name")
 
 
@@ -53,7 +54,8 @@ def due_task_lists(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """Each user's three task lists on the agenda: work, other and tomorrow."""
     tables = Tables(spark, data_dir)
     due = tasks.due_tasks(tables.tasks, tables.task_labels, today(tables, as_of))
-    lists = tasks.order_tasks(tasks.with_projects(due, tables.projects), "section")
+    named = tasks.with_projects(due, tables.projects)
+    lists = tasks.order_tasks(named, "section", sources=tables.tasks)
     return lists.select("user_id", "section", "pos", "task_id", "content", "project_name")
 
 
@@ -100,14 +102,17 @@ def dedupe_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal's numbered list of completed tasks for every day of the history."""
-    return completions.order_completions(dedupe_completions(spark, data_dir).drop("n_ticks"))
+    firsts = dedupe_completions(spark, data_dir).drop("n_ticks")
+    return completions.order_completions(firsts, Tables(spark, data_dir).completions)
 
 
 def completed_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The tasks that each user completed today, oldest first and without repeats."""
     tables = Tables(spark, data_dir)
-    done = completions.completed_tasks(tables.completions, tables.projects, today(tables, as_of))
-    return completions.order_completions(done).select(
+    days = today(tables, as_of)
+    ticks = days.near(tables.completions, "completed_utc")
+    done = completions.completed_tasks(ticks, tables.projects, days)
+    return completions.order_completions(done, ticks).select(
         "user_id", "pos", "completion_id", "completed_utc", "content", "project_name"
     )
 

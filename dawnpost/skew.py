@@ -77,18 +77,35 @@ def split_large_groups(
 
     A row counts as `weight` rows. Group columns must not be null.
     """
-    sizes = rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size"))
-    large = scratch.checkpoint(sizes.where(F.col("size") > limit))
+    return _split(rows, rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size")), limit)
+
+
+def split_busy_users(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the users who fit a task, and those of the others if there are any.
+
+    `rows` are not computed for this. Users are counted in `sources`, the records that the rows are
+    made from, each giving at most one row or, if it has that column, `size` rows.
+    """
+    size = F.sum("size") if "size" in sources.columns else F.count("*")
+    return _split(rows, sources.groupBy("user_id").agg(size.alias("size")), _group_limit(rows))
+
+
+def _split(rows: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    large = scratch.stage(sizes.where(F.col("size") > limit).drop("size"))
     if large.isEmpty():
         return rows, None
-    large = scratch.stage(large.select(*group))
+    group = large.columns
     return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
 
 
+def in_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
+    """Deal rows into ranges of their order, numbered by `_range`. The result may be read once."""
+    return rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+
+
 def _cut_into_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
     # The range limits come from a sample. The checkpoint makes every reader see the same ones.
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    return scratch.checkpoint(ranged)
+    return scratch.checkpoint(in_ranges(rows, group, order))
 
 
 def _leading_rows(group: list[str], order: Order, exclusive: bool) -> WindowSpec:
@@ -173,9 +190,18 @@ def walk_groups(
     return result.unionByName(work(ranged, Walk(group, order, in_ranges=True)).drop("_range"))
 
 
-def number_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
-    """Add `pos`, counting from 1 along `order` within each group."""
-    small, large = split_large_groups(scratch.checkpoint(rows), group, _group_limit(rows))
+def number_rows(
+    rows: DataFrame, group: list[str], order: Order, sources: DataFrame | None = None
+) -> DataFrame:
+    """Add `pos`, counting from 1 along `order` within each group.
+
+    Groups within users are best sized by their `sources`, as in `split_busy_users`. Without those,
+    the rows are checkpointed and counted themselves.
+    """
+    if sources is None:
+        small, large = split_large_groups(scratch.checkpoint(rows), group, _group_limit(rows))
+    else:
+        small, large = split_busy_users(rows, sources)
     pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     numbered = small.withColumn("pos", pos.cast("long"))
     if large is None:
@@ -183,17 +209,3 @@ def number_rows(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
     walk = Walk(group, order, in_ranges=True)
     counted = walk.up_to(_cut_into_ranges(large, group, order), pos=(F.sum, F.lit(1)))
     return numbered.unionByName(counted.drop("_range"))
-
-
-def number_pages(
-    rows: DataFrame, group: list[str], order: Order, size: Column, page_size: int
-) -> DataFrame:
-    """Add `page` from 1. Laid end to end, rows are on the page of `page_size` where they begin."""
-    small, large = split_large_groups(scratch.checkpoint(rows), group, page_size, size)
-    paged = small.withColumn("page", F.lit(1).cast("long"))
-    if large is None:
-        return paged
-    walk = Walk(group, order, in_ranges=True)
-    placed = walk.before(_cut_into_ranges(large, group, order), _filled=(F.sum, size))
-    page = F.floor(F.zeroifnull("_filled") / page_size) + 1
-    return paged.unionByName(placed.withColumn("page", page).drop("_range", "_filled"))

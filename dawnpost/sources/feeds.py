@@ -4,12 +4,17 @@ Every scan takes the snapshot table and ignores what is not usable. Within one r
 without an id are skipped, and of a repeated id the first counts.
 """
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
+from dawnpost.functions.columns import computed_once
 from dawnpost.functions.display import minutes
 from dawnpost.functions.instants import (
     from_epoch,
+    instant,
     known_zone,
     local_date,
     parse_date,
@@ -18,12 +23,48 @@ from dawnpost.functions.instants import (
 from dawnpost.functions.payloads import decode
 from dawnpost.skew import first_per_key
 from dawnpost.sources.schemas import FEEDS
-from dawnpost.sources.snapshots import AGE, newest, newest_usable, usable
+from dawnpost.sources.snapshots import AGE, SOURCE, newest, newest_usable, rejection, usable
 
 # The time service's column headers.
 ACTIVITY_HEADER = "Activity"
 SECONDS_HEADER = "Time Spent (seconds)"
 
+_FORECAST_TIMES = "struct<daily:struct<data:array<struct<time:bigint>>>>"
+_DAY = timedelta(days=1)
+
+
+def current_responses(
+    snapshots: DataFrame, feeds: list[str], near: tuple[datetime, datetime]
+) -> DataFrame:
+    """What a run for the period `near` needs of the snapshots, judged in one pass and staged.
+
+    Of each source that is the newest usable response, and of forecasts one for each date near the
+    period, so superseded history is never copied. Pages of completions all count and are left where
+    they are. The column `usable_as` names the feed, and a scan reads only the files of its own. It
+    is "nothing" for the snapshots, of these feeds or unknown ones, rejected for some `reason`.
+    """
+    feed, is_usable = F.col("feed"), F.isnull("reason")
+
+    def judged(concerned: Column) -> DataFrame:
+        return computed_once(snapshots.where(concerned), reason=rejection(feeds))
+
+    elsewhere = [name for name in FEEDS if name not in feeds or name == "forecast"]
+    kept = judged(~feed.isin(elsewhere)).where(~is_usable | (feed != "completions"))
+    kept = kept.withColumn("day", F.lit(None).cast("date"))
+    if "forecast" in feeds:
+        begins = from_epoch(F.get("body.daily.data", 0)["time"])
+        dated = decode(judged(feed == "forecast"), _FORECAST_TIMES).withColumn(
+            "day", local_date(begins, known_zone(F.col("tz")))
+        )
+        is_near = F.col("day").between(near[0].date() - _DAY, near[1].date() + _DAY)
+        kept = kept.unionByName(dated.where(~is_usable | is_near).drop("body"))
+
+    rejected_id = F.when(~is_usable, F.col("snapshot_id"))
+    current = newest(kept.withColumn("rejected_id", rejected_id), [*SOURCE, "day", "rejected_id"])
+    usable_as = F.when(is_usable, feed).otherwise("nothing")
+    labelled = current.drop("day", "rejected_id").withColumn("usable_as", usable_as)
+    return scratch.stage(labelled, partition_by=["usable_as"])
+
 
 def listed_records(pages: DataFrame, feed: str) -> DataFrame:
     """One row per `record` with an id in the given usable snapshots, at `list_pos` from 0."""
@@ -113,24 +154,29 @@ def scan_tasks(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def scan_completions(snapshots: DataFrame) -> DataFrame:
-    """One row per completion on any page. Pages overlap, so all of them are read.
+def scan_completions(
+    snapshots: DataFrame, near: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """One row per completion on any page, or per one completed in the period `near`.
 
-    The values are those of the newest listing, and `received_utc` is the earliest fetch.
+    The values are those of the newest listing, and `received_utc` is the earliest fetch. Pages
+    overlap, so all of them are read; of a listing outside the period only id and age are shuffled.
     """
-    listed = listed_records(usable(snapshots, "completions"), "completions")
-    merged = listed.groupBy("user_id", "record_id").agg(
-        F.max_by("record", F.struct(*AGE, -F.col("list_pos"))).alias("record"),
-        F.min("fetched_at").alias("received_utc"),
-    )
-    return merged.select(
-        "user_id",
-        F.col("record_id").alias("completion_id"),
-        "record.task_id",
-        "record.project_id",
-        "record.content",
-        parse_instant(F.col("record.completed_date")).alias("completed_utc"),
-        "received_utc",
+    completed = parse_instant(F.col("record.completed_date"))
+    values = F.struct("record.task_id", "record.project_id", "record.content")
+    values = values.withField("completed_utc", completed)
+    if near is not None:
+        values = F.when(completed.between(*map(instant, near)), values)
+    return (
+        listed_records(usable(snapshots, "completions"), "completions")
+        .withColumns({"completion_id": F.col("record_id"), "values": values})
+        .groupBy("user_id", "completion_id")
+        .agg(
+            F.max_by("values", F.struct(*AGE, -F.col("list_pos"))).alias("newest"),
+            F.min("fetched_at").alias("received_utc"),
+        )
+        .where(F.col("newest").isNotNull())
+        .select("user_id", "completion_id", "newest.*", "received_utc")
     )
 
 

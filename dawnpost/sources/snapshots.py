@@ -10,7 +10,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dawnpost import scratch
 from dawnpost.functions.payloads import first_character, is_json
 from dawnpost.skew import first_per_key
 from dawnpost.sources.schemas import FEEDS
@@ -41,18 +40,6 @@ def rejection(feeds: list[str] | None = None) -> Column:
     )
 
 
-def sorted_by_feed(snapshots: DataFrame, feeds: list[str]) -> DataFrame:
-    """The snapshots of `feeds` and of unknown feeds, judged in one pass and staged by feed.
-
-    For jobs that scan several feeds: each scan then reads only its own files. The column
-    `usable_as` names the feed, or is "nothing" if the snapshot was rejected for some `reason`.
-    """
-    concerned = ~F.col("feed").isin([feed for feed in FEEDS if feed not in feeds])
-    usable_as = F.when(F.isnull("reason"), F.col("feed")).otherwise("nothing")
-    judged = snapshots.where(concerned).withColumn("reason", rejection(feeds))
-    return scratch.stage(judged.withColumn("usable_as", usable_as), partition_by=["usable_as"])
-
-
 def usable(snapshots: DataFrame, feed: str) -> DataFrame:
     """The snapshots of one feed that can be used. Repeated rows stay repeated.
 
@@ -87,7 +74,10 @@ def source_states(snapshots: DataFrame, is_usable: Column) -> DataFrame:
 
 
 def latest_good_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Every source's newest usable snapshot; `is_fallback` says that a later fetch went wrong."""
+    """Every source's newest usable snapshot, and the age of its `last` one.
+
+    `is_fallback` says that the two differ, because a later fetch went wrong.
+    """
     judged = snapshots.withColumn("usable", rejection().isNull())
     return (
         source_states(judged, F.col("usable"))
@@ -95,6 +85,7 @@ def latest_good_snapshot(snapshots: DataFrame) -> DataFrame:
         .select(
             *SOURCE,
             "good.*",
+            "last",
             F.lit(True).alias("ok"),
             (F.col("good.snapshot_id") != F.col("last.snapshot_id")).alias("is_fallback"),
         )

@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dawnpost import scratch
 from dawnpost.sources.folders import Folder
 from dawnpost.sources.schemas import TABLES
 
+# User 1, who lives on UTC and has subscribed to one calendar.
+ONE_USER = {
+    "users": [(1, None, None, "Home")],
+    "locations": [(1, "Home", 1, None, None, "UTC")],
+    "subscriptions": [(1, "Main", 0)],
+    "calendars": [(1, "c", "Main", 0)],
+}
+
 _SQL_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -55,6 +64,25 @@ def stopping_at(path_end: str, after: int = 0):
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+
+
+@contextmanager
+def staged_frames():
+    """A list of all that gets staged within the block."""
+    stage, frames = scratch.stage, []
+
+    def noting(*arguments, **options):
+        frames.append(rows := stage(*arguments, **options))
+        return rows
+
+    with patch.object(scratch, "stage", noting):
+        yield frames
+
+
 def evaluate(spark, function, value_type: str, values: list) -> list:
     """What a column function makes of each value."""
     rows = spark.createDataFrame(enumerate(values), f"n long, value {value_type}")

@@ -1,7 +1,10 @@
+from datetime import date
+
 import pytest
 
 from dawnpost.cli import COMMANDS, main
 from dawnpost.jobs.outbox import Outbox
+from tests.support import ONE_USER, write_tables
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -26,7 +29,34 @@ def test_saving_a_query(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(result).count() > 0
 
 
-def test_a_query_about_a_moment_is_refused_without_one(spark, awkward_dir, capsys):
+@pytest.mark.parametrize(
+    ("name", "option"),
+    [
+        ("day_bounds", "--as-of"),
+        ("journal_backfill", "--first"),
+        ("agenda_at_local_morning", "--day"),
+        ("publish_outbox", "--runs"),
+        ("predict_tracked_time", "--first"),
+    ],
+)
+def test_a_query_about_dates_is_refused_without_them(spark, awkward_dir, capsys, name, option):
     with pytest.raises(SystemExit):
-        main(["query", "--name", "day_bounds", "--input-folder", awkward_dir])
-    assert "needs --as-of" in capsys.readouterr().err
+        main(["query", "--name", name, "--input-folder", awkward_dir])
+    assert f"needs {option}" in capsys.readouterr().err
+
+
+def test_a_teams_own_rules_reach_the_digests(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        task_labels=[(1, 5, "Office")],
+        tasks=[(1, 1, None, "File it", 0, date(2024, 3, 10), [5])],
+        calendar_events=[(1, "c", "e", "Holiday", {"date": "2024-03-10"}, "UTC")],
+        **ONE_USER,
+    )
+    folders = ["--input-folder", data_dir, "--outbox-folder", str(tmp_path)]
+    rules = "--work-label Office --day-limits half_open --all-day-offset-hours 8".split()
+    main(["publish", "--as-of", "2024-03-10T00:00:00Z", *folders, *rules])
+    parts = dict(Outbox(spark, str(tmp_path)).messages.read().select("kind", "parts").collect())
+    assert "File it" in parts["agenda"]["work_tasks"]
+    assert "12:00 AM</td><td>Holiday" in parts["agenda"]["today_events"]
+    assert "08:00 AM</td><td>Holiday" in parts["journal"]["day_events"]

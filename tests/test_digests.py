@@ -6,14 +6,25 @@ from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from dawnpost.operators import digests
 from dawnpost.operators.days import today
 from dawnpost.operators.digests import AGENDA_PARTS, JOURNAL_PARTS, agendas, journals
 from dawnpost.plans.defaults import AS_OF, PREVIOUS_AS_OF
 from dawnpost.plans.definitions import definition
 from dawnpost.plans.digests import queries
 from dawnpost.sources.tables import Tables
-from tests.support import assert_matches, assert_same_rows, database, rows_of, write_tables
+from tests.support import (
+    ONE_USER,
+    assert_matches,
+    assert_same_rows,
+    database,
+    plan_of,
+    rows_of,
+    write_tables,
+)
 
 
 def assert_holds_in_order(document, parts):
@@ -105,25 +116,30 @@ def test_the_archive_holds_the_journal_of_every_day(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("build", [agendas, journals])
-def test_a_section_too_long_for_one_message_continues_in_the_next(
-    spark, awkward_dir, tiny_tasks, build
-):
-    def lines(messages):
-        found = {}
-        for message in sorted(messages, key=lambda row: row.page):
-            for name in message.line_counts:
-                shown = re.findall("<tr>.*?</tr>", message.parts[name] or "", re.DOTALL)
-                found.setdefault((message.user_id, name), []).extend(shown)
-        return found
-
+def test_a_busy_users_message_is_the_same_when_built_in_ranges(spark, awkward_dir, request, build):
     tables = Tables(spark, awkward_dir)
-    whole = build(tables, today(tables, AS_OF)).collect()
-    paged = build(tables, today(tables, AS_OF), page_bytes=300).collect()
-    assert lines(paged) == lines(whole)
-    assert len(paged) > len(whole)
-    for message in paged:
-        assert all(len("".join(shown[1:-1]).encode()) < 300 for shown in lines([message]).values())
-    assert all(m.subject.endswith(f" (part {m.page})") == (m.page > 1) for m in paged)
+    whole = build(tables, today(tables, AS_OF)).sort("user_id").collect()
+    request.getfixturevalue("tiny_tasks")
+    assert build(tables, today(tables, AS_OF)).sort("user_id").collect() == whole
+
+
+def test_a_section_of_140_megabytes_is_one_row_sorted_in_ranges(spark, tmp_path, tiny_tasks):
+    due = [(1, n, None, f"{n:04}" + "x" * 40_000, -n, date(2024, 3, 1)) for n in range(3_500)]
+    rendered = queries.render_sections(spark, write_tables(tmp_path, tasks=due, **ONE_USER))
+    assert "rangepartitioning" in plan_of(rendered)
+    numbers = F.regexp_extract_all("html", F.lit(r"<td>(\d+)"))
+    found = rendered.where("section = 'other_tasks'").select("n_rows", F.length("html"), numbers)
+    [(n_rows, length, order)] = found.collect()
+    assert (n_rows, order) == (3_500, [f"{n:04}" for n in reversed(range(3_500))])
+    assert length > 140_000_000
+
+
+def test_a_message_that_no_row_could_hold_names_its_user(spark, tmp_path, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(digests, "_MAX_MESSAGE_BYTES", 200)
+    due = [(1, n, None, "task", n, date(2024, 3, 1)) for n in range(20)]
+    tables = Tables(spark, write_tables(tmp_path, tasks=due, **ONE_USER))
+    with pytest.raises(PySparkException, match="the digest of user 1 for 2024-03-10 has 620 bytes"):
+        agendas(tables, today(tables, AS_OF)).collect()
 
 
 def test_one_users_data_never_changes_anothers_messages(spark, awkward_dir, awkward_rows, tmp_path):

@@ -12,18 +12,12 @@ from dawnpost.plans.catalogue import queries
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.sources import feeds
 from dawnpost.sources.tables import Tables
-from tests.support import settings
+from tests.support import plan_of, settings
 
 QUERIES = queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas")
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
-        rows._jdf.queryExecution(), "formatted"
-    )
-
-
 @pytest.fixture
 def intermediate_plans(monkeypatch):
     """The plans of all frames that get written or checkpointed during a test."""
@@ -50,6 +44,23 @@ def test_empty_tables_give_no_rows_and_no_step_is_unscalable(
     assert result.collect() == []
 
 
+@pytest.mark.parametrize(
+    "name", ["render_sections", "due_task_lists", "activity_sessions", "calendar_clashes"]
+)
+def test_no_step_for_large_groups_is_unscalable(
+    spark, awkward_dir, tiny_tasks, intermediate_plans, name
+):
+    plans = "".join([plan_of(QUERIES[name](spark, awkward_dir)), *intermediate_plans])
+    assert "rangepartitioning" in plans
+    assert not UNSCALABLE.findall(plans)
+
+
+@pytest.mark.parametrize("name", ["render_sections", "due_task_lists", "completed_today"])
+def test_no_line_is_stored_just_to_be_counted(spark, sample_dir, intermediate_plans, name):
+    QUERIES[name](spark, sample_dir)
+    assert "content" not in "".join(intermediate_plans)
+
+
 def test_a_days_limits_reach_the_file_scans(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     days = today(tables, AS_OF)
@@ -65,7 +76,8 @@ def test_a_days_limits_reach_the_file_scans(spark, sample_dir):
 )
 def test_a_scan_checks_once_decodes_once_and_shuffles_once(spark, sample_dir, scan):
     plan = plan_of(scan(Tables(spark, sample_dir).feed_snapshots))
-    assert plan.count("from_json(") == 2
+    assert plan.count("(allowSingleQuotes,false)") == 1
+    assert plan.count("(columnNameOfCorruptRecord,mistyped)") == 1
     assert plan.count(") Exchange") == 1
 
 

@@ -4,14 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dawnpost.skew import (
-    lookup,
-    nulls_last,
-    number_pages,
-    number_rows,
-    split_large_groups,
-    walk_groups,
-)
+from dawnpost.skew import lookup, nulls_last, number_rows, split_large_groups, walk_groups
 from tests.support import rows_of, settings
 
 ORDER = ["place", "id"]
@@ -84,16 +77,6 @@ def test_numbering_across_ranges(spark, rows, tiny_tasks):
     assert rows_of(numbered, "id", "pos") == sorted(expected)
 
 
-def test_pages_are_filled_in_order(spark, rows, tiny_tasks):
-    paged = number_pages(as_frame(spark, rows), ["key"], ORDER, F.col("place"), page_size=40)
-    expected = [
-        (row[2], sum(earlier[1] for earlier in members[:n]) // 40 + 1)
-        for members in groups(rows)
-        for n, row in enumerate(members)
-    ]
-    assert rows_of(paged, "id", "page") == sorted(expected)
-
-
 def test_a_lookup_splits_a_hot_key_even_before_a_grouping_by_it(spark):
     like_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
