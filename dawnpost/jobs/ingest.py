@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import pooled
 from dawnpost.functions.payloads import EXACT_TIMES
 from dawnpost.operators.audit import offending_rows
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.schemas import TABLES
-from dawnpost.sources.snapshots import latest_good_snapshot, rejection
+from dawnpost.sources.snapshots import SOURCE, latest_good_snapshot, rejection
 from dawnpost.sources.tables import Tables
 
 SCANS = {
@@ -23,21 +24,33 @@ SCANS = {
     "activity": feeds.scan_activity_report,
 }
 _PARTITIONS = {"forecast": ["forecast_date"], "activity": ["report_date"]}
+# The JSON reader refuses a string of more than 20 million characters.
+_PIECE_CHARACTERS = 1_000_000
 
 
 def land(snapshots: DataFrame, landing_folder: str) -> None:
-    """Add snapshots to a landing folder as JSON lines, the form in which fetchers deliver them."""
-    snapshots.write.mode("append").options(**EXACT_TIMES).json(landing_folder)
+    """Add snapshots to a landing folder as JSON lines, the form in which fetchers deliver them.
+
+    Each payload is written as a list of `payload_pieces`, so that it can be of any length.
+    """
+    last = F.greatest(F.length("payload"), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_PIECE_CHARACTERS))
+    pieces = F.transform(starts, lambda start: F.substring("payload", start, _PIECE_CHARACTERS))
+    lines = snapshots.withColumn("payload_pieces", F.when(F.isnotnull("payload"), pieces))
+    lines.drop("payload").write.mode("append").options(**EXACT_TIMES).json(landing_folder)
 
 
 def quarantine(spark: SparkSession, landing_folder: str, intake_folder: str) -> DataFrame:
     """Sort landed snapshots into the tables `accepted` and `quarantined`; return the latter.
 
     Snapshots that are there already are skipped. Lines too damaged to be a snapshot at all are
-    kept as they are in `damaged_lines`.
+    kept as they are in `damaged_lines`. A line may hold its `payload` whole or in pieces.
     """
-    landed = spark.read.schema(f"{TABLES['feed_snapshots']}, damaged string").json(
-        landing_folder, columnNameOfCorruptRecord="damaged"
+    schema = f"{TABLES['feed_snapshots']}, payload_pieces array<string>, damaged string"
+    landed = (
+        spark.read.json(landing_folder, schema, columnNameOfCorruptRecord="damaged")
+        .withColumn("payload", F.coalesce("payload", F.array_join("payload_pieces", "")))
+        .drop("payload_pieces")
     )
     lacking = F.array(*(F.isnull(name) for name in ("snapshot_id", "feed", "fetched_at", "ok")))
     is_damaged = F.isnotnull("damaged") | F.array_contains(lacking, True)
@@ -57,11 +70,16 @@ def quarantine(spark: SparkSession, landing_folder: str, intake_folder: str) ->
 
 
 def update_cache(spark: SparkSession, input_folder: str, cache_folder: str) -> DataFrame:
-    """Keep each source's newest usable response, so that it outlives the raw snapshots."""
+    """Keep each source's newest usable response, so that it outlives the raw snapshots.
+
+    The age of the last fetch is kept with it, so a fallback stays marked as one.
+    """
     snapshots = Tables(spark, input_folder).feed_snapshots
     cache = OutputTable(spark, cache_folder)
     if cache.exists():
-        snapshots = snapshots.unionByName(cache.read().drop("is_fallback"))
+        cached = cache.read()
+        failed = cached.where("is_fallback").select(*SOURCE, "last.*", F.lit(False).alias("ok"))
+        snapshots = pooled(snapshots, cached.select(*snapshots.columns), failed)
     cache.replace(latest_good_snapshot(snapshots))
     return cache.read()
 

@@ -1,14 +1,24 @@
 """Stopping and repeating the batch jobs."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from dawnpost.jobs import archive, ingest, outbox, sync
 from dawnpost.plans.defaults import AS_OF, LOCAL_MORNING
+from dawnpost.sources.feeds import current_responses
 from dawnpost.sources.outputs import open_table
 from dawnpost.sources.tables import Tables
-from tests.support import Stopped, assert_same_rows, rows_of, stopping_at, write_tables
+from tests.support import (
+    ONE_USER,
+    Stopped,
+    assert_same_rows,
+    rows_of,
+    staged_frames,
+    stopping_at,
+    write_tables,
+)
 
 FIRST, LAST = date(2024, 3, 9), date(2024, 3, 11)
 
@@ -28,11 +38,39 @@ def test_a_daily_run_replaces_only_its_own_messages(spark, awkward_dir, tmp_path
     assert counts == {"agenda": agendas.count(), "journal": agendas.count()}
     assert box.messages.folders()[:1] == agenda_folders
 
-    set_aside = box.set_aside.read().where("kind = 'journal'")
+    set_aside = box.set_aside["journal"].read()
     assert set_aside.count() == set_aside.select("snapshot_id").distinct().count() > 0
     assert set_aside.where("reason IS NULL OR feed = 'forecast'").isEmpty()
 
 
+def test_a_daily_run_copies_no_superseded_response_and_no_unusable_one_twice(spark, tmp_path):
+    def fetched(n, feed, payload, **keys):
+        age = {"snapshot_id": n, "fetched_at": AS_OF - timedelta(days=n % 100)}
+        return {**age, "feed": feed, "ok": True, "payload": json.dumps(payload), **keys}
+
+    def forecast(days_ago):
+        return {"daily": {"data": [{"time": 1_710_028_800 - 86_400 * days_ago, "summary": "Dry"}]}}
+
+    snapshots = [fetched(999, "tasks", "not a list", user_id=1)]
+    for n in range(50):
+        task = {"id": 1, "content": f"version {n}", "due_date": "2024-03-10"}
+        snapshots.append(fetched(n, "tasks", [task], user_id=1))
+        snapshots.append(fetched(100 + n, "forecast", forecast(n), location_id=1, tz="UTC"))
+    data_dir = write_tables(tmp_path / "data", feed_snapshots=snapshots, **ONE_USER)
+
+    near = AS_OF, AS_OF
+    with staged_frames() as staged:
+        current_responses(Tables(spark, data_dir).feed_snapshots, ["tasks", "forecast"], near)
+    assert [rows_of(rows, "snapshot_id") for rows in staged] == [[(0,), (100,), (101,), (999,)]]
+
+    folder = str(tmp_path / "outbox")
+    for as_of in (AS_OF, AS_OF + timedelta(hours=1)):
+        [agenda] = outbox.daily_agenda(spark, as_of, data_dir, folder).collect()
+        assert "version 0" in agenda.html and "Dry" in agenda.html
+    set_aside = outbox.Outbox(spark, folder).set_aside["agenda"].read()
+    assert rows_of(set_aside, "snapshot_id", "reason") == [(999, "wrong_shape")]
+
+
 def test_publishing_refuses_unknown_kinds(spark, empty_dir, tmp_path):
     with pytest.raises(ValueError, match="kinds"):
         outbox.publish(spark, AS_OF, empty_dir, str(tmp_path), ["newsletter"])
@@ -113,8 +151,8 @@ def test_the_same_responses_again_change_nothing(spark, awkward_dir, tmp_path, j
 
 @pytest.mark.parametrize("job", [ingest.update_cache, sync.record_project_history])
 def test_what_was_kept_outlives_the_raw_responses(spark, awkward_dir, empty_dir, tmp_path, job):
-    first = job(spark, awkward_dir, str(tmp_path)).drop("is_fallback").collect()
-    assert_same_rows(job(spark, empty_dir, str(tmp_path)).drop("is_fallback").collect(), first)
+    first = job(spark, awkward_dir, str(tmp_path)).collect()
+    assert_same_rows(job(spark, empty_dir, str(tmp_path)).collect(), first)
 
 
 def test_a_second_upsert_of_events_finds_nothing_new(spark, awkward_dir, tmp_path):
@@ -171,3 +209,14 @@ def test_every_landed_line_ends_up_in_exactly_one_place(spark, awkward_dir, tmp_
     assert_same_rows(sorted_out.collect(), snapshots.distinct().collect())
     damaged = open_table(spark, f"{folder}/damaged_lines").read()
     assert rows_of(damaged) == [('{"feed":"labels"}',), ('{"snapshot_id": 1, "fe',)]
+
+
+def test_a_payload_of_25_megabytes_is_accepted_unchanged(spark, tmp_path):
+    tasks = [{"id": n, "content": "é🎉" + "x" * 5_000} for n in range(5_000)]
+    payload = json.dumps(tasks, ensure_ascii=False)
+    snapshot = (1, "tasks", 1, None, None, None, None, AS_OF, True, payload)
+    tables = Tables(spark, write_tables(tmp_path / "data", feed_snapshots=[snapshot]))
+    ingest.land(tables.feed_snapshots, str(tmp_path / "landing"))
+    ingest.quarantine(spark, str(tmp_path / "landing"), str(tmp_path / "intake"))
+    [accepted] = open_table(spark, str(tmp_path / "intake/accepted")).read().collect()
+    assert hash(accepted.payload) == hash(payload)
