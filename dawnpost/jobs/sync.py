@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
-from dawnpost.operators.changes import event_changes, refreshed_lists, task_changes
+from dawnpost.operators.changes import event_changes, kept_events, refreshed_lists, task_changes
 from dawnpost.operators.completions import COMPLETION_KEY
 from dawnpost.operators.events import EVENT_KEY
 from dawnpost.operators.projects import project_history
@@ -68,10 +68,12 @@ def upsert_calendar_events(spark: SparkSession, input_folder: str, copy_folder:
     tables = Tables(spark, input_folder)
     copy = KeyedTable(spark, copy_folder, EVENT_KEY)
     fetched = feeds.scan_calendar_events(tables.feed_snapshots)
-    changes = scratch.stage(event_changes(_starting_point(copy, tables.calendar_events), fetched))
-    to_write = F.col("outcome").isin("inserted", "updated") if copy.exists() else F.lit(True)
-    copy.upsert(changes.where(to_write).drop("outcome"))
-    return changes
+    stored = _starting_point(copy, tables.calendar_events)
+    changes = scratch.stage(event_changes(stored, fetched))
+    events = changes.unionByName(kept_events(stored, changes))
+    news = changes.where(F.col("outcome") != "unchanged") if copy.exists() else events
+    copy.upsert(news.drop("outcome"))
+    return events
 
 
 def sync_open_tasks(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:

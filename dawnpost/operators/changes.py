@@ -19,19 +19,16 @@ def refreshed_lists(stored: DataFrame, fetched: DataFrame, answered: DataFrame)
     )
 
 
-def _side_by_side(stored: DataFrame, fetched: DataFrame, key: list[str]) -> DataFrame:
+def _side_by_side(stored: DataFrame, fetched: DataFrame, key: list[str], how: str) -> DataFrame:
     """One row per key, with the structs `old` and `new`, and whichever is to stay as `current`."""
     values = F.struct(*(column for column in stored.columns if column not in key))
     old = stored.select(*key, values.alias("old")).dropDuplicates(key)
     new = fetched.select(*key, values.alias("new"))
-    return old.join(new, key, "full").withColumn("current", F.coalesce("new", "old"))
+    return old.join(new, key, how).withColumn("current", F.coalesce("new", "old"))
 
 
 def event_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Every event after an upsert, with its `outcome`: inserted, updated, unchanged or kept.
-
-    A page covers only a few days, so a stored event that it does not list is kept.
-    """
+    """Every fetched event with the `outcome` of its upsert: inserted, updated or unchanged."""
 
     def compared(side: str) -> Column:
         fields = ("summary", "start.date", "start.date_time", "calendar_tz")
@@ -43,10 +40,16 @@ def event_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         .when(compared("old") == compared("new"), "unchanged")
         .otherwise("updated")
     )
-    both = _side_by_side(stored, fetched, EVENT_KEY)
+    both = _side_by_side(stored, fetched, EVENT_KEY, "right")
     return both.select(*EVENT_KEY, "current.*", outcome.alias("outcome"))
 
 
+def kept_events(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The stored events that no page lists. A page covers only a few days, so they are `kept`."""
+    unlisted = stored.dropDuplicates(EVENT_KEY).join(fetched, EVENT_KEY, "left_anti")
+    return unlisted.withColumn("outcome", F.lit("kept"))
+
+
 def task_changes(stored: DataFrame, fetched: DataFrame, answered: DataFrame) -> DataFrame:
     """Every task with its `outcome` (added, changed, unchanged, closed or kept) and `days_moved`.
 
@@ -64,7 +67,7 @@ def task_changes(stored: DataFrame, fetched: DataFrame, answered: DataFrame) ->
         .when(compared("old") == compared("new"), "unchanged")
         .otherwise("changed")
     )
-    both = _side_by_side(stored, fetched, TASK_KEY)
+    both = _side_by_side(stored, fetched, TASK_KEY, "full")
     return lookup(both, answered.withColumn("answered", F.lit(True)), ["user_id"], "left").select(
         *TASK_KEY,
         "current.*",
