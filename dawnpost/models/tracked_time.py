@@ -1,6 +1,6 @@
 """Predicting a user's tracked time one day ahead, as a learned blend of their recent averages."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -12,23 +12,21 @@ from dawnpost.operators.days import USER_DAY
 FEATURES = ["usual", "usual_for_day_type", "usual_for_weekday", "last_week", "yesterday"]
 
 _MEMORY_DAYS = 28
-_TRAINING_DAYS = 56
-_SETTLED_AFTER_DAYS = 7
+_SETTLED_ON_DAY = 14
 
 
 def examples(daily: DataFrame, first: date, last: date) -> DataFrame:
     """The days up to `last` of each user who tracked time before `first`, untracked ones as 0.
 
-    A day has its `actual_seconds`, and features made only of the days before it. The rows reach
-    back as far as training needs, so the windows see a few months of days per user.
+    A day has its `actual_seconds`, and features made only of the days before it. The windows see
+    one row per day, however busy the user.
     """
     day = F.col("local_date")
-    earliest = F.lit(first - timedelta(days=_TRAINING_DAYS + _MEMORY_DAYS))
-    recent = F.when(day.between(earliest, last), F.struct(day, "tracked_seconds"))
-    every_day = F.explode(F.sequence(F.greatest("since", earliest), F.lit(last)))
+    totals = F.map_from_entries(F.collect_list(F.struct(day, "tracked_seconds")))
+    every_day = F.explode(F.sequence("since", F.lit(last)))
     series = (
         daily.groupBy("user_id")
-        .agg(F.min(day).alias("since"), F.map_from_entries(F.collect_list(recent)).alias("totals"))
+        .agg(F.min(day).alias("since"), totals.alias("totals"))
         .where(F.col("since") < first)
         .withColumn("local_date", every_day)
         .withColumn("actual_seconds", F.zeroifnull(F.try_element_at("totals", day)))
@@ -51,15 +49,15 @@ def examples(daily: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def fit(days: DataFrame, before: date) -> LinearModel:
-    """Learn the blend from the days before a date. Without any it is the user's plain average.
+    """Learn the blend from all days before a date. Without any it is the user's plain average.
 
     Errors grow with a user's volume, so each day is weighted down by it; otherwise one shared
-    account would decide the model for everybody.
+    account would decide the model for everybody. A user's first days count less, as their averages
+    rest on few days.
     """
-    train = days.where(
-        F.datediff(F.lit(before), "local_date").between(1, _TRAINING_DAYS)
-        & (F.col("days_known") >= _SETTLED_AFTER_DAYS)
-    ).withColumn("weight", 1 / F.pow(1 + F.col("usual") / 3600, 2))
+    settled = F.least(F.col("days_known") + 1, F.lit(_SETTLED_ON_DAY)) / _SETTLED_ON_DAY
+    weight = F.pow(settled, 4) / F.pow(1 + F.col("usual") / 3600, 2)
+    train = days.where(F.col("local_date") < before).withColumn("weight", weight)
     if train.select(F.count_distinct("actual_seconds")).first()[0] < 2:
         return LinearModel(0.0, {"usual": 1.0})
     regression = LinearRegression(

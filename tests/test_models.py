@@ -1,12 +1,13 @@
 """Models are judged on held-out rows, must not learn from those, and must be repeatable."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dawnpost.jobs import training
+from dawnpost.models import tracked_time
 from dawnpost.plans.catalogue import queries
 from dawnpost.plans.definitions import definition
 from dawnpost.plans.predictions import queries as predictions
@@ -217,3 +218,15 @@ def test_next_to_nothing_to_learn_from(spark, tmp_path, name):
     )
     rows = MODELS[name](spark, data_dir).collect()
     assert rows and all(np.isfinite(row[-1]) for row in rows)
+
+
+def test_the_oldest_days_count_in_the_blend(spark):
+    def weights(on_the_tenth_day):
+        start = date(2024, 1, 1)
+        totals = [on_the_tenth_day if n == 10 else 600 + n * n % 170 for n in range(120)]
+        days = [(1, start + timedelta(days=n), total) for n, total in enumerate(totals)]
+        daily = spark.createDataFrame(days, "user_id long, local_date date, tracked_seconds long")
+        end = start + timedelta(days=120)
+        return tracked_time.fit(tracked_time.examples(daily, end, end), end).weights
+
+    assert weights(600) != weights(2000)
