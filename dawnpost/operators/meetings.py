@@ -6,9 +6,13 @@ however many users follow it.
 Counting shared meetings by pairing attendees would square the size of a company-wide meeting. So
 only small meetings are paired. Users who attend the very same crowded meetings are then merged
 into a circle, which makes those meetings small in turn, and so on: departments dissolve in the
-second tier, the company in the third. The counts stay exact.
+second tier, the company in the third.
+
+Where attendance is too varied to merge, large meetings remain, and exact counts have to look at
+their pairs of circles. That is done in tiles spread over many tasks, and no pair is stored.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,18 +24,24 @@ from dawnpost.operators.components import connected_components
 from dawnpost.skew import lookup, split_large_groups, top_per_key
 
 SMALL_MEETING = 32
+# About this many circles of a meeting lie along each side of a tile.
+_TILE_SIDE = 128
 
 
 @dataclass(frozen=True)
 class _Tier:
-    """The meetings that are small when counted in circles, each named after its lowest user.
+    """The meetings that have at most `limit` circles, each circle named after its lowest user.
 
-    `members` maps `user_id` to `circle`; it is None where every user is their own circle. `links`
-    gives `n_meetings` for each `circle` and `other` circle, itself included.
+    `members` maps `user_id` to `circle`; it is None where every user is their own circle. `seats`
+    holds the `event_id` and `circle` of these meetings. If there are larger ones, `merged` maps
+    their circles to `wider` ones, and `larger` holds their seats in those.
     """
 
+    limit: int
     members: DataFrame | None
-    links: DataFrame
+    seats: DataFrame
+    merged: DataFrame | None = None
+    larger: DataFrame | None = None
 
 
 def attendance(calendar_events: DataFrame) -> DataFrame:
@@ -61,46 +71,90 @@ def _tiers(attended: DataFrame, limit: int) -> list[_Tier]:
     seats = attended.withColumnRenamed("user_id", "circle")
     while True:
         small, crowded = split_large_groups(seats, ["event_id"], limit)
-        pairs = small.join(small.withColumnRenamed("circle", "other"), "event_id")
-        links = pairs.groupBy("circle", "other").agg(F.count("*").alias("n_meetings"))
-        tiers.append(_Tier(members, links if members is None else scratch.stage(links)))
         if crowded is None:
-            return tiers
+            return [*tiers, _Tier(limit, members, small)]
 
         merged = _merge_circles(crowded)
+        namesakes = merged.where(F.col("circle") == F.col("wider"))
+        seats = scratch.stage(crowded.join(namesakes, "circle", "left_semi"))
+        tiers.append(_Tier(limit, members, small, merged, seats))
         if members is None:
             members = merged.withColumnRenamed("circle", "user_id")
         else:
             members = members.join(merged, "circle")
         members = scratch.stage(members.select("user_id", F.col("wider").alias("circle")))
-        namesakes = merged.where(F.col("circle") == F.col("wider"))
-        seats = scratch.stage(crowded.join(namesakes, "circle", "left_semi"))
         # Where attendance is too varied to merge, the limit has to give way.
         smallest = seats.groupBy("event_id").count().agg(F.min("count")).first()[0]
         limit = 2 * max(limit, smallest)
 
 
-def _linked_tiers(attended: DataFrame, limit: int) -> list[_Tier]:
-    """The tiers, each link with `n_larger`: the meetings that it shares in the later tiers."""
-    tiers = _tiers(attended, limit)
+def tiled_pairs(seats: DataFrame, largest: int) -> DataFrame:
+    """The `n_meetings` that each `circle` shares with each `other`, itself included.
 
-    def add_shared(links: DataFrame, later: _Tier) -> DataFrame:
-        shared = later.links.toDF("wider", "other_wider", "n_shared")
-        return (
-            links.join(later.members.toDF("circle", "wider"), "circle", "left")
-            .join(later.members.toDF("other", "other_wider"), "other", "left")
-            .join(shared, ["wider", "other_wider"], "left")
-            .withColumn("n_larger", F.col("n_larger") + F.zeroifnull("n_shared"))
-            .select(*links.columns)
-        )
+    Circles are dealt into rows and into columns, and a tile is one `row` against one `column`. Only
+    lists of attendees travel to a tile; its pairs are made and counted within one task. Meetings of
+    at most `largest` circles that fit one tile need no such step.
+    """
+    n_tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_columns = math.ceil(largest / _TILE_SIDE)
+    n_rows = max(n_columns, 4 * n_tasks // n_columns) if n_columns > 1 else 1
+
+    def rosters(side: str, count: int, name: str) -> DataFrame:
+        dealt = seats.groupBy("event_id", F.pmod(F.xxhash64("circle"), F.lit(count)).alias(side))
+        return dealt.agg(F.collect_list("circle").alias(name))
+
+    rows, columns = rosters("row", n_rows, "circles"), rosters("column", n_columns, "others")
+    tiles = rows.join(columns, "event_id")
+    if n_columns > 1:
+        # With their number given, Spark does not merge these partitions for their small input.
+        tiles = tiles.repartition(n_tasks, "row", "column")
+    return (
+        tiles.withColumn("circle", F.explode("circles"))
+        .withColumn("other", F.explode("others"))
+        .groupBy("row", "column", "circle", "other")
+        .agg(F.count("*").alias("n_meetings"))
+        .drop("row", "column")
+    )
+
+
+def _links(tier: _Tier) -> DataFrame:
+    """The pairs of a tier, with the size of `other` and the `n_larger` meetings of later tiers."""
+    seats = tier.seats.withColumn("count", F.lit(1))
+    if tier.members is not None:
+        seats = lookup(tier.seats, tier.members.groupBy("circle").count(), ["circle"])
+    details = ["circle", "count"]
+    if tier.larger is not None:
+        busyness = tier.larger.groupBy(F.col("circle").alias("wider")).count()
+        wider = lookup(tier.merged, busyness, ["wider"])
+        wider = wider.select("circle", F.struct("count", F.col("wider").alias("id")).alias("wider"))
+        seats, details = seats.join(wider, "circle", "left"), [*details, "wider"]
+
+    described = seats.select("event_id", F.struct(*details).alias("circle"))
+    return _with_larger(tiled_pairs(described, tier.limit), tier.larger).select(
+        "circle.circle",
+        F.col("other.circle").alias("other"),
+        F.col("other.count").alias("n_others"),
+        "n_meetings",
+        "n_larger",
+    )
 
-    return [
-        _Tier(
-            tier.members,
-            reduce(add_shared, tiers[index + 1 :], tier.links.withColumn("n_larger", F.lit(0))),
-        )
-        for index, tier in enumerate(tiers)
-    ]
+
+def _with_larger(pairs: DataFrame, larger: DataFrame | None) -> DataFrame:
+    """Count shared larger meetings by looking up those of the less busy circle for the other."""
+    if larger is None:
+        return pairs.withColumn("n_larger", F.lit(0))
+    by_busyness = F.sort_array(F.array("circle.wider", "other.wider"))["id"]
+    both = ["quiet", "busy"]
+    pairs = pairs.withColumns({"quiet": by_busyness[0], "busy": by_busyness[1]})
+    shared = (
+        pairs.select(*both)
+        .distinct()
+        .join(larger.withColumnRenamed("circle", "quiet"), "quiet")
+        .join(larger.withColumnRenamed("circle", "busy"), ["busy", "event_id"], "left_semi")
+        .groupBy(*both)
+        .agg(F.count("*").alias("n_larger"))
+    )
+    return lookup(pairs, shared, both, "left").fillna(0, ["n_larger"])
 
 
 def meeting_partners(
@@ -115,17 +169,18 @@ def meeting_partners(
 
     def candidates(tier: _Tier) -> DataFrame:
         total = (F.col("n_meetings") + F.col("n_larger")).alias("n_meetings")
-        links = tier.links.select("circle", "other", total)
+        # One more than asked for, because a user may turn up among their own circle's best.
+        links = _links(tier).select("circle", "other", total)
+        links = top_per_key(links, ["circle"], [best_first[0], "other"], count + 1).drop("pos")
         if tier.members is None:
             return links.toDF("user_id", "partner_id", "n_meetings")
-        # One more than asked for, because a user may turn up among their own circle's best.
         lowest = top_per_key(tier.members, ["circle"], ["user_id"], count + 1).drop("pos")
         reached = lookup(links, lowest.toDF("partner_id", "other"), ["other"])
         best = top_per_key(reached, ["circle"], best_first, count + 1)
         return lookup(tier.members, best, ["circle"]).select("user_id", "partner_id", "n_meetings")
 
     partners = (
-        reduce(DataFrame.unionByName, map(candidates, _linked_tiers(attended, small_meeting)))
+        reduce(DataFrame.unionByName, map(candidates, _tiers(attended, small_meeting)))
         .where(F.col("user_id") != F.col("partner_id"))
         .groupBy("user_id", "partner_id")
         .agg(F.max("n_meetings").alias("n_meetings"))
@@ -138,14 +193,13 @@ def partner_counts(attended: DataFrame, small_meeting: int = SMALL_MEETING) -> D
     """With how many others each attendee shares a meeting. Each counts in their last tier."""
 
     def reached(tier: _Tier) -> DataFrame:
-        links = tier.links.where(F.col("n_larger") == 0)
+        links = _links(tier).where(F.col("n_larger") == 0)
+        sums = links.groupBy("circle").agg(F.sum("n_others").alias("count"))
         if tier.members is None:
-            return links.select(F.col("circle").alias("user_id"), F.lit(1).alias("count"))
-        sizes = tier.members.groupBy(F.col("circle").alias("other")).count()
-        sums = lookup(links, sizes, ["other"]).groupBy("circle").agg(F.sum("count").alias("count"))
+            return sums.withColumnRenamed("circle", "user_id")
         return lookup(tier.members, sums, ["circle"]).select("user_id", "count")
 
-    everyone = reduce(DataFrame.unionByName, map(reached, _linked_tiers(attended, small_meeting)))
+    everyone = reduce(DataFrame.unionByName, map(reached, _tiers(attended, small_meeting)))
     return everyone.groupBy("user_id").agg((F.sum("count") - 1).alias("n_partners"))
 
 

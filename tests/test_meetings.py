@@ -2,9 +2,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pytest
+from pyspark.sql import functions as F
+
 from dawnpost.operators.components import connected_components
-from dawnpost.operators.meetings import meeting_partners, partner_counts
-from tests.support import rows_of
+from dawnpost.operators.meetings import meeting_partners, partner_counts, tiled_pairs
+from tests.support import rows_of, staged_frames
 
 
 def attendance(spark, meetings):
@@ -12,13 +15,21 @@ def attendance(spark, meetings):
     return spark.createDataFrame(seats, "event_id string, user_id long")
 
 
-def test_tiers_give_the_same_as_counting_every_pair(spark):
+def half_attended(n_users):
+    sample = random.Random(n_users).sample
+    return [sample(range(n_users), n_users // 2) for _ in range(20)]
+
+
+def nested():
     sample = random.Random(5).sample
     company, divisions = range(200), [range(100), range(90, 200)]
     departments = [range(n, n + 10) for n in range(0, 200, 10)]
     ad_hoc = [sample(range(230), size) for size in [1, 2, 3, 4] * 15 + [9, 12, 30, 60]]
-    meetings = [company, company, *divisions, *departments, *ad_hoc]
+    return [company, company, *divisions, *departments, *ad_hoc]
+
 
+@pytest.mark.parametrize("meetings", [nested(), [*half_attended(320), [1, 2], [3, 999]]])
+def test_tiers_give_the_same_as_counting_every_pair(spark, meetings):
     shared = defaultdict(Counter)
     for users in meetings:
         for user, partner in permutations(users, 2):
@@ -35,6 +46,19 @@ def test_tiers_give_the_same_as_counting_every_pair(spark):
     assert counted == {user: len(counts) for user, counts in shared.items()}
 
 
+def test_irregular_attendance_stages_no_pairs(spark):
+    attended = attendance(spark, half_attended(1000))
+    with staged_frames() as staged:
+        meeting_partners(attended)
+    assert sum(rows.count() for rows in staged) < 2 * attended.count()
+
+
+def test_a_large_meeting_is_paired_in_many_tasks(spark):
+    seats = attendance(spark, [range(1000)]).withColumnRenamed("user_id", "circle")
+    shares = dict(tiled_pairs(seats, 1000).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(shares.values()) == 1000**2 > 3 * max(shares.values())
+
+
 def test_a_meeting_too_large_to_pair(spark):
     everyone = 60_000
     attended = attendance(spark, [range(everyone), [500, 59_999]])
