@@ -3,11 +3,12 @@
 Similarity is the Jaccard index of two titles' words. The result is exact, yet a crowded instant is
 not compared pair by pair:
 
-- Similar titles have one of their rarest words in common, so only those words are looked up
-  (prefix filtering).
+- Similar titles have two of their rarest words in common, so only such signatures are looked up
+  (prefix filtering). A long title has too many pairs of rare words, and is listed by single ones.
 - Of events that differ only in words that nobody else uses, only the first can be a best match.
-- Words with few events are looked up first. A longer list is only opened by the events for which
-  it could still beat what they have found (Xiao, Wang, Lin and Shang, ICDE 2009).
+- Signatures with few events are looked up first. A longer list is only opened by the events for
+  which it could still beat what they have found (Xiao, Wang, Lin and Shang, ICDE 2009), and is cut
+  into tiles of the size of a short one, which different tasks work on.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,10 @@ SHORT_LIST = 64
 
 _SLOT = ["user_id", "start_utc"]
 _WORD = [*_SLOT, "word"]
-_LIST = [*_WORD, "match_rarer"]
+_SIGNATURE = [*_SLOT, "signature"]
+_LIST = [*_SIGNATURE, "match_rarer"]
+# Titles of up to this many words are listed by pairs of words.
+_SHORT_TITLE = 16
 
 
 def _shared_words(events: DataFrame) -> DataFrame:
@@ -44,26 +48,49 @@ def _shared_words(events: DataFrame) -> DataFrame:
 
 
 def _best_case(match_rarer: Column | int) -> Column:
-    """The highest similarity of two titles that have none of their `rarer` words in common."""
+    """The highest similarity of two titles that each have `rarer` words which the other lacks."""
     return (F.col("n_words") - F.col("rarer")) / (F.col("n_words") + match_rarer)
 
 
-def _by_rare_word(titles: DataFrame, min_similarity: float) -> DataFrame:
-    """One row per `word` that could be the rarest that a title has in common with its match."""
-    return (
-        titles.select("*", F.posexplode("shared").alias("rarer", "word"))
-        .withColumn("rarer", F.col("rarer") + F.col("n_words") - F.size("shared"))
-        .where(_best_case(0) >= min_similarity)
-    )
+def _by_signature(
+    titles: DataFrame, min_similarity: float, pairs_if: Column, singles_if: Column
+) -> DataFrame:
+    """One row per `signature` that could be the rarest words a title has in common with its match.
+
+    The title's other words up to the signature's last are then lost, and are counted in `rarer`.
+    """
+    n_words, shared = F.col("n_words"), F.col("shared")
+    unshared = n_words - F.size(shared)
+
+    def may_lose(count: Column) -> Column:
+        return (n_words - unshared - count) / n_words >= min_similarity
+
+    def entry(lost: Column, *signature: Column) -> Column:
+        joined = F.concat_ws(" ", *signature)
+        return F.struct(joined.alias("signature"), (unshared + lost).alias("rarer"))
+
+    def ending_in(last: Column, place: Column) -> Column:
+        return F.transform(F.slice(shared, 1, place), lambda first: entry(place - 1, first, last))
+
+    # In a title so short that one common word is enough, there may be no second.
+    singles_if = singles_if | (1 / n_words >= min_similarity)
+    firsts = F.filter(shared, lambda _, place: singles_if & may_lose(place))
+    lasts = F.filter(shared, lambda _, place: pairs_if & may_lose(place - 1))
+    singles = F.transform(firsts, lambda word, place: entry(place, word))
+    return titles.select("*", F.inline(F.concat(singles, F.flatten(F.transform(lasts, ending_in)))))
 
 
 def _best_matches(pairs: DataFrame, so_far: DataFrame | None) -> DataFrame:
-    common, similarity, bar = F.col("common"), F.col("similarity"), F.col("bar")
-    possible = (F.col("match") < F.col("event")) & (_best_case(F.col("match_rarer")) >= bar)
+    def similarity_with(common: Column) -> Column:
+        return common / (F.col("n_words") + F.col("match_n_words") - common)
+
+    similarity, bar = F.col("similarity"), F.col("bar")
+    at_most = F.least(*(F.col(f"{own}n_words") - F.col(f"{own}rarer") for own in ("", "match_")))
+    possible = (F.col("match") < F.col("event")) & (similarity_with(at_most) >= bar)
     n_common = F.size(F.array_intersect("shared", "match_shared"))
     scored = (
         computed_once(pairs.where(possible), common=n_common)
-        .withColumn("similarity", common / (F.col("n_words") + F.col("match_n_words") - common))
+        .withColumn("similarity", similarity_with(F.col("common")))
         .where(similarity >= bar)
         .select("user_id", "event", "match", similarity)
     )
@@ -75,6 +102,17 @@ def _best_matches(pairs: DataFrame, so_far: DataFrame | None) -> DataFrame:
     )
 
 
+def _in_tiles(probes: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
+    """Join probes to the long lists in which they could beat their `bar`, a tile at a time."""
+    n_tiles = F.ceil(F.count("*") / tile_size)
+    sizes = scratch.stage(lists.groupBy(*_LIST).agg(n_tiles.alias("tiles")))
+    hopeful = probes.join(sizes, _SIGNATURE).where(_best_case(F.col("match_rarer")) >= F.col("bar"))
+    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    own_tile = F.pmod(F.xxhash64("match"), "tiles")
+    tiled = lists.join(sizes, _LIST).withColumn("tile", own_tile).drop("tiles")
+    return hopeful.withColumn("tile", each_tile).join(tiled, [*_LIST, "tile"])
+
+
 def near_duplicate_events(
     events: DataFrame, min_similarity: float = 0.6, short_list: int = SHORT_LIST
 ) -> DataFrame:
@@ -85,23 +123,26 @@ def near_duplicate_events(
     can_match = F.size("shared") / F.col("n_words") >= min_similarity
     titles = scratch.checkpoint(_shared_words(events).where(can_match))
     firsts = titles.groupBy(*_SLOT, "n_words", "shared").agg(F.min("event").alias("match"))
-    lists = _by_rare_word(firsts, min_similarity).withColumnsRenamed(
+    n_words = F.col("n_words")
+    is_short = n_words <= _SHORT_TITLE
+    lists = _by_signature(firsts, min_similarity, is_short, ~is_short).withColumnsRenamed(
         {name: f"match_{name}" for name in ("n_words", "shared", "rarer")}
     )
-    probes = _by_rare_word(titles, min_similarity).withColumn("bar", F.lit(min_similarity))
-
-    short, longer = split_large_groups(scratch.checkpoint(lists), _LIST, short_list)
-    best = _best_matches(probes.join(short, _WORD), None)
+    like_short, like_long = _SHORT_TITLE / n_words, n_words / (_SHORT_TITLE + 1)
+    probes = _by_signature(
+        titles, min_similarity, like_short >= min_similarity, like_long >= min_similarity
+    ).withColumn("bar", F.lit(min_similarity))
+
+    limit = short_list
+    short, longer = split_large_groups(scratch.checkpoint(lists), _LIST, limit)
+    best = _best_matches(probes.join(short, _SIGNATURE), None)
     while longer is not None:
-        short_list *= 8
-        short, longer = split_large_groups(scratch.checkpoint(longer), _LIST, short_list)
+        limit *= 8
+        opened, longer = split_large_groups(scratch.checkpoint(longer), _LIST, limit)
         best = scratch.stage(best)
         raised = probes.join(best.drop("match"), ["user_id", "event"], "left")
         raised = raised.withColumn("bar", F.coalesce("similarity", "bar")).drop("similarity")
-        hopeful = lookup(raised, short.select(*_LIST).distinct(), _WORD).where(
-            _best_case(F.col("match_rarer")) >= F.col("bar")
-        )
-        best = _best_matches(hopeful.join(short, _LIST), best)
+        best = _best_matches(_in_tiles(raised, opened, short_list), best)
 
     return best.select(
         "user_id",

@@ -1,42 +1,51 @@
 """Tracked time in the hour after events begin.
 
-Events have no end, so a slot is the hour from a start. A user's slots that start whole seconds
-apart within the same five minutes form a bundle, from its `first` start to its `last`. Spans are
-joined to bundles, so even in a packed calendar a short span meets about a dozen partners.
+Events have no end, so a slot is the hour from a start. A user's slots that start within the same
+five minutes form a bundle, from its `first` start to its `last`. Spans are joined to bundles, so
+even in a packed calendar a short span meets about a dozen partners. Within a bundle the time is
+worked out for each whole second in which a slot starts, and carried on to later fractions by a
+running sum.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.functions.columns import pooled
-from dawnpost.functions.instants import second_number, seconds, seconds_between
+from dawnpost.functions.instants import from_second_number, second_number, seconds, seconds_between
 from dawnpost.operators.activity import span_end, span_rows, top_activity
 from dawnpost.skew import lookup
 
 SLOT_SECONDS = 3600
 
 _BUNDLE_SECONDS = 300
+# A longer span is not cut into hours but meets each bundle of its user.
+_LONG_SPAN_SECONDS = 7 * 86_400
 _SLOT = ["user_id", "start_utc"]
 _BUNDLE = ["user_id", "first"]
+_SECOND = ["user_id", "second"]
 
 
-def _bundles(events: DataFrame) -> DataFrame:
-    """One row per bundle, with its `slots`, of which there is at most one per second."""
-    start = F.col("start_utc")
-    period = F.floor(second_number(start) / _BUNDLE_SECONDS)
-    fraction = F.extract(F.lit("SECOND"), start) % 1
-    return (
-        events.groupBy(*_SLOT)
-        .agg(F.count("*").alias("n_events"))
-        .groupBy("user_id", period, fraction)
-        .agg(
-            F.min(start).alias("first"),
-            F.max(start).alias("last"),
-            F.collect_list(F.struct(start, "n_events")).alias("slots"),
-        )
-        .select(*_BUNDLE, "last", "slots")
+def _bundles(slots: DataFrame) -> DataFrame:
+    """One row per bundle. Unless it is a single slot, its `first` is cut to a whole second.
+
+    `offsets` are the whole seconds after that in which slots start, and `uneven` are those in which
+    one starts at a fraction.
+    """
+    start, second = F.col("start_utc"), F.col("second")
+    is_single = F.min(start) == F.max(start)
+    bundles = slots.groupBy("user_id", F.floor(second / _BUNDLE_SECONDS)).agg(
+        F.when(is_single, F.min(start)).otherwise(from_second_number(F.min(second))).alias("first"),
+        F.max(start).alias("last"),
+        F.min(second).alias("origin"),
+        F.collect_set(second).alias("offsets"),
+        F.collect_set(F.when(start != from_second_number(second), second)).alias("uneven"),
     )
+    offsets = (
+        F.transform(name, lambda number: number - F.col("origin")).alias(name)
+        for name in ("offsets", "uneven")
+    )
+    return bundles.select(*_BUNDLE, "last", *offsets)
 
 
 def _slot_end(start: str) -> Column:
@@ -55,15 +64,18 @@ def _touching(spans: DataFrame, bundles: DataFrame) -> DataFrame:
     def hour_of(moment: Column) -> Column:
         return F.floor(second_number(moment) / 3600)
 
-    def by_hour(rows: DataFrame, start: str, end: str) -> DataFrame:
-        hours = F.sequence(hour_of(F.col(start)), hour_of(F.col(end)))
-        return rows.select("*", F.posexplode(hours).alias(f"hours_after_{start}", "hour"))
+    def hours(start: str, end: str) -> Column:
+        return F.sequence(hour_of(F.col(start)), hour_of(F.col(end)))
 
-    periods = bundles.select(*_BUNDLE, "last", _slot_end("last").alias("bundle_end"))
+    any_hour = F.array(F.lit(-1))
+    is_long = F.col("seconds") > _LONG_SPAN_SECONDS
+    of_spans = F.posexplode(F.when(is_long, any_hour).otherwise(hours("ts_utc", "span_end")))
+    of_bundles = F.posexplode(F.concat(hours("first", "bundle_end"), any_hour))
+    periods = bundles.drop("offsets").withColumn("bundle_end", _slot_end("last"))
     return (
-        by_hour(spans, "ts_utc", "span_end")
-        .join(by_hour(periods, "first", "bundle_end"), ["user_id", "hour"])
-        .where(F.least("hours_after_ts_utc", "hours_after_first") == 0)
+        spans.select("*", of_spans.alias("span_hour", "hour"))
+        .join(periods.select("*", of_bundles.alias("bundle_hour", "hour")), ["user_id", "hour"])
+        .where(F.least("span_hour", "bundle_hour") == 0)
         .where((F.col("ts_utc") < F.col("bundle_end")) & (F.col("first") < F.col("span_end")))
     )
 
@@ -95,42 +107,88 @@ def _bends() -> Column:
     """
     offset = (F.col("ts_utc") - F.col("first")).cast("decimal(20,6)")
     rises = F.ceil(offset).cast("long") - SLOT_SECONDS
-    gone = F.floor(offset).cast("long") + F.col("seconds")
+    gone = F.floor(offset).cast("long") + seconds_between(F.col("ts_utc"), F.col("span_end"))
     height = F.least("seconds", F.lit(SLOT_SECONDS), F.shiftright(gone - rises, 1))
     ramps = ((rises, 1), (rises + height, -1), (gone - height, -1), (gone, 1))
     return F.array(*(F.struct(at.alias("at"), F.lit(slope).alias("slope")) for at, slope in ramps))
 
 
-def _time_in_bundles(spans: DataFrame, bundles: DataFrame) -> DataFrame:
-    """The seconds per slot and contending activity, and those of all others under a null one.
+def _time_at_whole_seconds(touching: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The `seconds` per activity of a slot that starts just as its `second` does.
 
-    Ramps that begin at the same offset are added up, which leaves a slot a few hundred to read.
+    Ramps that begin at the same offset are added up, which leaves a second a few hundred to read.
     """
-    touching = scratch.stage(_touching(spans, bundles))
     ramps = (
-        touching.join(_contenders(touching), [*_BUNDLE, "activity"], "left")
-        .select(*_BUNDLE, "last", F.col("contender").alias("activity"), F.inline(_bends()))
-        .where(F.col("at") < seconds_between(F.col("first"), F.col("last")))
+        touching.select(*_BUNDLE, "last", "activity", F.inline(_bends()))
+        .where(F.col("at") <= seconds_between(F.col("first"), F.col("last")))
         .groupBy(*_BUNDLE, "activity", F.greatest("at", F.lit(0)).alias("since"))
         .agg(F.sum("slope").alias("slope"), F.sum(-F.col("slope") * F.col("at")).alias("at_first"))
     )
     offset = F.col("offset")
     return (
-        bundles.select(*_BUNDLE, F.inline("slots"))
-        .withColumn("offset", seconds_between(F.col("first"), F.col("start_utc")))
+        bundles.select(*_BUNDLE, F.explode("offsets").alias("offset"))
+        .withColumn("second", second_number(F.col("first")) + offset)
         .join(ramps, _BUNDLE)
         .where(offset >= F.col("since"))
-        .groupBy(*_SLOT, "activity")
+        .groupBy(*_SECOND, "activity")
         .agg(F.sum(F.col("at_first") + F.col("slope") * offset).alias("seconds"))
     )
 
 
+def _steps_within_seconds(touching: DataFrame) -> DataFrame:
+    """The instants within uneven seconds from which a slot has one more or less of a span.
+
+    As a start passes the span's own fraction, it gains a second if the span crosses the slot's end,
+    and just after that it loses one if the span crosses the slot's start.
+    """
+    origin, began = second_number(F.col("first")), second_number(F.col("ts_utc"))
+    fraction = F.col("ts_utc") - from_second_number(began)
+    height = F.least("seconds", F.lit(SLOT_SECONDS))
+    enters = began - origin - SLOT_SECONDS + 1
+    leaves = second_number(F.col("span_end")) - origin - height
+
+    def steps(since: Column, delay: Column, change: int) -> Column:
+        offsets = F.filter("uneven", lambda offset: offset.between(since, since + height - 1))
+        return F.struct(offsets.alias("at"), delay.alias("delay"), F.lit(change).alias("seconds"))
+
+    just_after = fraction + F.expr("INTERVAL 1 MICROSECOND")
+    both = F.array(steps(enters, fraction, 1), steps(leaves, just_after, -1))
+    return (
+        touching.where(F.size("uneven") > 0)
+        .select(*_BUNDLE, "activity", F.inline(both))
+        .where(F.col("delay") > seconds(0))
+        .withColumn("at", F.explode("at"))
+        .withColumn("second", origin + F.col("at"))
+        .withColumn("start_utc", from_second_number(F.col("second")) + F.col("delay"))
+        .select(*_SECOND, "activity", "start_utc", "seconds")
+    )
+
+
+def _time_in_bundles(spans: DataFrame, slots: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The seconds per slot and contending activity, and those of all others under a null one."""
+    touching = scratch.stage(_touching(spans, bundles))
+    touching = touching.join(_contenders(touching), [*_BUNDLE, "activity"], "left")
+    touching = touching.withColumn("activity", F.col("contender"))
+
+    readings = slots.join(_time_at_whole_seconds(touching, bundles), _SECOND)
+    steps = _steps_within_seconds(touching).groupBy(*_SECOND, "activity", "start_utc")
+    so_far = Window.partitionBy(*_SECOND, "activity").orderBy("start_utc")
+    return (
+        pooled(readings, steps.agg(F.sum("seconds").alias("step")))
+        .withColumn("seconds", F.col("seconds") + F.zeroifnull(F.sum("step").over(so_far)))
+        .where(F.col("n_events").isNotNull())
+        .select(*_SLOT, "activity", "seconds")
+    )
+
+
 def activity_during_events(events: DataFrame, activity_log: DataFrame) -> DataFrame:
     """Per slot: the events that start it, the tracked time in it, and the activity with the most.
 
     A span counts in every slot that it overlaps, with the overlap cut to whole seconds.
     """
-    bundles = scratch.stage(_bundles(events))
+    slots = events.groupBy(*_SLOT).agg(F.count("*").alias("n_events"))
+    slots = scratch.stage(slots.withColumn("second", second_number(F.col("start_utc"))))
+    bundles = scratch.stage(_bundles(slots))
     spans = span_rows(activity_log).distinct().withColumn("span_end", span_end())
 
     is_single = F.col("first") == F.col("last")
@@ -140,10 +198,10 @@ def activity_during_events(events: DataFrame, activity_log: DataFrame) -> DataFr
         .agg(F.sum(_overlap("first", F.col("bundle_end"))).alias("seconds"))
     )
     if not bundles.where(~is_single).isEmpty():
-        spent = spent.unionByName(_time_in_bundles(spans, bundles.where(~is_single)))
+        spent = spent.unionByName(_time_in_bundles(spans, slots, bundles.where(~is_single)))
 
     return (
-        pooled(spent.where(F.col("seconds") > 0), bundles.select("user_id", F.inline("slots")))
+        pooled(spent.where(F.col("seconds") > 0), slots)
         .groupBy(*_SLOT)
         .agg(
             F.max("n_events").alias("n_events"),

@@ -4,9 +4,11 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
+
 from dawnpost.operators.retyped import near_duplicate_events
 from dawnpost.operators.slots import activity_during_events
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, staged_frames
 
 NOON = datetime(2024, 3, 10, 12)
 SECOND, HOUR = timedelta(seconds=1), timedelta(hours=1)
@@ -18,6 +20,9 @@ def test_retyped_copies_at_a_crowded_instant(spark):
     titles = [set(chance.sample("abcdefghijkl", chance.randint(1, 10))) for _ in range(300)]
     titles += [{*template, f"r{n % 7}", f"f{n % 11}"} for n in range(120)]
     titles += [{*template[: 2 + n % 4], f"only{n}"} for n in range(80)]
+    forty = [f"w{n}" for n in range(40)]
+    titles += [set(chance.sample(forty, 8)) for _ in range(200)]
+    titles += [set(chance.sample(forty[:28], chance.randint(10, 28))) for _ in range(100)]
     chance.shuffle(titles)
 
     expected = []
@@ -35,15 +40,17 @@ def test_retyped_copies_at_a_crowded_instant(spark):
     assert rows_of(found, "event_id", "match_event_id", "similarity") == expected
 
 
-def test_tracked_time_in_a_packed_calendar(spark):
+@pytest.mark.parametrize("fractions", [[0, 0, 250_000, 999_999], range(1_000_000)])
+def test_tracked_time_in_a_packed_calendar(spark, fractions):
     chance = random.Random(6)
 
     def moment(within):
-        return NOON + SECOND * (chance.randint(-within, within) + chance.choice([0, 0, 0.25, 0.5]))
+        return NOON + timedelta(0, chance.randint(-within, within), chance.choice(fractions))
 
     starts = Counter(moment(2000) for _ in range(500))
     lengths = [1, 2, 30, 30, 400, 3599, 3600, 3601, 9000]
     spans = {(moment(7000), f"a{chance.randrange(60)}", chance.choice(lengths)) for _ in range(200)}
+    spans.add((NOON - timedelta(days=900), "for years", 900 * 86_400 + 77))
 
     expected = []
     for start, n_events in sorted(starts.items()):
@@ -58,5 +65,7 @@ def test_tracked_time_in_a_packed_calendar(spark):
         [(1, start) for start in starts.elements()], "user_id long, start_utc timestamp_ntz"
     )
     log = frame(spark, "activity_log", [(1, *span, NOON) for span in spans] * 2)
-    assert rows_of(activity_during_events(events, log)) == expected
+    with staged_frames() as staged:
+        assert rows_of(activity_during_events(events, log)) == expected
+    assert max(rows.count() for rows in staged) < 14 * len(spans)
     assert len({row[-1] for row in expected}) > 1
