@@ -21,12 +21,12 @@ _MIN_TASKS = 8
 def profiles(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     """Per user with a span: `tracked_seconds`, a `profile` of 24 hourly shares, and its peak."""
     hour = F.hour(local_time(F.col("ts_utc"), F.col("tz")))
-    by_hour = F.col("by_hour")
+    by_hour, whole = F.col("by_hour"), F.col("tracked_seconds").cast("double")
     totals = F.transform(F.lit(list(_HOURS)), lambda h: F.zeroifnull(F.try_element_at(by_hour, h)))
     return (
         local_spans(activity_log, located)
         .groupBy("user_id", hour.alias("hour"))
-        .agg(F.sum("seconds").alias("seconds"))
+        .agg(F.sum(F.col("seconds").cast("decimal(19,0)")).alias("seconds"))
         .groupBy("user_id")
         .agg(
             F.sum("seconds").alias("tracked_seconds"),
@@ -35,9 +35,9 @@ def profiles(activity_log: DataFrame, located: DataFrame) -> DataFrame:
         .withColumn("totals", totals)
         .select(
             "user_id",
-            "tracked_seconds",
+            F.col("tracked_seconds").try_cast("long").alias("tracked_seconds"),
             (F.array_position("totals", F.array_max("totals")) - 1).alias("peak_hour"),
-            F.transform("totals", lambda total: total / F.col("tracked_seconds")).alias("profile"),
+            F.transform("totals", lambda total: total / whole).alias("profile"),
         )
     )
 

@@ -66,16 +66,16 @@ def completion_effort(completions: DataFrame, activity_log: DataFrame) -> DataFr
     spans = span_rows(activity_log).withColumn("edge", F.lit(0))
 
     def totals(rows: DataFrame, walk: Walk) -> DataFrame:
-        running = walk.up_to(
-            rows, begun=(F.sum, (edge == 0).cast("long")), spent=(F.sum, F.zeroifnull("seconds"))
-        )
+        # As a decimal, the running total survives a span of absurd length.
+        spent = F.zeroifnull("seconds").cast("decimal(19,0)")
+        running = walk.up_to(rows, begun=(F.sum, (edge == 0).cast("long")), spent=(F.sum, spent))
         return (
             running.where(edge != 0)
             .groupBy(*COMPLETION_KEY)
             .agg(
                 F.max("ts_utc").alias("completed_utc"),
                 F.sum(edge * F.col("begun")).alias("n_spans"),
-                F.sum(edge * F.col("spent")).alias("lead_up_seconds"),
+                F.sum(edge * F.col("spent")).try_cast("long").alias("lead_up_seconds"),
             )
             .where(F.col("n_spans") > 0)
         )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dawnpost.functions.columns import pooled
+from dawnpost.functions.columns import pooled, total_or_null
 from dawnpost.functions.instants import local_date, week_start
 from dawnpost.operators.activity import SPAN, is_span, local_spans, top_activity
 from dawnpost.operators.completions import completion_counts, timed_completions
@@ -26,14 +26,15 @@ def weekly_review(
         local_spans(activity_log, located).select("*", weekday_bit),
     )
     week = ["user_id", "week_start"]
-    summed = ("n_events", "n_completed", "seconds")
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in summed]
+    summed = ["n_events", "n_completed", "seconds"]
+    sums = [total_or_null(name).alias(name) for name in summed]
     active = F.bit_or("active").alias("active")
     week_before = (
         Window.partitionBy("user_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     )
     return (
-        records.withColumn("week_start", week_start(F.col("local_date")))
+        records.fillna(0, summed)
+        .withColumn("week_start", week_start(F.col("local_date")))
         .groupBy(*week, "activity")
         .agg(*sums, active)
         .groupBy(*week)

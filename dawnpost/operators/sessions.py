@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import total_or_null
 from dawnpost.functions.instants import seconds
-from dawnpost.operators.activity import span_end, span_rows, top_activity
+from dawnpost.operators.activity import never, span_end, span_rows, top_activity
 from dawnpost.skew import Walk, lookup, walk_groups
 
 LONGEST_PAUSE_SECONDS = 300
@@ -30,10 +31,15 @@ def _session_totals() -> list[Column]:
     return [
         F.max("end_utc").alias("end_utc"),
         F.sum("n_spans").alias("n_spans"),
-        F.sum("seconds").alias("seconds"),
+        total_or_null("seconds").alias("seconds"),
     ]
 
 
+def with_open_ends(sessions: DataFrame) -> DataFrame:
+    """Show as null the end of a session that outlasts the calendar."""
+    return sessions.withColumn("end_utc", F.nullif("end_utc", never()))
+
+
 def activity_sessions(activity_log: DataFrame) -> DataFrame:
     """Each user's working sessions, with the activity that took most of each.
 
@@ -50,7 +56,7 @@ def activity_sessions(activity_log: DataFrame) -> DataFrame:
         )
 
     found = walk_groups(span_rows(activity_log), ["user_id"], _SPAN_ORDER, sessions)
-    return found.withColumnRenamed("seconds", "tracked_seconds")
+    return with_open_ends(found).withColumnRenamed("seconds", "tracked_seconds")
 
 
 def extend_sessions(sessions: DataFrame | None, new_spans: DataFrame) -> DataFrame:
@@ -76,9 +82,9 @@ def activity_switches(activity_log: DataFrame) -> DataFrame:
 
     def per_user(spans: DataFrame, walk: Walk) -> DataFrame:
         last = F.col("last")
-        latest_start = last["ts_utc"] + seconds(last["seconds"] + LONGEST_PAUSE_SECONDS)
+        latest_start = last["end_utc"] + seconds(LONGEST_PAUSE_SECONDS)
         return (
-            walk.before(spans, last=(F.max, F.struct(*_SPAN_ORDER)))
+            walk.before(spans, last=(F.max, F.struct(*_SPAN_ORDER, span_end().alias("end_utc"))))
             .where((last["activity"] != F.col("activity")) & (F.col("ts_utc") <= latest_start))
             .withColumns({"from_activity": last["activity"], "to_activity": F.col("activity")})
             .groupBy("user_id", *pair)
