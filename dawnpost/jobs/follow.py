@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnpost.operators.days import today
 from dawnpost.sources.tables import Tables
 from dawnpost.streaming import arrivals, records, responses
 from dawnpost.streaming.live import LiveTable
@@ -13,7 +12,7 @@ from dawnpost.streaming.live import LiveTable
 def _open(name: str, tables: Tables, folder: str, as_of: datetime | None) -> LiveTable:
     openers = {
         "snapshot_cache": lambda: responses.SnapshotCache(tables.spark, folder),
-        "agenda_timeline": lambda: responses.AgendaTimeline(tables, today(tables, as_of), folder),
+        "agenda_timeline": lambda: responses.AgendaTimeline(tables, as_of, folder),
         "weather_alerts": lambda: responses.WeatherAlerts(tables, folder),
         "event_changes": lambda: responses.EventChanges(tables.spark, folder),
         "activity_totals": lambda: records.ActivityTotals(tables, folder),

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnpost.operators.days import today
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.scratch import new_folder
 from dawnpost.sources.tables import Tables
@@ -30,7 +29,7 @@ def stream_agenda_timeline(
 ) -> DataFrame:
     """Every user's timeline for today and tomorrow, following calendar and weather responses."""
     tables = Tables(spark, data_dir)
-    timeline = responses.AgendaTimeline(tables, today(tables, as_of), new_folder(spark, "timeline"))
+    timeline = responses.AgendaTimeline(tables, as_of, new_folder(spark, "timeline"))
     return _after_replay(timeline, data_dir)
 
 

@@ -23,9 +23,15 @@ class Folder:
     def read_last(self, pattern: str) -> str | None:
         """The text of the last file in name order that matches a glob pattern, if any does."""
         found = self._glob(pattern)
-        if not found:
-            return None
-        stream = self._system.open(found[-1].getPath())
+        return self._read(found[-1].getPath()) if found else None
+
+    def read(self, name: str) -> str | None:
+        """The text of a file, if it exists."""
+        path = self._hadoop_path(self._root, name)
+        return self._read(path) if self._system.exists(path) else None
+
+    def _read(self, path) -> str:
+        stream = self._system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -42,7 +42,11 @@ class _Commit:
     progress: dict = field(default_factory=dict)
 
 
-def _head(folder: Folder) -> _Commit:
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:08d}.json"
+
+
+def _last_commit(folder: Folder) -> _Commit:
     latest = folder.read_last("_commits/[0-9]*.json")
     return _Commit(**json.loads(latest)) if latest else _Commit()
 
@@ -73,17 +77,18 @@ class CommittedTable:
         self._layout = {"partition_by": self.partition_by, **layout}
         self._format = layout.get("file_format", "parquet")
         self._folder = Folder(spark, path)
+        self._seen: _Commit | None = None
 
     def exists(self) -> bool:
-        return _head(self._folder).version > 0
+        return self._head().version > 0
 
     def progress(self) -> dict:
         """What the writes so far have recorded, later values replacing earlier ones."""
-        return _head(self._folder).progress
+        return self._head().progress
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the table's rows, oldest first."""
-        return _within(_head(self._folder).folders, partitions)
+        return _within(self._head().folders, partitions)
 
     def partitions(self) -> list[Partition]:
         """The partitions that have folders, their values as text."""
@@ -103,6 +108,14 @@ class CommittedTable:
         if deep:
             self._write(self.read(deep).hint("rebalance", *self.partition_by), deep, {})
 
+    def _head(self) -> _Commit:
+        """The latest commit. They are listed once; after that only the next one is asked for."""
+        seen = self._seen or _last_commit(self._folder)
+        while newer := self._folder.read(_commit_file(seen.version + 1)):
+            seen = _Commit(**json.loads(newer))
+        self._seen = seen
+        return seen
+
     def _layers(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
         layers = defaultdict(list)
         for folder in self.folders(partitions):
@@ -114,7 +127,7 @@ class CommittedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders. Their column `write` sorts by age."""
-        declared = _head(self._folder).schema
+        declared = self._head().schema
         if declared is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(declared).add("write", "string")
@@ -124,7 +137,7 @@ class CommittedTable:
     def _write(
         self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
     ) -> None:
-        start = _head(self._folder)
+        start = self._head()
         if _within(start.folders, replacing) != start.folders:
             if start.layout != self._layout:
                 raise ValueError(f"{self.path} holds a table laid out as {start.layout}")
@@ -137,7 +150,7 @@ class CommittedTable:
         rows.write.format(self._format).partitionBy(self.partition_by).save(f"{self.path}/{write}")
         written = self._written(write)
 
-        head = _head(self._folder)
+        head = self._head()
         relied_on = replacing or None
         if _within(head.folders, relied_on) != _within(start.folders, relied_on):
             raise ConcurrentWrite(f"another job has changed {self.path}; run this one again")
@@ -150,8 +163,7 @@ class CommittedTable:
             added=written,
             progress=head.progress | progress,
         )
-        name = f"_commits/{commit.version:08d}.json"
-        self._folder.create(name, json.dumps(asdict(commit), indent=1))
+        self._folder.create(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
 
 
 class OutputTable(CommittedTable):
@@ -188,7 +200,7 @@ class OutputTable(CommittedTable):
 
     def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
         """The rows that the latest write added, and the partitions they fell into."""
-        folders = _head(self._folder).added
+        folders = self._head().added
         return self._scan(folders).drop("write"), [_partition_of(f) for f in folders]
 
 
@@ -224,14 +236,6 @@ class KeyedTable(CommittedTable):
             )
         return rows.where(F.isnull("_removed")).drop("write", "_removed", "_key", "_newest")
 
-    def with_current(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """`rows` together with what the table now holds under the keys that occur in `keys`."""
-        if not self.exists():
-            return rows
-        wanted = self._with_key(keys).select("_key").distinct()
-        current = lookup(self._with_key(self.read()), wanted, ["_key"], "left_semi")
-        return rows.unionByName(current.select(*rows.columns))
-
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None, **progress) -> None:
         """Write `rows`. The keys in `removing` lose their rows, unless `rows` brings new ones."""
         if removing is not None:
@@ -270,5 +274,5 @@ class KeyedTable(CommittedTable):
 
 def open_table(spark: SparkSession, path: str) -> OutputTable | KeyedTable:
     """The output table at `path`, of the kind and layout in which it was written."""
-    layout = _head(Folder(spark, path)).layout
+    layout = _last_commit(Folder(spark, path)).layout
     return (KeyedTable if "key" in layout else OutputTable)(spark, path, **layout)

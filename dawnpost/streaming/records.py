@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
+from dawnpost.functions.columns import total_or_null
 from dawnpost.functions.instants import second_number, seconds
 from dawnpost.operators.activity import SPAN, is_span, span_rows
 from dawnpost.operators.attribution import LEAD_UP_SECONDS, completion_effort
 from dawnpost.operators.completions import COMPLETION_KEY, LIST_ITEM, completion_order
 from dawnpost.operators.days import USER_DAY, located_users, with_local_date
-from dawnpost.operators.sessions import LONGEST_PAUSE_SECONDS, extend_sessions
+from dawnpost.operators.sessions import LONGEST_PAUSE_SECONDS, extend_sessions, with_open_ends
 from dawnpost.operators.tasks import with_projects
 from dawnpost.session import side_by_side
 from dawnpost.skew import lookup
 from dawnpost.sources.outputs import KeyedTable
 from dawnpost.sources.tables import Tables
-from dawnpost.streaming.live import Ledger, LiveTable, dates_around
+from dawnpost.streaming.live import Ledger, LiveTable, awaits, dates_around
 
 
 class ActivityTotals(LiveTable):
@@ -40,7 +41,7 @@ class ActivityTotals(LiveTable):
         added = with_local_date(new, self.located, "ts_utc").select(
             *self.table.key, "seconds", F.lit(1).alias("n_spans")
         )
-        sums = [F.sum(name).alias(name) for name in ("seconds", "n_spans")]
+        sums = [total_or_null(name).alias(name) for name in ("seconds", "n_spans")]
         self.table.accumulate(added, sums, dates_around(dates, 1, 1), batch=batch_id)
 
 
@@ -91,7 +92,7 @@ class ActivitySessions(LiveTable):
         super().__init__(spark, folder)
         self.max_delay = max_delay
         self.spans = Ledger(spark, f"{folder}/spans", SPAN, "ts_utc")
-        self.late = Ledger(spark, f"{folder}/late_spans", SPAN, "ts_utc")
+        self.late = KeyedTable(spark, f"{folder}/late_spans", SPAN, ["utc_date"])
         self.table = KeyedTable(spark, f"{folder}/sessions", ["user_id", "start_utc"], ["end_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -99,22 +100,27 @@ class ActivitySessions(LiveTable):
         return stream.where(is_span()).select(*SPAN, (delay > self.max_delay).alias("is_late"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        (new, dates), _ = side_by_side(
-            self.spark,
-            lambda: self.spans.admit(batch.where(~F.col("is_late")).select(*SPAN), batch_id),
-            lambda: self.late.admit(batch.where("is_late").select(*SPAN), batch_id),
-        )
+        new, dates = self.spans.admit(batch.where(~F.col("is_late")).select(*SPAN), batch_id)
+        if awaits(self.late, batch_id):
+            self._set_aside(batch.where("is_late").select(*SPAN), new, dates, batch_id)
         reopened = self._within_reach(new, min(dates)) if dates and self.table.exists() else None
         sessions = extend_sessions(reopened, new)
         dated = sessions.withColumn("end_date", F.col("end_utc").cast("date"))
         self.table.upsert(dated, removing=reopened, batch=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
-
-    def set_aside(self) -> DataFrame:
-        """The spans that came too late. A late repeat of a span that was in time is not one."""
-        return self.late.read().join(self.spans.read(), SPAN, "left_anti")
+        return with_open_ends(self.table.read().drop("end_date"))
+
+    def _set_aside(
+        self, late: DataFrame, counted: DataFrame, counted_dates: list[date], batch_id: int
+    ) -> None:
+        """Keep in `late_spans` just the spans of which no copy came in time, in any batch."""
+        late = late.distinct().withColumn("utc_date", F.col("ts_utc").cast("date"))
+        in_time = self.spans.read(late.select("utc_date").distinct().collect())
+        excused = None
+        if self.late.exists():
+            excused = self.late.read(dates_around(counted_dates)).join(counted, SPAN, "left_semi")
+        self.late.upsert(late.join(in_time, SPAN, "left_anti"), excused, batch=batch_id)
 
     def _within_reach(self, new: DataFrame, earliest: date) -> DataFrame:
         oldest = (str(earliest - timedelta(days=1)),)

@@ -1,19 +1,23 @@
 """Live tables over the stream of raw service responses, in whatever order these land."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dawnpost import scratch
 from dawnpost.functions.columns import pooled
-from dawnpost.operators.days import Days, located_users
+from dawnpost.functions.instants import naive_utc
+from dawnpost.operators.days import Days, located_users, today
 from dawnpost.operators.events import EVENT_KEY, normalize_starts
 from dawnpost.operators.timeline import agenda_timeline
 from dawnpost.skew import lookup
 from dawnpost.sources import feeds
-from dawnpost.sources.outputs import KeyedTable, OutputTable
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.snapshots import AGE, SOURCE, newest, rejection, source_states, usable
 from dawnpost.sources.tables import Tables
-from dawnpost.streaming.live import LiveTable, awaits
+from dawnpost.streaming.live import BucketedTable, LiveTable, awaits
 
 
 class SnapshotCache(LiveTable):
@@ -27,8 +31,9 @@ class SnapshotCache(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.failures = KeyedTable(spark, f"{folder}/failures", ["source"])
-        self.table = KeyedTable(spark, f"{folder}/cache", ["source"])
+        owner = F.coalesce("source.user_id", "source.location_id")
+        self.failures = BucketedTable(spark, f"{folder}/failures", ["source"], owner)
+        self.table = BucketedTable(spark, f"{folder}/cache", ["source"], owner)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("usable", rejection().isNull())
@@ -85,7 +90,8 @@ class WeatherAlerts(LiveTable):
         super().__init__(tables.spark, folder)
         self.located = located_users(tables)
         self.sightings = OutputTable(self.spark, f"{folder}/sightings")
-        self.table = KeyedTable(self.spark, f"{folder}/notifications", ["user_id", "description"])
+        key = ["user_id", "description"]
+        self.table = BucketedTable(self.spark, f"{folder}/notifications", key, F.col("user_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         descriptions = F.explode(F.array_compact("body.alerts.description"))
@@ -119,7 +125,7 @@ class EventChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/changes", EVENT_KEY)
+        self.table = BucketedTable(spark, f"{folder}/changes", EVENT_KEY, F.col("user_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         listed = normalize_starts(feeds.listed_events(usable(stream, "events")))
@@ -151,25 +157,33 @@ class AgendaTimeline(LiveTable):
     """Every user's timeline for today and tomorrow, kept in step with calendars and weather.
 
     The table `pages` holds the newest usable response of each source, forecasts by the date they
-    are for. A batch rebuilds the timelines of the users for whom it brought a newer one.
+    are for. A batch rebuilds the timelines of the users for whom it brought a newer one. Starting
+    again with another `as_of` first rebuilds everybody's from those pages.
     """
 
     follows = ("feed_snapshots",)
 
-    def __init__(self, tables: Tables, days: Days, folder: str):
+    def __init__(self, tables: Tables, as_of: datetime, folder: str):
         super().__init__(tables.spark, folder)
         self.tables = tables
-        self.days = days
-        self.pages = KeyedTable(self.spark, f"{folder}/pages", SOURCE)
-        self.table = KeyedTable(self.spark, f"{folder}/timeline", ["user_id"])
+        self.days = today(tables, as_of)
+        self._as_of = naive_utc(as_of).isoformat()
+        owner = F.coalesce("user_id", "location_id")
+        self.pages = BucketedTable(self.spark, f"{folder}/pages", SOURCE, owner)
+        self.table = BucketedTable(self.spark, f"{folder}/timeline", ["user_id"], F.col("user_id"))
+
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        if self.table.progress().get("as_of", self._as_of) != self._as_of:
+            with scratch.scope(self.spark):
+                shown = self.table.read().select("user_id").distinct()
+                self.table.upsert(self._rebuilt(self.days.staged()), shown, as_of=self._as_of)
+        return super().start(*streams, **trigger)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         page = ["feed", *AGE, "ok", "tz", "payload"]
         dated = feeds.forecast_days(feeds.decoded_forecasts(stream), current_only=True)
-        day = F.col("forecast_date")
-        near = dated.where(day.between(self.days.earliest.date(), self.days.latest.date()))
         return pooled(
-            near.select(*page, "location_id", day.alias("report_date")),
+            dated.select(*page, "location_id", F.col("forecast_date").alias("report_date")),
             usable(stream, "calendars").select(*page, "user_id"),
             usable(stream, "events").select(*page, "user_id", "calendar_id"),
         )
@@ -185,15 +199,18 @@ class AgendaTimeline(LiveTable):
         areas = news.select("location_id").distinct()
         residents = lookup(self.days.bounds, areas, ["location_id"], "left_semi")
         affected = self.days.of_users(pooled(residents, news).select("user_id").distinct())
-        self.table.upsert(self._rebuilt(affected), removing=affected.bounds, batch=batch_id)
+        rebuilt = self._rebuilt(affected)
+        self.table.upsert(rebuilt, removing=affected.bounds, batch=batch_id, as_of=self._as_of)
 
     def _rebuilt(self, affected: Days) -> DataFrame:
-        pages = self.pages.read().withColumn("usable_as", F.col("feed"))
+        owners = F.explode(F.array("user_id", "location_id"))
+        pages = self.pages.read_owners(affected.bounds, owners)
+        forecasts = affected.bounds.select("location_id", F.col("local_date").alias("report_date"))
         their_pages = scratch.stage(
             pooled(
                 pages.join(affected.bounds, "user_id", "left_semi"),
-                pages.join(affected.bounds.select("location_id").distinct(), "location_id"),
-            )
+                pages.join(forecasts.distinct(), forecasts.columns),
+            ).withColumn("usable_as", F.col("feed"))
         )
         current = self.tables.replacing(
             forecasts=feeds.scan_forecasts(their_pages),

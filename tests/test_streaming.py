@@ -5,13 +5,17 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dawnpost.jobs.follow import follow
+from dawnpost.operators.activity import SPAN
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.plans.definitions import definition
+from dawnpost.sources.outputs import open_table
 from dawnpost.streaming import arrivals
+from dawnpost.streaming.live import BUCKETS_SETTING, BucketedTable
 from dawnpost.streaming.records import ActivitySessions
-from tests.support import arrow_table, assert_matches, database, rows_of, stopping_at
+from tests.support import arrow_table, assert_matches, database, rows_of, settings, stopping_at
 
 # Each live table, and the last of the output tables that it writes in a batch.
 RESULTS = {
@@ -68,4 +72,35 @@ def test_a_late_span_unites_sessions_unless_it_is_too_late(spark, tmp_path):
     at_once, a_day, too_late = timedelta(0), timedelta(days=1), timedelta(days=1, seconds=1)
     assert catch_up(span(0, at_once), span(12, at_once), span(24, at_once)) == [1, 1, 1]
     assert catch_up(span(6, a_day), span(18, too_late), span(24, too_late)) == [3, 1]
-    assert rows_of(live.set_aside()) == [span(18, too_late)[:4]]
+    late = open_table(spark, str(tmp_path / "live/late_spans"))
+    assert rows_of(late.read(), *SPAN) == [span(18, too_late)[:4]]
+    assert catch_up(span(18, at_once)) == [5]
+    assert late.read().collect() == []
+
+
+def test_the_timeline_moves_on_when_started_for_the_next_day(
+    spark, awkward_dir, awkward_rows, tmp_path
+):
+    def run(as_of):
+        folders = awkward_dir, str(tmp_path / "arrivals"), str(tmp_path / "live")
+        return follow(spark, "agenda_timeline", *folders, as_of=as_of)
+
+    deliver(tmp_path / "arrivals", "feed_snapshots", awkward_rows["feed_snapshots"])
+    earlier, moved_on = run(AS_OF - timedelta(days=1)), run(AS_OF)
+    assert rows_of(earlier) != rows_of(moved_on)
+    assert_matches(moved_on, database(awkward_dir).sql(definition("stream_agenda_timeline")))
+
+
+def test_a_batch_for_one_user_reads_and_writes_one_bucket(spark, tmp_path):
+    def table():
+        return BucketedTable(spark, str(tmp_path), ["user_id"], F.col("user_id"))
+
+    rows = spark.range(100).select(F.col("id").alias("user_id"), F.lit(0).alias("value"))
+    table().upsert(rows)
+    before, news = table().folders(), rows.where("user_id = 7").withColumn("value", F.lit(1))
+    with settings(spark, {BUCKETS_SETTING: "3"}):
+        both = table().with_current(news, keys=news)
+        table().upsert(news)
+    assert rows_of(both) == [(7, 0), (7, 1)] and len(both.inputFiles()) == 1
+    assert len(table().folders()) == len(before) + 1 > 2
+    assert rows_of(table().read().where("user_id = 7"), "value") == [(1,)]
