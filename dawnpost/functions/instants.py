@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _PLAIN_ZONES = (
     "CET CST6CDT Cuba EET Egypt Eire EST EST5EDT GB GB-Eire GMT GMT+0 GMT-0 GMT0 Greenwich "
     "Hongkong HST Iceland Iran Israel Jamaica Japan Kwajalein Libya MET MST MST7MDT Navajo NZ "
-    "NZ-CHAT Poland Portugal PRC PST8PDT ROK Singapore Turkey UCT Universal UTC W-SU WET Zulu"
+    "NZ-CHAT Poland Portugal PRC PST8PDT ROC ROK Singapore Turkey UCT Universal UTC W-SU WET Zulu"
 ).split()
 _ZONE_NAME = r"\A(?:(?!SystemV/)\w+/.+|" + "|".join(_PLAIN_ZONES).replace("+", r"\+") + r")\z"
 
@@ -61,19 +61,24 @@ def from_epoch(epoch_seconds: Column) -> Column:
     return F.when(epoch_seconds.between(*_EPOCH_RANGE), instant(_EPOCH) + seconds(epoch_seconds))
 
 
+def _in_java(zone: Column) -> Column:
+    """The name by which the JVM knows a zone. It lacks one alias."""
+    return F.replace(zone, F.lit("ROC"), F.lit("Asia/Taipei"))
+
+
 def known_zone(name: Column) -> Column:
     """`name` if it is an IANA zone in its exact spelling, otherwise null.
 
     Spark fails the whole job on a zone it cannot resolve, and resolves offsets and abbreviations
     that name no zone, so every zone from the data passes through here before it is used.
     """
-    resolves = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), name).isNotNull()
-    return F.when(name.rlike(_ZONE_NAME) & resolves, name)
+    resolved = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), _in_java(name))
+    return F.when(name.rlike(_ZONE_NAME) & resolved.isNotNull(), name)
 
 
 def local_time(moment: Column, zone: Column) -> Column:
     """What the clock shows in `zone` at `moment`."""
-    return F.convert_timezone(F.lit("UTC"), zone, moment)
+    return F.convert_timezone(F.lit("UTC"), _in_java(zone), moment)
 
 
 def local_date(moment: Column, zone: Column) -> Column:
@@ -86,7 +91,7 @@ def from_local(reading: Column, zone: Column) -> Column:
 
     A reading that the clock skips moves forward by the length of the skip.
     """
-    return F.convert_timezone(zone, F.lit("UTC"), reading.cast("timestamp_ntz"))
+    return F.convert_timezone(_in_java(zone), F.lit("UTC"), reading.cast("timestamp_ntz"))
 
 
 def local_hour_start(moment: Column, zone: Column) -> Column:
