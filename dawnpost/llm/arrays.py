@@ -98,7 +98,7 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def sliding(
     values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Fold each run of `width` values, by doubling; the two halves given to `combine` may overlap."""
+    """Fold each run of `width` values, by doubling; the halves given to `combine` may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

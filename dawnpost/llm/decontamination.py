@@ -22,9 +22,7 @@ from dawnpost.llm.frames import attach, stage, text_function, whole_text
 _PASSAGES = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _SCHEMA = f"n_words long, n_hit long, item_ids array<string>, passages {_PASSAGES}"
 _BLANK = 32
-_FOLD = bytes(
-    byte if byte > 127 or chr(byte).isalnum() else _BLANK for byte in range(256)
-).lower()
+_FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else _BLANK for byte in range(256)).lower()
 
 
 def find_contamination(
@@ -36,10 +34,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `passages` for the benchmark windows in each text.
 
-    `benchmark` has `item_id` and the text columns in `fields`, such as question and answer. A window
-    is `window` consecutive words of one field, or all of them if there are fewer. `n_hit` counts the
-    words inside any occurrence. `item_ids` are the items met, sorted as strings. `passages` are the
-    maximal runs of hit words, with code point offsets into the original text.
+    `benchmark` has `item_id` and the text columns in `fields`, such as question and answer. A
+    window is `window` consecutive words of one field, or all of them if there are fewer. `n_hit`
+    counts the words inside any occurrence. `item_ids` are the items met, sorted as strings.
+    `passages` are the maximal runs of hit words, with code point offsets into the original text.
 
     Texts of any length are scanned once, without a shuffle. A benchmark that may need more than
     `automaton_states` states, at about 50 bytes each, is dealt into parts of that size, which are

@@ -1,4 +1,4 @@
-"""Order MinHash fingerprints (Marçais, DeBlasio, Pandey and Kingsford, 2019), in built-in functions.
+"""Order MinHash fingerprints (Marçais and others, 2019), in built-in functions.
 
 The k-mers of a text are its runs of k words, and the nth occurrence of one is an element of its
 own. Each slot of the fingerprint ranks the elements at random, takes the lowest few, puts them in

@@ -1,10 +1,10 @@
 """The texts that a licence scan knows: short licences in full, and the usual notices."""
 
+import json
 from collections.abc import Iterator
 from importlib import resources
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +44,10 @@ _LEAD_INS = (
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in rows of `license`, an SPDX identifier, and `text`."""
-    licenses, texts = zip(*_full_texts(), *_notices())
-    return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
+    rows = [{"license": license, "text": text} for license, text in (*_full_texts(), *_notices())]
+    # As one constant the rows need no Python on the executors, which a list of them would.
+    listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<license: string, text: string>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

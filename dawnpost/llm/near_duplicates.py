@@ -46,7 +46,8 @@ class Forest:
     def leaves(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each leaf of sorted paths starts, and whether its region may hold other leaves."""
         rows = np.arange(len(paths))
-        common = np.append(0, np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1))
+        agreeing = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1)
+        common = np.append(0, agreeing.sum(axis=1))
         new_region = common < self.root_depth
 
         def crowded(cuts: np.ndarray) -> np.ndarray:
@@ -56,7 +57,7 @@ class Forest:
         cuts = new_region
         for depth in range(self.root_depth + 1, self.max_depth + 2):
             cuts = cuts | crowded(cuts) & (common < depth)
-        # Paths that branch off alone stay with their neighbours: one cut per `leaf_size` rows holds.
+        # Paths that branch off alone stay with their neighbours: one cut per `leaf_size` holds.
         starts = np.flatnonzero(cuts)
         place = rows - np.maximum.accumulate(rows * new_region)
         starts = starts[new_region[starts] | changes(place[starts] // self.leaf_size)]
@@ -106,7 +107,9 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
     """One row of `docs`, unchanged, for each component; also only one of repeated rows."""
     rows = docs.select("doc_id", "text", row_key().alias("key"), F.struct("*").alias("row"))
     kept = near_duplicates(rows, shingle_words, min_percent).where("kept")

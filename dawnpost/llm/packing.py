@@ -65,7 +65,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `lengths` in order."""
+    """One row per sequence of packed pieces: its `ids`, and `doc_ids` and `lengths` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     grouped = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     return grouped.select(
@@ -147,7 +147,7 @@ class _Ranked:
 
 
 def _match(items: _Ranked, placed: np.ndarray, gaps: _Ranked, sweep: Sweep) -> DataFrame:
-    """Each gap, and each piece that this step serves, with `sequence_id` and the size of the `gap`."""
+    """Each gap and each piece served in this step, with `sequence_id` and the size of the `gap`."""
     size, is_piece = F.col("size"), F.col("is_piece")
     seats = _at(sweep.seats, size)
     offers = gaps.rows.withColumn("seat", F.explode(F.sequence(F.lit(0), seats - 1))).withColumns(

@@ -54,7 +54,7 @@ class PiiModel:
         return cls(kinds, SemiMarkovCRF.fit(steps, 1 << pii_features.BUCKET_BITS, len(kinds) + 1))
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """For each text, the spans of the patterns and then those of the model, by kind and start."""
+        """For each text, the patterns' spans and then the model's, by kind and start."""
         fixed = list(map(pattern_spans, texts))
         chunks = (
             (number, *chunk)

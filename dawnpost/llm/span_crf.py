@@ -2,7 +2,7 @@
 
 A sequence of tokens is cut into labelled segments. Label 0 is for a single token outside any
 entity. A cutting scores the weights of each segment's features for its label, and a weight for each
-pair of neighbouring labels. Arrays are indexed by sequence, first token, length less one, and label.
+pair of neighbouring labels. Arrays run over sequence, first token, length less one, and label.
 """
 
 from collections.abc import Iterable, Sequence
@@ -75,7 +75,8 @@ class SemiMarkovCRF:
             starts = np.maximum(end - 1 - extra, 0)
             totals = entered[rows, starts, label] + scores[rows, starts, end - 1 - starts, label]
             first = end - 1 - totals.argmax(axis=0)
-            for row, *segment in np.column_stack([rows, label, first, end])[label != OUTSIDE].tolist():
+            segments = np.column_stack([rows, label, first, end])
+            for row, *segment in segments[label != OUTSIDE].tolist():
                 entities[row].insert(0, Segment(*segment))
             label = (reached[rows, first] + self.transitions.T[label]).argmax(axis=1)
             rows, end, label = (values[first > 0] for values in (rows, first, label))
@@ -114,7 +115,7 @@ class SemiMarkovCRF:
         return weights, pairs
 
     def _forward(self, scores: np.ndarray, join: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of the cuttings up to each token: by their last label, and by the one to follow."""
+        """Scores of the cuttings up to each token: by their last label, and by the next one."""
         count, tokens, longest, labels = scores.shape
         reached = np.full((count, tokens + longest, labels), _IMPOSSIBLE)
         reached[:, 0, OUTSIDE] = 0
