@@ -4,17 +4,21 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
 from dawnpost.llm.decontamination import drop_contaminated
 from dawnpost.llm.frames import stage
 from dawnpost.llm.near_duplicates import drop_near_duplicates
-from dawnpost.llm.packing import pack_best_fit
+from dawnpost.llm.packing import assemble_sequences, pack_best_fit
 from dawnpost.llm.pieces import cut_into_pieces
 from dawnpost.llm.pii import find_pii
 from dawnpost.llm.quality import drop_low_quality, fit_quality
 from dawnpost.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, read_table
+from dawnpost.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("input_folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("sequences_folder", help="a new folder for the result, as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch.scope(spark):
+        assemble_sequences(run(spark, options.input_folder)).write.parquet(options.sequences_folder)
+
+
+if __name__ == "__main__":
+    main()
