@@ -3,7 +3,8 @@
 Documents with equal shingle sets are one node. Each tree reads a node's MinHash signature from a
 different start, and sorting those paths puts nodes with long common prefixes side by side. Nodes
 that agree down to the root depth form a region. A sparse region is one leaf; a crowded one is
-followed deeper until its leaves are small. The members of a leaf are compared on their full sets.
+followed deeper until its leaves are small, and each of them is joined by the hub, the node on the
+region's busiest path. The members of a leaf are compared on their full sets.
 
 Going deeper can part two similar nodes, so each divided region is settled afterwards: whatever the
 leaves have not joined yet is compared exactly, in tiles. A group of near copies is one component by
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from dawnpost.llm.arrays import Texts, changes
 from dawnpost.llm.frames import attach, attach_by_key, row_key, stage, text_function, whole_text
-from dawnpost.llm.minhash import ShingleSets, spanning_links
+from dawnpost.llm.minhash import ShingleSets
+from dawnpost.llm.set_tiles import Tiling, confirmed_links
 from dawnpost.operators.components import connected_components
 from dawnpost.skew import first_per_key, lookup, nulls_last
 
@@ -32,43 +34,46 @@ class Forest:
 
     Two sets of similarity s share no region with a chance of (1 - s ** root_depth) ** trees: three
     in a million at 0.8, and less above. A lower threshold calls for a lower `root_depth`. The other
-    fields only size the work: a block of a tile holds about `block_shingles` shingles or
-    `block_nodes` nodes.
+    fields only size the work.
     """
 
     trees: int = 32
     root_depth: int = 5
     max_depth: int = 12
     leaf_size: int = 32
-    block_shingles: int = 1 << 19
-    block_nodes: int = 1024
 
-    def leaves(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each leaf of sorted paths starts, and whether its region may hold other leaves."""
+    def leaves(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per leaf of sorted paths: its first row, its hub, and if its region may be divided."""
         rows = np.arange(len(paths))
         agreeing = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1)
         common = np.append(0, agreeing.sum(axis=1))
         new_region = common < self.root_depth
 
-        def crowded(cuts: np.ndarray) -> np.ndarray:
+        def run_sizes(cuts: np.ndarray) -> np.ndarray:
             run = np.cumsum(cuts)
-            return np.bincount(run)[run] > self.leaf_size
+            return np.bincount(run)[run]
 
-        cuts = new_region
+        cuts, company = new_region, 0
         for depth in range(self.root_depth + 1, self.max_depth + 2):
-            cuts = cuts | crowded(cuts) & (common < depth)
+            sizes = run_sizes(cuts)
+            cuts, company = cuts | (sizes > self.leaf_size) & (common < depth), company + sizes
         # Paths that branch off alone stay with their neighbours: one cut per `leaf_size` holds.
         starts = np.flatnonzero(cuts)
         place = rows - np.maximum.accumulate(rows * new_region)
         starts = starts[new_region[starts] | changes(place[starts] // self.leaf_size)]
 
-        region = np.cumsum(new_region)
-        at_edge = (region == region[0]) | (region == region[-1])
-        return starts, (crowded(new_region) | at_edge)[starts]
+        region = np.cumsum(new_region) - 1
+        hubs = np.lexsort((-company, region))[new_region]
+        divided = (run_sizes(new_region) > self.leaf_size) | (region == 0) | (region == region[-1])
+        return starts, hubs[region[starts]], divided[starts]
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, forest: Forest = Forest()
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    forest: Forest = Forest(),
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Add `n_shingles`, `component_id` and `kept`.
 
@@ -89,13 +94,13 @@ def near_duplicates(
     sets = stage(_full_sets(docs, nodes, leaves, shingle_words))
     groups = nodes.select("node", "digest", "key", "n_shingles", F.col("node").alias("component"))
     for cells in (_leaf_cells(leaves), _region_cells(leaves)):
-        tiles = _tiles(stage(cells.join(groups.drop("digest", "key"), "node")), sets, forest)
-        groups = stage(_merge(groups, stage(_confirmed_links(tiles, min_percent))))
+        members = stage(cells.join(groups.drop("digest", "key"), "node"))
+        groups = stage(_merge(groups, confirmed_links(members, sets, min_percent, tiling)))
 
     leader = F.min_by("key", F.struct(*seniority)).alias("leader")
     led = lookup(groups, groups.groupBy("component").agg(leader), ["component"])
-    members = signed.select("key", "digest", "n_shingles").distinct()
-    found = lookup(members, led.select("digest", "leader"), ["digest"], "left")
+    texts = signed.select("key", "digest", "n_shingles").distinct()
+    found = lookup(texts, led.select("digest", "leader"), ["digest"], "left")
     return attach_by_key(
         docs,
         found.withColumn("leader", F.coalesce("leader", "key")),
@@ -128,12 +133,12 @@ def _signatures(docs: DataFrame, shingle_words: int, length: int) -> DataFrame:
 
 
 def _leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
-    """The `members` of each leaf, and its `region` if that may have been divided."""
+    """The `members` and the `hub` of each leaf, and its `region` if that may have been divided."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = Texts.of(batch["path"]).data.view(np.uint16).reshape(len(batch), -1)
-            starts, divided = forest.leaves(paths)
+            starts, hubs, divided = forest.leaves(paths)
             offsets = np.append(starts, len(batch))
             needed = divided | (np.diff(offsets) > 1)
             regions = [
@@ -141,7 +146,8 @@ def _leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
                 for start, is_divided in zip(starts[needed], divided[needed])
             ]
             members = pa.ListArray.from_arrays(offsets, batch["node"]).filter(needed)
-            yield pa.record_batch({"region": pa.array(regions, pa.binary()), "members": members})
+            columns = [pa.array(regions, pa.binary()), members, batch["node"].take(hubs[needed])]
+            yield pa.record_batch(columns, ["region", "members", "hub"])
 
     starts = [2 * forest.root_depth * tree + 1 for tree in range(forest.trees)]
     path = F.substring(F.concat("signature", "signature"), "start", 2 * forest.max_depth)
@@ -150,7 +156,7 @@ def _leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
         .select(path.alias("path"), "node")
         .repartitionByRange("path", "node")
         .sortWithinPartitions("path", F.xxhash64("path", "node"))
-        .mapInArrow(sweep, "region binary, members array<bigint>")
+        .mapInArrow(sweep, "region binary, members array<bigint>, hub long")
     )
 
 
@@ -174,8 +180,8 @@ def _full_sets(
 
 
 def _leaf_cells(leaves: DataFrame) -> DataFrame:
-    cell = F.array_min("members").alias("cell")
-    return leaves.select(cell, F.explode("members").alias("node")).distinct()
+    nodes = F.explode(F.array_append("members", F.col("hub")))
+    return leaves.select(F.array_min("members").alias("cell"), nodes.alias("node")).distinct()
 
 
 def _region_cells(leaves: DataFrame) -> DataFrame:
@@ -184,57 +190,6 @@ def _region_cells(leaves: DataFrame) -> DataFrame:
     return lookup(members, cells, ["region"]).select("cell", "node").distinct()
 
 
-def _tiles(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """Deal each cell into blocks, and send each member to the pairs of blocks that it is part of.
-
-    The largest component of a large cell gets blocks of its own, which are not paired with each
-    other. A cell that is all one component has no tile.
-    """
-    weight = F.col("n_shingles") / forest.block_shingles + 1 / forest.block_nodes
-    weights = members.groupBy("cell", "component").agg(F.sum(weight).alias("weight"))
-    total, largest = F.sum("weight"), F.max("weight")
-    apart = F.when(total > 1, largest).otherwise(0)
-    layout = weights.groupBy("cell").agg(
-        F.count("*").alias("components"),
-        F.when(total > 1, F.max_by("component", F.struct("weight", "component"))).alias("main"),
-        F.greatest(F.ceil(total - apart), F.lit(1)).alias("mixed_blocks"),
-        F.ceil(apart).alias("main_blocks"),
-    )
-    placed = lookup(members, stage(layout.where(F.col("components") > 1)), ["cell"])
-
-    lot, mixed, main = F.xxhash64("node"), F.col("mixed_blocks"), F.col("main_blocks")
-    in_main = F.col("component") == F.col("main")
-    block = F.when(in_main, mixed + F.pmod(lot, main)).otherwise(F.pmod(lot, mixed))
-    partners = F.when(in_main, mixed).otherwise(mixed + main)
-    return (
-        placed.join(sets, "node")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            "cell",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            "block",
-            "component",
-            "shingles",
-        )
-    )
-
-
-def _confirmed_links(tiles: DataFrame, min_percent: int) -> DataFrame:
-    """Links between components; a tile gives at most one for each of its members."""
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        sets = ShingleSets.unpack(Texts.of(tile["shingles"]))
-        block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
-        sides = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        left, right = sets.similar(*sides, min_percent)
-        links = spanning_links(component[left], component[right])
-        return pa.table(list(links), ["node", "neighbour"])
-
-    return tiles.groupBy("cell", "low", "high").applyInArrow(confirm, "node long, neighbour long")
-
-
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
     merged = connected_components(links).select(
         F.col("node").alias("component"), F.col("component").alias("merged")

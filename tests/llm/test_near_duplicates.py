@@ -5,6 +5,7 @@ import numpy as np
 from dawnpost.llm.arrays import Texts
 from dawnpost.llm.minhash import ShingleSets, spanning_links
 from dawnpost.llm.near_duplicates import Forest, near_duplicates
+from dawnpost.llm.set_tiles import Tiling, confirmed_links, tiles
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_comparing_every_pair
 
@@ -43,7 +44,24 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark):
     chance, base = random.Random(3), words(120, "base")
     texts = [edited(base, chance, chance.choice([1, 2, 2, 3, 3, 4, 6])) for _ in range(250)]
     texts += [f"{prose(30, 'boilerplate')} {prose(12, n)}" for n in range(100)]
-    check(spark, list(enumerate(texts)), size=5, forest=Forest(leaf_size=2, block_nodes=30))
+    small = {"forest": Forest(leaf_size=2), "tiling": Tiling(block_nodes=20, screen_blocks=2)}
+    check(spark, list(enumerate(texts)), size=5, **small)
+
+
+def test_documents_from_one_template_are_only_compared_with_likely_partners(spark):
+    template = prose(84, "template")
+    # The bare template is similar to all that add 20 words, and to none that adds more.
+    texts = [template, *(f"{template} {prose(20 + n % 2, n)}" for n in range(1, 2001))]
+    own = ShingleSets.of(Texts.of(texts), 5)
+    sets = spark.createDataFrame(enumerate(own.pack()), "node long, shingles binary")
+    members = spark.createDataFrame(
+        [(0, node, node, size) for node, size in enumerate(own.sizes.tolist())],
+        "cell long, node long, component long, n_shingles long",
+    )
+    arguments = members, sets, 80, Tiling(block_nodes=20)
+    assert tiles(*arguments).count() < len(texts)
+    linked = {node for link in confirmed_links(*arguments).collect() for node in link}
+    assert linked == set(range(0, 2001, 2))
 
 
 def test_an_empty_table(spark):
@@ -58,9 +76,10 @@ def test_signatures_agree_as_often_as_sets_overlap():
 
 
 def test_only_a_crowded_region_is_followed_deeper():
-    paths = np.array([[1, 0], [2, 0], [2, 5], [3, 1], [3, 1], [3, 2], [3, 2], [4, 0]])
-    starts, divided = Forest(root_depth=1, max_depth=2, leaf_size=2).leaves(paths)
+    paths = np.array([[1, 0], [2, 0], [2, 5], [3, 0], [3, 1], [3, 2], [3, 2], [4, 0]])
+    starts, hubs, divided = Forest(root_depth=1, max_depth=2, leaf_size=2).leaves(paths)
     assert starts.tolist() == [0, 1, 3, 5, 7]
+    assert hubs.tolist() == [0, 1, 5, 5, 7]
     # The first and the last region may go on in another batch.
     assert divided.tolist() == [True, False, True, True, True]
 
