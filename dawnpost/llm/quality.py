@@ -62,36 +62,43 @@ class QualityModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def step(self, text: str, label: int, rate: float) -> None:
-        """Descend the gradient of the cross-entropy of one example."""
-        buckets, shares = _bag(text)
-        rows = self.embeddings.take(buckets, axis=0)
-        mean = shares @ rows
-        logits = self.weights @ mean + self.bias
-        error = np.exp(logits - np.logaddexp.reduce(logits))
-        error[label] -= 1
-        # Scaled so that a step moves the mean of a long and of a short text equally far.
-        scaled = shares / max(shares @ shares, 1e-12)
-        self.embeddings[buckets] = rows - np.outer(scaled, rate * error @ self.weights)
-        self.weights[:] -= rate / 10 * np.outer(error, mean)
-        self.bias[:] -= rate / 10 * error
-
 
 def train(
-    examples: Sequence[tuple[str, int]], dimensions: int = 8, epochs: int = 3, rate: float = 0.2
+    examples: Sequence[tuple[str, int]],
+    dimensions: int = 8,
+    epochs: int = 2,
+    embedding_rate: float = 20.0,
+    softmax_rate: float = 0.01,
 ) -> QualityModel:
-    """Fit texts and labels with a rate that falls to zero. Few examples get more epochs."""
+    """Descend the cross-entropy one example at a time, with rates that fall to zero.
+
+    Each row of the table has its own rate, as in AdaGrad, since the gradients of frequent and rare
+    features differ a thousandfold. Few examples get more epochs.
+    """
     random = np.random.default_rng(0)
-    model = QualityModel(
-        np.zeros((1 << _BUCKET_BITS, dimensions), np.float32),
-        random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32),
-        np.zeros(2, np.float32),
-    )
+    embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
+    squares = np.full(len(embeddings), 1e-4, np.float32)
+    weights = random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
+    bias = np.zeros(2, np.float32)
+
     epochs = max(epochs, min(20, 3000 // max(1, len(examples))))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for done, index in enumerate(order):
-        model.step(*examples[index], rate * (1 - done / len(order)))
-    return model
+        text, label = examples[index]
+        buckets, shares = _bag(text)
+        rows = embeddings.take(buckets, axis=0)
+        mean = shares @ rows
+        logits = weights @ mean + bias
+        error = np.exp(logits - np.logaddexp.reduce(logits))
+        error[label] -= 1
+
+        left, slope = 1 - done / len(order), error @ weights
+        squares[buckets] += shares**2 * (slope @ slope)
+        steps = left * embedding_rate * shares / np.sqrt(squares[buckets])
+        embeddings[buckets] = rows - np.outer(steps, slope)
+        weights -= left * softmax_rate * np.outer(error, mean)
+        bias -= left * softmax_rate * error
+    return QualityModel(embeddings, weights, bias)
 
 
 def fit_quality(
