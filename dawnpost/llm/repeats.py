@@ -64,7 +64,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """Spans (`key`, `start`, `end`) that together cover the repeated windows of all `bytes`."""
     passages = stage(_shared_passages(texts, window, anchor_sizes[0]))
-    distinct = stage(passages.groupBy("digest", "anchor", "bytes").count())
+    distinct = stage(passages.groupBy("digest", "anchor", "times", "bytes").count())
     size = F.length("bytes")
     copied = distinct.where(F.col("count") > 1)
     found = copied.select("digest", F.lit(0).alias("start"), size.alias("end"))
@@ -76,9 +76,7 @@ def _repeated_spans(
             found = found.union(_repeated_spans(parts, window, longer, shard_bytes))
 
     shards = math.ceil((distinct.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
-    sharded = distinct.select(
-        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "digest", "bytes"
-    )
+    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     searched = sharded.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window), "digest binary, start long, end long"
     )
@@ -89,14 +87,15 @@ def _repeated_spans(
 
 def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """The passages whose anchor occurs more than once, with their place, bytes and digest."""
-    place = f"key {texts.schema['key'].dataType.simpleString()}, offset long, anchor long"
+    key_type = texts.schema["key"].dataType.simpleString()
+    place = f"key {key_type}, offset long, anchor long, times long"
     locate = partial(_locate, window=window, anchor_size=anchor_size)
-    places = stage(texts.mapInArrow(locate, f"{place}, length long, times long"))
+    places = stage(texts.mapInArrow(locate, f"{place}, length long"))
     shared = places.groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
     wanted = (
         lookup(places, shared, ["anchor"], "left_semi")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("offset", "anchor", "length")).alias("places"))
+        .agg(F.collect_set(F.struct("offset", "anchor", "times", "length")).alias("places"))
         .withColumn("places", F.sort_array("places"))
     )
     holders = lookup(texts, stage(wanted), ["key"])
@@ -109,12 +108,12 @@ def _locate(batches: Batches, window: int, anchor_size: int) -> Batches:
         lows = range(0, len(texts.data) - window + 1, _BLOCK_WINDOWS)
         if blocks := [_locate_in_block(texts, low, window, anchor_size) for low in lows]:
             owner, *columns = map(np.concatenate, zip(*blocks))
-            names = ["key", "offset", "anchor", "length", "times"]
+            names = ["key", "offset", "anchor", "times", "length"]
             yield pa.record_batch([batch["key"].take(owner), *columns], names)
 
 
 def _locate_in_block(texts: Texts, low: int, window: int, anchor_size: int) -> list[np.ndarray]:
-    """Text, offset, anchor and length of each passage, and 2 if its anchor recurs in it, else 1."""
+    """Each passage's text, offset, anchor, times (2 if the anchor recurs in it) and length."""
     data = texts.data[low : low + _BLOCK_WINDOWS + window - 1]
     hashes = sliding(data.astype(np.uint64), anchor_size, chain)
     anchors = sliding(hashes, window - anchor_size + 1, np.minimum)
@@ -134,7 +133,7 @@ def _locate_in_block(texts: Texts, low: int, window: int, anchor_size: int) -> l
     owner = np.searchsorted(texts.offsets, low + starts, "right") - 1
     offsets = low + starts - texts.offsets[owner]
     within = low + starts + window <= texts.offsets[owner + 1]
-    columns = owner, offsets, anchors[starts].view(np.int64), lengths, times
+    columns = owner, offsets, anchors[starts].view(np.int64), times, lengths
     return [column[within] for column in columns]
 
 
@@ -144,7 +143,7 @@ def _extract(batches: Batches) -> Batches:
         owners = pc.list_parent_indices(batch["places"]).to_numpy()
         for first in range(0, len(places), _BATCH_PASSAGES):
             part = slice(first, first + _BATCH_PASSAGES)
-            offset, anchor, length = (field.to_numpy() for field in places[part].flatten())
+            offset, anchor, times, length = (field.to_numpy() for field in places[part].flatten())
             content = texts.data.take(spread(texts.offsets[owners[part]] + offset, length))
             passages = Texts(content, offsets_of(length))
             yield pa.record_batch(
@@ -152,6 +151,7 @@ def _extract(batches: Batches) -> Batches:
                     "key": batch["key"].take(owners[part]),
                     "offset": offset,
                     "anchor": anchor,
+                    "times": times,
                     "bytes": passages.to_arrow().cast(pa.binary()),
                     "digest": pa.array(map(xxhash.xxh3_128_digest, passages), pa.binary()),
                 }
@@ -159,10 +159,13 @@ def _extract(batches: Batches) -> Batches:
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The runs of windows that share at least `window` bytes with a neighbour in the suffix array."""
+    """The runs of windows that share `window` bytes with a neighbour in the suffix array."""
+    # Once its copies are merged, a passage may be left alone with its anchor and can match nothing.
+    _, anchor = np.unique(shard["anchor"].to_numpy(), return_inverse=True)
+    shard = shard.filter(np.bincount(anchor, shard["times"].to_numpy())[anchor] > 1)
     passages = Texts.of(shard["bytes"])
     symbols = np.insert(passages.data.astype(np.uint16) + 2, passages.offsets[1:], _SEPARATOR)
-    symbols[-1] = 0
+    symbols = np.append(symbols, np.uint16(0))
     before, common = permuted_common_prefixes(symbols, suffix_array(symbols))
 
     starts = passages.offsets + np.arange(len(passages) + 1)
