@@ -109,13 +109,20 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
 
 
 def mask(text: str, spans: Sequence[Span]) -> str:
-    """Write `[KIND]` for each span; of spans that overlap, only for the one that starts first."""
-    parts, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span.start):
-        if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join(parts) + text[done:]
+    """Write `[KIND]` for each span; of spans that overlap, only for the one that starts first.
+
+    That can bare a match which its neighbour spoiled, such as a card number that ran into a network
+    address. Such matches are masked in turn.
+    """
+    while spans:
+        parts, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span.start):
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join(parts) + text[done:]
+        spans = pattern_spans(text)
+    return text
 
 
 def _hide(text: str, spans: Sequence[Span]) -> str:

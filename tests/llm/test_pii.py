@@ -19,6 +19,7 @@ MASKED = {
     "Write to ann.lee@mail.example.org today.": "Write to [EMAIL] today.",
     "né 🎉 10.0.0.255 but not 10.0.0.256": "né 🎉 [IP] but not 10.0.0.256",
     "Pay 4111 1111 1111 1111, not 4111111111111112.": "Pay [CARD], not 4111111111111112.",
+    "from 10.0.0.7 4111111111111111": "from [IP] [CARD]",
     "Ring +1 (202) 555-0143 or 202-555-0178.": "Ring [PHONE] or [LOCAL_PHONE].",
     "We met Dr. Mara Quill at 12 Alder Grove Road.": "We met Dr. [NAME] at [ADDRESS].",
     "Born on 3 March 1981, SSN 000-12-3456.": "Born on [BIRTH_DATE], SSN [ID_NUMBER].",
