@@ -12,7 +12,7 @@ from dawnpost.operators.days import USER_DAY
 FEATURES = ["usual", "usual_for_day_type", "usual_for_weekday", "last_week", "yesterday"]
 
 _MEMORY_DAYS = 28
-_SETTLED_ON_DAY = 14
+_FIRST_WEEK_WEIGHT = 0.01
 
 
 def examples(daily: DataFrame, first: date, last: date) -> DataFrame:
@@ -52,11 +52,11 @@ def fit(days: DataFrame, before: date) -> LinearModel:
     """Learn the blend from all days before a date. Without any it is the user's plain average.
 
     Errors grow with a user's volume, so each day is weighted down by it; otherwise one shared
-    account would decide the model for everybody. A user's first days count less, as their averages
-    rest on few days.
+    account would decide the model for everybody. A user's first week counts little, because its
+    days have no earlier one of their weekday to go by.
     """
-    settled = F.least(F.col("days_known") + 1, F.lit(_SETTLED_ON_DAY)) / _SETTLED_ON_DAY
-    weight = F.pow(settled, 4) / F.pow(1 + F.col("usual") / 3600, 2)
+    settled = F.when(F.col("days_known") < 7, _FIRST_WEEK_WEIGHT).otherwise(1)
+    weight = settled / F.pow(1 + F.col("usual") / 3600, 2)
     train = days.where(F.col("local_date") < before).withColumn("weight", weight)
     if train.select(F.count_distinct("actual_seconds")).first()[0] < 2:
         return LinearModel(0.0, {"usual": 1.0})
