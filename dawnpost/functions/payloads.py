@@ -16,6 +16,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NOTE_UNREAD = "map('columnNameOfCorruptRecord', 'unread')"
 # A JSON string up to its closing quote.
 _STRING = r'("(?:[^"\\]++|\\.)*+)"'
+# A marked string without its blank, or else a value that is neither an object nor a list.
+_SCALAR = r"(?s)\A(?:.*(?= \z)|[^\[{].*)"
 
 
 def is_json(payload: Column) -> Column:
@@ -72,14 +74,13 @@ def _has_bracketed_text(value: str, kind: DataType) -> str:
         case StructType():
             return " OR ".join(_has_bracketed_text(f"{value}.`{f.name}`", f.dataType) for f in kind)
         case StringType():
-            return f"left({value}, 1) IN ('{{', '[')"
+            return f"substring({value}, 1, 1) IN ('{{', '[')"
     return "false"
 
 
 def _converted(written: str, kind: DataType) -> str:
     """SQL for the typed value of the JSON text `written`, in which every string ends in a blank."""
-    is_string = f"endswith({written}, ' ')"
-    unless_string = f"if({is_string}, NULL, {written})"
+    unless_string = f"if({written} LIKE '% ', NULL, {written})"
     match kind:
         case ArrayType():
             items = f"from_json({unless_string}, 'array<string>')"
@@ -91,6 +92,5 @@ def _converted(written: str, kind: DataType) -> str:
             typed = f"named_struct({', '.join(fields)})"
             is_read = "record IS NOT NULL AND record.unread IS NULL"
             return f"transform(array({record}), record -> if({is_read}, {typed}, NULL))[0]"
-    plain = f"if(right({written}, 1) IN ('}}', ']'), NULL, {written})"
-    value = f"if({is_string}, left({written}, length({written}) - 1), {plain})"
+    value = f"get(regexp_extract_all({written}, r'{_SCALAR}', 0), 0)"
     return f"try_cast({value} AS {kind.simpleString()})"
