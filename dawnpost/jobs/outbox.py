@@ -104,21 +104,20 @@ def _fetched_tables(
     stored: Tables, snapshots: DataFrame, days: Days, kinds: Sequence[str]
 ) -> Tables:
     """The tables that the given kinds read, with fetched records in the place of stored ones."""
-    tables = stored.replacing(
-        calendars=feeds.scan_calendars(snapshots),
-        calendar_events=feeds.scan_calendar_events(snapshots),
-        projects=current_projects(stored.projects, snapshots),
-    )
+    scans = {
+        "calendars": partial(feeds.scan_calendars, snapshots),
+        "calendar_events": partial(feeds.scan_calendar_events, snapshots),
+        "projects": partial(current_projects, stored.projects, snapshots),
+    }
     if "agenda" in kinds:
-        tables = tables.replacing(
-            forecasts=feeds.scan_forecasts(snapshots),
-            tasks=feeds.scan_tasks(snapshots),
-            task_labels=current_labels(stored.task_labels, snapshots),
-        )
+        scans["forecasts"] = partial(feeds.scan_forecasts, snapshots)
+        scans["tasks"] = partial(feeds.scan_tasks, snapshots)
+        scans["task_labels"] = partial(current_labels, stored.task_labels, snapshots)
     if "journal" in kinds:
-        ticks = feeds.scan_completions(stored.feed_snapshots, (days.earliest, days.latest))
-        tables = tables.replacing(completions=ticks)
-    return tables
+        near = days.earliest, days.latest
+        scans["completions"] = partial(feeds.scan_completions, stored.feed_snapshots, near)
+    fetched = side_by_side(stored.spark, *scans.values())
+    return stored.replacing(**dict(zip(scans, fetched, strict=True)))
 
 
 def _fetched_sources(stored: Tables, snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ Both come as one row per user and day, with the envelope, the finished `html`, i
 and the `line_counts` of its sections.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS, MAX_R
 from dawnpost.operators.tasks import WORK_LABEL, due_tasks, with_projects
 from dawnpost.operators.timeline import Bounds, agenda_entries, journal_entries, stored_events_near
 from dawnpost.operators.weather import weather_report_html
+from dawnpost.session import side_by_side
+from dawnpost.skew import busy_users
 from dawnpost.sources.tables import Tables
 
 AGENDA_TITLE = "Daily Agenda"
@@ -165,13 +168,14 @@ def _message_columns(
 
 def _rendered(
     readers: DataFrame,
-    lines: Sequence[DataFrame],
+    make_lines: Callable[[], Sequence[DataFrame]],
     shown: Sequence[Section],
     sources: DataFrame,
     **figures: Column,
 ) -> DataFrame:
     """The readers with the HTML of each section, `line_counts`, and `figures` of the sections."""
-    gathered = sections.gather_sections(readers, lines, shown, sources, _MAX_MESSAGE_BYTES)
+    lines, busy = side_by_side(readers.sparkSession, make_lines, partial(busy_users, sources))
+    gathered = sections.gather_sections(readers, lines, shown, busy, _MAX_MESSAGE_BYTES)
     counts = _by_name({section.name: sections.line_count(section.name) for section in shown})
     tables = {section.name: sections.section_html(section) for section in shown}
     return gathered.withColumns({"line_counts": counts, **figures, **tables})
@@ -189,7 +193,7 @@ def agendas(
     readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
     rendered = _rendered(
         readers,
-        agenda_lines(tables, days, rules),
+        partial(agenda_lines, tables, days, rules),
         AGENDA_SECTIONS,
         agenda_sources(tables, days) if sources is None else sources,
         first_entry=F.col("today_events.first"),
@@ -226,7 +230,7 @@ def journals(
     spent = F.col("time_spent")
     rendered = _rendered(
         report_headings(days, tables.users),
-        journal_lines(tables, days, rules, time_reports),
+        partial(journal_lines, tables, days, rules, time_reports),
         JOURNAL_SECTIONS,
         journal_sources(tables, days) if sources is None else sources,
         shown_seconds=F.when(spent.isNotNull(), spent["seconds"]).otherwise(0),

@@ -17,7 +17,7 @@ from dawnpost.operators.completions import completion_order
 from dawnpost.operators.days import USER_DAY
 from dawnpost.operators.tasks import task_order
 from dawnpost.operators.timeline import time_label, timeline_order
-from dawnpost.skew import Order, in_ranges, split_busy_users
+from dawnpost.skew import Order, in_ranges, set_apart
 
 # What a row of Spark holds, less some room for its other columns.
 MAX_ROW_BYTES = 2**31 - 2**24
@@ -89,15 +89,15 @@ def gather_sections(
     user_days: DataFrame,
     lines: Sequence[DataFrame],
     sections: Sequence[Section],
-    sources: DataFrame,
+    busy_users: DataFrame | None,
     max_bytes: int = MAX_ROW_BYTES,
 ) -> DataFrame:
     """Extend `user_days` by a struct per section: `n_rows`, `html`, the `first` line and `seconds`.
 
-    `sources` are the records behind the lines, by which busy users are found. If a user's day has
-    more than `max_bytes` of HTML, no row could hold it, and the job fails with their id.
+    If the day of one of the `busy_users` has more than `max_bytes` of HTML, no row could hold it,
+    and the job fails with their id.
     """
-    small, large = split_busy_users(pooled(*lines), sources)
+    small, large = set_apart(pooled(*lines), busy_users)
     gathered = _pieces(small, USER_DAY, sections)
     if large is not None:
         kinds = dict.fromkeys(section.line for section in sections)

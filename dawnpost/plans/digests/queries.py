@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS
 from dawnpost.plans import defaults
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.scratch import new_folder
+from dawnpost.session import side_by_side
+from dawnpost.skew import busy_users
 from dawnpost.sources.tables import Tables
 
 _ENVELOPE = ["user_id", "report_date", "subject", "sender", "recipient", "text"]
@@ -41,9 +44,14 @@ def render_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     tables = Tables(spark, data_dir)
     days = today(tables, as_of).staged()
     shown = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
-    lines = digests.agenda_lines(tables, days) + digests.journal_lines(tables, days)
     sources = digests.agenda_sources(tables, days).union(digests.journal_sources(tables, days))
-    gathered = sections.gather_sections(days.dates(), lines, shown, sources)
+    ahead, back, busy = side_by_side(
+        spark,
+        partial(digests.agenda_lines, tables, days),
+        partial(digests.journal_lines, tables, days),
+        partial(busy_users, sources),
+    )
+    gathered = sections.gather_sections(days.dates(), ahead + back, shown, busy)
     return sections.render_sections(gathered, shown).select("user_id", "section", "n_rows", "html")
 
 

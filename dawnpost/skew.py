@@ -77,25 +77,33 @@ def split_large_groups(
 
     A row counts as `weight` rows. Group columns must not be null.
     """
-    return _split(rows, rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size")), limit)
+    return set_apart(rows, _large_groups(rows, group, limit, weight))
 
 
-def split_busy_users(rows: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the users who fit a task, and those of the others if there are any.
+def busy_users(sources: DataFrame) -> DataFrame | None:
+    """The users whose rows may not fit a task, if there are any, found without making the rows.
 
-    `rows` are not computed for this. Users are counted in `sources`, the records that the rows are
-    made from, each giving at most one row or, if it has that column, `size` rows.
+    `sources` are the records that the rows are made from. Each gives at most one row or, if it has
+    that column, `size` rows.
     """
-    size = F.sum("size") if "size" in sources.columns else F.count("*")
-    return _split(rows, sources.groupBy("user_id").agg(size.alias("size")), _group_limit(rows))
+    weight = F.col("size") if "size" in sources.columns else 1
+    return _large_groups(sources, ["user_id"], _group_limit(sources), weight)
 
 
-def _split(rows: DataFrame, sizes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    large = scratch.stage(sizes.where(F.col("size") > limit).drop("size"))
-    if large.isEmpty():
+def set_apart(rows: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside the listed groups, and those inside if any are listed."""
+    if groups is None:
         return rows, None
-    group = large.columns
-    return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
+    key = groups.columns
+    return rows.join(groups, key, "left_anti"), rows.join(groups, key, "left_semi")
+
+
+def _large_groups(
+    rows: DataFrame, group: list[str], limit: int, weight: Column | int
+) -> DataFrame | None:
+    sizes = rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size"))
+    large = scratch.stage(sizes.where(F.col("size") > limit).select(*group))
+    return None if large.isEmpty() else large
 
 
 def in_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
@@ -195,13 +203,13 @@ def number_rows(
 ) -> DataFrame:
     """Add `pos`, counting from 1 along `order` within each group.
 
-    Groups within users are best sized by their `sources`, as in `split_busy_users`. Without those,
+    Groups within users are best sized by their `sources`, as in `busy_users`. Without those,
     the rows are checkpointed and counted themselves.
     """
     if sources is None:
         small, large = split_large_groups(scratch.checkpoint(rows), group, _group_limit(rows))
     else:
-        small, large = split_busy_users(rows, sources)
+        small, large = set_apart(rows, busy_users(sources))
     pos = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     numbered = small.withColumn("pos", pos.cast("long"))
     if large is None:
