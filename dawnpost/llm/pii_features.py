@@ -130,7 +130,7 @@ def candidates(sequences: Sequence[Sequence[str]]) -> Candidates:
         (before[1], before[0], holds),
         (before[2], before[1], before[0]),
     ]
-    buckets = np.empty((len(features), *last.shape), np.intp)
+    buckets = np.empty((len(features), *last.shape), np.uint16)
     for number, parts in enumerate(features):
         buckets[number] = mix(reduce(chain, parts, np.uint64([number + 1]))) >> 64 - BUCKET_BITS
     return Candidates(buckets, allowed=holds & _BARRIER == 0)
