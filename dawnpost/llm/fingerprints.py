@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Thai, kana and Han are written without blanks, so each of their characters is a word.
-_UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 # A string of Spark has fewer than 2**30 words.
 _PLACE_BITS = 30

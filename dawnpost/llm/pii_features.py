@@ -14,7 +14,7 @@ from dawnpost.llm.span_crf import Candidates
 BUCKET_BITS = 16
 LONGEST_ENTITY = 9
 # Stands for text that is already known to be personal data. No entity includes it or a line break.
-KNOWN = ""
+KNOWN = "\ue000"
 
 # Words that announce personal data or belong to it, by their role. Other words count by shape only.
 ROLES = {

@@ -66,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict; the labels of a fifth are held out of the fit."""
+    """Each document's quality score and label; the labels of a fifth are held out of the fit."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(5, 0)
     model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
