@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dawnpost import scratch
 from dawnpost.functions.columns import computed_once
 from dawnpost.functions.words import words
-from dawnpost.skew import lookup, split_large_groups
+from dawnpost.skew import split_large_groups
 
 SHORT_LIST = 64
 

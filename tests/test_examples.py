@@ -189,6 +189,24 @@ def test_overdue_aging(run):
     ) == [(None, 1, 0, 0, 1, 6, None), ("Home", 1, 2, 2, 31, 4, NOON)]
 
 
+def test_integrity_audit(run):
+    assert run(
+        "integrity_audit",
+        "user_id problem n_rows",
+        users=[(1, None, None, "home")],
+        projects=PROJECTS,
+        tasks=[(1, 1, 10, None, 0, None, [None]), *[(1, 2, None, None, 0, None, [5, 6])] * 2],
+        completions=[tick(1, None, project=10)],
+        activity_log=[span(NOON, "a", 1), span(NOON, "a", 0, user=9), span(NOON, None, 5, user=9)],
+    ) == [
+        (1, "task_without_project", 1),
+        (1, "unknown_label", 1),
+        (1, "unknown_location", 1),
+        (1, "untimed_completion", 1),
+        (9, "invalid_activity", 2),
+    ]
+
+
 def test_a_zone_alias_that_java_lacks(run):
     found = run("day_bounds", "tz d0", locations=[(1, "Home", 1, None, None, "ROC")])
     assert found == [("ROC", datetime(2024, 3, 9, 16))]
