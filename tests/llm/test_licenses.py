@@ -24,7 +24,7 @@ def test_only_insignificant_differences_are_ignored(spark):
         f"MIT License\n\nCopyright (c) 2021 Mara Quill\n\n{mit}": ("MIT", ["MIT"]),
         f"/* © 1999 Quill & Co\r\n{commented} */": ("MIT", ["MIT"]),
         mit.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "): ("MIT", ["MIT"]),
-        f"(C) 2020 Quill\nAll rights reserved.\n{bulleted}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"(C) 2020 Quill. All rights reserved.\n{bulleted}": ("BSD-3-Clause", ["BSD-3-Clause"]),
         mit.replace("free of charge", "for a fee"): (None, []),
         f"{mit}\nThe Software shall be used for good.": (None, []),
         "// SPDX-License-Identifier: MPL-2.0": ("MPL-2.0", ["MPL-2.0"]),
