@@ -7,12 +7,12 @@ match.
 
 import math
 from collections.abc import Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,31 +68,38 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 def _scan_column(items: DataFrame, window: int) -> Column:
     spark = items.sparkSession
-    shared = spark.sparkContext.broadcast([tuple(item) for item in items.collect()])
+    shared = spark.sparkContext.broadcast(_Windows(list(map(tuple, items.collect())), window))
 
     def scan(texts: Texts, item_ids: pa.Array, passages: pa.Array) -> list[tuple]:
-        automaton = _automaton(shared, window)
+        automaton = shared.value.automaton
         rows = zip(texts, item_ids.to_pylist(), passages.to_pylist())
         return list(zip(*(_scan(automaton, *row) for row in rows)))
 
     return text_function(spark, _SCHEMA, scan)(whole_text(), "item_ids", "passages")
 
 
-@lru_cache(maxsize=1)
-def _automaton(items: Broadcast, window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the items that hold it."""
-    automaton = ahocorasick.Automaton()
-    for item_id, text in items.value:
-        words = text.encode().translate(_FOLD).split()
-        size = min(window, len(words))
-        for first in range(len(words) - size + 1 if words else 0):
-            pattern = b" ".join([b"", *words[first : first + size], b""]).decode("latin-1")
-            if pattern not in automaton:
-                automaton.add_word(pattern, (len(automaton), size, set()))
-            if item_id is not None:
-                automaton.get(pattern)[2].add(item_id)
-    automaton.make_automaton()
-    return automaton
+@dataclass
+class _Windows:
+    """Items with their texts. A worker builds their automaton once, and frees it with them."""
+
+    items: list[tuple[str | None, str]]
+    window: int
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Maps each window to a number of its own, its words and the items that hold it."""
+        automaton = ahocorasick.Automaton()
+        for item_id, text in self.items:
+            words = text.encode().translate(_FOLD).split()
+            size = min(self.window, len(words))
+            for first in range(len(words) - size + 1 if words else 0):
+                pattern = b" ".join([b"", *words[first : first + size], b""]).decode("latin-1")
+                if pattern not in automaton:
+                    automaton.add_word(pattern, (len(automaton), size, set()))
+                if item_id is not None:
+                    automaton.get(pattern)[2].add(item_id)
+        automaton.make_automaton()
+        return automaton
 
 
 def _scan(

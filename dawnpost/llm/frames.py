@@ -22,8 +22,12 @@ SLICE_BYTES = 1 << 19
 _ARCHIVE = "dawnpost-tasks.zip"
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Python workers reuse freed arrays, rather than have the system hand them fresh pages each time.
-_WORKER_ALLOCATOR = {"MALLOC_MMAP_THRESHOLD_": 32 << 20, "MALLOC_TRIM_THRESHOLD_": 128 << 20}
+# Python workers keep one heap for NumPy and Arrow, and reuse freed arrays instead of fresh pages.
+_WORKER_ALLOCATOR = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(64 << 20),
+}
 
 
 def prepare(spark: SparkSession) -> None:
@@ -31,8 +35,8 @@ def prepare(spark: SparkSession) -> None:
     session.prepare(spark)
     if spark.conf.get(_BATCH_BYTES[0], None) is None:
         spark.conf.set(*_BATCH_BYTES)
-    for name, size in _WORKER_ALLOCATOR.items():
-        spark.sparkContext.environment.setdefault(name, str(size))
+    for name, value in _WORKER_ALLOCATOR.items():
+        spark.sparkContext.environment.setdefault(name, value)
     package = Path(dawnpost.__file__).parent
     shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
     # A package that is not a folder came as an archive, which spark-submit has shipped already.

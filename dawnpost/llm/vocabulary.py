@@ -23,7 +23,7 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 class Memo(dict):
     """The results of a function for the short words seen lately, in bounded memory."""
 
-    MAX_WORDS = 650_000
+    MAX_WORDS = 340_000
     MAX_WORD_BYTES = 40
 
     def __init__(self, function: Callable[[bytes], object]):
