@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from dawnpost.functions.display import clock_12
 from dawnpost.functions.instants import local_time
 from dawnpost.jobs import archive, mail, outbox
-from dawnpost.operators import digests, sections
+from dawnpost.operators import digests, pages, sections
 from dawnpost.operators.days import today
+from dawnpost.operators.digests import Rules
 from dawnpost.operators.sections import AGENDA_SECTIONS, JOURNAL_SECTIONS
+from dawnpost.operators.timeline import Bounds
 from dawnpost.plans import defaults
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.scratch import new_folder
@@ -21,16 +23,40 @@ from dawnpost.skew import busy_users
 from dawnpost.sources.tables import Tables
 
 _ENVELOPE = ["user_id", "report_date", "subject", "sender", "recipient", "text"]
+_SECTIONS = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
+_TEAM_RULES = Rules(work_label="Focus", day_limits=Bounds.HALF_OPEN, all_day_offset_hours=8)
+
+
+def _parts(names: Sequence[str]) -> list[Column]:
+    return [F.col("parts")[name].alias(name) for name in names]
+
+
+def _line_total() -> Column:
+    counts = F.map_values("line_counts")
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_lines")
 
 
 def _with_parts(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    parts = (F.col("parts")[name].alias(name) for name in names)
-    return messages.select(*_ENVELOPE, *parts, "html")
+    return messages.select(*_ENVELOPE, *_parts(names), "html")
 
 
 def _with_line_total(messages: DataFrame) -> DataFrame:
-    n_lines = F.aggregate(F.map_values("line_counts"), F.lit(0).cast("long"), lambda a, b: a + b)
-    return messages.select("run_id", "kind", *_ENVELOPE, n_lines.alias("n_lines"), "html")
+    return messages.select("run_id", "kind", *_ENVELOPE, _line_total(), "html")
+
+
+def _section_lines(
+    tables: Tables, as_of: datetime
+) -> tuple[DataFrame, list[DataFrame], DataFrame | None]:
+    """Every user's day, the lines of all eight sections, and the busy users."""
+    days = today(tables, as_of).staged()
+    sources = digests.agenda_sources(tables, days).union(digests.journal_sources(tables, days))
+    ahead, back, busy = side_by_side(
+        tables.spark,
+        partial(digests.agenda_lines, tables, days),
+        partial(digests.journal_lines, tables, days),
+        partial(busy_users, sources),
+    )
+    return days.dates(), ahead + back, busy
 
 
 def report_headings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -41,18 +67,17 @@ def report_headings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def render_sections(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The eight HTML sections of each user's two digests, or their messages for an empty day."""
-    tables = Tables(spark, data_dir)
-    days = today(tables, as_of).staged()
-    shown = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
-    sources = digests.agenda_sources(tables, days).union(digests.journal_sources(tables, days))
-    ahead, back, busy = side_by_side(
-        spark,
-        partial(digests.agenda_lines, tables, days),
-        partial(digests.journal_lines, tables, days),
-        partial(busy_users, sources),
-    )
-    gathered = sections.gather_sections(days.dates(), ahead + back, shown, busy)
-    return sections.render_sections(gathered, shown).select("user_id", "section", "n_rows", "html")
+    user_days, lines, busy = _section_lines(Tables(spark, data_dir), as_of)
+    gathered = sections.gather_sections(user_days, lines, _SECTIONS, busy)
+    return sections.render_sections(gathered, _SECTIONS).drop("local_date")
+
+
+def render_section_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, page_bytes: int = 1024
+) -> DataFrame:
+    """Each user's eight sections as numbered pages of about `page_bytes`, every line on one."""
+    user_days, lines, busy = _section_lines(Tables(spark, data_dir), as_of)
+    return pages.section_pages(user_days, lines, _SECTIONS, busy, page_bytes).drop("local_date")
 
 
 def daily_agenda(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -84,6 +109,21 @@ def publish_outbox(
     return _with_line_total(outbox.Outbox(spark, folder).messages.read())
 
 
+def publish_with_settings(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, rules: Rules = _TEAM_RULES
+) -> DataFrame:
+    """Both digests under a team's own `rules`, with the sections that these can change.
+
+    By default the work label is Focus, days are half-open, and the journal starts all-day events
+    at 08:00 UTC.
+    """
+    messages = outbox.publish(spark, as_of, data_dir, new_folder(spark, "outbox"), rules=rules)
+    ruled = _parts(["today_events", "tomorrow_events", "work_tasks", "other_tasks", "day_events"])
+    return messages.select(
+        "kind", "user_id", "report_date", "subject", "recipient", _line_total(), *ruled, "html"
+    )
+
+
 def export_mail_messages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A run's agendas and journals as complete mails, or held back for want of an address."""
     folder = new_folder(spark, "outbox")

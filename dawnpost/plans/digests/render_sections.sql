@@ -1,31 +1,6 @@
--- uses: day_bounds, agenda_timeline, due_task_lists, journal_events, completed_today
--- uses: activity_minutes
-WITH sections (section, when_empty) AS (
-    VALUES ('today_events', 'No Events'), ('work_tasks', 'No Tasks for Work Today'),
-           ('tomorrow_events', 'No Events'), ('tomorrow_tasks', 'No Tasks Tomorrow'),
-           ('other_tasks', 'No Tasks elsewhere Today'), ('day_events', 'No Events'),
-           ('completed_tasks', 'No Tasks Completed Today'),
-           ('time_spent', '<table class="table table-striped"></table>')
-),
-lines (user_id, section, pos, cells) AS (
-    SELECT user_id, section || '_events', pos, [time_label, summary] FROM agenda_timeline
-    UNION ALL
-    SELECT user_id, section || '_tasks', pos, [content, project_name] FROM due_task_lists
-    UNION ALL
-    SELECT user_id, 'day_events', pos, [time_label, summary] FROM journal_events
-    UNION ALL
-    SELECT user_id, 'completed_tasks', pos, [content, project_name] FROM completed_today
-    UNION ALL
-    SELECT user_id, 'time_spent', pos, [activity, printf('%.1f', minutes)] FROM activity_minutes
-),
-written AS (
-    SELECT *, '<tr><td>' || array_to_string(list_transform(cells, lambda cell:
-                  replace(replace(replace(coalesce(cell, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;')),
-                  '</td><td>') || '</td></tr>' AS line
-    FROM lines
-)
+-- uses: user_sections, section_lines
 SELECT user_id, section, count(pos) AS n_rows,
        coalesce('<table class="table table-striped">' || string_agg(line, '' ORDER BY pos) || '</table>',
                 when_empty) AS html
-FROM (FROM day_bounds, sections) LEFT JOIN written USING (user_id, section)
+FROM user_sections LEFT JOIN section_lines USING (user_id, section)
 GROUP BY user_id, section, when_empty

@@ -124,6 +124,14 @@ def agenda_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return timeline.agenda_timeline(tables, today(tables, as_of))
 
 
+def agenda_timeline_half_open(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The agenda's timeline with the all-day and midnight events that strict day limits hide."""
+    tables = Tables(spark, data_dir)
+    return timeline.agenda_timeline(tables, today(tables, as_of), Bounds.HALF_OPEN)
+
+
 def journal_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's events over the whole of today, as the journal lists them."""
     tables = Tables(spark, data_dir)

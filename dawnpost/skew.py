@@ -141,6 +141,15 @@ class Walk:
         """Add aggregates over all rows after each row; null for the last."""
         return self._running(rows, aggregates, F.desc, exclusive=True)
 
+    def overall(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
+        """Add aggregates over the whole group of each row."""
+        totals = {name: function(value) for name, (function, value) in aggregates.items()}
+        if not self.in_ranges:
+            whole = Window.partitionBy(*self.group)
+            return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
+        named = (total.alias(name) for name, total in totals.items())
+        return lookup(rows, rows.groupBy(*self.group).agg(*named), self.group)
+
     def _running(
         self,
         rows: DataFrame,
@@ -191,10 +200,22 @@ def walk_groups(
     so checkpoint it if it is costly. A bulky row counts as `row_weight` ordinary ones.
     """
     small, large = split_large_groups(rows, group, _group_limit(rows), row_weight)
-    result = work(small.repartition(*group).distinct(), Walk(group, order))
+    large = None if large is None else large.distinct()
+    return walk_apart(small.repartition(*group).distinct(), large, group, order, work)
+
+
+def walk_apart(
+    small: DataFrame,
+    large: DataFrame | None,
+    group: list[str],
+    order: Order,
+    work: Callable[[DataFrame, Walk], DataFrame],
+) -> DataFrame:
+    """Like `walk_groups`, for distinct rows whose large groups have been `set_apart` already."""
+    result = work(small, Walk(group, order))
     if large is None:
         return result
-    ranged = _cut_into_ranges(large.distinct(), group, order)
+    ranged = _cut_into_ranges(large, group, order)
     return result.unionByName(work(ranged, Walk(group, order, in_ranges=True)).drop("_range"))
 
 

@@ -75,6 +75,27 @@ def test_two_runs_and_a_repeat_in_one_outbox(spark, awkward_dir):
     assert not outbox
 
 
+def test_a_teams_own_settings(spark, data_dir):
+    overrides = {
+        "agenda_timeline": "-- uses: agenda_timeline_half_open\nFROM agenda_timeline_half_open",
+        "journal_events": "-- uses: fixed_hour_journal_events\nFROM fixed_hour_journal_events",
+    }
+    published = queries.publish_with_settings(spark, data_dir).collect()
+    outbox = {(row.kind, row.user_id): row for row in published}
+    assert len(outbox) == len(published)
+
+    compared = published[0].asDict().keys() - {"kind", "n_lines", "html"}
+    for kind, names in {"agenda": AGENDA_PARTS, "journal": JOURNAL_PARTS}.items():
+        sql = definition(f"{kind}_parts", overrides).replace("= 'Work'", "= 'Focus'")
+        result = database(data_dir).sql(sql)
+        for expected in (dict(zip(result.columns, row)) for row in result.fetchall()):
+            message = outbox.pop((kind, expected["user_id"]))
+            assert [message[name] for name in compared] == [expected.get(name) for name in compared]
+            assert_holds_in_order(message.html, [expected[name] for name in names])
+            assert message.n_lines == message.html.count("<tr>")
+    assert not outbox
+
+
 def test_each_user_gets_the_agenda_of_their_own_morning(spark, awkward_dir):
     scheduled = queries.agenda_at_local_morning(spark, awkward_dir).collect()
     messages = {message.user_id: message for message in scheduled}

@@ -45,7 +45,14 @@ def test_empty_tables_give_no_rows_and_no_step_is_unscalable(
 
 
 @pytest.mark.parametrize(
-    "name", ["render_sections", "due_task_lists", "activity_sessions", "calendar_clashes"]
+    "name",
+    [
+        "render_sections",
+        "render_section_pages",
+        "due_task_lists",
+        "activity_sessions",
+        "calendar_clashes",
+    ],
 )
 def test_no_step_for_large_groups_is_unscalable(
     spark, awkward_dir, tiny_tasks, intermediate_plans, name
