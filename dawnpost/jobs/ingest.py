@@ -1,4 +1,6 @@
-"""Taking in raw responses: quarantine, the fallback cache, typed tables, and the audit."""
+"""Taking in raw responses: quarantine, cache, compaction, refetching, typed tables, the audit."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +9,12 @@ from dawnpost import scratch
 from dawnpost.functions.columns import pooled
 from dawnpost.functions.payloads import EXACT_TIMES
 from dawnpost.operators.audit import offending_rows
+from dawnpost.operators.days import located_users
+from dawnpost.operators.events import select_calendars
+from dawnpost.operators.refetch import agenda_requests, unmet_requests
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import OutputTable
+from dawnpost.sources.retention import needed_snapshots
 from dawnpost.sources.schemas import TABLES
 from dawnpost.sources.snapshots import SOURCE, latest_good_snapshot, rejection
 from dawnpost.sources.tables import Tables
@@ -84,6 +90,50 @@ def update_cache(spark: SparkSession, input_folder: str, cache_folder: str) -> D
     return cache.read()
 
 
+def compact_snapshots(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
+    """Archive the responses that no scan needs any more, and return all with their `outcome`.
+
+    The delivered responses and those that earlier runs kept are sorted into the store's tables
+    `feed_snapshots` and `snapshot_archive`. The daily jobs give the same digests on the former as
+    on all responses; if the store is the input folder, they read it from then on, and see new
+    deliveries after the next compaction.
+    """
+    snapshots = Tables(spark, input_folder).delivered("feed_snapshots")
+    kept = OutputTable(spark, f"{store_folder}/feed_snapshots")
+    archive = OutputTable(spark, f"{store_folder}/snapshot_archive", ["fetch_date"])
+    if kept.exists():
+        snapshots = snapshots.unionByName(kept.read().select(*snapshots.columns))
+    with scratch.scope(spark):
+        needed = scratch.stage(needed_snapshots(snapshots))
+        spent = snapshots.join(needed, "snapshot_id", "left_anti")
+        dated = spent.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        # The archive comes first, so that a stop in between leaves no snapshot in neither table.
+        archive.append_new(dated, ["snapshot_id"])
+        kept.replace(snapshots.join(needed, "snapshot_id").dropDuplicates(["snapshot_id"]))
+    archived = archive.read().drop("fetch_date").withColumn("outcome", F.lit("archived"))
+    return kept.read().unionByName(archived)
+
+
+def queue_refetches(
+    spark: SparkSession,
+    as_of: datetime,
+    input_folder: str,
+    queue_folder: str,
+    stale_hours: int = 24,
+) -> DataFrame:
+    """Replace the queue of responses that the agendas need and lack, and return it.
+
+    A response is stale once it is `stale_hours` old at `as_of`. Later fetches count as fresh.
+    """
+    tables = Tables(spark, input_folder)
+    snapshots = tables.feed_snapshots
+    selected = select_calendars(tables.subscriptions, feeds.scan_calendars(snapshots))
+    requests = agenda_requests(located_users(tables), selected)
+    queue = OutputTable(spark, queue_folder)
+    queue.replace(unmet_requests(requests, snapshots, as_of - timedelta(hours=stale_hours)))
+    return queue.read()
+
+
 def load_feed(spark: SparkSession, feed: str, input_folder: str, table_folder: str) -> DataFrame:
     """Replace a table by the typed records of one feed, and return it."""
     if feed not in SCANS:

@@ -1,11 +1,14 @@
 """Raw responses judged, cached and loaded into typed rows."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost.jobs import ingest
 from dawnpost.operators.events import EVENT_KEY
 from dawnpost.operators.tasks import label_list
+from dawnpost.plans.defaults import AS_OF
 from dawnpost.scratch import new_folder
 from dawnpost.sources import snapshots
 from dawnpost.sources.tables import Tables
@@ -46,6 +49,17 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.feed_health(Tables(spark, data_dir).feed_snapshots)
 
 
+def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response, and whether it was archived or else why the daily jobs still need it."""
+    sorted_out = ingest.compact_snapshots(spark, data_dir, new_folder(spark, "store"))
+    return sorted_out.select("snapshot_id", "feed", "fetched_at", "payload", "outcome")
+
+
+def refetch_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The responses to fetch again, lest an empty section be taken for a free day."""
+    return ingest.queue_refetches(spark, as_of, data_dir, new_folder(spark, "queue"))
+
+
 def scan_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's fetched forecasts by their current day, with the alerts as lines of text."""
     alerts = {

@@ -36,6 +36,10 @@ class Tables:
             self._frames[name] = self._open(name, declared).select(*declared.names)
         return self._frames[name]
 
+    def delivered(self, name: str) -> DataFrame:
+        """The rows in `<name>.parquet`, even if a job keeps a copy of that table."""
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
     def replacing(self, **stand_ins: DataFrame) -> "Tables":
         """The same tables, with the given frames in place of some."""
         return Tables(self.spark, self.folder, **(self._frames | stand_ins))
