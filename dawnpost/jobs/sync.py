@@ -33,7 +33,8 @@ def current_labels(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     return refreshed_lists(stored, feeds.scan_task_labels(snapshots), answered)
 
 
-def _starting_point(copy: OutputTable | KeyedTable, stored: DataFrame) -> DataFrame:
+def starting_point(copy: OutputTable | KeyedTable, stored: DataFrame) -> DataFrame:
+    """The rows that a job continues from: its copy, or the stored table on the first run."""
     return copy.read().select(*stored.columns) if copy.exists() else stored
 
 
@@ -44,7 +45,7 @@ def _refresh(
     copy_folder: str,
 ) -> DataFrame:
     copy = OutputTable(stored.sparkSession, copy_folder)
-    copy.replace(current(_starting_point(copy, stored), snapshots))
+    copy.replace(current(starting_point(copy, stored), snapshots))
     return copy.read()
 
 
@@ -60,20 +61,27 @@ def refresh_task_labels(spark: SparkSession, input_folder: str, copy_folder: str
     return _refresh(current_labels, tables.task_labels, tables.feed_snapshots, copy_folder)
 
 
-def upsert_calendar_events(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:
-    """Upsert the fetched events into the history, and return every event with its outcome.
+def upsert_events(copy: KeyedTable, stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Upsert events into the copy that continues from `stored`, and return them with outcomes.
 
     The history only grows, so once the copy exists nothing but the changes is written.
     """
-    tables = Tables(spark, input_folder)
-    copy = KeyedTable(spark, copy_folder, EVENT_KEY)
-    fetched = feeds.scan_calendar_events(tables.feed_snapshots)
-    stored = _starting_point(copy, tables.calendar_events)
     changes = scratch.stage(event_changes(stored, fetched))
-    events = changes.unionByName(kept_events(stored, changes))
-    news = changes.where(F.col("outcome") != "unchanged") if copy.exists() else events
+    if copy.exists():
+        news = changes.where(F.col("outcome") != "unchanged")
+    else:
+        news = changes.unionByName(kept_events(stored, changes))
     copy.upsert(news.drop("outcome"))
-    return events
+    return changes
+
+
+def upsert_calendar_events(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:
+    """Upsert the fetched events into the history, and return every event with its outcome."""
+    tables = Tables(spark, input_folder)
+    copy = KeyedTable(spark, copy_folder, EVENT_KEY)
+    stored = starting_point(copy, tables.calendar_events)
+    changes = upsert_events(copy, stored, feeds.scan_calendar_events(tables.feed_snapshots))
+    return changes.unionByName(kept_events(stored, changes))
 
 
 def sync_open_tasks(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:
@@ -81,7 +89,7 @@ def sync_open_tasks(spark: SparkSession, input_folder: str, copy_folder: str) ->
     tables = Tables(spark, input_folder)
     snapshots = tables.feed_snapshots
     copy = OutputTable(spark, copy_folder)
-    stored = _starting_point(copy, tables.tasks)
+    stored = starting_point(copy, tables.tasks)
     changes = scratch.stage(
         task_changes(stored, feeds.scan_tasks(snapshots), answered_users(snapshots, "tasks"))
     )

@@ -1,5 +1,7 @@
 """What freshly fetched records change in the stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,27 +52,37 @@ def kept_events(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return unlisted.withColumn("outcome", F.lit("kept"))
 
 
-def task_changes(stored: DataFrame, fetched: DataFrame, answered: DataFrame) -> DataFrame:
-    """Every task with its `outcome` (added, changed, unchanged, closed or kept) and `days_moved`.
+def list_changes(
+    stored: DataFrame,
+    fetched: DataFrame,
+    answered: DataFrame,
+    key: list[str],
+    compared: Callable[[str], Column] = F.col,
+    **figures: Column,
+) -> DataFrame:
+    """Every record of the users' lists and its `outcome`: added, changed, unchanged, closed, kept.
 
-    A task is closed when its user's list was `answered` without it, never when the fetch failed.
+    A record is closed when its user's list was `answered` without it, never when the fetch failed.
+    `compared` picks what counts as a change from the structs `old` and `new`, by default all.
     """
-
-    def compared(side: str) -> Column:
-        fields = ("project_id", "content", "task_order", "due_date")
-        labels = label_list(F.col(f"{side}.label_ids")).alias("labels")
-        return F.struct(*(f"{side}.{name}" for name in fields), labels)
-
     outcome = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), F.when(F.col("answered"), "closed").otherwise("kept"))
         .when(compared("old") == compared("new"), "unchanged")
         .otherwise("changed")
     )
-    both = _side_by_side(stored, fetched, TASK_KEY, "full")
-    return lookup(both, answered.withColumn("answered", F.lit(True)), ["user_id"], "left").select(
-        *TASK_KEY,
-        "current.*",
-        outcome.alias("outcome"),
-        F.datediff("new.due_date", "old.due_date").cast("long").alias("days_moved"),
-    )
+    both = _side_by_side(stored, fetched, key, "full")
+    marked = lookup(both, answered.withColumn("answered", F.lit(True)), ["user_id"], "left")
+    return marked.withColumns(figures).select(*key, "current.*", outcome.alias("outcome"), *figures)
+
+
+def task_changes(stored: DataFrame, fetched: DataFrame, answered: DataFrame) -> DataFrame:
+    """Every task with its `outcome` as in `list_changes`, and `days_moved`."""
+
+    def compared(side: str) -> Column:
+        fields = ("project_id", "content", "task_order", "due_date")
+        labels = label_list(F.col(f"{side}.label_ids")).alias("labels")
+        return F.struct(*(f"{side}.{name}" for name in fields), labels)
+
+    days_moved = F.datediff("new.due_date", "old.due_date").cast("long")
+    return list_changes(stored, fetched, answered, TASK_KEY, compared, days_moved=days_moved)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnpost.jobs import ingest, sync
+from dawnpost.jobs import ingest, store, sync
 from dawnpost.plans.feeds.queries import flat_events, flat_tasks
 from dawnpost.scratch import new_folder
 
@@ -33,6 +33,11 @@ def merge_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.merge_completions(spark, data_dir, new_folder(spark, "completions"))
 
 
+def sync_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetched table and owner: the records after a full load, and how many it changed."""
+    return store.sync_stored_tables(spark, data_dir, new_folder(spark, "store"))
+
+
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each project was called and where it stood, from fetch to fetch."""
     return sync.record_project_history(spark, data_dir, new_folder(spark, "history"))

@@ -34,7 +34,7 @@ _DAY = timedelta(days=1)
 
 
 def current_responses(
-    snapshots: DataFrame, feeds: list[str], near: tuple[datetime, datetime]
+    snapshots: DataFrame, feeds: list[str], near: tuple[datetime, datetime] | None = None
 ) -> DataFrame:
     """What a run for the period `near` needs of the snapshots, judged in one pass and staged.
 
@@ -42,6 +42,7 @@ def current_responses(
     period, so superseded history is never copied. Pages of completions all count and are left where
     they are. The column `usable_as` names the feed, and a scan reads only the files of its own. It
     is "nothing" for the snapshots, of these feeds or unknown ones, rejected for some `reason`.
+    Without a period, the forecasts of all dates are needed.
     """
     feed, is_usable = F.col("feed"), F.isnull("reason")
 
@@ -56,7 +57,9 @@ def current_responses(
         dated = decode(judged(feed == "forecast"), _FORECAST_TIMES).withColumn(
             "day", local_date(begins, known_zone(F.col("tz")))
         )
-        is_near = F.col("day").between(near[0].date() - _DAY, near[1].date() + _DAY)
+        is_near = F.isnotnull("day")
+        if near is not None:
+            is_near = F.col("day").between(near[0].date() - _DAY, near[1].date() + _DAY)
         kept = kept.unionByName(dated.where(~is_usable | is_near).drop("body"))
 
     rejected_id = F.when(~is_usable, F.col("snapshot_id"))
