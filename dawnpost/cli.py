@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dawnpost import scratch
 from dawnpost.functions.instants import naive_utc
-from dawnpost.jobs import archive, follow, ingest, mail, outbox, sync, training
+from dawnpost.jobs import archive, follow, ingest, mail, outbox, store, sync, training
 from dawnpost.operators.digests import Rules
 from dawnpost.operators.timeline import Bounds
 from dawnpost.plans.catalogue import queries
@@ -26,17 +26,23 @@ def query(
     day: date | None = None,
     first: date | None = None,
     last: date | None = None,
+    page_bytes: int | None = None,
 ) -> DataFrame:
     """Run one of the ready-made queries, with exactly the dates that it asks for."""
     known = queries()
     if name not in known:
         raise ValueError(f"no query {name!r}; there are {', '.join(sorted(known))}")
+    taken = inspect.signature(known[name]).parameters
     dates = {"as_of": as_of, "runs": runs, "day": day, "first": first, "last": last}
     for option, value in dates.items():
-        if (option in inspect.signature(known[name]).parameters) != (value is not None):
+        if (option in taken) != (value is not None):
             verb = "needs" if value is None else "does not take"
             raise ValueError(f"{name} {verb} {_flag(option)}")
     given = {option: value for option, value in dates.items() if value is not None}
+    if page_bytes is not None:
+        if "page_bytes" not in taken:
+            raise ValueError(f"{name} does not take {_flag('page_bytes')}")
+        given["page_bytes"] = page_bytes
     return known[name](spark, input_folder, **given)
 
 
@@ -50,8 +56,11 @@ COMMANDS = {
     "reissue": archive.reissue,
     "quarantine": ingest.quarantine,
     "cache": ingest.update_cache,
+    "compact": ingest.compact_snapshots,
+    "refetch": ingest.queue_refetches,
     "load": ingest.load_feed,
     "audit": ingest.audit,
+    "sync": store.sync_stored_tables,
     "refresh-projects": sync.refresh_projects,
     "refresh-labels": sync.refresh_task_labels,
     "upsert-events": sync.upsert_calendar_events,

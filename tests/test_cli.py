@@ -60,3 +60,11 @@ def test_a_teams_own_rules_reach_the_digests(spark, tmp_path):
     assert "File it" in parts["agenda"]["work_tasks"]
     assert "12:00 AM</td><td>Holiday" in parts["agenda"]["today_events"]
     assert "08:00 AM</td><td>Holiday" in parts["journal"]["day_events"]
+
+
+def test_the_page_length_reaches_the_pages(spark, tmp_path):
+    due = [(1, n, None, "File it", n, date(2024, 3, 10)) for n in range(3)]
+    data_dir, result = write_tables(tmp_path / "data", tasks=due, **ONE_USER), f"{tmp_path}/result"
+    options = "--name render_section_pages --as-of 2024-03-10T00:00:00Z --page-bytes 1".split()
+    main(["query", *options, "--input-folder", data_dir, "--result-folder", result])
+    assert spark.read.parquet(result).where("n_pages = 3").count() == 3
