@@ -105,11 +105,12 @@ def compact_snapshots(spark: SparkSession, input_folder: str, store_folder: str)
         snapshots = snapshots.unionByName(kept.read().select(*snapshots.columns))
     with scratch.scope(spark):
         needed = scratch.stage(needed_snapshots(snapshots))
-        spent = snapshots.join(needed, "snapshot_id", "left_anti")
+        distinct = snapshots.dropDuplicates(["snapshot_id"])
+        spent = distinct.join(needed, "snapshot_id", "left_anti")
         dated = spent.withColumn("fetch_date", F.col("fetched_at").cast("date"))
         # The archive comes first, so that a stop in between leaves no snapshot in neither table.
         archive.append_new(dated, ["snapshot_id"])
-        kept.replace(snapshots.join(needed, "snapshot_id").dropDuplicates(["snapshot_id"]))
+        kept.replace(distinct.join(needed, "snapshot_id"))
     archived = archive.read().drop("fetch_date").withColumn("outcome", F.lit("archived"))
     return kept.read().unionByName(archived)
 

@@ -94,7 +94,7 @@ def _extend_history(
 ) -> DataFrame:
     copy = OutputTable(tables.spark, f"{store_folder}/{name}")
     stored = starting_point(copy, getattr(tables, name))
-    unseen = scratch.stage(fetched.join(stored, key, "left_anti"))
+    unseen = scratch.stage(fetched.join(stored.select(*key).distinct(), key, "left_anti"))
     if copy.exists():
         # Only a copy that `merge_completions` began has the column; any other leaves it out.
         copy.append_new(unseen.withColumn("origin", F.lit("feed")), key)
