@@ -1,37 +1,36 @@
 """Finding and masking personal data.
 
 Fixed patterns find what has a fixed form. A semi-Markov CRF adds what only its shape and
-surroundings give away, such as names, street addresses and passwords. Its entities hold or adjoin a
-trigger, so each whole text is searched for triggers and the model reads the stretches around them.
+surroundings give away, such as names, street addresses and passwords. It scores every token of
+every text.
 """
 
 import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property, reduce
 from itertools import batched
 from typing import Self
 
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost.llm import pii_examples, pii_features
 from dawnpost.llm.arrays import Texts, merge_spans
 from dawnpost.llm.frames import attach, text_function, whole_text
-from dawnpost.llm.pii_features import KNOWN, LONGEST_ENTITY, TOKEN, TRIGGER, candidates
+from dawnpost.llm.pii_features import KNOWN, LENGTH_FEATURE, LONGEST_ENTITY, TOKEN, candidates
 from dawnpost.llm.pii_patterns import Span, pattern_spans
-from dawnpost.llm.span_crf import Segment, SemiMarkovCRF
+from dawnpost.llm.span_crf import OUTSIDE, Segment, SemiMarkovCRF
 
 _SCHEMA = "pii array<struct<kind: string, start: bigint, end: bigint>>, masked_text string"
-_TRIGGER = re.compile(TRIGGER, re.ASCII)
-# Characters that the model reads on each side of a trigger.
-_REACH = 120
-# A long stretch is read in chunks, each with a margin that holds a whole entity and its context.
+# A long text is read in chunks, each with a margin that holds a whole entity and its context.
 _CHUNK_TOKENS = 64
 _MARGIN_TOKENS = LONGEST_ENTITY + 3
 _BATCH_CHUNKS = 128
+# Far more than rounding can add to the score of a cutting.
+_ROUNDING = 0.05
 
 
 @dataclass(frozen=True)
@@ -56,10 +55,11 @@ class PiiModel:
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text, the patterns' spans and then the model's, by kind and start."""
         fixed = list(map(pattern_spans, texts))
+        hidden = list(map(_hide, texts, fixed))
         chunks = (
             (number, *chunk)
-            for number, text in enumerate(map(_hide, texts, fixed))
-            for chunk in _chunks(text)
+            for number, possible in enumerate(self._possible_starts(hidden))
+            for chunk in _chunks(hidden[number], possible)
         )
         added: list[list[Span]] = [[] for _ in texts]
         for batch in batched(chunks, _BATCH_CHUNKS):
@@ -75,6 +75,45 @@ class PiiModel:
             for known, own in zip(fixed, added)
         ]
 
+    def _possible_starts(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """For each token of each text, whether an entity of a best cutting can start there.
+
+        None can where every entity scores less than its tokens do outside, whatever their lengths
+        and their neighbours' labels. That bound is worked out once for each situation.
+        """
+        tokens, limits = [], []
+        for own in map(TOKEN.findall, texts):
+            limits.append(slice(len(tokens), len(tokens) + len(own)))
+            tokens += own
+            tokens += pii_features.SEPARATOR
+        if not tokens:
+            return []
+        batches, places, which = pii_features.situations(tokens)
+
+        steps = self.field.transitions
+        entering = (steps - steps[:, [OUTSIDE]]).max(axis=0)
+        leaving = (steps - steps[OUTSIDE]).max(axis=1, initial=0)
+        inside, outside = [], []
+        for batch in batches:
+            leeway = self._length_leeway.take(batch.features[LENGTH_FEATURE], axis=0)[:, 0]
+            scores = self.field.scores(batch)[:, 0] + leeway
+            inside.append(reduce(np.maximum, (scores + (entering + leaving)).T[1:]).T)
+            outside.append(scores[:, 0, OUTSIDE].copy())
+        covered = which.take(places[:, None] + np.arange(LONGEST_ENTITY), mode="clip")
+        staying = steps[OUTSIDE, OUTSIDE] * np.arange(LONGEST_ENTITY)
+        gains = np.concatenate(inside) - np.concatenate(outside)[covered].cumsum(axis=1) - staying
+        possible = (gains > -_ROUNDING).any(axis=1)[which]
+        return [possible[own] for own in limits]
+
+    @cached_property
+    def _length_leeway(self) -> np.ndarray:
+        """By bucket: the most that another length adds to an entity, or takes from an outsider."""
+        buckets = pii_features.length_buckets()
+        signs = np.where(np.arange(len(self.kinds) + 1) == OUTSIDE, -1, 1).astype(np.float32)
+        weights, leeway = self.field.weights[buckets] * signs, np.zeros_like(self.field.weights)
+        np.maximum.at(leeway, buckets, weights.max(axis=1, keepdims=True) - weights)
+        return leeway * signs
+
 
 @cache
 def default_model() -> PiiModel:
@@ -96,13 +135,9 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     shared = spark.sparkContext.broadcast(model or default_model())
 
     def search(texts: Texts) -> tuple[list, list]:
-        spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
-        suspect = pc.indices_nonzero(pc.match_substring_regex(texts.to_arrow(), f"@|{TRIGGER}"))
-        contents = {number: texts[number].decode() for number in suspect.to_pylist()}
-        for number, found in zip(contents, shared.value.find(list(contents.values()))):
-            if found:
-                spans[number], masked[number] = found, mask(contents[number], found)
-        return spans, masked
+        contents = [text.decode() for text in texts]
+        spans = shared.value.find(contents)
+        return spans, [mask(text, own) if own else None for text, own in zip(contents, spans)]
 
     found = attach(docs, text_function(spark, _SCHEMA, search, slice_bytes=1 << 21)(whole_text()))
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))
@@ -133,22 +168,19 @@ def _hide(text: str, spans: Sequence[Span]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _chunks(text: str) -> Iterator[tuple[list[re.Match], range]]:
-    """Runs of tokens around the triggers, each with the places where its own entities may start."""
-    around = [(max(0, hit.start() - _REACH), hit.end() + _REACH) for hit in _TRIGGER.finditer(text)]
-    done = 0
-    for start, end in merge_spans(around):
-        tokens, lead = [], 0
-        for token in TOKEN.finditer(text, max(start, done)):
-            if token.start() >= end:
-                break
-            tokens.append(token)
-            done = token.end()
-            if len(tokens) == lead + _CHUNK_TOKENS + _MARGIN_TOKENS:
+def _chunks(text: str, possible: np.ndarray) -> Iterator[tuple[list[re.Match], range]]:
+    """Runs of tokens with a `possible` start, each with the places where its entities may start."""
+    if not possible.any():
+        return
+    tokens, lead, done = [], 0, 0
+    for token in TOKEN.finditer(text):
+        tokens.append(token)
+        if len(tokens) == lead + _CHUNK_TOKENS + _MARGIN_TOKENS:
+            if possible[done : done + _CHUNK_TOKENS].any():
                 yield tokens, range(lead, lead + _CHUNK_TOKENS)
-                tokens, lead = tokens[-2 * _MARGIN_TOKENS :], _MARGIN_TOKENS
-        if tokens:
-            yield tokens, range(lead, len(tokens))
+            tokens, lead, done = tokens[-2 * _MARGIN_TOKENS :], _MARGIN_TOKENS, done + _CHUNK_TOKENS
+    if possible[done:].any():
+        yield tokens, range(lead, len(tokens))
 
 
 def _in_tokens(

@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -39,10 +39,6 @@ ROLES = {
 # How the access keys of widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-")
 
-# Every entity holds a digit or the word "dot", or stands next to a word that announces it.
-_ANNOUNCING = ("dot", *ROLES["title"], *ROLES["name"], *ROLES["secret"])
-TRIGGER = rf"[0-9]+|\b(?:{'|'.join(KEY_PREFIXES)}|(?i:{'|'.join(_ANNOUNCING)})\b)"
-
 TOKEN = re.compile(
     r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b|\(\d++\)|[(\[](?i:at|dot)[)\]]"
     rf"|\w++(?:[-./@+!#$%&*']\w++)*+|{KNOWN}+|\n|\S"
@@ -53,6 +49,12 @@ _RUN = re.compile(r"\d+|[^\W\d_]+")
 _CONTEXT = 3
 _DIGIT, _UPPER, _LOWER, _SIGN, _BARRIER, _AT, _DOT, _STREET = (1 << bit for bit in range(8))
 _ROLE_FLAGS = {"at": _AT, "dot": _DOT, "street": _STREET}
+# The one feature that depends on how long the tokens are, and its highest value.
+LENGTH_FEATURE = 4
+_LONGEST_LENGTH = 8
+_BATCH_SITUATIONS = 2048
+# Keeps texts that are laid end to end out of each other's features.
+SEPARATOR = ("\n",) * _CONTEXT
 
 
 def shape(token: str) -> str:
@@ -100,6 +102,52 @@ def candidates(sequences: Sequence[Sequence[str]]) -> Candidates:
     traits[:] = _traits("\n")
     for row, tokens in zip(traits, sequences):
         row[_CONTEXT : _CONTEXT + len(tokens)] = list(map(_traits, tokens))
+    return _segments(traits, size)
+
+
+def situations(tokens: Sequence[str]) -> tuple[Iterator[Candidates], np.ndarray, np.ndarray]:
+    """Group the tokens whose segments have the same features, `LENGTH_FEATURE` aside.
+
+    Gives the segments that start in each situation, in batches, then the place of one token of
+    each situation, and the situation of every token.
+    """
+    padded = [*SEPARATOR, *tokens, *["\n"] * (LONGEST_ENTITY + _CONTEXT)]
+    numbers: dict[tuple, int] = {}
+    number_of = {t: numbers.setdefault(_traits(_stand_in(t)), len(numbers)) for t in set(padded)}
+    numbered = np.fromiter(map(number_of.get, padded), np.intp, len(padded))
+    traits = np.array(list(numbers), np.uint64)
+
+    hashes = mix(reduce(chain, traits.T[:3]))[numbered]
+    around = (hashes[at : at + len(tokens)] for at in range(_CONTEXT + LONGEST_ENTITY + 1))
+    distinct, which = np.unique(reduce(chain, around), return_inverse=True)
+    places = np.empty(len(distinct), np.intp)
+    places[which] = np.arange(len(tokens))
+    windows = sliding_window_view(numbered, 1 + LONGEST_ENTITY + 2 * _CONTEXT)
+    batches = np.split(places, range(_BATCH_SITUATIONS, len(places), _BATCH_SITUATIONS))
+    return (_segments(traits[windows[batch]], 1) for batch in batches), places, which
+
+
+def length_buckets() -> np.ndarray:
+    """In each row, the buckets of `LENGTH_FEATURE` for segments that differ only in length."""
+    holds = np.arange(2 * _STREET, dtype=np.uint64)[:, None]
+    return _bucket(LENGTH_FEATURE, (holds, np.arange(_LONGEST_LENGTH + 1, dtype=np.uint64)))
+
+
+def _stand_in(token: str) -> str:
+    """A token with the same traits but for its length; ordinary words share two."""
+    if token.isalpha() and token.lower() not in _ROLE_OF:
+        if token[0].islower():
+            return "x"
+        if token[0].isupper() and token[1:].islower():
+            return "X"
+    return token
+
+
+def _bucket(feature: int, parts: Sequence[np.ndarray]) -> np.ndarray:
+    return mix(reduce(chain, parts, np.uint64([feature + 1]))) >> 64 - BUCKET_BITS
+
+
+def _segments(traits: np.ndarray, size: int) -> Candidates:
     windows = sliding_window_view(np.moveaxis(traits, 2, 0), LONGEST_ENTITY, axis=2)
 
     def shifted(by: int) -> np.ndarray:
@@ -119,7 +167,7 @@ def candidates(sequences: Sequence[Sequence[str]]) -> Candidates:
         (pattern,),
         (holds, tokens),
         (holds, np.minimum(digits.cumsum(axis=2), 25)),
-        (holds, np.minimum(lengths.cumsum(axis=2) // 4, 8)),
+        (holds, np.minimum(lengths.cumsum(axis=2) // 4, _LONGEST_LENGTH)),
         (first,),
         (last,),
         (first, last, holds),
@@ -132,5 +180,5 @@ def candidates(sequences: Sequence[Sequence[str]]) -> Candidates:
     ]
     buckets = np.empty((len(features), *last.shape), np.uint16)
     for number, parts in enumerate(features):
-        buckets[number] = mix(reduce(chain, parts, np.uint64([number + 1]))) >> 64 - BUCKET_BITS
+        buckets[number] = _bucket(number, parts)
     return Candidates(buckets, allowed=holds & _BARRIER == 0)

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dawnpost.llm.pii import default_model, find_pii, mask
+from dawnpost.llm.pii import PiiModel, default_model, find_pii, mask
 from dawnpost.llm.pii_examples import made_up_examples
+from dawnpost.llm.pii_features import TOKEN
 from dawnpost.llm.pii_patterns import Span, pattern_spans
 from dawnpost.llm.span_crf import Candidates, Segment, SemiMarkovCRF
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows
@@ -69,6 +70,39 @@ def test_held_out_spans_are_found_exactly():
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
+@pytest.fixture(scope="module")
+def bare_names():
+    examples = []
+    for n in range(600):
+        lead, name = f"{prose(n % 5, n)} ", prose(2, -n).title()
+        span = Span("name", len(lead), len(lead + name))
+        examples.append((f"{lead}{name} {prose(n % 4, n + 0.5)}", [span]))
+    return PiiModel.fit(examples, ["name"])
+
+
+def test_an_own_model_finds_names_far_from_any_digit_or_announcing_word(spark, bare_names):
+    around = ["{} wrote to {}", f"dot {prose(200, 1)} {{}} wrote to {{}} {prose(200, 2)}"]
+    rows = [(n, text.format("Mara Quill", "Ann Lee")) for n, text in enumerate(around)]
+    expected = [(n, text.format("[NAME]", "[NAME]")) for n, text in enumerate(around)]
+    assert_adds(find_pii(as_documents(spark, rows), bare_names), ["masked_text"], expected)
+
+
+def test_the_spans_are_those_of_decoding_every_chunk(bare_names, monkeypatch):
+    texts = [text for text, _ in made_up_examples(400, seed=7)]
+    texts += ["", " ".join(f"{prose(n % 150, n)} {text}" for n, text in enumerate(texts))]
+    usual, random = default_model(), np.random.default_rng(0)
+    parameters = usual.field.weights, usual.field.transitions
+    shaken = SemiMarkovCRF(*(own + random.normal(0, 0.7, own.shape) for own in parameters))
+    models = [usual, bare_names, PiiModel(usual.kinds, shaken)]
+    found = [model.find(texts) for model in models]
+
+    def everywhere(_, texts):
+        return [np.ones(len(TOKEN.findall(text)), bool) for text in texts]
+
+    monkeypatch.setattr(PiiModel, "_possible_starts", everywhere)
+    assert found == [model.find(texts) for model in models]
+
+
 def test_overlapping_spans_are_masked_once():
     assert mask("a +123 b", [Span("card", 3, 6), Span("phone", 2, 5)]) == "a [PHONE] b"
 
