@@ -1,4 +1,4 @@
-"""The texts that a licence scan knows: short licences in full, and the usual notices."""
+"""The texts that a licence scan knows: licences in full, and the usual notices."""
 
 import json
 from collections.abc import Iterator
@@ -40,6 +40,8 @@ _LEAD_INS = (
     "License:",
     "SPDX-License-Identifier:",
 )
+# What follows a licence's terms is advice on applying it, which copies often leave out.
+_AFTER_TERMS = ("END OF TERMS AND CONDITIONS", "ADDENDUM: How to use this License")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -58,9 +60,19 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _full_texts() -> Iterator[tuple[str, str]]:
-    """Each text with and without its title, and the reservation that often follows the holder."""
+    """Each text with and without its optional parts.
+
+    Those are a long licence's appendix, or a short one's title and the reservation that often
+    follows the holder.
+    """
     for file in resources.files(__package__).joinpath("license_texts").iterdir():
         license, body = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        if license not in _UNVERSIONED:
+            for terms, mark, _ in map(body.partition, _AFTER_TERMS):
+                if mark:
+                    yield from ((license, terms), (license, terms + mark))
+            yield license, body
+            continue
         name = _UNVERSIONED[license]
         titles = ("", name, f"The {name}", f"The {name} ({license})")
         for title, reservation in product(titles, ("", "All rights reserved.")):

@@ -46,6 +46,20 @@ def test_only_insignificant_differences_are_ignored(spark):
     assert "Python" not in plan_of(result)
 
 
+def test_long_licences_are_known_in_full(spark):
+    names = ["Apache-2.0", "MPL-1.1", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+    names += ["GFDL-1.3", "CC0-1.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"]
+    cases = {}
+    for name, text in zip(names, map(full_text, names)):
+        cases[text] = name
+        cases[textwrap.indent(text.upper(), "# ").replace("\n", "\r\n")] = name
+        cases[re.split("END OF TERMS AND CONDITIONS|ADDENDUM:", text)[0]] = name
+        # The added term is made up for the test.
+        cases[f"{text}\nNo use on Sundays."] = None
+    result = scan_licenses(as_documents(spark, list(enumerate(cases))))
+    assert_adds(result, ["text_license"], enumerate(cases.values()))
+
+
 def test_an_own_list_too_long_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 1)
     for name, text in {"B": "Do as you like.", "A": "DO AS YOU LIKE", "Void": "!"}.items():
