@@ -1,4 +1,4 @@
-"""Finding passages of a benchmark in documents, with one Aho-Corasick automaton.
+"""Finding passages of a benchmark in documents, with Aho-Corasick automata.
 
 Both sides are normalised alike: A-Z become lower case, and every run of ASCII characters other than
 letters and digits becomes one blank. Each pattern starts and ends with a blank, so only whole words
@@ -8,7 +8,7 @@ match.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost.llm.arrays import Texts, merge_spans
-from dawnpost.llm.frames import attach, stage, text_function, whole_text
+from dawnpost.llm.frames import attach, stage, text_function, unused_name, whole_text
+from dawnpost.skew import lookup
 
 _PASSAGES = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _SCHEMA = f"n_words long, n_hit long, item_ids array<string>, passages {_PASSAGES}"
@@ -40,8 +41,8 @@ def find_contamination(
     `passages` are the maximal runs of hit words, with code point offsets into the original text.
 
     Texts of any length are scanned once, without a shuffle. A benchmark that may need more than
-    `automaton_states` states, at about 50 bytes each, is dealt into parts of that size, which are
-    scanned in turn with the same result.
+    `automaton_states` states, at about 50 bytes each, is dealt into parts of that size, with the
+    same result. Then `docs` is read once for each part, and only the hits are staged and joined.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed. Repeated items count once and repeated documents stay. An empty benchmark hits nothing.
@@ -52,12 +53,24 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 1
     parts = math.ceil(size * window / automaton_states)
 
-    nothing = {"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
-    found = docs.withColumns(nothing)
-    for part in range(parts):
+    def scan(rows: DataFrame, part: int) -> DataFrame:
         dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found = attach(stage(found) if part else found, _scan_column(dealt, window))
-    return found
+        return attach(rows, _scan_column(dealt, window))
+
+    nothing = {"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
+    docs = docs.withColumns(nothing)
+    if parts == 1:
+        return scan(docs, 0)
+
+    key, earlier = unused_name(docs, "_key"), unused_name(docs, "_earlier")
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias(key)
+    hits = (scan(docs, part).where(F.col("n_hit") > 0) for part in range(1, parts))
+    staged = reduce(DataFrame.union, (stage(own.select(digest, *nothing)) for own in hits))
+    merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in nothing))
+    by_text = staged.groupBy(key).agg(merged.alias(earlier))
+    joined = lookup(docs.withColumn(key, digest), stage(by_text), [key], "left")
+    so_far = {name: F.coalesce(F.col(earlier)[name], empty) for name, empty in nothing.items()}
+    return scan(joined.withColumns(so_far).drop(key, earlier), 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

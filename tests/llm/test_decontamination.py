@@ -1,6 +1,7 @@
 import pytest
 
 from dawnpost.llm.decontamination import drop_contaminated, find_contamination
+from dawnpost.llm.frames import stage
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_comparing_windows
 
@@ -35,6 +36,23 @@ def test_hits_and_their_places_in_the_original(spark, states):
     assert_adds(found, ["n_words", "n_hit", "item_ids", "passages"], expected)
 
 
+def test_a_benchmark_in_parts_stages_only_the_hits(spark, monkeypatch):
+    staged = []
+
+    def recording(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr("dawnpost.llm.decontamination.stage", recording)
+    items = [(n, " ".join(QUESTION[n : n + 10])) for n in range(12)]
+    rows = [(0, " ".join(QUESTION)), *((n, prose(30, n)) for n in range(1, 20))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_contamination(as_documents(spark, rows), benchmark, automaton_states=2500)
+    expected = by_comparing_windows(rows, items)
+    assert_adds(found, ["n_words", "n_hit", "item_ids", "passages"], expected)
+    assert staged and all("text" not in own.columns and own.count() <= 1 for own in staged)
+
+
 def test_questions_and_answers_are_searched_apart(spark):
     benchmark = spark.createDataFrame([("q", "who came", "the cat")], ["item_id", "ask", "answer"])
     docs = as_documents(spark, [(1, "see the cat"), (2, "came the")])
