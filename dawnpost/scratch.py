@@ -8,10 +8,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,7 +55,14 @@ def stage(
     path = new_folder(spark, "staged")
     rows.write.parquet(path, partitionBy=list(partition_by))
     _staged_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[staged] = path
+    return staged
+
+
+def release(staged: DataFrame) -> None:
+    """Remove the folder that `stage` made for this very frame, which nothing may read any more."""
+    _remove(staged.sparkSession, _folder_of.pop(staged))
 
 
 @contextmanager
@@ -68,5 +77,10 @@ def scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _staged_in_scope.reset(token)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for folder in made:
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, staged_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(staged_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
