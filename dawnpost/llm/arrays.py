@@ -63,18 +63,27 @@ class Texts:
         points = np.frombuffer(self.data.tobytes().decode().encode("utf-32-le"), np.uint32)
         return points, np.flatnonzero(self.data & 0xC0 != 0x80)
 
-    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for each run between ASCII white space, and the byte at which it begins."""
-        inside = (self.data != 32) & (self.data - 9 > 4)
+    def runs(self, inside: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The maximal runs of marked bytes within each text, and the byte at which each begins."""
         begins = np.ones(len(inside) + 1, bool)
         begins[1:] = ~inside
         begins[self.offsets] = True
         begins = begins[:-1] & inside
         letters = self.data[inside]
-        words = Texts(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
+        offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
+        return type(self)(letters, offsets), np.flatnonzero(begins)
+
+    def translated(self, table: bytes) -> Self:
+        """The same texts with every byte replaced as by `bytes.translate`."""
+        data = np.frombuffer(self.data.tobytes().translate(table), np.uint8)
+        return type(self)(data, self.offsets)
+
+    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each run between ASCII white space, and the byte at which it begins."""
+        words, starts = self.runs((self.data != 32) & (self.data - 9 > 4))
         distinct, which = words.distinct()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[which], np.flatnonzero(begins)
+        return hashes[which], starts
 
     def distinct(self) -> tuple[list[bytes], np.ndarray]:
         """The different texts, and for each text its place among them."""

@@ -1,13 +1,16 @@
 """The corpus operators applied to whole tables, with the settings used in production.
 
 Each query reads `documents`, and where needed `labels` or `benchmark`, from a folder of Parquet
-tables. It reports on every document, giving digests in the place of long outputs.
+tables. It reports on the whole corpus, giving digests in the place of long outputs.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost.llm import pii_patterns
+from dawnpost.llm.collocations import best_collocations, find_collocations
 from dawnpost.llm.decontamination import find_contamination
 from dawnpost.llm.language import fit_languages, identify_languages
 from dawnpost.llm.licenses import scan_licenses
@@ -17,12 +20,16 @@ from dawnpost.llm.pieces import cut_into_pieces
 from dawnpost.llm.pii import find_pii
 from dawnpost.llm.quality import fit_quality, score_quality
 from dawnpost.llm.repeats import remove_repeats
+from dawnpost.llm.sharding import assign_shards
 from dawnpost.llm.token_counts import count_tokens
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 MIN_QUALITY = 0.3
 
+# What `phrase_collocations` returns, in DuckDB's dialect and with no regard for scale.
+PHRASE_COLLOCATIONS_SQL = (resources.files(__package__) / "phrase_collocations.sql").read_text()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -127,3 +134,25 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.size("licenses").cast("long").alias("n_licenses"),
         F.array_join("licenses", ",").alias("licenses"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that keep together best."""
+    docs = read_table(spark, folder, "documents")
+    found = find_collocations(docs, max_words=3, min_count=10, nested_percent=50)
+    return best_collocations(found, 2000)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in eight shards, under the law that their rows are as many.
+
+    As a row's shard also depends on the other rows, no `grown_shard` follows from its key.
+    """
+    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    measured = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return assign_shards(measured, n_shards=8).withColumn("grown_shard", F.lit(None).cast("int"))

@@ -4,6 +4,7 @@ import bisect
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from os.path import commonprefix
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
@@ -98,3 +99,51 @@ def by_comparing_windows(rows, benchmark):
         runs = [list(run) for inside, run in groupby(range(len(own)), hit.__contains__) if inside]
         passages = [(run[0], len(run), spans[run[0]][0], spans[run[-1]][1]) for run in runs]
         yield doc_id, len(own), len(hit), sorted(map(str, items - {None})), passages
+
+
+def by_counting_phrases(rows, max_words, min_count, nested_percent=50):
+    """Rows of language, phrase, a, l, r, n and score for rows of language and text."""
+    counts, totals = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
+            own = tuple(re.findall("[^ \t]+", piece))
+            totals[lang] += len(own)
+            for size in range(1, max_words + 1):
+                counts.update((lang, own[at : at + size]) for at in range(len(own) - size + 1))
+
+    candidates = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    nested = {
+        (lang, phrase[start:end])
+        for (lang, phrase), a in candidates.items()
+        for start, end in combinations(range(len(phrase) + 1), 2)
+        if end - start < len(phrase) and 100 * a >= nested_percent * counts[lang, phrase[start:end]]
+    }
+    for lang, phrase in candidates.keys() - nested:
+        a, cuts = counts[lang, phrase], []
+        for k in range(1, len(phrase)):
+            left, right = counts[lang, phrase[:k]], counts[lang, phrase[k:]]
+            cuts.append((10**6 * a * a // (left * right), k, left, right))
+        score, _, left, right = min(cuts)
+        yield lang, " ".join(phrase), a, left, right, totals[lang], score
+
+
+def by_comparing_spellings(counts, dominance):
+    """Rows of word, form, root, n, n_near and form_n for words with their counts."""
+
+    def are_near(first, second):
+        short, long = sorted([first, second], key=len)
+        at = len(commonprefix([short, long]))
+        return first != second and long[at + 1 :] == short[at + (len(short) == len(long)) :]
+
+    near = {word: [other for other in counts if are_near(word, other)] for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=word)
+        if counts[best] >= dominance * counts[word]:
+            forms[word] = best
+    for word, n in counts.items():
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        yield word, form, root, n, len(near[word]), counts.get(form)

@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from tests.llm.plain import (
     by_plain_patterns,
     checked_sequences,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_matches, assert_same_rows
 
 
 def read(folder, table, *columns):
@@ -100,3 +101,18 @@ def test_document_licenses(spark, sample_dir, rows):
     found = queries.document_licenses(spark, sample_dir).where("n_licenses > 0").collect()
     stating = [doc_id for doc_id, text in rows if "icense" in text or "rights reserved" in text]
     assert sorted(row.doc_id for row in found) == sorted(stating)
+
+
+def test_phrase_collocations(spark, sample_dir):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+    expected = connection.sql(queries.PHRASE_COLLOCATIONS_SQL)
+    assert_matches(queries.phrase_collocations(spark, sample_dir), expected)
+
+
+def test_document_shards(spark, sample_dir, rows):
+    found = queries.document_shards(spark, sample_dir).collect()
+    measured = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for n, text in rows]
+    assert_same_rows([row[:4] for row in found], measured)
+    places = [(n % 8, n // 8, None) for n in range(len(rows))]
+    assert_same_rows([row[4:] for row in found], places)
