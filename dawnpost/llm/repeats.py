@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dawnpost.llm.arrays import Texts, chain, changes, offsets_of, sliding, spread, sum_runs
@@ -48,7 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 480_00
 
     Null counts as empty, and a text shorter than `window` stays whole. Repeated rows stay and are
     repeats of each other; `doc_id` may be null or shared. Very long texts spread over many shards.
-    An empty table stays empty. `shard_bytes` sets the memory of a task, and never the result.
+    An empty table stays empty. Columns with the added names are replaced, and all others pass
+    through. `shard_bytes` sets the memory of a task, and never the result.
     """
     cut = text_function(docs.sparkSession, _SCHEMA, _cut_out)
     content = F.col("text").cast("string").cast("binary")
@@ -80,11 +81,24 @@ def _repeated_spans(
     searched = sharded.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window), "digest binary, start long, end long"
     )
-    return lookup(passages, stage(found.union(searched)), ["digest"]).select(
+    return lookup(passages, stage(_maximal_runs(found.union(searched))), ["digest"]).select(
         "key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     )
 
 
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Join each passage's spans where they overlap, so that its copies get only a few rows each."""
+    in_order = Window.partitionBy("digest").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("digest", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _shared_passages(texts: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """The passages whose anchor occurs more than once, with their place, bytes and digest."""
     key_type = texts.schema["key"].dataType.simpleString()

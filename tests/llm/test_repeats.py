@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from dawnpost.llm import repeats
 from dawnpost.llm.repeats import remove_repeats
 from dawnpost.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows
+from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_counting_windows
 
 COLUMNS = ["n_bytes", "n_removed", "removed", "remainder"]
@@ -68,5 +68,23 @@ def test_a_crowded_anchor_is_split_without_losing_a_repeat(spark, monkeypatch):
     assert len(levels) > 2
 
 
+def test_joined_rows_grow_in_proportion_to_exact_and_near_copies(spark, monkeypatch):
+    joined, repeated_spans = {}, repeats._repeated_spans
+
+    def noting_rows(*arguments):
+        spans = repeated_spans(*arguments)
+        joined[len(rows)] = spans.count()
+        return spans
+
+    monkeypatch.setattr(repeats, "_repeated_spans", noting_rows)
+    original = words(80, "copied")
+    for copies in (100, 400):
+        edited = ([*original[: n % 80], str(n), *original[n % 80 + 1 :]] for n in range(copies))
+        rows = list(enumerate(map(" ".join, [*[original] * copies, *edited])))
+        result = remove_repeats(as_documents(spark, rows), shard_bytes=10_000)
+        assert_adds(result, COLUMNS, by_counting_windows(rows, 200))
+    assert joined[800] < 4.4 * joined[200]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(as_documents(spark, [])).collect() == []
