@@ -10,8 +10,9 @@ from dawnpost import scratch
 from dawnpost.operators.days import Days, located_users
 from dawnpost.operators.digests import Rules, journals
 from dawnpost.operators.history import late_days
-from dawnpost.sources.outputs import KeyedTable
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.tables import Tables
+from dawnpost.sources.upserts import upsert
 
 JOURNAL_KEY = ["user_id", "report_date"]
 _LINE_COUNTS = {
@@ -21,9 +22,9 @@ _LINE_COUNTS = {
 }
 
 
-def open_archive(spark: SparkSession, archive_folder: str) -> KeyedTable:
+def open_archive(spark: SparkSession, archive_folder: str) -> OutputTable:
     """The table of journals, kept by `report_date`."""
-    return KeyedTable(spark, archive_folder, JOURNAL_KEY, ["report_date"])
+    return OutputTable(spark, archive_folder, ["report_date"])
 
 
 def _archive_rows(tables: Tables, days: Days, rules: Rules) -> DataFrame:
@@ -44,7 +45,7 @@ def backfill(
 ) -> DataFrame:
     """Archive everybody's journal for each day from `first` to `last`, and return those journals.
 
-    The days of one step are built in a single pass over the tables and committed together with
+    The days of one step are built in a single pass over the tables and written together with
     the note that they are done, so a restart goes on with the first unfinished step.
     """
     if last < first:
@@ -60,7 +61,8 @@ def backfill(
         finished.update(map(str, step))
         with scratch.scope(spark):
             days = Days.between(located, step[0], step[-1]).staged()
-            archive.upsert(_archive_rows(tables, days, rules), finished_days=sorted(finished))
+            built = archive.by_partition(_archive_rows(tables, days, rules))
+            archive.replace(built, [(day,) for day in step], finished_days=sorted(finished))
     return archive.read([(day,) for day in wanted])
 
 
@@ -73,8 +75,8 @@ def reissue(
 ) -> DataFrame:
     """Rebuild the journals of days that got records after they had ended.
 
-    It looks at the whole history, or at the days from `first` on, and writes only journals that
-    differ from the archived ones. Returns each day with what came late and its journal's figures.
+    It looks at the whole history, or at the days from `first` on, and rewrites only the dates on
+    which a journal has changed. Returns each day with what came late and its journal's figures.
     """
     tables = Tables(spark, input_folder)
     located = located_users(tables)
@@ -85,14 +87,14 @@ def reissue(
 
     rebuilt = _archive_rows(tables, Days.listed(located, stale), rules)
     if not archive.exists():
-        archive.upsert(rebuilt)
+        upsert(archive, rebuilt, JOURNAL_KEY)
     else:
         rebuilt = scratch.stage(rebuilt)
         outdated = scratch.stage(
             _fingerprints(rebuilt).subtract(_fingerprints(archive.read(stale_dates)))
         )
         if not outdated.isEmpty():
-            archive.upsert(rebuilt.join(outdated, JOURNAL_KEY, "left_semi"))
+            upsert(archive, rebuilt.join(outdated, JOURNAL_KEY, "left_semi"), JOURNAL_KEY)
 
     figures = archive.read(stale_dates).select(*JOURNAL_KEY, *_LINE_COUNTS, "shown_seconds")
     return stale.withColumnRenamed("local_date", "report_date").join(figures, JOURNAL_KEY)

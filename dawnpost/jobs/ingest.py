@@ -140,7 +140,7 @@ def load_feed(spark: SparkSession, feed: str, input_folder: str, table_folder: s
     if feed not in SCANS:
         raise ValueError(f"no feed {feed!r}; there are {', '.join(SCANS)}")
     table = OutputTable(spark, table_folder, _PARTITIONS.get(feed, ()))
-    table.replace(SCANS[feed](Tables(spark, input_folder).feed_snapshots))
+    table.replace(table.by_partition(SCANS[feed](Tables(spark, input_folder).feed_snapshots)))
     return table.read()
 
 

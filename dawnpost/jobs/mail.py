@@ -32,8 +32,8 @@ def compose(messages: DataFrame, as_of: datetime) -> DataFrame:
 def export(spark: SparkSession, as_of: datetime, outbox_folder: str, mail_folder: str) -> DataFrame:
     """Turn a run's messages into mail, and return each with its `status`, ready or held.
 
-    Ready mail is appended as JSON lines to the table `handover`, and the relay picks up the folders
-    that each commit file lists as `added`. What is there already is never added again. Messages
+    Ready mail is appended as JSON lines to the table `handover`, and the relay picks up the folder
+    that each marker names as its `write`. What is there already is never added again. Messages
     without a usable address are listed in the table `held`, and go out with a later export once
     the run has been repeated with a corrected one.
     """

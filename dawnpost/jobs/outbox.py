@@ -230,5 +230,5 @@ def schedule_agendas(
         {"send_date": F.lit(day), "send_at": F.concat(compact, F.lit("Z"))}
     )
     schedule = OutputTable(spark, schedule_folder, ["send_date", "send_at"])
-    schedule.replace(messages.hint("rebalance", "send_at"), [(day,)])
+    schedule.replace(schedule.by_partition(messages), [(day,)])
     return schedule.read([(day,)])

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from dawnpost import scratch
 from dawnpost.functions.columns import pooled
 from dawnpost.jobs.ingest import SCANS
-from dawnpost.jobs.sync import starting_point, upsert_events
+from dawnpost.jobs.sync import event_history, starting_point, upsert_events
 from dawnpost.operators.changes import list_changes, task_changes
 from dawnpost.operators.completions import COMPLETION_KEY
-from dawnpost.operators.events import EVENT_KEY
 from dawnpost.session import side_by_side
 from dawnpost.sources import feeds
-from dawnpost.sources.outputs import KeyedTable, OutputTable
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.snapshots import answered_users
 from dawnpost.sources.tables import Tables
 
@@ -48,7 +47,7 @@ def sync_stored_tables(spark: SparkSession, input_folder: str, store_folder: str
     The account has, per table and owner (a user, or an area for forecasts), the records written and
     those that this run inserted, updated and deleted. It is kept in the store as `last_sync`, and
     the unusable responses as `set_aside`. If the store is the input folder, all other jobs read
-    the copies. Each table is committed alone, so after a stop the next run changes only the rest.
+    the copies. Each table is replaced alone, so after a stop the next run changes only the rest.
     """
     tables = Tables(spark, input_folder)
     account = OutputTable(spark, f"{store_folder}/last_sync")
@@ -83,9 +82,8 @@ def _replace_lists(tables: Tables, store_folder: str, name: str, snapshots: Data
 
 
 def _upsert_events(tables: Tables, store_folder: str, snapshots: DataFrame) -> DataFrame:
-    copy = KeyedTable(tables.spark, f"{store_folder}/calendar_events", EVENT_KEY)
-    stored = starting_point(copy, tables.calendar_events)
-    changes = upsert_events(copy, stored, feeds.scan_calendar_events(snapshots))
+    copy = event_history(tables.spark, f"{store_folder}/calendar_events")
+    changes = upsert_events(copy, tables.calendar_events, feeds.scan_calendar_events(snapshots))
     return _outcomes("calendar_events", "user_id", changes, copy.read())
 
 

@@ -16,9 +16,10 @@ from dawnpost.operators.completions import COMPLETION_KEY
 from dawnpost.operators.events import EVENT_KEY
 from dawnpost.operators.projects import project_history
 from dawnpost.sources import feeds
-from dawnpost.sources.outputs import KeyedTable, OutputTable
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.snapshots import AGE, answered_users, usable
 from dawnpost.sources.tables import Tables
+from dawnpost.sources.upserts import TableByOwner
 
 
 def current_projects(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def current_labels(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
     return refreshed_lists(stored, feeds.scan_task_labels(snapshots), answered)
 
 
-def starting_point(copy: OutputTable | KeyedTable, stored: DataFrame) -> DataFrame:
+def starting_point(copy: OutputTable, stored: DataFrame) -> DataFrame:
     """The rows that a job continues from: its copy, or the stored table on the first run."""
     return copy.read().select(*stored.columns) if copy.exists() else stored
 
@@ -61,12 +62,17 @@ def refresh_task_labels(spark: SparkSession, input_folder: str, copy_folder: str
     return _refresh(current_labels, tables.task_labels, tables.feed_snapshots, copy_folder)
 
 
-def upsert_events(copy: KeyedTable, stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Upsert events into the copy that continues from `stored`, and return them with outcomes.
+def event_history(spark: SparkSession, copy_folder: str) -> TableByOwner:
+    """The copy of the events, kept in buckets of users."""
+    return TableByOwner(spark, copy_folder, EVENT_KEY, "user_id")
 
-    The history only grows, so once the copy exists nothing but the changes is written.
+
+def upsert_events(copy: TableByOwner, stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Upsert events into the copy that starts from `stored`, and return them with their outcomes.
+
+    Once the copy exists, only the buckets in which an event has changed are written anew.
     """
-    changes = scratch.stage(event_changes(stored, fetched))
+    changes = scratch.stage(event_changes(starting_point(copy, stored), fetched))
     if copy.exists():
         news = changes.where(F.col("outcome") != "unchanged")
     else:
@@ -78,10 +84,10 @@ def upsert_events(copy: KeyedTable, stored: DataFrame, fetched: DataFrame) -> Da
 def upsert_calendar_events(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:
     """Upsert the fetched events into the history, and return every event with its outcome."""
     tables = Tables(spark, input_folder)
-    copy = KeyedTable(spark, copy_folder, EVENT_KEY)
-    stored = starting_point(copy, tables.calendar_events)
-    changes = upsert_events(copy, stored, feeds.scan_calendar_events(tables.feed_snapshots))
-    return changes.unionByName(kept_events(stored, changes))
+    copy = event_history(spark, copy_folder)
+    before = starting_point(copy, tables.calendar_events)
+    changes = upsert_events(copy, before, feeds.scan_calendar_events(tables.feed_snapshots))
+    return changes.unionByName(kept_events(before, changes))
 
 
 def sync_open_tasks(spark: SparkSession, input_folder: str, copy_folder: str) -> DataFrame:

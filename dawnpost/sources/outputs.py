@@ -1,27 +1,24 @@
-"""Output tables that a stopped or repeated job cannot damage.
+"""Output folders that a stopped or repeated job cannot damage.
 
-Spark's overwrite mode deletes the old files before the new ones are in place. Here every write
-goes to a new folder, and only counts once a small commit file lists it:
+Spark's overwrite mode deletes the old files before the new ones are in place. Here every write goes
+to a new folder, and counts once a small marker, which appears whole or not at all, names it:
 
     messages/write=00000001-9f2c41d7/run_id=20240310T123000Z/kind=agenda/part-….parquet
-    messages/_commits/00000001.json
+    messages/_markers/00000001.json
 
-A reader therefore sees the table as it was before a write or after it, never a mix. Nothing is
-ever deleted; `unused_folders` tells a retention job what may go. Jobs may replace different
-partitions at the same time; of any other overlapping writes only the first counts.
+The last marker lists the folders that are the table, and reading it is a plain scan of those. So a
+reader sees the table as it was before a write or after it, never a mix. Nothing is ever deleted;
+`unused_folders` tells a retention job what may go.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dawnpost.skew import lookup
 from dawnpost.sources.folders import Folder
 
 # Values of the partition columns, or of the first few of them.
@@ -29,26 +26,27 @@ Partition = tuple
 
 
 class ConcurrentWrite(RuntimeError):
-    """The rows that a write was based on changed while it ran, so it was not committed."""
+    """The rows that a write was based on changed while it ran, so it does not count."""
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    layout: dict = field(default_factory=dict)
-    schema: dict | None = None
+class _Marker:
+    number: int = 0
+    write: str | None = None
     folders: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    file_format: str = "parquet"
+    schema: dict | None = None
     progress: dict = field(default_factory=dict)
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
+def _marker_file(number: int) -> str:
+    return f"_markers/{number:08d}.json"
 
 
-def _last_commit(folder: Folder) -> _Commit:
-    latest = folder.read_last("_commits/[0-9]*.json")
-    return _Commit(**json.loads(latest)) if latest else _Commit()
+def _last_marker(folder: Folder) -> _Marker:
+    latest = folder.read_last("_markers/[0-9]*.json")
+    return _Marker(**json.loads(latest)) if latest else _Marker()
 
 
 def _partition_of(folder: str) -> Partition:
@@ -63,126 +61,94 @@ def _within(folders: list[str], partitions: Iterable[Partition] | None) -> list[
     return [f for f in folders if any(_partition_of(f)[:depth] in wanted for depth in depths)]
 
 
-class CommittedTable:
-    """The folders and commits of an output table.
+class OutputTable:
+    """A table that is appended to, or replaced whole or by partition.
 
-    Partition values must be dates or plain names. A write can record `progress`, such as the
-    number of a micro-batch, which is committed together with its rows.
+    Partition values must be dates, numbers or plain names. A write can record `progress`, such as
+    the number of a micro-batch, in the marker that makes its rows count. Jobs may replace different
+    partitions at the same time; of any other overlapping writes only the first counts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], **layout):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self._layout = {"partition_by": self.partition_by, **layout}
-        self._format = layout.get("file_format", "parquet")
+        self._format = file_format
         self._folder = Folder(spark, path)
-        self._seen: _Commit | None = None
+        self._seen: _Marker | None = None
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return self._marker().number > 0
 
     def progress(self) -> dict:
         """What the writes so far have recorded, later values replacing earlier ones."""
-        return self._head().progress
+        return self._marker().progress
 
     def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
         """The folders that hold the table's rows, oldest first."""
-        return _within(self._head().folders, partitions)
+        return _within(self._marker().folders, partitions)
 
     def partitions(self) -> list[Partition]:
         """The partitions that have folders, their values as text."""
-        return sorted(self._layers())
+        return sorted(set(map(_partition_of, self.folders())))
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition] | None:
+        """The partitions that rows fall into; None, which stands for all, if the table has none."""
+        # One small row per partition, however many rows there are.
+        return rows.select(*self.partition_by).distinct().collect() if self.partition_by else None
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never committed, or that a running job is writing."""
+        """Folders that were replaced or never marked, or that a running job is writing."""
         return sorted(set(self._written("write=*")) - set(self.folders()))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        return self._scan(self.folders(partitions)).drop("write")
-
-    def compact(self, max_layers: int) -> None:
-        """Rewrite each partition that is spread over more than `max_layers` writes."""
-        deep = [part for part, layers in self._layers().items() if len(layers) > max_layers]
-        if deep:
-            self._write(self.read(deep).hint("rebalance", *self.partition_by), deep, {})
-
-    def _head(self) -> _Commit:
-        """The latest commit. They are listed once; after that only the next one is asked for."""
-        seen = self._seen or _last_commit(self._folder)
-        while newer := self._folder.read(_commit_file(seen.version + 1)):
-            seen = _Commit(**json.loads(newer))
-        self._seen = seen
-        return seen
+        return self._scan(self.folders(partitions))
 
-    def _layers(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
-        layers = defaultdict(list)
-        for folder in self.folders(partitions):
-            layers[_partition_of(folder)].append(folder)
-        return layers
-
-    def _written(self, write: str) -> list[str]:
-        return self._folder.matching("/".join([write, *(f"{c}=*" for c in self.partition_by)]))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows in some of the table's folders. Their column `write` sorts by age."""
-        declared = self._head().schema
-        if declared is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(declared).add("write", "string")
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+    def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
+        """The rows of the latest write, and the partitions they fell into."""
+        marker = self._marker()
+        folders = [folder for folder in marker.folders if folder.startswith(marker.write)]
+        return self._scan(folders), list(map(_partition_of, folders))
 
-    def _write(
-        self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
+    def replace(
+        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, **progress
     ) -> None:
-        start = self._head()
-        if _within(start.folders, replacing) != start.folders:
-            if start.layout != self._layout:
-                raise ValueError(f"{self.path} holds a table laid out as {start.layout}")
+        """Put `rows` in the place of the given partitions, or of the whole table."""
+        start = self._marker()
+        if _within(start.folders, partitions) != start.folders:
+            if (start.partition_by, start.file_format) != (self.partition_by, self._format):
+                raise ValueError(f"{self.path} holds a table laid out by {start.partition_by}")
             rows = rows.select(*StructType.fromJson(start.schema).names)
-        if self.partition_by and not replacing:
-            # Keeps every task from opening a small file in every partition.
-            rows = rows.hint("rebalance", *self.partition_by)
 
-        write = f"write={start.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write = f"write={start.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.format(self._format).partitionBy(self.partition_by).save(f"{self.path}/{write}")
         written = self._written(write)
 
-        head = self._head()
-        relied_on = replacing or None
-        if _within(head.folders, relied_on) != _within(start.folders, relied_on):
+        last, relied_on = self._marker(), partitions or None
+        if _within(last.folders, relied_on) != _within(start.folders, relied_on):
             raise ConcurrentWrite(f"another job has changed {self.path}; run this one again")
-        replaced = set(_within(head.folders, replacing))
-        commit = _Commit(
-            version=head.version + 1,
-            layout=self._layout,
+        replaced = set(_within(last.folders, partitions))
+        marker = _Marker(
+            number=last.number + 1,
+            write=write,
+            folders=[folder for folder in last.folders if folder not in replaced] + written,
+            partition_by=self.partition_by,
+            file_format=self._format,
             schema=rows.schema.jsonValue(),
-            folders=[folder for folder in head.folders if folder not in replaced] + written,
-            added=written,
-            progress=head.progress | progress,
+            progress=last.progress | progress,
         )
-        self._folder.create(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
+        self._folder.create(_marker_file(marker.number), json.dumps(asdict(marker), indent=1))
 
-
-class OutputTable(CommittedTable):
-    """A table that is appended to, or replaced whole or by partition."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
-        super().__init__(spark, path, partition_by, file_format=file_format)
-
-    def replace(
-        self, rows: DataFrame, partitions: Sequence[Partition] | None = None, **progress
-    ) -> None:
-        """Put `rows` in the place of the given partitions, or of the whole table."""
-        self._write(rows, partitions, progress)
+    def append(self, rows: DataFrame, **progress) -> None:
+        """Add `rows` to those that the table has."""
+        self.replace(self.by_partition(rows), [], **progress)
 
     def append_new(self, rows: DataFrame, key: list[str], **progress) -> None:
         """Append one row for each key that the table lacks.
@@ -191,88 +157,35 @@ class OutputTable(CommittedTable):
         """
         new = rows.dropDuplicates(key)
         if self.exists():
-            touched = None
-            if self.partition_by:
-                # One small row per partition, however many rows there are.
-                touched = rows.select(*self.partition_by).distinct().collect()
-            new = new.join(self.read(touched), key, "left_anti").select(*rows.columns)
-        self._write(new, [], progress)
-
-    def read_last_write(self) -> tuple[DataFrame, list[Partition]]:
-        """The rows that the latest write added, and the partitions they fell into."""
-        folders = self._head().added
-        return self._scan(folders).drop("write"), [_partition_of(f) for f in folders]
-
-
-class KeyedTable(CommittedTable):
-    """A table in which writing a key replaces all earlier rows of that key.
-
-    An upsert only appends its own rows, so it costs the same however large the table is; readers
-    skip what has been superseded. A partition is rewritten once `max_layers` upserts lie on it.
-    Partition columns count as part of the key, and null key values equal each other.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        max_layers: int = 16,
-    ):
-        self.key = list(dict.fromkeys([*key, *partition_by]))
-        self._max_layers = max_layers
-        super().__init__(spark, path, partition_by, key=self.key)
-
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The current rows of every key."""
-        stacks = self._layers(partitions).values()
-        rows = self._scan([folder for stack in stacks for folder in stack])
-        if upper := [folder for stack in stacks for folder in stack[1:]]:
-            rewritten = self._with_key(self._scan(upper))
-            newest = rewritten.groupBy("_key").agg(F.max("write").alias("_newest"))
-            rows = lookup(self._with_key(rows), newest, ["_key"], "left").where(
-                F.col("_newest").isNull() | (F.col("write") == F.col("_newest"))
-            )
-        return rows.where(F.isnull("_removed")).drop("write", "_removed", "_key", "_newest")
-
-    def upsert(self, rows: DataFrame, removing: DataFrame | None = None, **progress) -> None:
-        """Write `rows`. The keys in `removing` lose their rows, unless `rows` brings new ones."""
-        if removing is not None:
-            marks = removing.select(*self.key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._write(rows, [], progress)
-        self.compact(self._max_layers)
-
-    def accumulate(
-        self,
-        partials: DataFrame,
-        merge: Sequence[Column],
-        partitions: Iterable[Partition] | None = None,
-        **progress,
-    ) -> None:
-        """Combine partial aggregates with the stored ones of their keys and upsert the result.
-
-        `partitions` must include all that the partials fall into.
-        """
-        rows = partials.withColumn("_changed", F.lit(True))
-        if self.exists():
-            rows = rows.unionByName(self.read(partitions), allowMissingColumns=True)
-        merged = rows.groupBy(*self.key).agg(*merge, F.max("_changed").alias("_changed"))
-        self.upsert(merged.where("_changed").drop("_changed"), **progress)
+            held = self.read(self.partitions_of(rows))
+            new = new.join(held, key, "left_anti").select(*rows.columns)
+        self.append(new, **progress)
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt so that not every task opens a small file in every partition."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _marker(self) -> _Marker:
+        """The last marker. They are listed once; after that only the next one is asked for."""
+        seen = self._seen or _last_marker(self._folder)
+        while newer := self._folder.read(_marker_file(seen.number + 1)):
+            seen = _Marker(**json.loads(newer))
+        self._seen = seen
+        return seen
 
-    def _write(
-        self, rows: DataFrame, replacing: Sequence[Partition] | None, progress: dict
-    ) -> None:
-        if "_removed" not in rows.columns:
-            rows = rows.withColumn("_removed", F.lit(None).cast("boolean"))
-        super()._write(rows, replacing, progress)
+    def _written(self, write: str) -> list[str]:
+        return self._folder.matching("/".join([write, *(f"{c}=*" for c in self.partition_by)]))
 
-    def _with_key(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.struct(*self.key))
+    def _scan(self, folders: list[str]) -> DataFrame:
+        declared = self._marker().schema
+        if declared is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        schema = StructType.fromJson(declared)
+        reader = self.spark.read.format(self._format).schema(schema).option("basePath", self.path)
+        return reader.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
 
 
-def open_table(spark: SparkSession, path: str) -> OutputTable | KeyedTable:
-    """The output table at `path`, of the kind and layout in which it was written."""
-    layout = _last_commit(Folder(spark, path)).layout
-    return (KeyedTable if "key" in layout else OutputTable)(spark, path, **layout)
+def open_table(spark: SparkSession, path: str) -> OutputTable:
+    """The output table at `path`, in the layout in which it was written."""
+    marker = _last_marker(Folder(spark, path))
+    return OutputTable(spark, path, marker.partition_by, marker.file_format)

@@ -1,27 +1,26 @@
 """What all live tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dawnpost import scratch
 from dawnpost.session import prepare
-from dawnpost.skew import lookup
-from dawnpost.sources.outputs import CommittedTable, KeyedTable, OutputTable, Partition
+from dawnpost.sources.outputs import OutputTable, Partition
 
-# The number of buckets that a new live table gets. An existing one keeps its own.
-BUCKETS_SETTING = "spark.dawnpost.liveBuckets"
-DEFAULT_BUCKETS = 8
+# A date that has been appended to this often is written anew, to keep its files few and large.
+_MAX_APPENDS = 64
 
 
-def awaits(table: CommittedTable, batch_id: int) -> bool:
+def awaits(table: OutputTable, batch_id: int) -> bool:
     """Whether a micro-batch has yet to be applied to a table.
 
-    After a stop Spark repeats the unfinished batch. Each table commits the batch's number with its
+    After a stop Spark repeats the unfinished batch. Each table records the batch's number with its
     rows, so the repeat skips the tables that it had already reached.
     """
     return table.progress().get("batch", -1) < batch_id
@@ -42,7 +41,7 @@ class LiveTable(ABC):
 
     follows: tuple[str, ...]
     output_mode = "append"
-    table: KeyedTable
+    table: OutputTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
@@ -91,44 +90,6 @@ class LiveTable(ABC):
         return scratch.stage(batch, spark=self.spark)
 
 
-class BucketedTable(KeyedTable):
-    """A keyed table kept by a hash `bucket` of each key's `owner`, a user or an area.
-
-    A batch reads and compacts only the buckets of the owners that it concerns.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], owner: Column):
-        super().__init__(spark, path, key, ["bucket"])
-        configured = spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-        self._n_buckets = self.progress().get("buckets", int(configured))
-        self._owner = owner
-
-    def read_owners(self, rows: DataFrame, owner: Column | None = None) -> DataFrame:
-        """The buckets of the owners in `rows`, who may be given by another expression."""
-        owners = rows.select((self._owner if owner is None else owner).alias("owner"))
-        touched = owners.select(self._bucket(F.col("owner"))).distinct().collect()
-        return self.read(touched).drop("bucket")
-
-    def with_current(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """`rows` together with what the table now holds under the keys that occur in `keys`."""
-        if not self.exists():
-            return rows
-        key = F.struct(*self.key[:-1]).alias("_key")
-        held = self.read_owners(keys).select("*", key)
-        current = lookup(held, keys.select(key).distinct(), ["_key"], "left_semi")
-        return rows.unionByName(current.select(*rows.columns))
-
-    def upsert(self, rows: DataFrame, removing: DataFrame | None = None, **progress) -> None:
-        bucket = self._bucket(self._owner)
-        if removing is not None:
-            removing = removing.withColumn("bucket", bucket)
-        rows = rows.withColumn("bucket", bucket)
-        super().upsert(rows, removing, buckets=self._n_buckets, **progress)
-
-    def _bucket(self, owner: Column) -> Column:
-        return F.pmod(F.xxhash64(owner), F.lit(self._n_buckets))
-
-
 class Ledger:
     """Every distinct record seen so far, kept by the UTC date of its `moment`.
 
@@ -144,7 +105,7 @@ class Ledger:
     def admit(self, records: DataFrame, batch_id: int) -> tuple[DataFrame, list[date]]:
         """Record a batch. Returns those of its records that were new, and their UTC dates."""
         if awaits(self.table, batch_id):
-            self.table.compact(max_layers=64)
+            self._rewrite_scattered_dates()
             dated = records.withColumn("utc_date", F.col(self._moment).cast("date"))
             self.table.append_new(dated, self._key, batch=batch_id)
         new, partitions = self.table.read_last_write()
@@ -152,3 +113,8 @@ class Ledger:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         return self.table.read(partitions).drop("utc_date")
+
+    def _rewrite_scattered_dates(self) -> None:
+        appends = Counter(folder.rpartition("=")[2] for folder in self.table.folders())
+        if dates := [(day,) for day, count in appends.items() if count >= _MAX_APPENDS]:
+            self.table.replace(self.table.by_partition(self.table.read(dates)), dates)

@@ -16,8 +16,9 @@ from dawnpost.operators.sessions import LONGEST_PAUSE_SECONDS, extend_sessions,
 from dawnpost.operators.tasks import with_projects
 from dawnpost.session import side_by_side
 from dawnpost.skew import lookup
-from dawnpost.sources.outputs import KeyedTable
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.tables import Tables
+from dawnpost.sources.upserts import accumulate, upsert
 from dawnpost.streaming.live import Ledger, LiveTable, awaits, dates_around
 
 
@@ -30,19 +31,19 @@ class ActivityTotals(LiveTable):
         super().__init__(tables.spark, folder)
         self.located = located_users(tables)
         self.spans = Ledger(self.spark, f"{folder}/spans", SPAN, "ts_utc")
-        key = [*USER_DAY, "activity"]
-        self.table = KeyedTable(self.spark, f"{folder}/totals", key, ["local_date"])
+        self.table = OutputTable(self.spark, f"{folder}/totals", ["local_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return span_rows(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new, dates = self.spans.admit(batch, batch_id)
+        new, _ = self.spans.admit(batch, batch_id)
+        key = [*USER_DAY, "activity"]
         added = with_local_date(new, self.located, "ts_utc").select(
-            *self.table.key, "seconds", F.lit(1).alias("n_spans")
+            *key, "seconds", F.lit(1).alias("n_spans")
         )
         sums = [total_or_null(name).alias(name) for name in ("seconds", "n_spans")]
-        self.table.accumulate(added, sums, dates_around(dates, 1, 1), batch=batch_id)
+        accumulate(self.table, added, key, sums, batch=batch_id)
 
 
 class CompletedTasks(LiveTable):
@@ -55,14 +56,14 @@ class CompletedTasks(LiveTable):
         self.located = located_users(tables)
         self.projects = tables.projects
         self.ticks = Ledger(self.spark, f"{folder}/completions", COMPLETION_KEY, "completed_utc")
-        self.table = KeyedTable(self.spark, f"{folder}/lists", LIST_ITEM, ["local_date"])
+        self.table = OutputTable(self.spark, f"{folder}/lists", ["local_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.dropna(subset="completed_utc")
         return timed.select(*COMPLETION_KEY, "project_id", "content", "completed_utc")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new, dates = self.ticks.admit(batch, batch_id)
+        new, _ = self.ticks.admit(batch, batch_id)
         named = with_projects(with_local_date(new, self.located, "completed_utc"), self.projects)
         added = named.select(*LIST_ITEM, *completion_order(), F.lit(1).alias("n_ticks"))
         first = F.min(F.struct(*completion_order()))
@@ -71,7 +72,7 @@ class CompletedTasks(LiveTable):
             first["completion_id"].alias("completion_id"),
             F.sum("n_ticks").alias("n_ticks"),
         ]
-        self.table.accumulate(added, merge, dates_around(dates, 1, 1), batch=batch_id)
+        accumulate(self.table, added, LIST_ITEM, merge, batch=batch_id)
 
     def read(self) -> DataFrame:
         shown = ["local_date", "content", "project_name", "completed_utc", "n_ticks"]
@@ -92,8 +93,8 @@ class ActivitySessions(LiveTable):
         super().__init__(spark, folder)
         self.max_delay = max_delay
         self.spans = Ledger(spark, f"{folder}/spans", SPAN, "ts_utc")
-        self.late = KeyedTable(spark, f"{folder}/late_spans", SPAN, ["utc_date"])
-        self.table = KeyedTable(spark, f"{folder}/sessions", ["user_id", "start_utc"], ["end_date"])
+        self.late = OutputTable(spark, f"{folder}/late_spans", ["utc_date"])
+        self.table = OutputTable(spark, f"{folder}/sessions", ["end_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = F.col("received_utc") - F.col("ts_utc")
@@ -106,7 +107,7 @@ class ActivitySessions(LiveTable):
         reopened = self._within_reach(new, min(dates)) if dates and self.table.exists() else None
         sessions = extend_sessions(reopened, new)
         dated = sessions.withColumn("end_date", F.col("end_utc").cast("date"))
-        self.table.upsert(dated, removing=reopened, batch=batch_id)
+        upsert(self.table, dated, ["user_id", "start_utc"], removing=reopened, batch=batch_id)
 
     def read(self) -> DataFrame:
         return with_open_ends(self.table.read().drop("end_date"))
@@ -120,7 +121,7 @@ class ActivitySessions(LiveTable):
         excused = None
         if self.late.exists():
             excused = self.late.read(dates_around(counted_dates)).join(counted, SPAN, "left_semi")
-        self.late.upsert(late.join(in_time, SPAN, "left_anti"), excused, batch=batch_id)
+        upsert(self.late, late.join(in_time, SPAN, "left_anti"), SPAN, excused, batch=batch_id)
 
     def _within_reach(self, new: DataFrame, earliest: date) -> DataFrame:
         oldest = (str(earliest - timedelta(days=1)),)
@@ -143,7 +144,7 @@ class CompletionEffort(LiveTable):
         super().__init__(spark, folder)
         self.spans = Ledger(spark, f"{folder}/spans", SPAN, "ts_utc")
         self.ticks = Ledger(spark, f"{folder}/completions", COMPLETION_KEY, "completed_utc")
-        self.table = KeyedTable(spark, f"{folder}/effort", COMPLETION_KEY, ["utc_date"])
+        self.table = OutputTable(spark, f"{folder}/effort", ["utc_date"])
 
     def transform(self, completions: DataFrame, activity_log: DataFrame) -> DataFrame:
         ticks = completions.select(*COMPLETION_KEY, "completed_utc").dropna()
@@ -168,7 +169,7 @@ class CompletionEffort(LiveTable):
         )
         effort = completion_effort(affected, scratch.checkpoint(leading_up))
         dated = effort.withColumn("utc_date", F.col("completed_utc").cast("date"))
-        self.table.upsert(dated, batch=batch_id)
+        upsert(self.table, dated, COMPLETION_KEY, batch=batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("utc_date")

@@ -17,7 +17,8 @@ from dawnpost.sources import feeds
 from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.snapshots import AGE, SOURCE, newest, rejection, source_states, usable
 from dawnpost.sources.tables import Tables
-from dawnpost.streaming.live import BucketedTable, LiveTable, awaits
+from dawnpost.sources.upserts import TableByOwner
+from dawnpost.streaming.live import LiveTable, awaits
 
 
 class SnapshotCache(LiveTable):
@@ -32,8 +33,8 @@ class SnapshotCache(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         owner = F.coalesce("source.user_id", "source.location_id")
-        self.failures = BucketedTable(spark, f"{folder}/failures", ["source"], owner)
-        self.table = BucketedTable(spark, f"{folder}/cache", ["source"], owner)
+        self.failures = TableByOwner(spark, f"{folder}/failures", ["source"], owner)
+        self.table = TableByOwner(spark, f"{folder}/cache", ["source"], owner)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("usable", rejection().isNull())
@@ -91,7 +92,7 @@ class WeatherAlerts(LiveTable):
         self.located = located_users(tables)
         self.sightings = OutputTable(self.spark, f"{folder}/sightings")
         key = ["user_id", "description"]
-        self.table = BucketedTable(self.spark, f"{folder}/notifications", key, F.col("user_id"))
+        self.table = TableByOwner(self.spark, f"{folder}/notifications", key, "user_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         descriptions = F.explode(F.array_compact("body.alerts.description"))
@@ -125,7 +126,7 @@ class EventChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BucketedTable(spark, f"{folder}/changes", EVENT_KEY, F.col("user_id"))
+        self.table = TableByOwner(spark, f"{folder}/changes", EVENT_KEY, "user_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         listed = normalize_starts(feeds.listed_events(usable(stream, "events")))
@@ -169,8 +170,8 @@ class AgendaTimeline(LiveTable):
         self.days = today(tables, as_of)
         self._as_of = naive_utc(as_of).isoformat()
         owner = F.coalesce("user_id", "location_id")
-        self.pages = BucketedTable(self.spark, f"{folder}/pages", SOURCE, owner)
-        self.table = BucketedTable(self.spark, f"{folder}/timeline", ["user_id"], F.col("user_id"))
+        self.pages = TableByOwner(self.spark, f"{folder}/pages", SOURCE, owner)
+        self.table = TableByOwner(self.spark, f"{folder}/timeline", ["user_id"], "user_id")
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         if self.table.progress().get("as_of", self._as_of) != self._as_of:

@@ -50,13 +50,13 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(path_end: str, after: int = 0):
-    """Stop a job between writing rows and committing them, once a table has had `after` commits."""
-    create, commits = Folder.create, []
+    """Stop a job between writing rows and marking them, once a table has had `after` markers."""
+    create, markers = Folder.create, []
 
     def create_or_stop(folder, name, content):
         if folder.path.endswith(path_end):
-            commits.append(name)
-            if len(commits) > after:
+            markers.append(name)
+            if len(markers) > after:
                 raise Stopped(folder.path)
         create(folder, name, content)
 

@@ -159,10 +159,21 @@ def test_a_second_upsert_of_events_finds_nothing_new(spark, awkward_dir, tmp_pat
     first = sync.upsert_calendar_events(spark, awkward_dir, str(tmp_path))
     second = sync.upsert_calendar_events(spark, awkward_dir, str(tmp_path))
     assert rows_of(second.select("outcome").distinct()) == [("kept",), ("unchanged",)]
-    copy = open_table(spark, str(tmp_path)).read()
+    copy = open_table(spark, str(tmp_path)).read().drop("bucket")
     assert_same_rows(copy.collect(), first.drop("outcome").collect())
 
 
+def test_one_users_new_event_rewrites_only_their_bucket_of_the_history(spark, tmp_path):
+    stored = [(user, "c", "e", "Stored") for user in range(50)]
+    page = (1, "events", 7, None, None, "c", None, AS_OF, True, '{"items": [{"id": "new"}]}')
+    folder = str(tmp_path / "copy")
+    sync.upsert_calendar_events(spark, write_tables(tmp_path / "a", calendar_events=stored), folder)
+    copy = open_table(spark, folder)
+    before = copy.folders()
+    sync.upsert_calendar_events(spark, write_tables(tmp_path / "b", feed_snapshots=[page]), folder)
+    assert len(set(before) - set(copy.folders())) == 1 and copy.read().count() == 51
+
+
 def test_closed_tasks_leave_the_copy(spark, awkward_dir, tmp_path):
     first = sync.sync_open_tasks(spark, awkward_dir, str(tmp_path))
     second = sync.sync_open_tasks(spark, awkward_dir, str(tmp_path))

@@ -3,14 +3,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.sources.folders import Folder
-from dawnpost.sources.outputs import ConcurrentWrite, KeyedTable, OutputTable, open_table
+from dawnpost.sources.outputs import ConcurrentWrite, OutputTable, open_table
 from dawnpost.sources.tables import SchemaMismatch, Tables
-from tests.support import Stopped, rows_of, stopping_at
+from dawnpost.sources.upserts import accumulate, upsert
+from tests.support import Stopped, plan_of, rows_of, stopping_at
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
@@ -43,7 +45,7 @@ def test_a_stopped_write_leaves_the_old_table(spark, tmp_path, rows):
 
 def test_overlapping_writes_both_count_only_if_their_partitions_differ(spark, tmp_path, rows):
     class Overtaken(OutputTable):
-        """Lets another job replace Monday between its own writing and committing."""
+        """Lets another job replace Monday between its own writing and marking."""
 
         def _written(self, write):
             OutputTable(spark, self.path, ["day"]).replace(rows((MONDAY, "fast", 1)), [(MONDAY,)])
@@ -58,7 +60,7 @@ def test_overlapping_writes_both_count_only_if_their_partitions_differ(spark, tm
     assert rows_of(table.read()) == [(MONDAY, "fast", 1), (TUESDAY, "slow", 2)]
 
 
-def test_a_commit_is_never_overwritten(spark, tmp_path):
+def test_a_marker_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create("1.json", "first")
     with pytest.raises(FileExistsError):
@@ -73,34 +75,41 @@ def test_appending_only_new_keys(spark, tmp_path, rows):
     assert rows_of(table.read()) == [(MONDAY, "a", 1), (TUESDAY, "b", 2)]
 
 
-def test_compacting_keeps_rows_and_progress(spark, tmp_path, rows):
+def test_upserts_replace_and_remove_keys(spark, tmp_path, rows):
     table = OutputTable(spark, str(tmp_path), ["day"])
-    table.append_new(rows((MONDAY, "a", 1), (TUESDAY, "b", 2)), ["key"], batch=0)
-    table.append_new(rows((MONDAY, "c", 3)), ["key"], batch=1)
-    before, tuesday = rows_of(table.read()), table.folders([(TUESDAY,)])
-    table.compact(max_layers=1)
-    assert len(table.folders()) == 2 and table.folders([(TUESDAY,)]) == tuesday
-    assert rows_of(table.read()) == before and table.progress() == {"batch": 1}
-
-
-def test_upserts_replace_and_remove_keys_through_compaction(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["day"], max_layers=2)
-    table.upsert(rows((MONDAY, "a", 1), (MONDAY, "a", 2), (MONDAY, None, 3), (TUESDAY, "a", 4)))
-    table.upsert(rows((MONDAY, None, 5), (MONDAY, "b", 6)), removing=rows((MONDAY, "b", 0)))
+    first = rows((MONDAY, "a", 1), (MONDAY, "a", 2), (MONDAY, None, 3), (TUESDAY, "a", 4))
+    upsert(table, first, ["key"])
+    upsert(table, rows((MONDAY, None, 5), (MONDAY, "b", 6)), ["key"], rows((MONDAY, "b", 0)))
     assert rows_of(table.read(), "value") == [(1,), (2,), (4,), (5,), (6,)]
 
-    table.upsert(rows(), removing=rows((MONDAY, "a", 0)))
-    assert len(table.folders()) == 2
-    table.accumulate(rows((MONDAY, None, 10)), [F.sum("value").alias("value")], [(MONDAY,)])
+    upsert(table, rows(), ["key"], removing=rows((MONDAY, "a", 0)))
+    accumulate(table, rows((MONDAY, None, 10)), ["key"], [F.sum("value").alias("value")])
     assert rows_of(table.read()) == [(MONDAY, None, 15), (MONDAY, "b", 6), (TUESDAY, "a", 4)]
+    upsert(table, rows(), ["key"], removing=rows((TUESDAY, "a", 0)))
+    assert table.partitions() == [(str(MONDAY),)]
+
+
+def test_an_upsert_rewrites_only_its_partitions_into_plain_files(spark, tmp_path, rows):
+    table = OutputTable(spark, str(tmp_path), ["day"])
+    upsert(table, rows((MONDAY, "a", 1), (MONDAY, "b", 2), (TUESDAY, "a", 3)), ["key"])
+    before, tuesday = rows_of(table.read()), table.folders([(TUESDAY,)])
+    change = rows((MONDAY, "a", 9)), ["key"], rows((MONDAY, "b", 0))
+    with stopping_at(""), pytest.raises(Stopped):
+        upsert(table, *change)
+    assert rows_of(table.read()) == before
+
+    upsert(table, *change)
+    [monday] = table.folders([(MONDAY,)])
+    assert pq.read_table(tmp_path / monday).to_pylist() == [{"key": "a", "value": 9}]
+    assert table.folders([(TUESDAY,)]) == tuesday and "Exchange" not in plan_of(table.read())
 
 
 def test_a_table_remembers_its_layout(spark, tmp_path, rows):
-    KeyedTable(spark, str(tmp_path), ["key"], ["day"]).upsert(rows((MONDAY, "a", 1)))
-    open_table(spark, str(tmp_path)).upsert(rows((MONDAY, "a", 2)))
+    OutputTable(spark, str(tmp_path), ["day"]).replace(rows((MONDAY, "a", 1)))
+    upsert(open_table(spark, str(tmp_path)), rows((MONDAY, "a", 2)), ["key"])
     assert rows_of(open_table(spark, str(tmp_path)).read()) == [(MONDAY, "a", 2)]
     with pytest.raises(ValueError, match="laid out"):
-        KeyedTable(spark, str(tmp_path), ["value"]).upsert(rows((MONDAY, "a", 3)))
+        OutputTable(spark, str(tmp_path), ["key"]).append(rows((MONDAY, "a", 3)))
 
 
 def test_checking_input_tables_names_every_difference(spark, tmp_path):
@@ -124,6 +133,16 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
     assert outside.count() == 3
 
 
+def test_only_a_staged_frame_itself_can_be_released(spark):
+    staged = scratch.stage(spark.range(3))
+    folder = Path(urlparse(staged.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    scratch.release(staged)
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,8 +12,9 @@ from dawnpost.operators.activity import SPAN
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.plans.definitions import definition
 from dawnpost.sources.outputs import open_table
+from dawnpost.sources.upserts import BUCKETS_SETTING, TableByOwner
 from dawnpost.streaming import arrivals
-from dawnpost.streaming.live import BUCKETS_SETTING, BucketedTable
+from dawnpost.streaming.live import Ledger
 from dawnpost.streaming.records import ActivitySessions
 from tests.support import arrow_table, assert_matches, database, rows_of, settings, stopping_at
 
@@ -93,7 +94,7 @@ def test_the_timeline_moves_on_when_started_for_the_next_day(
 
 def test_a_batch_for_one_user_reads_and_writes_one_bucket(spark, tmp_path):
     def table():
-        return BucketedTable(spark, str(tmp_path), ["user_id"], F.col("user_id"))
+        return TableByOwner(spark, str(tmp_path), ["user_id"], "user_id")
 
     rows = spark.range(100).select(F.col("id").alias("user_id"), F.lit(0).alias("value"))
     table().upsert(rows)
@@ -102,5 +103,16 @@ def test_a_batch_for_one_user_reads_and_writes_one_bucket(spark, tmp_path):
         both = table().with_current(news, keys=news)
         table().upsert(news)
     assert rows_of(both) == [(7, 0), (7, 1)] and len(both.inputFiles()) == 1
-    assert len(table().folders()) == len(before) + 1 > 2
+    assert len(table().folders()) == len(before) == 8
+    assert len(set(before) - set(table().folders())) == 1 and table().read().count() == 100
     assert rows_of(table().read().where("user_id = 7"), "value") == [(1,)]
+
+
+def test_a_ledger_keeps_its_records_when_it_rewrites_a_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dawnpost.streaming.live._MAX_APPENDS", 2)
+    ledger = Ledger(spark, str(tmp_path), ["n"], "at")
+    for batch in range(3):
+        records = spark.createDataFrame([(0, AS_OF), (batch, AS_OF)], "n long, at timestamp_ntz")
+        new, dates = ledger.admit(records, batch)
+        assert rows_of(new, "n") == [(batch,)] and dates == [AS_OF.date()]
+    assert rows_of(ledger.read(), "n") == [(0,), (1,), (2,)] and len(ledger.table.folders()) == 2
