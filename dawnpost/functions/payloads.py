@@ -37,15 +37,15 @@ def first_character(payload: Column) -> Column:
     return F.regexp_extract(payload, r"\A\s*(.)", 1)
 
 
-def decode(rows: DataFrame, schema: str) -> DataFrame:
-    """Add the well-formed JSON in `payload` as a typed column `body`.
+def decode(rows: DataFrame, schema: str, only_if: Column | None = None) -> DataFrame:
+    """Add the well-formed JSON in `payload` as a typed column `body`, in all rows or `only_if`.
 
     A value that does not fit its declared type becomes null and nothing else is lost. On its own
     `from_json` would drop the whole list that holds such a value, and would take an object or list
     for text. So the few payloads where that may have happened are read again, level by level, which
     is slower but converts each value alone and in the same way.
     """
-    payload = F.col("payload")
+    payload = F.col("payload") if only_if is None else F.when(only_if, F.col("payload"))
     parsed = F.from_json(
         text_or_null('{"body":', payload, "}"),
         f"body {schema}, mistyped string",

@@ -1,6 +1,6 @@
 """The daily runs, and the outbox that they publish their messages to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, time
 from functools import partial
@@ -14,6 +14,8 @@ from dawnpost.functions.instants import naive_utc
 from dawnpost.jobs.sync import current_labels, current_projects
 from dawnpost.operators.days import Days, located_users, today
 from dawnpost.operators.digests import Rules, agendas, journals
+from dawnpost.operators.tasks import may_be_due
+from dawnpost.operators.timeline import may_be_shown
 from dawnpost.session import side_by_side
 from dawnpost.sources import feeds
 from dawnpost.sources.outputs import ConcurrentWrite, OutputTable
@@ -32,8 +34,6 @@ _FEEDS = {
     "journal": ["calendars", "events", "projects", "completions", "activity"],
 }
 _MESSAGE = "user_id report_date subject sender recipient text line_counts parts html".split()
-# No listed record is shorter than {"id":1}, and no line of a time report much shorter.
-_BYTES_PER_RECORD = 8
 
 
 def run_id(as_of: datetime) -> str:
@@ -89,44 +89,49 @@ def _digests(
     days: Days,
     kinds: Sequence[str],
     rules: Rules,
-    sources: DataFrame | None = None,
     time_reports: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     builders = {
-        "agenda": lambda: agendas(tables, days, rules, sources),
-        "journal": lambda: journals(tables, days, rules, sources, time_reports),
+        "agenda": lambda: agendas(tables, days, rules),
+        "journal": lambda: journals(tables, days, rules, time_reports),
     }
     built = side_by_side(tables.spark, *(builders[kind] for kind in kinds))
     return dict(zip(kinds, built, strict=True))
 
 
-def _fetched_tables(
-    stored: Tables, snapshots: DataFrame, days: Days, kinds: Sequence[str]
-) -> Tables:
-    """The tables that the given kinds read, with fetched records in the place of stored ones."""
+def _fetched_records(
+    stored: Tables, current: DataFrame, days: Days, kinds: Sequence[str]
+) -> dict[str, DataFrame]:
+    """What the given kinds read of the current responses: tables by name, and `time_reports`.
+
+    Each feed is decoded once, all side by side, and only the records that a digest could show are
+    staged. Counting busy users and building the messages then read those, and no payload.
+    """
     scans = {
-        "calendars": partial(feeds.scan_calendars, snapshots),
-        "calendar_events": partial(feeds.scan_calendar_events, snapshots),
-        "projects": partial(current_projects, stored.projects, snapshots),
+        "calendar_events": lambda: feeds.scan_calendar_events(current).where(may_be_shown(days)),
+        "calendars": lambda: feeds.scan_calendars(current),
+        "projects": lambda: current_projects(stored.projects, current),
     }
     if "agenda" in kinds:
-        scans["forecasts"] = partial(feeds.scan_forecasts, snapshots)
-        scans["tasks"] = partial(feeds.scan_tasks, snapshots)
-        scans["task_labels"] = partial(current_labels, stored.task_labels, snapshots)
+        scans["forecasts"] = lambda: feeds.scan_forecasts(current)
+        scans["tasks"] = lambda: feeds.scan_tasks(current).where(may_be_due(days))
+        scans["task_labels"] = lambda: current_labels(stored.task_labels, current)
     if "journal" in kinds:
-        near = days.earliest, days.latest
-        scans["completions"] = partial(feeds.scan_completions, stored.feed_snapshots, near)
-    fetched = side_by_side(stored.spark, *scans.values())
-    return stored.replacing(**dict(zip(scans, fetched, strict=True)))
+        scans["time_reports"] = lambda: feeds.scan_activity_report(current)
 
+    def staged(scan: Callable[[], DataFrame]) -> DataFrame:
+        return scratch.stage(scan())
 
-def _fetched_sources(stored: Tables, snapshots: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """The responses in use, each with the most records that its payload could hold as `size`."""
-    in_use = snapshots.where(F.col("usable_as") != "nothing")
-    if "journal" in kinds:
-        in_use = pooled(in_use, stored.feed_snapshots.where(F.col("feed") == "completions"))
-    size = F.octet_length("payload") / _BYTES_PER_RECORD
-    return in_use.select("user_id", size.alias("size")).dropna()
+    fetched = side_by_side(stored.spark, *(partial(staged, scan) for scan in scans.values()))
+    return dict(zip(scans, fetched, strict=True))
+
+
+def _with_fetched_completions(stored: Tables, days: Days, kinds: Sequence[str]) -> Tables:
+    """The same for completions, whose pages all count and so are read where they are."""
+    if "journal" not in kinds:
+        return stored
+    near = feeds.scan_completions(stored.feed_snapshots, (days.earliest, days.latest))
+    return stored.replacing(completions=scratch.stage(near))
 
 
 def publish(
@@ -165,21 +170,24 @@ def publish_fetched(
     needed = sorted({feed for kind in kinds for feed in _FEEDS[kind]})
     outbox = Outbox(spark, outbox_folder)
 
-    def write_messages(snapshots: DataFrame, days: Days) -> None:
-        reports = feeds.scan_activity_report(snapshots) if "journal" in kinds else None
-        fetched = _fetched_tables(stored, snapshots, days, kinds)
-        sources = _fetched_sources(stored, snapshots, kinds)
-        outbox.write(as_of, _digests(fetched, days, kinds, rules, sources, reports))
+    def write_messages(tables: Tables, current: DataFrame, days: Days) -> None:
+        fetched = _fetched_records(tables, current, days, kinds)
+        reports = fetched.pop("time_reports", None)
+        outbox.write(as_of, _digests(tables.replacing(**fetched), days, kinds, rules, reports))
 
     with scratch.scope(spark):
         days = today(stored, as_of)
         near = days.earliest, days.latest
-        sort_out = partial(feeds.current_responses, stored.feed_snapshots, needed, near)
-        snapshots, days = side_by_side(spark, sort_out, days.staged)
+        current, tables, days = side_by_side(
+            spark,
+            partial(feeds.current_responses, stored.feed_snapshots, needed, near),
+            partial(_with_fetched_completions, stored, days, kinds),
+            days.staged,
+        )
         side_by_side(
             spark,
-            partial(write_messages, snapshots, days),
-            partial(outbox.write_unusable, kinds, snapshots),
+            partial(write_messages, tables, current, days),
+            partial(outbox.write_unusable, kinds, current),
         )
     return outbox.read(as_of, kinds)
 

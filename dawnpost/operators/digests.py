@@ -123,12 +123,12 @@ def agenda_sources(tables: Tables, days: Days) -> DataFrame:
     return pooled(stored_events_near(tables, days), tables.tasks).select("user_id")
 
 
-def journal_sources(tables: Tables, days: Days) -> DataFrame:
+def journal_sources(tables: Tables, days: Days, time_reports: DataFrame | None = None) -> DataFrame:
     """The `user_id` of each stored record that may become a line of the journal."""
     return pooled(
         stored_events_near(tables, days),
         days.near(tables.completions, "completed_utc"),
-        days.near(tables.activity_log, "ts_utc"),
+        days.near(tables.activity_log, "ts_utc") if time_reports is None else time_reports,
     ).select("user_id")
 
 
@@ -181,13 +181,10 @@ def _rendered(
     return gathered.withColumns({"line_counts": counts, **figures, **tables})
 
 
-def agendas(
-    tables: Tables, days: Days, rules: Rules = Rules(), sources: DataFrame | None = None
-) -> DataFrame:
+def agendas(tables: Tables, days: Days, rules: Rules = Rules()) -> DataFrame:
     """Every covered user's agenda: the weather, then events and due tasks for today and tomorrow.
 
-    Beside the message is the `first_entry` that is left today. `sources` can offer a cheaper way to
-    find busy users than counting them in the tables.
+    Beside the message is the `first_entry` that is left today.
     """
     readers = report_headings(days, tables.users)
     readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
@@ -195,7 +192,7 @@ def agendas(
         readers,
         partial(agenda_lines, tables, days, rules),
         AGENDA_SECTIONS,
-        agenda_sources(tables, days) if sources is None else sources,
+        agenda_sources(tables, days),
         first_entry=F.col("today_events.first"),
     )
     html = _document(
@@ -217,11 +214,7 @@ def agendas(
 
 
 def journals(
-    tables: Tables,
-    days: Days,
-    rules: Rules = Rules(),
-    sources: DataFrame | None = None,
-    time_reports: DataFrame | None = None,
+    tables: Tables, days: Days, rules: Rules = Rules(), time_reports: DataFrame | None = None
 ) -> DataFrame:
     """The journal of every covered user and day: events, completed tasks and time spent.
 
@@ -232,7 +225,7 @@ def journals(
         report_headings(days, tables.users),
         partial(journal_lines, tables, days, rules, time_reports),
         JOURNAL_SECTIONS,
-        journal_sources(tables, days) if sources is None else sources,
+        journal_sources(tables, days, time_reports),
         shown_seconds=F.when(spent.isNotNull(), spent["seconds"]).otherwise(0),
     )
     html = _document(

@@ -51,8 +51,13 @@ def with_label_flag(tasks: DataFrame, task_labels: DataFrame, label: str = WORK_
     )
 
 
+def may_be_due(days: Days) -> Column:
+    """A test without any join that every task passes which is due by somebody's tomorrow."""
+    return F.col("due_date") <= days.latest.date() + timedelta(days=1)
+
+
 def _due_by_tomorrow(tasks: DataFrame, days: Days) -> DataFrame:
-    soon = tasks.where(F.col("due_date") <= days.latest.date() + timedelta(days=1)).distinct()
+    soon = tasks.where(may_be_due(days)).distinct()
     return days.attach(soon, "local_date").where(days_overdue() >= -1)
 
 

@@ -66,9 +66,14 @@ def order_timeline(
     return number_rows(timeline, ["user_id", *within], timeline_order(), sources)
 
 
+def may_be_shown(days: Days) -> Column:
+    """A test without any join that every event passes which starts on a covered day or the next."""
+    return may_start_between(days.earliest, days.latest + LONGEST_DAY)
+
+
 def stored_events_near(tables: Tables, days: Days) -> DataFrame:
     """The stored rows that may start on a covered day or the next, found by the scan alone."""
-    return tables.calendar_events.where(may_start_between(days.earliest, days.latest + LONGEST_DAY))
+    return tables.calendar_events.where(may_be_shown(days))
 
 
 def events_rest_of_today(

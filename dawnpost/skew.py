@@ -66,6 +66,12 @@ def lookup(rows: DataFrame, summary: DataFrame, key: list[str], how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, deal out a scan that has fewer splits than cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
@@ -83,11 +89,9 @@ def split_large_groups(
 def busy_users(sources: DataFrame) -> DataFrame | None:
     """The users whose rows may not fit a task, if there are any, found without making the rows.
 
-    `sources` are the records that the rows are made from. Each gives at most one row or, if it has
-    that column, `size` rows.
+    `sources` are the records that the rows are made from. Each gives at most one row.
     """
-    weight = F.col("size") if "size" in sources.columns else 1
-    return _large_groups(sources, ["user_id"], _group_limit(sources), weight)
+    return _large_groups(sources, ["user_id"], _group_limit(sources), 1)
 
 
 def set_apart(rows: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:

@@ -21,9 +21,17 @@ from dawnpost.functions.instants import (
     parse_instant,
 )
 from dawnpost.functions.payloads import decode
-from dawnpost.skew import first_per_key
+from dawnpost.skew import first_per_key, on_all_cores
 from dawnpost.sources.schemas import FEEDS
-from dawnpost.sources.snapshots import AGE, SOURCE, newest, newest_usable, rejection, usable
+from dawnpost.sources.snapshots import (
+    AGE,
+    are_current,
+    newest,
+    newest_usable,
+    own_keys,
+    rejection,
+    usable,
+)
 
 # The time service's column headers.
 ACTIVITY_HEADER = "Activity"
@@ -38,35 +46,35 @@ def current_responses(
 ) -> DataFrame:
     """What a run for the period `near` needs of the snapshots, judged in one pass and staged.
 
-    Of each source that is the newest usable response, and of forecasts one for each date near the
-    period, so superseded history is never copied. Pages of completions all count and are left where
-    they are. The column `usable_as` names the feed, and a scan reads only the files of its own. It
-    is "nothing" for the snapshots, of these feeds or unknown ones, rejected for some `reason`.
-    Without a period, the forecasts of all dates are needed.
+    Of each source that is the newest usable response, and of forecasts and time reports one for
+    each date near the period, so history is never copied. Pages of completions all count and are
+    left where they are. The column `usable_as` names the feed, and a scan reads only the files of
+    its own. It is "nothing" for the snapshots, of these feeds or unknown ones, rejected for some
+    `reason`. Without a period, all dates are needed.
     """
     feed, is_usable = F.col("feed"), F.isnull("reason")
-
-    def judged(concerned: Column) -> DataFrame:
-        return computed_once(snapshots.where(concerned), reason=rejection(feeds))
-
-    elsewhere = [name for name in FEEDS if name not in feeds or name == "forecast"]
-    kept = judged(~feed.isin(elsewhere)).where(~is_usable | (feed != "completions"))
-    kept = kept.withColumn("day", F.lit(None).cast("date"))
+    concerned = snapshots.where(feed.isin(feeds) | ~feed.isin(*FEEDS))
+    judged = computed_once(on_all_cores(concerned), reason=rejection(feeds))
+    day = F.col("report_date")
     if "forecast" in feeds:
+        judged = decode(judged, _FORECAST_TIMES, only_if=is_usable & (feed == "forecast"))
         begins = from_epoch(F.get("body.daily.data", 0)["time"])
-        dated = decode(judged(feed == "forecast"), _FORECAST_TIMES).withColumn(
-            "day", local_date(begins, known_zone(F.col("tz")))
-        )
-        is_near = F.isnotnull("day")
-        if near is not None:
-            is_near = F.col("day").between(near[0].date() - _DAY, near[1].date() + _DAY)
-        kept = kept.unionByName(dated.where(~is_usable | is_near).drop("body"))
-
-    rejected_id = F.when(~is_usable, F.col("snapshot_id"))
-    current = newest(kept.withColumn("rejected_id", rejected_id), [*SOURCE, "day", "rejected_id"])
-    usable_as = F.when(is_usable, feed).otherwise("nothing")
-    labelled = current.drop("day", "rejected_id").withColumn("usable_as", usable_as)
-    return scratch.stage(labelled, partition_by=["usable_as"])
+        day = F.when(feed == "forecast", local_date(begins, known_zone(F.col("tz")))).otherwise(day)
+    is_dated = feed.isin("forecast", "activity")
+    judged = judged.withColumn("day", F.when(is_dated, day))
+    is_near = F.isnotnull("day")
+    if near is not None:
+        is_near = F.col("day").between(near[0].date() - _DAY, near[1].date() + _DAY)
+    is_needed = F.when(is_dated, is_near).otherwise(feed != "completions")
+
+    rejected_id = F.when(~is_usable, F.col("snapshot_id")).alias("rejected_id")
+    labelled = judged.where(~is_usable | is_needed).select(
+        *snapshots.columns,
+        "reason",
+        F.when(is_usable, feed).otherwise("nothing").alias("usable_as"),
+        F.struct(feed, *own_keys(), "day", rejected_id).alias("source"),
+    )
+    return scratch.stage(newest(labelled, ["source"]).drop("source"), partition_by=["usable_as"])
 
 
 def listed_records(pages: DataFrame, feed: str) -> DataFrame:
@@ -252,4 +260,6 @@ def scan_forecasts(snapshots: DataFrame) -> DataFrame:
         day["moonPhase"].alias("moon_phase"),
         F.array_compact("body.alerts.description").alias("alerts"),
     )
-    return newest(current, ["location_id", "forecast_date"]).drop("snapshot_id")
+    if not are_current(snapshots):
+        current = newest(current, ["location_id", "forecast_date"])
+    return current.drop("snapshot_id")

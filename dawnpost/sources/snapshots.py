@@ -40,12 +40,20 @@ def rejection(feeds: list[str] | None = None) -> Column:
     )
 
 
-def usable(snapshots: DataFrame, feed: str) -> DataFrame:
-    """The snapshots of one feed that can be used. Repeated rows stay repeated.
+def own_keys() -> list[Column]:
+    """A snapshot's keys, with null for those by which its feed is not identified."""
+    users_of = {key: [name for name, spec in FEEDS.items() if key in spec.keys] for key in SOURCE}
+    return [F.when(F.col("feed").isin(users_of[key]), F.col(key)).alias(key) for key in SOURCE[1:]]
 
-    Snapshots that already say what they are `usable_as` are not judged again.
-    """
-    if "usable_as" in snapshots.columns:
+
+def are_current(snapshots: DataFrame) -> bool:
+    """Whether snapshots have been judged and chosen already: they say what they are `usable_as`."""
+    return "usable_as" in snapshots.columns
+
+
+def usable(snapshots: DataFrame, feed: str) -> DataFrame:
+    """The snapshots of one feed that can be used. Repeated rows stay repeated."""
+    if are_current(snapshots):
         return snapshots.where(F.col("usable_as") == feed)
     return snapshots.where((F.col("feed") == feed) & F.col("ok") & rejection([feed]).isNull())
 
@@ -62,7 +70,8 @@ def newest(snapshots: DataFrame, key: list[str]) -> DataFrame:
 
 def newest_usable(snapshots: DataFrame, feed: str) -> DataFrame:
     """The snapshot to use for each source of a feed: the last one whose fetch went well."""
-    return newest(usable(snapshots, feed), list(FEEDS[feed].keys))
+    own = usable(snapshots, feed)
+    return own if are_current(snapshots) else newest(own, list(FEEDS[feed].keys))
 
 
 def source_states(snapshots: DataFrame, is_usable: Column) -> DataFrame:
