@@ -98,23 +98,39 @@ def compact_snapshots(spark: SparkSession, input_folder: str, store_folder: str)
     on all responses; if the store is the input folder, they read it from then on, and see new
     deliveries after the next compaction.
     """
-    snapshots = Tables(spark, input_folder).delivered("feed_snapshots")
+    delivered = Tables(spark, input_folder).delivered("feed_snapshots")
     kept = OutputTable(spark, f"{store_folder}/feed_snapshots")
     archive = OutputTable(spark, f"{store_folder}/snapshot_archive", ["fetch_date"])
-    if kept.exists():
-        snapshots = snapshots.unionByName(kept.read().select(*snapshots.columns))
     with scratch.scope(spark):
+        snapshots = _outside_archive(delivered, kept, archive)
         needed = scratch.stage(needed_snapshots(snapshots))
         distinct = snapshots.dropDuplicates(["snapshot_id"])
-        spent = distinct.join(needed, "snapshot_id", "left_anti")
-        dated = spent.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+        labelled = scratch.stage(distinct.join(needed, "snapshot_id", "left"))
+        spent = labelled.where(F.isnull("outcome")).drop("outcome")
         # The archive comes first, so that a stop in between leaves no snapshot in neither table.
-        archive.append_new(dated, ["snapshot_id"])
-        kept.replace(distinct.join(needed, "snapshot_id"))
+        archive.append(spent.withColumn("fetch_date", F.col("fetched_at").cast("date")))
+        kept.replace(labelled.where(F.isnotnull("outcome")))
     archived = archive.read().drop("fetch_date").withColumn("outcome", F.lit("archived"))
     return kept.read().unionByName(archived)
 
 
+def _outside_archive(delivered: DataFrame, kept: OutputTable, archive: OutputTable) -> DataFrame:
+    """The kept snapshots and the new ones. What is archived is never needed again, nor read.
+
+    New ids are found without a payload. As ids follow arrival, the lowest of them lets the scan
+    skip the files of earlier deliveries.
+    """
+    if not archive.exists():
+        return delivered
+    archived = archive.read().select("snapshot_id")
+    held = kept.read().select(*delivered.columns) if kept.exists() else delivered.limit(0)
+    known = archived.union(held.select("snapshot_id"))
+    unseen = scratch.stage(delivered.select("snapshot_id").distinct().subtract(known))
+    recent = delivered.where(F.col("snapshot_id") >= unseen.agg(F.min("snapshot_id")).first()[0])
+    news = recent.join(unseen, "snapshot_id", "left_semi")
+    return scratch.stage(news.unionByName(held.join(archived, "snapshot_id", "left_anti")))
+
+
 def queue_refetches(
     spark: SparkSession,
     as_of: datetime,

@@ -72,6 +72,21 @@ def test_compacting_in_batches_with_a_stop_and_a_repeat(spark, awkward_dir, awkw
         assert_same_rows(in_batches.collect(), at_once.collect())
 
 
+def test_a_later_compaction_judges_no_archived_response(spark, tmp_path, monkeypatch):
+    needed_snapshots, judged = ingest.needed_snapshots, []
+
+    def noting(snapshots):
+        judged.append([number for (number,) in rows_of(snapshots, "snapshot_id")])
+        return needed_snapshots(snapshots)
+
+    monkeypatch.setattr(ingest, "needed_snapshots", noting)
+    for delivered in ([1, 2, 4], [1, 2, 3, 4, 5]):
+        snapshots = [fetched(n, 9 - n, "tasks", [], user_id=1) for n in delivered]
+        folder = write_tables(tmp_path, feed_snapshots=snapshots)
+        outcomes = rows_of(ingest.compact_snapshots(spark, folder, folder), "outcome")
+    assert judged == [[1, 2, 4], [3, 4, 5]] and outcomes == [*[("archived",)] * 4, ("latest",)]
+
+
 def test_each_reason_for_fetching_again(spark, tmp_path):
     neighbours = {
         "users": [(user, None, None, "Home") for user in (1, 2, 3)],
