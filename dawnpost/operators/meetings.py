@@ -8,15 +8,18 @@ only small meetings are paired. Users who attend the very same crowded meetings
 into a circle, which makes those meetings small in turn, and so on: departments dissolve in the
 second tier, the company in the third.
 
-Where attendance is too varied to merge, large meetings remain, and exact counts have to look at
-their pairs of circles. That is done in tiles spread over many tasks, and no pair is stored.
+Where attendance is too varied to merge, large meetings remain. Finding the best partners has to
+look at their pairs of circles, but only for those whose best can still change. That is done in
+tiles spread over many tasks, and no pair is stored. Counting partners makes no pairs at all: the
+attendees of a meeting are a bitmap, and a user's partners are the union of their meetings' bitmaps.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
@@ -26,6 +29,8 @@ from dawnpost.skew import lookup, split_large_groups, top_per_key
 SMALL_MEETING = 32
 # About this many circles of a meeting lie along each side of a tile.
 _TILE_SIDE = 128
+# A bitmap is kept in words of 2 ** 6 users.
+_WORD_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -88,57 +93,69 @@ def _tiers(attended: DataFrame, limit: int) -> list[_Tier]:
         limit = 2 * max(limit, smallest)
 
 
-def tiled_pairs(seats: DataFrame, largest: int) -> DataFrame:
-    """The `n_meetings` that each `circle` shares with each `other`, itself included.
+def _in_tiles(
+    seats: DataFrame, others: DataFrame, by: Column, most_seats: int, most_others: int
+) -> DataFrame:
+    """Each `circle` with each `other` of the same `event_id`, given the most that a meeting has.
 
-    Circles are dealt into rows and into columns, and a tile is one `row` against one `column`. Only
-    lists of attendees travel to a tile; its pairs are made and counted within one task. Meetings of
-    at most `largest` circles that fit one tile need no such step.
+    Circles are dealt into rows and the others `by` a key into columns, and a tile is one `row`
+    against one `column`. Only lists travel to a tile, and whatever is grouped by row and column
+    needs no further shuffle. Meetings that fit one tile need no such step.
     """
     n_tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_columns = math.ceil(largest / _TILE_SIDE)
-    n_rows = max(n_columns, 4 * n_tasks // n_columns) if n_columns > 1 else 1
+    n_rows, n_columns = (math.ceil(most / _TILE_SIDE) for most in (most_seats, most_others))
+    is_tiled = n_rows * n_columns > 1
+    n_rows = max(n_rows, 4 * n_tasks // n_columns) if is_tiled else 1
 
-    def rosters(side: str, count: int, name: str) -> DataFrame:
-        dealt = seats.groupBy("event_id", F.pmod(F.xxhash64("circle"), F.lit(count)).alias(side))
-        return dealt.agg(F.collect_list("circle").alias(name))
+    def listed(rows: DataFrame, item: str, key: Column, side: str, count: int) -> DataFrame:
+        dealt = rows.groupBy("event_id", F.pmod(F.xxhash64(key), F.lit(count)).alias(side))
+        return dealt.agg(F.collect_list(item).alias(item))
 
-    rows, columns = rosters("row", n_rows, "circles"), rosters("column", n_columns, "others")
-    tiles = rows.join(columns, "event_id")
-    if n_columns > 1:
+    tiles = listed(seats, "circle", F.col("circle"), "row", n_rows).join(
+        listed(others, "other", by, "column", n_columns), "event_id"
+    )
+    if is_tiled:
         # With their number given, Spark does not merge these partitions for their small input.
         tiles = tiles.repartition(n_tasks, "row", "column")
-    return (
-        tiles.withColumn("circle", F.explode("circles"))
-        .withColumn("other", F.explode("others"))
-        .groupBy("row", "column", "circle", "other")
-        .agg(F.count("*").alias("n_meetings"))
-        .drop("row", "column")
-    )
+    return tiles.withColumn("circle", F.explode("circle")).withColumn("other", F.explode("other"))
 
 
-def _links(tier: _Tier) -> DataFrame:
-    """The pairs of a tier, with the size of `other` and the `n_larger` meetings of later tiers."""
-    seats = tier.seats.withColumn("count", F.lit(1))
-    if tier.members is not None:
-        seats = lookup(tier.seats, tier.members.groupBy("circle").count(), ["circle"])
-    details = ["circle", "count"]
+def tiled_pairs(seats: DataFrame, largest: int, asking: DataFrame | None = None) -> DataFrame:
+    """The `n_meetings` that each `circle` shares with each `other`, itself included.
+
+    No meeting has more than `largest` circles. `asking` can narrow the seats of the first side.
+    """
+    others = seats.withColumnRenamed("circle", "other")
+    pairs = _in_tiles(seats if asking is None else asking, others, F.col("other"), largest, largest)
+    counted = pairs.groupBy("row", "column", "circle", "other").count()
+    return counted.select("circle", "other", F.col("count").alias("n_meetings"))
+
+
+def _links(tier: _Tier, wanted: DataFrame | None) -> DataFrame:
+    """The pairs of a tier whose `circle` is `wanted`, with their `n_meetings` in it and beyond."""
+    seats, details = tier.seats, ["circle"]
     if tier.larger is not None:
-        busyness = tier.larger.groupBy(F.col("circle").alias("wider")).count()
-        wider = lookup(tier.merged, busyness, ["wider"])
-        wider = wider.select("circle", F.struct("count", F.col("wider").alias("id")).alias("wider"))
+        wider = _with_busyness(tier).select(
+            "circle", F.struct("count", F.col("wider").alias("id")).alias("wider")
+        )
         seats, details = seats.join(wider, "circle", "left"), [*details, "wider"]
 
-    described = seats.select("event_id", F.struct(*details).alias("circle"))
-    return _with_larger(tiled_pairs(described, tier.limit), tier.larger).select(
+    asking = seats if wanted is None else seats.join(wanted, "circle", "left_semi")
+    described = F.col("event_id"), F.struct(*details).alias("circle")
+    pairs = tiled_pairs(seats.select(*described), tier.limit, asking.select(*described))
+    return _with_larger(pairs, tier.larger).select(
         "circle.circle",
         F.col("other.circle").alias("other"),
-        F.col("other.count").alias("n_others"),
-        "n_meetings",
-        "n_larger",
+        (F.col("n_meetings") + F.col("n_larger")).alias("n_meetings"),
     )
 
 
+def _with_busyness(tier: _Tier) -> DataFrame:
+    """Each `circle` that has larger meetings, with its `wider` one and their `count`."""
+    busyness = tier.larger.groupBy(F.col("circle").alias("wider")).count()
+    return lookup(tier.merged, busyness, ["wider"])
+
+
 def _with_larger(pairs: DataFrame, larger: DataFrame | None) -> DataFrame:
     """Count shared larger meetings by looking up those of the less busy circle for the other."""
     if larger is None:
@@ -164,14 +181,14 @@ def meeting_partners(
 
     Two users' count is complete in the first tier that links them, and too low in later ones. So
     whoever belongs in the result is among the best of that tier, and the highest count is right.
+    A tier is not opened for a user whose last partner has more meetings than the user has left.
     """
     best_first = [F.desc("n_meetings"), "partner_id"]
 
-    def candidates(tier: _Tier) -> DataFrame:
-        total = (F.col("n_meetings") + F.col("n_larger")).alias("n_meetings")
+    def candidates(tier: _Tier, wanted: DataFrame | None) -> DataFrame:
         # One more than asked for, because a user may turn up among their own circle's best.
-        links = _links(tier).select("circle", "other", total)
-        links = top_per_key(links, ["circle"], [best_first[0], "other"], count + 1).drop("pos")
+        links = top_per_key(_links(tier, wanted), ["circle"], [best_first[0], "other"], count + 1)
+        links = links.drop("pos")
         if tier.members is None:
             return links.toDF("user_id", "partner_id", "n_meetings")
         lowest = top_per_key(tier.members, ["circle"], ["user_id"], count + 1).drop("pos")
@@ -179,27 +196,77 @@ def meeting_partners(
         best = top_per_key(reached, ["circle"], best_first, count + 1)
         return lookup(tier.members, best, ["circle"]).select("user_id", "partner_id", "n_meetings")
 
-    partners = (
-        reduce(DataFrame.unionByName, map(candidates, _tiers(attended, small_meeting)))
-        .where(F.col("user_id") != F.col("partner_id"))
-        .groupBy("user_id", "partner_id")
-        .agg(F.max("n_meetings").alias("n_meetings"))
+    def ranked(found: DataFrame) -> DataFrame:
+        partners = (
+            found.where(F.col("user_id") != F.col("partner_id"))
+            .groupBy("user_id", "partner_id")
+            .agg(F.max("n_meetings").alias("n_meetings"))
+        )
+        return top_per_key(partners, ["user_id"], best_first, count)
+
+    tiers = _tiers(attended, small_meeting)
+    best = ranked(candidates(tiers[0], None))
+    for before, tier in pairwise(tiers):
+        best = scratch.stage(best)
+        bars = tier.members.join(best.where(F.col("pos") == count), "user_id", "left")
+        lowest = bars.groupBy("circle").agg(F.min(F.zeroifnull("n_meetings")).alias("bar"))
+        unsettled = lowest.join(before.larger.groupBy("circle").count(), "circle")
+        wanted = scratch.stage(unsettled.where(F.col("count") >= F.col("bar")).select("circle"))
+        best = ranked(best.drop("pos").unionByName(candidates(tier, wanted)))
+    return best.select("user_id", "pos", "partner_id", "n_meetings")
+
+
+def _bitmaps(attended: DataFrame) -> DataFrame:
+    """The attendees of each meeting as the `bits` of each `word` that has any.
+
+    Users are numbered along their largest meetings, so that a crowd fills few words.
+    """
+    sized = lookup(attended, attended.groupBy("event_id").count(), ["event_id"])
+    users = sized.groupBy("user_id").agg(F.max(F.struct("count", "event_id")).alias("largest"))
+    numbered = users.orderBy("largest", "user_id").withColumn("n", F.monotonically_increasing_id())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n") % (1 << _WORD_BITS))
+    return scratch.stage(
+        attended.join(scratch.stage(numbered.drop("largest")), "user_id")
+        .groupBy("event_id", F.shiftright("n", _WORD_BITS).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+
+
+def _reach(tier: _Tier, bitmaps: DataFrame) -> DataFrame:
+    """For each `circle`, the bitmap of all who attend any of its meetings in a tier."""
+    own = bitmaps.join(tier.seats.select("event_id").distinct(), "event_id", "left_semi")
+    most_words = tier.limit
+    if tier.members is not None:
+        most_words = own.groupBy("event_id").count().agg(F.max("count")).first()[0]
+    words = own.select("event_id", F.struct("word", "bits").alias("other"))
+    return (
+        _in_tiles(tier.seats, words, F.col("other.word"), tier.limit, most_words)
+        .groupBy("row", "column", "circle", "other.word")
+        .agg(F.bit_or("other.bits").alias("bits"))
+        .drop("row", "column")
     )
-    ranked = top_per_key(partners, ["user_id"], best_first, count)
-    return ranked.select("user_id", "pos", "partner_id", "n_meetings")
 
 
 def partner_counts(attended: DataFrame, small_meeting: int = SMALL_MEETING) -> DataFrame:
     """With how many others each attendee shares a meeting. Each counts in their last tier."""
-
-    def reached(tier: _Tier) -> DataFrame:
-        links = _links(tier).where(F.col("n_larger") == 0)
-        sums = links.groupBy("circle").agg(F.sum("n_others").alias("count"))
-        if tier.members is None:
+    tiers, bitmaps = _tiers(attended, small_meeting), _bitmaps(attended)
+    reaches = [_reach(tier, bitmaps) for tier in tiers]
+
+    def reached_last_in(number: int) -> DataFrame:
+        rows = reaches[number].withColumn("wider", F.col("circle"))
+        for tier, later in zip(tiers[number:], reaches[number + 1 :]):
+            widened = rows.join(tier.merged.toDF("wider", "next"), "wider", "left")
+            known = later.toDF("next", "word", "known")
+            bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
+            rows = lookup(widened, known, ["next", "word"], "left").select(
+                "circle", "word", bits.alias("bits"), F.col("next").alias("wider")
+            )
+        sums = rows.groupBy("circle").agg(F.sum(F.bit_count("bits")).alias("count"))
+        if tiers[number].members is None:
             return sums.withColumnRenamed("circle", "user_id")
-        return lookup(tier.members, sums, ["circle"]).select("user_id", "count")
+        return lookup(tiers[number].members, sums, ["circle"]).select("user_id", "count")
 
-    everyone = reduce(DataFrame.unionByName, map(reached, _tiers(attended, small_meeting)))
+    everyone = reduce(DataFrame.unionByName, map(reached_last_in, range(len(tiers))))
     return everyone.groupBy("user_id").agg((F.sum("count") - 1).alias("n_partners"))
 
 

@@ -5,6 +5,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from dawnpost.operators import meetings as meetings_module
 from dawnpost.operators.components import connected_components
 from dawnpost.operators.meetings import meeting_partners, partner_counts, tiled_pairs
 from tests.support import rows_of, staged_frames
@@ -28,7 +29,27 @@ def nested():
     return [company, company, *divisions, *departments, *ad_hoc]
 
 
-@pytest.mark.parametrize("meetings", [nested(), [*half_attended(320), [1, 2], [3, 999]]])
+def close_teams(times):
+    """Teams of six that meet so often, and three crowded meetings that cut across them."""
+    return [*[range(n, n + 6) for n in range(0, 120, 6)] * times, *half_attended(120)[:3]]
+
+
+@pytest.fixture
+def tiled_rows(monkeypatch):
+    """How many rows the tiles of each tier make."""
+    in_tiles, counts = meetings_module._in_tiles, []
+
+    def counting(*arguments):
+        counts.append((rows := in_tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(meetings_module, "_in_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "meetings", [nested(), [*half_attended(320), [1, 2], [3, 999]], [*close_teams(3), range(6)]]
+)
 def test_tiers_give_the_same_as_counting_every_pair(spark, meetings):
     shared = defaultdict(Counter)
     for users in meetings:
@@ -53,6 +74,19 @@ def test_irregular_attendance_stages_no_pairs(spark):
     assert sum(rows.count() for rows in staged) < 2 * attended.count()
 
 
+def test_crowded_meetings_stay_closed_once_no_partner_can_change(spark, tiled_rows):
+    partners = meeting_partners(attendance(spark, close_teams(4)))
+    assert all(user // 6 == partner // 6 for user, _, partner, _ in partners.collect())
+    assert tiled_rows == [80 * 6 * 6, 0]
+
+
+def test_counting_partners_makes_words_and_not_pairs(spark, tiled_rows):
+    far_apart = [[user * 10**15 for user in users] for users in half_attended(1000)]
+    counts = dict(partner_counts(attendance(spark, far_apart)).collect())
+    assert counts[0] == len(set().union(*(users for users in far_apart if 0 in users))) - 1
+    assert sum(tiled_rows) < 20 * 500**2 / 25
+
+
 def test_a_large_meeting_is_paired_in_many_tasks(spark):
     seats = attendance(spark, [range(1000)]).withColumnRenamed("user_id", "circle")
     shares = dict(tiled_pairs(seats, 1000).groupBy(F.spark_partition_id()).count().collect())
