@@ -1,5 +1,6 @@
 """Ties, nulls and limits of the ready-made queries, with the expected rows written by hand."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import ONE_USER, rows_of, write_tables
 
 QUERIES = queries()
 TODAY, NOON = date(2024, 3, 10), datetime(2024, 3, 10, 12)
+LOS_ANGELES = [(1, "Home", 1, None, None, "America/Los_Angeles")]
 PROJECTS = [(1, 10, "Home", 2), (1, 11, "Office", 1), (1, 12, "Home", None)]
 
 
@@ -32,6 +34,23 @@ def event(name, start):
     return 1, "c", name, name.title(), {"date_time": start.isoformat()}, "UTC"
 
 
+def response(number, feed, payload, hours=0, **keys):
+    keys = keys or {"user_id": 1}
+    age = {"snapshot_id": number, "fetched_at": at(hours=hours)}
+    return {**age, "feed": feed, "ok": True, "payload": json.dumps(payload), **keys}
+
+
+def forecast(number, *days, hours=0, area=1, tz="UTC", **more):
+    """A forecast response whose days have the given fields, from today on."""
+    data = [{"time": 1_710_028_800 + 86_400 * n, **fields} for n, fields in enumerate(days)]
+    payload = {"daily": {"data": data}, **more}
+    return response(number, "forecast", payload, hours, location_id=area, tz=tz)
+
+
+def stored_forecast(offset=0, hours=0, **fields):
+    return {"location_id": 1, "forecast_date": day(offset), "fetched_at": at(hours=hours), **fields}
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """The named columns of a query's rows, for one user with the given tables."""
@@ -210,3 +229,158 @@ def test_integrity_audit(run):
 def test_a_zone_alias_that_java_lacks(run):
     found = run("day_bounds", "tz d0", locations=[(1, "Home", 1, None, None, "ROC")])
     assert found == [("ROC", datetime(2024, 3, 9, 16))]
+
+
+def test_completion_counts_on_a_day_of_23_hours(run):
+    midnight, next_midnight, instant = at(hours=-4), at(hours=19), timedelta(microseconds=1)
+    moments = [midnight - instant, midnight, midnight, next_midnight - instant, next_midnight, None]
+    ticks = [tick(n, moment) for n, moment in enumerate(moments)] * 2
+    ticks.append((2, 9, None, None, "Of an unknown user", NOON, NOON))
+    found = run("completion_counts", "*", completions=ticks, locations=LOS_ANGELES)
+    assert found == [(1, day(-1), 1), (1, TODAY, 3), (1, day(1), 1)]
+
+
+def test_scan_forecasts(run):
+    alerts = [{"description": "Gale"}, {}, {"description": "Gale"}]
+    responses = [
+        forecast(1, {"summary": "Fetched last"}, {"summary": "Not current"}, hours=1),
+        forecast(2, {"summary": "Arrived last"}, alerts=alerts),
+        forecast(3, {"summary": "Calm", "temperatureLow": -3.7}, area=2, alerts=[]),
+        forecast(4, {"summary": "Still Saturday"}, area=3, tz="America/Denver", alerts=alerts),
+        forecast(5, {"summary": "Nowhere"}, area=4, tz="Mars/Olympus"),
+        forecast(6, area=5),
+    ]
+    columns = "location_id forecast_date summary temp_low alert_text"
+    assert run("scan_forecasts", columns, feed_snapshots=responses) == [
+        (1, TODAY, "Fetched last", None, None),
+        (2, TODAY, "Calm", -3.7, ""),
+        (3, day(-1), "Still Saturday", None, "Gale\nGale"),
+    ]
+
+
+def test_scan_calendars(run):
+    listed = [{"summary": "No id"}, {"id": "a", "summary": "First"}, {"id": "a"}, {"id": "b"}]
+    responses = [response(n, "calendars", {"items": listed}, user_id=n) for n in (1, 2)]
+    responses.append(response(3, "calendars", {"items": []}, user_id=2))
+    columns = "user_id calendar_id calendar_name list_pos"
+    found = run("scan_calendars", columns, feed_snapshots=responses)
+    assert found == [(1, "a", "First", 1), (1, "b", None, 3)]
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "expected"),
+    [
+        ("scan_projects", "projects", [(1, 5, "First", 3, 2, 7), (1, 6, None, None, None, None)]),
+        ("scan_task_labels", "labels", [(1, 5, "First"), (1, 6, None)]),
+    ],
+)
+def test_scans_of_plain_lists(run, name, feed, expected):
+    first = {"order": 3, "name": "First", "indent": 2, "id": 5, "comment_count": 7, "extra": 0}
+    listed = [{"name": "No id"}, first, {"id": 5, "name": "Again"}, {"id": 6}]
+    responses = [response(n, feed, listed, user_id=n) for n in (1, 2)]
+    responses += [response(3, feed, [], user_id=2), response(4, feed, [], user_id=1, ok=False)]
+    assert run(name, "*", feed_snapshots=responses) == expected
+
+
+def test_recurring_routines_follow_the_clock_through_its_change(run):
+    def weekly(title, *weeks):
+        # 09:00 on Mondays in Los Angeles.
+        starts = (at(days=1 + 7 * week, hours=4 if week >= 0 else 5) for week in weeks)
+        return [(1, "c", f"{title}{own}", *event(title, own)[3:]) for own in starts]
+
+    events = [*weekly("gym", -2, -1, 1), *weekly("twice", -1, 0), event("gym", at(days=1, hours=5))]
+    columns = "summary weekday local_time n_dates first_date last_date n_skipped"
+    found = run("recurring_routines", columns, calendar_events=events, locations=LOS_ANGELES)
+    assert found == [("Gym", 1, "09:00", 3, day(-13), day(8), 1)]
+
+
+def test_rainy_events(run):
+    def wet(offset, chance, hours=0, kind="rain"):
+        peak = {"precip_type": kind, "precip_utc": at(days=offset)}
+        return stored_forecast(offset, hours, precip_probability=chance, **peak)
+
+    forecasts = [wet(0, 0.5), wet(1, 0.9), wet(1, 0.49, hours=1), wet(2, 1.0, kind=None)]
+    starts = {"early": at(hours=-2), "late": at(hours=2, seconds=1), "revised": at(days=1)}
+    events = [event(*own) for own in (starts | {"untyped": at(days=2)}).items()]
+    found = run("rainy_events", "summary precip_utc", forecasts=forecasts, calendar_events=events)
+    assert found == [("Early", NOON)]
+
+
+def test_forecast_drift(run):
+    def highs(number, *values):
+        return forecast(number, *({"temperatureHigh": value} for value in values))
+
+    responses = [highs(1, 51, 70, 99), *[highs(2, 43, None)] * 2]
+    stored = [stored_forecast(temp_high=50.0), stored_forecast(hours=-1, temp_high=0.0)]
+    stored += [stored_forecast(1, temp_high=60.0), stored_forecast(2, temp_high=float("nan"))]
+    columns = "lead_days n_pairs mean_abs_error rms_error max_abs_error"
+    found = run("forecast_drift", columns, feed_snapshots=responses, forecasts=stored)
+    assert found == [(0, 2, 4, 5, 7), (1, 1, 10, 10, 10)]
+
+
+def test_label_workload(run):
+    due = [day(-9), day(-1), TODAY, day(1), day(2), None]
+    tasks = [(1, n, None, None, 0, own, [7, 7, None, 99]) for n, own in enumerate(due)] * 2
+    labels = [(1, 7, "Errand"), (1, 8, "Unused"), (2, 7, "Of an unknown user")]
+    columns = "label_name n_open n_overdue n_today n_tomorrow n_undated"
+    found = run("label_workload", columns, tasks=tasks, task_labels=labels)
+    assert found == [("Errand", 6, 2, 1, 1, 1), ("Unused", 0, 0, 0, 0, 0)]
+
+
+def test_completion_streaks(run):
+    ticks = [tick(n, at(days=offset)) for n, offset in enumerate([-10, -9, -9, -7, -1, 0])]
+    columns = "first_date last_date n_days n_completed is_longest"
+    assert run("completion_streaks", columns, completions=ticks * 2) == [
+        (date(2024, 2, 29), date(2024, 3, 1), 2, 3, False),
+        (day(-7), day(-7), 1, 1, False),
+        (day(-1), TODAY, 2, 2, True),
+    ]
+
+
+def test_plan_versus_done(run):
+    tasks = [(1, n, None, None, 0, due) for n, due in enumerate([day(-3), *[TODAY] * 3, day(1)])]
+    ticked = [(0, NOON), (0, NOON), (1, at(days=-1)), (4, NOON), (None, NOON), (None, NOON)]
+    ticks = [(1, n, task, None, None, moment, NOON) for n, (task, moment) in enumerate(ticked)]
+    people = {name: [(user, *row[1:]) for user in (1, 2)] for name, [row] in ONE_USER.items()}
+    columns = "user_id n_planned n_done n_unplanned done_share"
+    found = run("plan_versus_done", columns, tasks=tasks * 2, completions=ticks * 2, **people)
+    assert found == [(1, 4, 1, 3, 0.25), (2, 0, 0, 0, None)]
+
+
+def test_feed_health(run):
+    responses = [
+        *[response(1, "tasks", [], hours=-24)] * 2,
+        response(2, "tasks", [], user_id=1, ok=False),
+        response(3, "tasks", {"not": "a list"}, user_id=2),
+        response(4, "tasks", [], user_id=3, ok=False),
+        response(5, "tasks", [], user_id=3),
+    ]
+    columns = "fetch_date n_snapshots n_failed n_broken usable_share"
+    columns += " n_sources n_stale_sources n_blind_sources"
+    found = run("feed_health", columns, feed_snapshots=responses)
+    assert found == [(day(-1), 1, 0, 0, 1, 1, 0, 0), (TODAY, 4, 2, 1, 0.25, 3, 1, 1)]
+
+
+def test_project_history(run):
+    names = ["Home", "Home", "House", None, "House"]
+    lists = [[{"id": 5, "name": name}] if name else [] for name in names]
+    responses = [response(9 - n, "projects", own, hours=n) for n, own in enumerate(lists)]
+    columns = "version project_name valid_from valid_to"
+    assert run("project_history", columns, feed_snapshots=responses) == [
+        (1, "Home", NOON, at(hours=2)),
+        (2, "House", at(hours=2), at(hours=3)),
+        (3, "House", at(hours=4), None),
+    ]
+
+
+def test_week_ahead_agenda(run):
+    starts = {"past": NOON, "now": at(minutes=30), "night": at(hours=12), "over": at(days=6.5)}
+    events = [event(*own) for own in (starts | {"last": at(days=6.5, seconds=-1)}).items()]
+    events.append((1, "c", "holiday", "Holiday", {"date": "2024-03-11"}, "UTC"))
+    columns = "event_date pos all_day time_label summary"
+    assert run("week_ahead_agenda", columns, calendar_events=events) == [
+        (TODAY, 1, False, "12:30 PM", "Now"),
+        (day(1), 1, True, "12:00 AM", "Holiday"),
+        (day(1), 2, False, "12:00 AM", "Night"),
+        (day(6), 1, False, "11:59 PM", "Last"),
+    ]
