@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dawnpost import scratch
 from dawnpost.functions.instants import naive_utc
-from dawnpost.jobs import archive, follow, ingest, mail, outbox, store, sync, training
+from dawnpost.jobs import (
+    archive,
+    erasure,
+    follow,
+    ingest,
+    mail,
+    outbox,
+    planning,
+    search,
+    store,
+    sync,
+    training,
+)
 from dawnpost.operators.digests import Rules
 from dawnpost.operators.timeline import Bounds
 from dawnpost.plans.catalogue import queries
@@ -54,6 +66,10 @@ COMMANDS = {
     "mail": mail.export,
     "backfill": archive.backfill,
     "reissue": archive.reissue,
+    "index": search.index_journals,
+    "search": search.search_journals,
+    "timetable": planning.schedule_due_tasks,
+    "factors": planning.productivity_factors,
     "quarantine": ingest.quarantine,
     "cache": ingest.update_cache,
     "compact": ingest.compact_snapshots,
@@ -67,6 +83,7 @@ COMMANDS = {
     "sync-tasks": sync.sync_open_tasks,
     "merge-completions": sync.merge_completions,
     "project-history": sync.record_project_history,
+    "erase": erasure.erase_accounts,
     "predict-work": training.predict_work_label,
     "suggest-projects": training.suggest_task_project,
     "predict-done": training.predict_task_done,
@@ -92,6 +109,7 @@ _OPTION_KINDS = {
     datetime: {"type": iso_instant},
     datetime | None: {"type": iso_instant},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int] | DataFrame: {"type": int, "nargs": "+"},
     Sequence[datetime] | None: {"type": iso_instant, "nargs": "+"},
     Bounds: {"type": Bounds, "metavar": "|".join(bounds.value for bounds in Bounds)},
 }

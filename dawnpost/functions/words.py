@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def words(value: Column) -> Column:
-    """The distinct runs of letters and digits in `value`, sorted, with A to Z lowered.
+def all_words(value: Column) -> Column:
+    """The runs of letters and digits in `value`, with A to Z lowered.
 
     Nothing else is normalised. Null text has no words.
     """
     lowered = F.translate(
         F.coalesce(value, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
     )
-    runs = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    return F.sort_array(F.array_distinct(runs))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def words(value: Column) -> Column:
+    """The distinct words of `value`, sorted."""
+    return F.sort_array(F.array_distinct(all_words(value)))

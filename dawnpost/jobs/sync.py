@@ -70,14 +70,14 @@ def event_history(spark: SparkSession, copy_folder: str) -> TableByOwner:
 def upsert_events(copy: TableByOwner, stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """Upsert events into the copy that starts from `stored`, and return them with their outcomes.
 
-    Once the copy exists, only the buckets in which an event has changed are written anew.
+    The first run deals the history into buckets. Later ones rewrite only those with a change.
     """
-    changes = scratch.stage(event_changes(starting_point(copy, stored), fetched))
-    if copy.exists():
-        news = changes.where(F.col("outcome") != "unchanged")
+    stored = starting_point(copy, stored)
+    changes = scratch.stage(event_changes(stored, fetched))
+    if copy.has_buckets():
+        copy.upsert(changes.where(F.col("outcome") != "unchanged").drop("outcome"))
     else:
-        news = changes.unionByName(kept_events(stored, changes))
-    copy.upsert(news.drop("outcome"))
+        copy.rebuild(changes.unionByName(kept_events(stored, changes)).drop("outcome"))
     return changes
 
 

@@ -107,6 +107,18 @@ class Days:
         spanned = cls.between(located, first or _ANY_DAY, last or _ANY_DAY)
         return replace(spanned, only=only)
 
+    def up_to(self, as_of: datetime) -> "Days":
+        """The same days, without those that come after each user's today at `as_of`."""
+        zone = F.col("tz")
+        bounds = (
+            self.bounds.withColumn("today", local_date(instant(as_of), zone))
+            .withColumn("last_date", F.least("last_date", "today"))
+            .withColumn("d1", from_local(F.date_add("last_date", 1), zone))
+            .where(F.col("local_date") <= F.col("today"))
+        )
+        latest = min(self.latest, naive_utc(as_of) + LONGEST_DAY)
+        return replace(self, bounds=bounds.drop("today"), latest=latest)
+
     def staged(self) -> "Days":
         """The same days with their bounds worked out once, for a job that joins them many times."""
         return replace(self, bounds=scratch.stage(self.bounds))

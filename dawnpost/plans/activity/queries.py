@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dawnpost.jobs import planning
 from dawnpost.operators import activity, attribution, history, sessions, sketches, slots
 from dawnpost.operators.days import located_users, today
 from dawnpost.operators.events import distinct_events, timed_events
 from dawnpost.plans.defaults import AS_OF
+from dawnpost.scratch import new_folder
 from dawnpost.sources.feeds import scan_activity_report
 from dawnpost.sources.tables import Tables
 
@@ -82,6 +84,11 @@ def weekly_review(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def productivity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How heat, rain, events and weekends go with a user's completions and tracked time."""
+    return planning.productivity_factors(spark, data_dir, new_folder(spark, "days"))
+
+
 def reconcile_activity_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the time service's daily reports disagree with the raw log."""
     tables = Tables(spark, data_dir)

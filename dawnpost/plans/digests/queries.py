@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dawnpost.functions.display import clock_12
 from dawnpost.functions.instants import local_time
-from dawnpost.jobs import archive, mail, outbox
+from dawnpost.jobs import archive, mail, outbox, search
 from dawnpost.operators import digests, pages, sections
 from dawnpost.operators.days import today
 from dawnpost.operators.digests import Rules
@@ -24,6 +24,7 @@ from dawnpost.sources.tables import Tables
 
 _ENVELOPE = ["user_id", "report_date", "subject", "sender", "recipient", "text"]
 _SECTIONS = (*AGENDA_SECTIONS, *JOURNAL_SECTIONS)
+_SEARCHES = ("invoice", "Birthday CAKE", "review release notes", "caf\xe9")
 _TEAM_RULES = Rules(work_label="Focus", day_limits=Bounds.HALF_OPEN, all_day_offset_hours=8)
 
 
@@ -169,3 +170,10 @@ def journal_backfill(
 def reissue_late_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journals that late records made stale, with their figures once rebuilt."""
     return archive.reissue(spark, data_dir, new_folder(spark, "archive"))
+
+
+def search_journals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """For four everyday searches, the ten best lines from each user's journals so far."""
+    folder = new_folder(spark, "index")
+    search.index_journals(spark, as_of, data_dir, folder)
+    return search.search_journals(spark, _SEARCHES, folder)

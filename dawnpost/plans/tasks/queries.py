@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dawnpost.jobs import planning
 from dawnpost.operators import completions, projects, tasks
 from dawnpost.operators.completions import COMPLETION_KEY
 from dawnpost.operators.days import located_users, today, with_local_date
@@ -59,6 +60,11 @@ def due_task_lists(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return lists.select("user_id", "section", "pos", "task_id", "content", "project_name")
 
 
+def schedule_due_tasks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The tasks on each agenda in free half hours from nine to five, as far as they fit."""
+    return planning.schedule_due_tasks(spark, as_of, data_dir)
+
+
 def overdue_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per project: how much is overdue, for how long, and when something was last completed."""
     tables = Tables(spark, data_dir)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dawnpost.jobs import ingest, store, sync
+from dawnpost.functions.mail import is_address
+from dawnpost.jobs import erasure, ingest, store, sync
 from dawnpost.plans.feeds.queries import flat_events, flat_tasks
 from dawnpost.scratch import new_folder
+from dawnpost.sources.tables import Tables
 
 
 def refresh_projects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,10 @@ def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and problem, how many records would drop out of a digest or lose their project."""
     return ingest.audit(spark, data_dir, new_folder(spark, "audit"))
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and owner, what goes and what stays if all unreachable accounts are erased."""
+    users = Tables(spark, data_dir).users
+    unreachable = users.where(~is_address(users["email"]))
+    return erasure.erase_accounts(spark, unreachable, data_dir, new_folder(spark, "store"))

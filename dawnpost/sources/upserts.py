@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.skew import lookup
-from dawnpost.sources.outputs import OutputTable
+from dawnpost.sources.outputs import OutputTable, open_table
 
 # The number of buckets that a new table gets. An existing one keeps its own.
 BUCKETS_SETTING = "spark.dawnpost.buckets"
@@ -25,7 +25,7 @@ def upsert(
     removing: DataFrame | None = None,
     **progress,
 ) -> None:
-    """Put `rows` in the place of all rows of their keys, and of the keys that occur in `removing`."""
+    """Put `rows` in the place of all rows of their keys, and of the keys in `removing`."""
     touched = None
     if table.exists():
         key = list(dict.fromkeys([*key, *table.partition_by]))
@@ -65,6 +65,15 @@ class TableByOwner(OutputTable):
         self._key = list(key)
         self._owner = owner
 
+    def has_buckets(self) -> bool:
+        """False if nothing is written yet, or if another job has laid the table out otherwise."""
+        return open_table(self.spark, self.path).partition_by == self.partition_by
+
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the whole table by `rows`."""
+        dealt = self.by_partition(self._in_buckets(rows, self._owner))
+        self.replace(dealt, buckets=self._n_buckets)
+
     def read_owners(self, rows: DataFrame, owner: Column | None = None) -> DataFrame:
         """The buckets of the owners in `rows`, who may be given by another expression."""
         owners = rows.select(self._owner if owner is None else owner).toDF("owner")

@@ -15,7 +15,8 @@ DEFINED = [name for name in QUERIES if is_defined(name)]
 ORDERED = """
     activity_minutes activity_sessions activity_switches agenda_timeline calendar_clashes
     completed_today completion_context due_task_lists journal_events project_history
-    project_tree_rollup stream_activity_sessions stream_completion_effort week_ahead_agenda
+    project_tree_rollup schedule_due_tasks search_journals stream_activity_sessions
+    stream_completion_effort week_ahead_agenda
 """.split()
 
 

@@ -41,7 +41,8 @@ def test_empty_tables_give_no_rows_and_no_step_is_unscalable(
 ):
     result = QUERIES[name](spark, empty_dir)
     assert not UNSCALABLE.findall("".join([plan_of(result), *intermediate_plans]))
-    assert result.collect() == []
+    # The effects of the factors are always listed, if only as unknown.
+    assert len(result.collect()) == (8 if name == "productivity_factors" else 0)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +69,14 @@ def test_no_line_is_stored_just_to_be_counted(spark, sample_dir, intermediate_pl
     assert "content" not in "".join(intermediate_plans)
 
 
+def test_a_journal_run_reads_responses_only_to_judge_and_to_decode(
+    spark, sample_dir, intermediate_plans
+):
+    QUERIES["daily_journal"](spark, sample_dir)
+    assert "".join(intermediate_plans).count("feed_snapshots.parquet") == 2
+    assert not any("payload" in plan for plan in intermediate_plans if "<html>" in plan)
+
+
 def test_a_days_limits_reach_the_file_scans(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     days = today(tables, AS_OF)
