@@ -1,29 +1,29 @@
-"""Finding passages of a benchmark in documents, with Aho-Corasick automata.
+"""Finding passages of a benchmark in documents, with one Aho-Corasick automaton over words.
 
-Both sides are normalised alike: A-Z become lower case, and every run of ASCII characters other than
-letters and digits becomes one blank. Each pattern starts and ends with a blank, so only whole words
-match.
+Both sides are normalised alike: A-Z become lower case, and words are parted by the ASCII characters
+other than letters and digits. The automaton reads the numbers that the benchmark's words have, so a
+window takes at most one state for each of its words, and only whole words match.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dawnpost.llm.arrays import Texts, merge_spans
-from dawnpost.llm.frames import attach, stage, text_function, unused_name, whole_text
-from dawnpost.skew import lookup
+from dawnpost.llm.arrays import Texts, changes, offsets_of, spread, sum_runs
+from dawnpost.llm.automaton import NONE, Automaton
+from dawnpost.llm.frames import attach, text_function, whole_text
+from dawnpost.llm.mapped import Arrays, mapped, share
 
 _PASSAGES = "array<struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>>"
 _SCHEMA = f"n_words long, n_hit long, item_ids array<string>, passages {_PASSAGES}"
 _BLANK = 32
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else _BLANK for byte in range(256)).lower()
+_SLICE_BYTES = 1 << 21
 
 
 def find_contamination(
@@ -31,7 +31,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    automaton_states: int = 4_000_000,
+    bytes_per_automaton: int = 32 << 20,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids` and `passages` for the benchmark windows in each text.
 
@@ -40,109 +40,135 @@ def find_contamination(
     counts the words inside any occurrence. `item_ids` are the items met, sorted as strings.
     `passages` are the maximal runs of hit words, with code point offsets into the original text.
 
-    Texts of any length are scanned once, without a shuffle. A benchmark that may need more than
-    `automaton_states` states, at about 50 bytes each, is dealt into parts of that size, with the
-    same result. Then `docs` is read once for each part, and only the hits are staged and joined.
+    Texts of any length are read once and never shuffled. The automaton is built in the calling
+    process, and takes up to 25 times the bytes of the benchmark. `bytes_per_automaton` bounds that:
+    a still larger benchmark gets several, which all run over the words of that one reading.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
-    listed. Repeated items count once and repeated documents stay. An empty benchmark hits nothing.
+    listed. Repeated items count once and repeated documents stay. An empty benchmark hits nothing,
+    and an empty table stays empty. Columns with the added names are replaced; others pass through.
     """
+    spark = docs.sparkSession
     texts = F.explode(F.array(*(F.col(field).cast("string") for field in fields)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("text"))
     items = items.select("item_id", whole_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 1
-    parts = math.ceil(size * window / automaton_states)
-
-    def scan(rows: DataFrame, part: int) -> DataFrame:
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        return attach(rows, _scan_column(dealt, window))
-
-    nothing = {"item_ids": F.array().cast("array<string>"), "passages": F.array().cast(_PASSAGES)}
-    docs = docs.withColumns(nothing)
-    if parts == 1:
-        return scan(docs, 0)
-
-    key, earlier = unused_name(docs, "_key"), unused_name(docs, "_earlier")
-    digest = F.unhex(F.sha2(whole_text(), 256)).alias(key)
-    hits = (scan(docs, part).where(F.col("n_hit") > 0) for part in range(1, parts))
-    staged = reduce(DataFrame.union, (stage(own.select(digest, *nothing)) for own in hits))
-    merged = F.struct(*(F.flatten(F.collect_set(name)).alias(name) for name in nothing))
-    by_text = staged.groupBy(key).agg(merged.alias(earlier))
-    joined = lookup(docs.withColumn(key, digest), stage(by_text), [key], "left")
-    so_far = {name: F.coalesce(F.col(earlier)[name], empty) for name, empty in nothing.items()}
-    return scan(joined.withColumns(so_far).drop(key, earlier), 0)
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 1
+    parts = math.ceil(size / bytes_per_automaton)
+    part = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
+    dealt = (items.where(part == number).toArrow() for number in range(parts))
+    names = [share(spark, _compiled(own, window)) for own in dealt]
+    scan = text_function(spark, _SCHEMA, lambda own: _scan(own, _opened(*names)), _SLICE_BYTES)
+    return attach(docs, scan(whole_text()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text holds no window of the benchmark."""
+    """The rows of `docs`, with all columns unchanged, whose text holds no benchmark window."""
     rows = docs.select("text", F.struct("*").alias("row"))
     return find_contamination(rows, benchmark, window).where(F.col("n_hit") == 0).select("row.*")
 
 
-def _scan_column(items: DataFrame, window: int) -> Column:
-    spark = items.sparkSession
-    shared = spark.sparkContext.broadcast(_Windows(list(map(tuple, items.collect())), window))
-
-    def scan(texts: Texts, item_ids: pa.Array, passages: pa.Array) -> list[tuple]:
-        automaton = shared.value.automaton
-        rows = zip(texts, item_ids.to_pylist(), passages.to_pylist())
-        return list(zip(*(_scan(automaton, *row) for row in rows)))
-
-    return text_function(spark, _SCHEMA, scan)(whole_text(), "item_ids", "passages")
-
-
-@dataclass
-class _Windows:
-    """Items with their texts. A worker builds their automaton once, and frees it with them."""
-
-    items: list[tuple[str | None, str]]
-    window: int
-
-    @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        """Maps each window to a number of its own, its words and the items that hold it."""
-        automaton = ahocorasick.Automaton()
-        for item_id, text in self.items:
-            words = text.encode().translate(_FOLD).split()
-            size = min(self.window, len(words))
-            for first in range(len(words) - size + 1 if words else 0):
-                pattern = b" ".join([b"", *words[first : first + size], b""]).decode("latin-1")
-                if pattern not in automaton:
-                    automaton.add_word(pattern, (len(automaton), size, set()))
-                if item_id is not None:
-                    automaton.get(pattern)[2].add(item_id)
-        automaton.make_automaton()
-        return automaton
-
-
-def _scan(
-    automaton: ahocorasick.Automaton, text: bytes, item_ids: list[str], passages: list[dict]
-) -> tuple[int, int, list[str], list[tuple]]:
-    """One text's result, including the items and passages that earlier scans found."""
-    folded = np.frombuffer(b" " + text.translate(_FOLD) + b" ", np.uint8)
-    inside = folded != _BLANK
-    kept = np.ones(len(folded), bool)
-    kept[1:] = inside[1:] | inside[:-1]
-    normal = folded[kept]
-    n_words = np.count_nonzero(normal == _BLANK) - 1
-    matches = list(automaton.iter(normal.tobytes().decode("latin-1"))) if len(automaton) else []
-    if not matches and not passages:
-        return n_words, 0, [], []
-
-    # A match ends on the blank after its last word, and the nth blank follows n words.
-    ends = np.searchsorted(np.flatnonzero(normal == _BLANK), [end for end, _ in matches]).tolist()
-    runs = merge_spans(
-        [(end - size, end) for end, (_, (_, size, _)) in zip(ends, matches)]
-        + [(old["first_word"], old["first_word"] + old["n_words"]) for old in passages]
+def _words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """The normalised words, the byte at which each begins, and the offsets of each text's."""
+    folded = texts.translated(_FOLD)
+    words, starts = folded.runs(folded.data != _BLANK)
+    return words, starts, np.searchsorted(starts, texts.offsets)
+
+
+def _compiled(items: pa.Table, window: int) -> Arrays:
+    """The automaton of the items' windows, their vocabulary, and the holders of each pattern."""
+    words, _, offsets = _words(Texts.of(items["text"]))
+    spellings, symbols = words.distinct()
+    sizes = np.diff(offsets)
+    counts = np.maximum(sizes - window + 1, sizes > 0)
+    item = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+    windows = spread(offsets[:-1], counts), np.minimum(sizes, window)[item]
+    automaton, patterns = Automaton.of(symbols, *windows)
+
+    has_id = items["item_id"].is_valid().to_numpy()[item]
+    held = np.unique(patterns[has_id] << 32 | item[has_id])
+    vocabulary, ids = Texts.of(spellings), Texts.of(items["item_id"])
+    return vars(automaton) | {
+        "word_bytes": vocabulary.data,
+        "word_offsets": vocabulary.offsets,
+        "id_bytes": ids.data,
+        "id_offsets": ids.offsets,
+        "holders": held.astype(np.int32),
+        "holder_offsets": offsets_of(np.bincount(held >> 32, minlength=len(automaton.lengths))),
+    }
+
+
+class _Benchmark:
+    """What `_compiled` made, as a worker uses it."""
+
+    def __init__(self, arrays: Arrays):
+        arrays = dict(arrays)
+        vocabulary = Texts(arrays.pop("word_bytes"), arrays.pop("word_offsets"))
+        self._symbols = {word: symbol for symbol, word in enumerate(vocabulary)}
+        self._ids = Texts(arrays.pop("id_bytes"), arrays.pop("id_offsets"))
+        self._holders, self._holder_offsets = arrays.pop("holders"), arrays.pop("holder_offsets")
+        self.automaton = Automaton(**arrays)
+
+    def symbols(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter((self._symbols.get(word, NONE) for word in words), np.int32, len(words))
+
+    def items(self, owners: np.ndarray, patterns: np.ndarray) -> Iterator[tuple[int, str]]:
+        """Each owner with the ids of the items that hold its patterns or any suffix of them."""
+        while len(patterns):
+            owners, patterns = _distinct_pairs(owners, patterns)
+            first = self._holder_offsets[patterns]
+            counts = self._holder_offsets[patterns + 1] - first
+            met = _distinct_pairs(np.repeat(owners, counts), self._holders[spread(first, counts)])
+            yield from ((owner, self._ids[item].decode()) for owner, item in zip(*met))
+            patterns = self.automaton.shorter[patterns]
+            owners, patterns = owners[patterns != NONE], patterns[patterns != NONE]
+
+
+@lru_cache(maxsize=1)
+def _opened(*names: str) -> list[_Benchmark]:
+    return list(map(_Benchmark, mapped(*names)))
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(first << 32 | second), 1 << 32)
+
+
+def _scan(texts: Texts, benchmarks: list[_Benchmark]) -> tuple[Sequence, ...]:
+    words, starts, offsets = _words(texts)
+    spellings, which = words.distinct()
+    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    # A free place after each text keeps matches from crossing into the next.
+    places = np.arange(len(words)) + owner
+    symbols = np.full(len(words) + len(texts), NONE, np.int32)
+
+    reach, items = np.zeros(len(words), np.int32), [set() for _ in range(len(texts))]
+    for benchmark in benchmarks:
+        symbols[places] = benchmark.symbols(spellings)[which]
+        patterns = benchmark.automaton.scan(symbols)[places]
+        ends = np.flatnonzero(patterns != NONE)
+        reach[ends] = np.maximum(reach[ends], benchmark.automaton.lengths[patterns[ends]])
+        for text, item_id in benchmark.items(owner[ends], patterns[ends]):
+            items[text].add(item_id)
+
+    is_hit = np.minimum.accumulate((places - reach)[::-1])[::-1] < places
+    hits = np.flatnonzero(is_hit)
+    opens = changes(places[hits] - np.arange(len(hits)))
+    first, last = hits[opens], hits[np.roll(opens, -1)]
+    edges = starts[first], starts[last] + words.offsets[last + 1] - words.offsets[last]
+    holder = owner[first]
+    passages = pa.StructArray.from_arrays(
+        [first - offsets[holder], last - first + 1, *_code_points(texts, holder, edges)],
+        ["first_word", "n_words", "start", "end"],
     )
-    holders = {number: items for _, (number, _, items) in matches}
-
-    word_edges = np.flatnonzero(inside[1:] != inside[:-1])
-    trailing_bytes = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-    edges = (word_edges - np.searchsorted(trailing_bytes, word_edges)).tolist()
     return (
-        n_words,
-        sum(end - first for first, end in runs),
-        sorted(set(item_ids).union(*holders.values())),
-        [(first, end - first, edges[2 * first], edges[2 * end - 1]) for first, end in runs],
+        np.diff(offsets),
+        sum_runs(is_hit.astype(np.int64), offsets),
+        list(map(sorted, items)),
+        pa.ListArray.from_arrays(np.searchsorted(first, offsets), passages),
     )
+
+
+def _code_points(texts: Texts, owners: np.ndarray, edges: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For bytes of the given texts, how many code points of their text come before them."""
+    trailing = np.flatnonzero(texts.data & 0xC0 == 0x80)
+    base, *points = (at - np.searchsorted(trailing, at) for at in (texts.offsets[owners], *edges))
+    return [own - base for own in points]

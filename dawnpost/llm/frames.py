@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Buffer, Callable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from dawnpost.skew import lookup
 SLICE_BYTES = 1 << 19
 
 _ARCHIVE = "dawnpost-tasks.zip"
+_WRITE_BYTES = 1 << 20
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Python workers keep one heap for NumPy and Arrow, and reuse freed arrays instead of fresh pages.
@@ -44,24 +45,43 @@ def prepare(spark: SparkSession) -> None:
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.write(file, file.relative_to(package.parent))
-    path = spark._jvm.org.apache.hadoop.fs.Path(scratch.new_folder(spark, "code"), _ARCHIVE)
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path.toString())
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    with SharedFile(spark, _ARCHIVE) as file:
+        file.write(content.getbuffer())
+    spark.sparkContext.addPyFile(file.path)
+
+
+class SharedFile(io.RawIOBase):
+    """A new file in the shared folder, open for writing."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        path = spark._jvm.org.apache.hadoop.fs.Path(scratch.new_folder(spark, "file"), name)
+        self._stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+        self.path = path.toString()
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, content: Buffer) -> int:
+        view = memoryview(content).cast("B")
+        for start in range(0, len(view), _WRITE_BYTES):
+            self._stream.write(bytes(view[start : start + _WRITE_BYTES]))
+        return len(view)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark drop the shuffle files that made them."""
     conf = rows.sparkSession.conf
     before = conf.get(_DROP_SHUFFLES)
     conf.set(_DROP_SHUFFLES, "true")
     try:
-        return scratch.stage(rows)
+        return scratch.stage(rows, partition_by)
     finally:
         conf.set(_DROP_SHUFFLES, before)
 

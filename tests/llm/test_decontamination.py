@@ -1,9 +1,15 @@
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from dawnpost.llm import decontamination
+from dawnpost.llm.arrays import offsets_of
+from dawnpost.llm.automaton import NONE, Automaton
 from dawnpost.llm.decontamination import drop_contaminated, find_contamination
-from dawnpost.llm.frames import stage
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_comparing_windows
+from tests.support import plan_of
 
 QUESTION = words(25, "question")
 ITEMS = [
@@ -17,8 +23,24 @@ ITEMS = [
 ]
 
 
-@pytest.mark.parametrize("states", [10**6, 1500], ids=["one automaton", "in parts"])
-def test_hits_and_their_places_in_the_original(spark, states):
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), min_size=1),
+    st.lists(st.integers(NONE, 2), min_size=60, max_size=140),
+)
+def test_the_automaton_finds_every_pattern_that_ends_at_each_place(runs, text):
+    sizes = np.array(list(map(len, runs)))
+    automaton, patterns = Automaton.of(np.array([*sum(runs, []), 2]), offsets_of(sizes)[:-1], sizes)
+    for end, pattern in enumerate(automaton.scan(np.array(text)), 1):
+        found = set()
+        while pattern != NONE:
+            found.add(pattern)
+            pattern = automaton.shorter[pattern]
+        assert found == {own for own, run in zip(patterns, runs) if text[:end][-len(run) :] == run}
+
+
+@pytest.mark.parametrize("limit", [10**6, 100], ids=["one automaton", "several"])
+def test_hits_and_their_places_in_the_original(spark, limit):
     texts = [
         "🎉 né: " + ",\n ".join(QUESTION[3:18]).upper() + "!",
         " ".join(QUESTION[:9]),
@@ -31,26 +53,32 @@ def test_hits_and_their_places_in_the_original(spark, states):
     rows = with_odd_rows(texts)
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = as_documents(spark, rows, "n_hit", "passages")
-    found = find_contamination(docs, benchmark, automaton_states=states)
+    found = find_contamination(docs, benchmark, bytes_per_automaton=limit)
     expected = by_comparing_windows(rows, ITEMS)
     assert_adds(found, ["n_words", "n_hit", "item_ids", "passages"], expected)
 
 
-def test_a_benchmark_in_parts_stages_only_the_hits(spark, monkeypatch):
-    staged = []
+def test_ten_megabytes_of_benchmark_are_one_automaton_and_one_scan(spark, tmp_path, monkeypatch):
+    share, automata = decontamination.share, []
+
+    def noting(*arguments):
+        automata.append(share(*arguments))
+        return automata[-1]
 
-    def recording(rows):
-        staged.append(stage(rows))
-        return staged[-1]
+    monkeypatch.setattr(decontamination, "share", noting)
+    vocabulary = np.array([word * 5 for word in words(5_000, "vocabulary")], object)
+    drawn = np.random.default_rng(0).choice(vocabulary, (11_000, 40))
+    items = list(enumerate(map(" ".join, drawn)))
+    assert sum(len(text) for _, text in items) > 10_000_000
+    rows = [(n, f"{prose(n % 9, n)} {items[n * 70][1][: n * 7]} {n}") for n in range(150)]
+    as_documents(spark, rows).write.parquet(str(tmp_path / "documents"))
 
-    monkeypatch.setattr("dawnpost.llm.decontamination.stage", recording)
-    items = [(n, " ".join(QUESTION[n : n + 10])) for n in range(12)]
-    rows = [(0, " ".join(QUESTION)), *((n, prose(30, n)) for n in range(1, 20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = find_contamination(as_documents(spark, rows), benchmark, automaton_states=2500)
+    found = find_contamination(spark.read.parquet(str(tmp_path / "documents")), benchmark)
     expected = by_comparing_windows(rows, items)
     assert_adds(found, ["n_words", "n_hit", "item_ids", "passages"], expected)
-    assert staged and all("text" not in own.columns and own.count() <= 1 for own in staged)
+    plan = plan_of(found)
+    assert len(automata) == plan.count(") Scan parquet") == 1 and "Exchange" not in plan
 
 
 def test_questions_and_answers_are_searched_apart(spark):
