@@ -27,6 +27,8 @@ _VERSIONED = {
     "GFDL": ("GNU Free Documentation License", ["1.3"]),
     "CC0": ("Creative Commons Zero", ["1.0"]),
 }
+# What an identifier and a notice may add to the version of a GNU licence.
+_LATER_VERSIONS = {"-only": ["only"], "-or-later": ["or later", "or any later version"]}
 # The terms that a Creative Commons licence may add to attribution.
 _USE_TERMS = {"": "", "-NC": "-NonCommercial"}
 _ADAPTATION_TERMS = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives"}
@@ -85,6 +87,9 @@ def _notices() -> Iterator[tuple[str, str]]:
     for license, names in _names():
         for lead_in, name in product(_LEAD_INS, [license, *names]):
             yield license, f"{lead_in} {name}"
+        # These identifiers can mean nothing else, and so need no lead-in.
+        if license.endswith(tuple(_LATER_VERSIONS)):
+            yield license, license
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:
@@ -93,7 +98,10 @@ def _names() -> Iterator[tuple[str, list[str]]]:
     for stem, (name, versions) in _VERSIONED.items():
         for version in versions:
             spellings = product(("", "version "), {version, version.removesuffix(".0")})
-            yield f"{stem}-{version}", [f"the {name} {word}{number}" for word, number in spellings]
+            names = [f"the {name} {word}{number}" for word, number in spellings]
+            yield f"{stem}-{version}", names
+            for ending, words in _LATER_VERSIONS.items() if name.startswith("GNU") else ():
+                yield f"{stem}-{version}{ending}", list(map(" ".join, product(names, words)))
     for use, adaptation, version in product(_USE_TERMS, _ADAPTATION_TERMS, ("3.0", "4.0")):
         name = f"Creative Commons Attribution{_USE_TERMS[use]}{_ADAPTATION_TERMS[adaptation]}"
         reach = "International" if version == "4.0" else "Unported"

@@ -1,8 +1,9 @@
 """Licence scans by looking up the digests of canonical texts, in built-in functions only.
 
 The canonical form drops what the SPDX matching guidelines call insignificant: case, punctuation,
-white space, list markers, copyright lines and the choice between equivalent spellings. Documents
-and known licences go through the same steps and are then joined on the SHA-256 of what is left.
+white space, list markers, copyright statements and the choice between equivalent spellings. None of
+these is recognised by where a line breaks. Documents and known licences go through the same steps
+and are then joined on the SHA-256 of what is left.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,23 @@ from dawnpost.skew import lookup
 MAX_BROADCAST_DIGESTS = 100_000
 
 _SIGNS = r"[^\p{L}\p{N}\n]"
-_COPYRIGHT_LINE = r"(?:copyright\b.*?(?:\(c\)|©|\d{4}|[<\[]y)|(?:©|\(c\)) *+(?:\d{4}|copyright)).*"
-_LIST_MARKER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
+# Words that begin a notice or belong to a term, and so are no part of a holder's name.
+_AFTER_HOLDER = (
+    "act all any distributed everyone is it law licence licenced license licensed may must no not "
+    "notice only permission redistribution released shall spdx this treaty use you"
+).split()
+# From one word to the next, within a paragraph. The limit keeps a flood of signs linear.
+_GAP = rf"{_SIGNS}{{0,200}}+\n?{_SIGNS}{{0,200}}+"
+_HOLDER_WORD = rf"(?:{_GAP}(?!(?:{'|'.join(_AFTER_HOLDER)})\b)[\p{{L}}\p{{N}}]++)"
+_SYMBOL, _YEAR = r"(?:©|\(c\))", rf"{_GAP}(?:\d{{4}}|yyyy|year)\b"
+_COPYRIGHT_STATEMENT = (
+    rf"(?:copyright(?:[^\p{{L}}\p{{N}}©(]*+{_SYMBOL}|{_HOLDER_WORD}{{0,6}}?{_YEAR})"
+    rf"|{_SYMBOL}(?:{_YEAR}|{_GAP}copyright)){_HOLDER_WORD}{{0,32}}+"
+)
+# A number or letter with its stop or bracket, at the start of a text, a sentence or a clause.
+_LIST_MARKER = (
+    r"(?:\A|(?<=[.:;]))([^\p{L}\p{N}.:;]*+)(?<![^\s(])(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)"
+)
 # Spellings that mean the same in a licence, as they read once blanks and hyphens are gone.
 _EQUIVALENTS = {
     "acknowledgement": "acknowledgment",
@@ -35,13 +51,9 @@ _EQUIVALENTS = {
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line breaks still between them."""
-    text = F.regexp_replace(
-        F.lower(text), rf"(?m)^{_SIGNS}{{0,40}}?(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", ""
-    )
-    text = F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), f"{_SIGNS}+", "")
-    for spelling, usual in _EQUIVALENTS.items():
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return text
+    text = F.regexp_replace(F.lower(text), _COPYRIGHT_STATEMENT, ".\n")
+    text = F.regexp_replace(text, _LIST_MARKER, "$1")
+    return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), f"{_SIGNS}+", "")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -53,7 +65,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Null, empty and unknown texts give null and an empty list, and known rows that are null or have
     no letter or digit match nothing. Texts of any length are read whole. Repeated rows stay,
-    `doc_id` may be null or shared, and an empty table stays empty.
+    `doc_id` may be null or shared, and an empty table stays empty. Columns with the added names are
+    replaced, and all others pass through.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     lines = canonical_lines(whole_text()).alias("lines")
@@ -83,4 +96,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    joined = F.replace(lines, F.lit("\n"))
+    for spelling, usual in _EQUIVALENTS.items():
+        joined = F.replace(joined, F.lit(spelling), F.lit(usual))
+    return F.sha2(joined, 256)

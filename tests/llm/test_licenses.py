@@ -24,7 +24,10 @@ def test_only_insignificant_differences_are_ignored(spark):
         f"MIT License\n\nCopyright (c) 2021 Mara Quill\n\n{mit}": ("MIT", ["MIT"]),
         f"/* © 1999 Quill & Co\r\n{commented} */": ("MIT", ["MIT"]),
         mit.upper().replace("SUBLICENSE", "sub-licence").replace(" AND ", " & "): ("MIT", ["MIT"]),
-        f"(C) 2020 Quill. All rights reserved.\n{bulleted}": ("BSD-3-Clause", ["BSD-3-Clause"]),
+        f"(C) 2020 Quill. All rights reserved.\n{bulleted}": (
+            "BSD-3-Clause",
+            ["BSD-3-Clause", ALL_RIGHTS_RESERVED],
+        ),
         mit.replace("free of charge", "for a fee"): (None, []),
         f"{mit}\nThe Software shall be used for good.": (None, []),
         "// SPDX-License-Identifier: MPL-2.0": ("MPL-2.0", ["MPL-2.0"]),
@@ -38,6 +41,11 @@ def test_only_insignificant_differences_are_ignored(spark):
         ),
         "It is not released under the MIT License.": (None, []),
         "Copyright 2020 Quill": (None, []),
+        "Copyright 2020 Acme Inc. Licensed under the MIT License.": ("MIT", ["MIT"]),
+        f"Copyright Quill Co., Ltd.\n2020 <legal@example.org> {mit}": ("MIT", ["MIT"]),
+        f"Copyright 2020 Quill\nNo use on Sundays.\n\n{mit}": (None, []),
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ("GPL-3.0-or-later", ["GPL-3.0-or-later"]),
+        "GPL-2.0-only": ("GPL-2.0-only", ["GPL-2.0-only"]),
     }
     rows = with_odd_rows(cases) + [(None, mit)] * 2
     cases[mit] = "MIT", ["MIT"]
@@ -60,6 +68,21 @@ def test_long_licences_are_known_in_full(spark):
     assert_adds(result, ["text_license"], enumerate(cases.values()))
 
 
+def test_every_licence_is_known_wherever_its_lines_break(spark):
+    cases = {}
+    for file in resources.files("dawnpost.llm").joinpath("license_texts").iterdir():
+        paragraphs = [" ".join(own.split()) for own in re.split(r"\n\s*\n", file.read_text())]
+        cases[" ".join(paragraphs)] = name = file.name.removesuffix(".txt")
+        for width in (31, 60, 72, 100, 10**6):
+            wrapped = (textwrap.fill(own, width, break_long_words=False) for own in paragraphs)
+            cases[text := "\n\n".join(wrapped)] = name
+            # The added term is made up for the test.
+            cases[text.replace("\n\n", "\n\nNo use on Sundays.\n\n", 1)] = None
+    result = scan_licenses(as_documents(spark, list(enumerate(cases))))
+    assert_adds(result, ["text_license"], enumerate(cases.values()))
+    assert len(set(cases.values()) - {None}) == 15
+
+
 def test_an_own_list_too_long_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 1)
     for name, text in {"B": "Do as you like.", "A": "DO AS YOU LIKE", "Void": "!"}.items():
