@@ -3,8 +3,13 @@
 import bisect
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, groupby
+from math import log2
 from os.path import commonprefix
+from statistics import fmean
+
+import xxhash
 
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
@@ -147,3 +152,53 @@ def by_comparing_spellings(counts, dominance):
         while root in forms:
             root = forms[root]
         yield word, form, root, n, len(near[word]), counts.get(form)
+
+
+def by_masking_again_and_again(text):
+    while spans := by_plain_patterns(text):
+        parts, done = [], 0
+        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join(parts) + text[done:]
+    return text
+
+
+def spark_hash(*values):
+    """Spark's xxhash64 of bytes and 64-bit numbers, each seeding the next, as a signed number."""
+    state = 42
+    for value in values:
+        content = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(content, seed=state)
+    return state - (state >> 63 << 64)
+
+
+def by_textbook_kneser_ney(learned):
+    """For rows of language and text: a function from a text to its bits per symbol by language."""
+
+    def grams(text):
+        letters = "".join(own if own.isalpha() else " " for own in (text or "").lower())
+        padded = "   " + "".join(f"{word} " for word in letters.split())
+        return [padded[at : at + 4] for at in range(len(padded) - 3)]
+
+    after = defaultdict(Counter)
+    level = [(lang, gram) for lang, text in learned for gram in grams(text)]
+    for _ in range(4):
+        for lang, gram in level:
+            after[lang, gram[:-1]][gram[-1]] += 1
+        level = [(lang, gram[1:]) for lang, gram in set(level)]
+
+    @cache
+    def chance(lang, gram):
+        lower = chance(lang, gram[1:]) if len(gram) > 1 else 2**-16
+        if not (seen := after.get((lang, gram[:-1]))):
+            return lower
+        return (max(seen[gram[-1]] - 0.75, 0) + 0.75 * len(seen) * lower) / seen.total()
+
+    def entropies(text):
+        own = grams(text)
+        languages = sorted({lang for lang, _ in level})
+        return {lang: -fmean(log2(chance(lang, gram)) for gram in own) for lang in languages}
+
+    return entropies

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import re
 import zlib
 from hashlib import sha256
 
@@ -9,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from dawnpost.llm import queries
+from dawnpost.llm.known_licenses import known_licenses
 from tests.llm.plain import (
     best_fit_decreasing,
     by_comparing_every_pair,
     by_comparing_windows,
     by_counting_windows,
     by_plain_patterns,
+    by_textbook_kneser_ney,
     checked_sequences,
 )
 from tests.support import assert_matches, assert_same_rows
@@ -90,17 +93,33 @@ def test_benchmark_overlap(spark, sample_dir, rows):
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir).collect(), expected)
 
 
-def test_document_languages(spark, sample_dir):
+def test_document_languages(spark, sample_dir, rows):
     truth = dict(read(sample_dir, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.99
 
+    texts = dict(rows)
+    learned = [(truth[row.doc_id], texts[row.doc_id]) for row in found if not row.held_out]
+    entropies = by_textbook_kneser_ney(learned)
+    for row in (row for row in found if row.held_out):
+        language, bits = min(entropies(texts[row.doc_id]).items(), key=lambda own: own[1])
+        assert (row.lang_pred, row.cross_entropy) == (language, pytest.approx(bits, rel=1e-5))
+
 
 def test_document_licenses(spark, sample_dir, rows):
-    found = queries.document_licenses(spark, sample_dir).where("n_licenses > 0").collect()
+    def canonical(text):
+        return "".join(filter(str.isalnum, text.lower())).replace("licence", "license")
+
+    known = {canonical(text): license for license, text in known_licenses(spark).collect()}
+    expected = []
+    for doc_id, text in rows:
+        parts = map(canonical, [text, *re.split(r"\n\W*\n", text), *text.split("\n")])
+        stated = sorted({known[part] for part in parts if part in known})
+        expected.append((doc_id, known.get(canonical(text)), len(stated), ",".join(stated)))
+    assert_same_rows(queries.document_licenses(spark, sample_dir).collect(), expected)
     stating = [doc_id for doc_id, text in rows if "icense" in text or "rights reserved" in text]
-    assert sorted(row.doc_id for row in found) == sorted(stating)
+    assert [doc_id for doc_id, _, count, _ in expected if count] == stating
 
 
 def test_phrase_collocations(spark, sample_dir):

@@ -4,17 +4,12 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from dawnpost.llm import sharding
 from dawnpost.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import as_documents, assert_adds, with_odd_rows
-
-
-def spark_hash(number):
-    digest = xxhash.xxh64_digest(number.to_bytes(8, "little", signed=True), seed=42)
-    return int.from_bytes(digest, signed=True)
+from tests.llm.plain import spark_hash
 
 
 def by_walking_the_ring(keys, capacities, virtual_nodes):
