@@ -7,7 +7,8 @@ next takes the next gap. The gaps are then reduced and sorted again.
 
 The sweep is not run row by row. A row's height on the stack follows from its rank within its size
 and from the number of rows of each size, and a piece meets its gap as the row before it at the same
-height. The coordinating process sees only those numbers, which are bounded by the capacity.
+height. The coordinating process sees only those numbers: one for each size up to the capacity, and
+one more for each task of the sort.
 """
 
 import json
@@ -36,6 +37,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     The pieces of a sequence lie end to end from offset 0 and never exceed `capacity`. Every row is
     placed once, repeated ones too; of equal lengths the earlier row goes first. A row whose length
     is null or not between 1 and `capacity` gets null in both columns. An empty table stays empty.
+    Columns with the added names are replaced, and all others pass through.
     """
     item, place = unused_name(pieces, "_item"), unused_name(pieces, "_place")
     pieces = stage(pieces.withColumn(item, F.monotonically_increasing_id()))
@@ -65,7 +67,11 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and `doc_ids` and `lengths` in order."""
+    """One row per sequence of packed pieces: its `ids`, and `doc_ids` and `lengths` in order.
+
+    A piece without a sequence is left out, and null or repeated ids are listed as they are. Other
+    columns are not read, and an empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     grouped = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     return grouped.select(

@@ -124,6 +124,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text has no features and gets the score of the bias. Texts of any length are
     averaged whole, and equal texts score alike. Repeated rows stay; an empty table stays empty.
+    A column `score` is replaced, and all others pass through.
     """
     spark = docs.sparkSession
     # The softmax layer is linear in the mean, so it can be applied to the table once beforehand.

@@ -84,6 +84,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     The count is that of the `tokenizers` library with no tokens added; a special string inside a
     text is one token. A null or empty text has none. A word of n bytes takes n log n steps, so very
     long texts are counted whole. Repeated rows stay, and an empty table gives an empty one.
+    Columns with the added names are replaced, and all others pass through.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(MergeCounter(Vocabulary(tokenizer_file)))

@@ -1,5 +1,10 @@
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from dawnpost.llm import quality
@@ -34,11 +39,54 @@ def test_held_out_junk_goes_and_prose_stays(spark, rows, model):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(200, 400, 2))
 
 
+def plain_shares(text):
+    """The share that each bucket has among a text's words and its runs of 2 to 4 characters."""
+    found = list(re.finditer(r"[^ \t-\r]+", text))
+    buckets = [xxhash.xxh3_64_intdigest(word[0].encode()) >> 46 for word in found]
+    stuttered = set()
+    for n, (first, second) in enumerate(pairwise(found), 1):
+        if first[0] == second[0]:
+            buckets[n] = 1
+            stuttered.update(range(first.start(), second.start()))
+    for end in range(len(text)):
+        for size in (2, 3, 4):
+            state = 0
+            for character in text[max(0, end + 1 - size) : end + 1]:
+                state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+            buckets.append(1 if end in stuttered else state >> 14)
+    return {bucket: count / len(buckets) for bucket, count in Counter(buckets).items()}
+
+
+def softmax_of(shares, embeddings, weights, bias):
+    mean = sum((share * embeddings[bucket] for bucket, share in shares.items()), np.zeros(8))
+    odds = np.exp(weights @ mean + bias)
+    return mean, odds / odds.sum()
+
+
+def test_training_is_a_plain_descent_one_example_at_a_time():
+    examples = [("good plain words", 1), ("BUY BUY NOW!!", 0), ("né words", 1), ("", 0)]
+    random = np.random.default_rng(0)
+    weights, bias = random.normal(0, 8**-0.5, (2, 8)), np.zeros(2)
+    embeddings, squares = defaultdict(lambda: np.zeros(8)), defaultdict(lambda: 1e-4)
+    for done, index in enumerate(index for _ in range(20) for index in random.permutation(4)):
+        (text, label), left = examples[index], 1 - done / 80
+        mean, chances = softmax_of(shares := plain_shares(text), embeddings, weights, bias)
+        error = chances - np.eye(2)[label]
+        for bucket, share in shares.items():
+            slope = share * error @ weights
+            squares[bucket] += slope @ slope
+            embeddings[bucket] -= left * 20 * slope / np.sqrt(squares[bucket])
+        weights, bias = weights - left * 0.01 * np.outer(error, mean), bias - left * 0.01 * error
+
+    model = quality.train(examples)
+    expected = np.concatenate([*embeddings.values(), *weights, bias])
+    found = np.concatenate([*model.embeddings[list(embeddings)], *model.weights, model.bias])
+    assert found == pytest.approx(expected, abs=0.01)
+
+
 def test_a_score_is_the_softmax_of_the_texts_own_mean_vector(spark, rows, model):
     def alone(text):
-        buckets, shares = quality._bag(text or "")
-        odds = np.exp(model.weights @ (shares @ model.embeddings[buckets]) + model.bias)
-        return odds[1] / odds.sum()
+        return softmax_of(plain_shares(text or ""), *vars(model).values())[1][1]
 
     scored = score_quality(as_documents(spark, rows, "score"), model)
     assert_adds(scored, [], [row[:1] for row in rows])
