@@ -7,28 +7,36 @@ every text.
 
 import random
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property, reduce
 from itertools import batched
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dawnpost.llm import pii_examples, pii_features
-from dawnpost.llm.arrays import Texts, merge_spans
+from dawnpost.llm.arrays import Texts, merge_spans, sliding
 from dawnpost.llm.frames import attach, text_function, whole_text
-from dawnpost.llm.pii_features import KNOWN, LENGTH_FEATURE, LONGEST_ENTITY, TOKEN, candidates
+from dawnpost.llm.masking import mask
+from dawnpost.llm.pii_features import KNOWN, LENGTH_FEATURE, LONGEST_ENTITY, TOKEN, Lexicon, Reading
 from dawnpost.llm.pii_patterns import Span, pattern_spans
 from dawnpost.llm.span_crf import OUTSIDE, Segment, SemiMarkovCRF
 
-_SCHEMA = "pii array<struct<kind: string, start: bigint, end: bigint>>, masked_text string"
+# The folder of a saved model, which is then used wherever none is given.
+MODEL_SETTING = "spark.dawnpost.piiModel"
+
+_SPANS = "pii array<struct<kind: string, start: bigint, end: bigint>>"
+_SLICE_BYTES = 1 << 21
 # A long text is read in chunks, each with a margin that holds a whole entity and its context.
-_CHUNK_TOKENS = 64
+_CHUNK_TOKENS = 32
 _MARGIN_TOKENS = LONGEST_ENTITY + 3
 _BATCH_CHUNKS = 128
+_BATCH_EXAMPLES = 32
 # Far more than rounding can add to the score of a cutting.
 _ROUNDING = 0.05
 
@@ -38,19 +46,51 @@ class PiiModel:
     """A field whose labels from 1 on are the `kinds`."""
 
     kinds: Sequence[str]
+    lexicon: Lexicon
     field: SemiMarkovCRF
 
     @classmethod
     def fit(
-        cls, examples: Iterable[tuple[str, Sequence[Span]]], kinds: Sequence[str], epochs: int = 2
+        cls,
+        examples: Iterable[tuple[str, Sequence[Span]]],
+        kinds: Sequence[str],
+        word_classes: Mapping[str, str] | None = None,
+        epochs: int = 1,
     ) -> Self:
-        """Learn from short texts and their spans. A span must be at most nine whole tokens."""
+        """Learn from short texts and their spans. A span must be at most nine whole tokens.
+
+        `word_classes` says which capitalised words are a `given` or `family` name, a `town` or a
+        `noun`; by default the built-in lists do. Few examples get more epochs.
+        """
         labelled = [own for example in examples if (own := _in_tokens(*example, kinds))[0]]
-        shuffler = random.Random(0)
-        batches = list(batched(sorted(labelled, key=lambda own: len(own[0])), 32))
-        prepared = [(candidates(tokens), found) for tokens, found in (zip(*b) for b in batches)]
-        steps = (step for _ in range(epochs) for step in shuffler.sample(prepared, len(prepared)))
-        return cls(kinds, SemiMarkovCRF.fit(steps, 1 << pii_features.BUCKET_BITS, len(kinds) + 1))
+        classes = pii_examples.word_classes() if word_classes is None else word_classes
+        lexicon = Lexicon.of((token for tokens, _ in labelled for token in tokens), classes)
+        batches = list(batched(sorted(labelled, key=lambda own: len(own[0])), _BATCH_EXAMPLES))
+        shuffler, epochs = random.Random(0), max(epochs, 100 // max(1, len(batches)))
+        order = (zip(*own) for _ in range(epochs) for own in shuffler.sample(batches, len(batches)))
+        steps = ((lexicon.candidates(tokens), found) for tokens, found in order)
+        buckets = 1 << pii_features.BUCKET_BITS
+        return cls(kinds, lexicon, SemiMarkovCRF.fit(steps, buckets, len(kinds) + 1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        saved = spark.read.parquet(folder).first()
+        arrays = (np.frombuffer(own, np.float32) for own in (saved.weights, saved.transitions))
+        field = SemiMarkovCRF(*(own.reshape(-1, len(saved.kinds) + 1) for own in arrays))
+        lexicon = Lexicon(dict(zip(saved.words, saved.classes)), frozenset(saved.known))
+        return cls(saved.kinds, lexicon, field)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = {
+            "kinds": list(self.kinds),
+            "words": list(self.lexicon.classes),
+            "classes": list(self.lexicon.classes.values()),
+            "known": sorted(self.lexicon.known),
+        }
+        columns = {name: pa.array([own], pa.list_(pa.string())) for name, own in row.items()}
+        columns |= {name: [np.float32(own).tobytes()] for name, own in vars(self.field).items()}
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder)
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """For each text, the patterns' spans and then the model's, by kind and start."""
@@ -64,7 +104,8 @@ class PiiModel:
         added: list[list[Span]] = [[] for _ in texts]
         for batch in batched(chunks, _BATCH_CHUNKS):
             words = [[token[0] for token in tokens] for _, tokens, _ in batch]
-            for (number, tokens, core), found in zip(batch, self.field.decode(candidates(words))):
+            decoded = self.field.decode(self.lexicon.candidates(words))
+            for (number, tokens, core), found in zip(batch, decoded):
                 own = added[number]
                 for label, first, end in found:
                     span = Span(self.kinds[label - 1], tokens[first].start(), tokens[end - 1].end())
@@ -79,7 +120,8 @@ class PiiModel:
         """For each token of each text, whether an entity of a best cutting can start there.
 
         None can where every entity scores less than its tokens do outside, whatever their lengths
-        and their neighbours' labels. That bound is worked out once for each situation.
+        and their neighbours' labels. What shapes add to that bound is worked out once for each
+        situation, and what spellings add once for each token.
         """
         tokens, limits = [], []
         for own in map(TOKEN.findall, texts):
@@ -88,76 +130,81 @@ class PiiModel:
             tokens += pii_features.SEPARATOR
         if not tokens:
             return []
-        batches, places, which = pii_features.situations(tokens)
+        reading = Reading(tokens, self.lexicon)
+        batches, which = reading.situations()
 
         steps = self.field.transitions
         entering = (steps - steps[:, [OUTSIDE]]).max(axis=0)
         leaving = (steps - steps[OUTSIDE]).max(axis=1, initial=0)
-        inside, outside = [], []
+        staying = steps[OUTSIDE, OUTSIDE] * np.arange(LONGEST_ENTITY, dtype=steps.dtype)[:, None]
+        by_shape = []
         for batch in batches:
-            leeway = self._length_leeway.take(batch.features[LENGTH_FEATURE], axis=0)[:, 0]
-            scores = self.field.scores(batch)[:, 0] + leeway
-            inside.append(reduce(np.maximum, (scores + (entering + leaving)).T[1:]).T)
-            outside.append(scores[:, 0, OUTSIDE].copy())
-        covered = which.take(places[:, None] + np.arange(LONGEST_ENTITY), mode="clip")
-        staying = steps[OUTSIDE, OUTSIDE] * np.arange(LONGEST_ENTITY)
-        gains = np.concatenate(inside) - np.concatenate(outside)[covered].cumsum(axis=1) - staying
-        possible = (gains > -_ROUNDING).any(axis=1)[which]
+            leeway = self._length_leeway.take(batch.features[LENGTH_FEATURE], axis=0)
+            scores = (self.field.scores(batch) + leeway)[:, 0] + (entering + leaving - staying)
+            by_shape.append(reduce(np.maximum, scores.swapaxes(0, 1)))
+        gains, at_ends = reading.spelling_scores(self.field.weights)
+        gains += sliding(at_ends, LONGEST_ENTITY, np.maximum)
+        gains += np.concatenate(by_shape).take(which, axis=0)
+        possible = reduce(np.maximum, gains.T[1:]) > -_ROUNDING
         return [possible[own] for own in limits]
 
     @cached_property
     def _length_leeway(self) -> np.ndarray:
-        """By bucket: the most that another length adds to an entity, or takes from an outsider."""
+        """By bucket and label, the most that another length adds to a score."""
         buckets = pii_features.length_buckets()
-        signs = np.where(np.arange(len(self.kinds) + 1) == OUTSIDE, -1, 1).astype(np.float32)
-        weights, leeway = self.field.weights[buckets] * signs, np.zeros_like(self.field.weights)
+        weights, leeway = self.field.weights[buckets], np.zeros_like(self.field.weights)
         np.maximum.at(leeway, buckets, weights.max(axis=1, keepdims=True) - weights)
-        return leeway * signs
+        return leeway
 
 
 @cache
 def default_model() -> PiiModel:
     """The model learned from made-up sentences, which takes a few seconds."""
-    return PiiModel.fit(pii_examples.made_up_examples(8_000), pii_examples.KINDS)
+    return PiiModel.fit(pii_examples.made_up_examples(20_000), pii_examples.KINDS)
 
 
 def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
-    """Add `pii`, the spans of personal data, and `masked_text`, with `[KIND]` in their place.
+    """Add `pii`, the spans of personal data, each with `kind`, `start` and `end` in code points.
 
-    A span has `kind`, `start` and `end` in code points. Those of the patterns come first and always
-    stay, also where kinds overlap; those of the model overlap nothing. Each whole text is read in
-    one pass without a shuffle, in time that is linear in its length.
+    Those of the patterns come first and always stay, also where kinds overlap; those of the model
+    overlap nothing. Without a `model`, the one saved in the folder that `spark.dawnpost.piiModel`
+    names is used, or else the default one. Each whole text is read without a shuffle, in time that
+    is linear in its length.
 
-    A null or empty text has no spans and is its own masked text. Repeated rows stay, and an empty
-    table stays empty.
+    A null or empty text has no spans. Repeated rows stay, and an empty table stays empty. A column
+    `pii` is replaced, and all others pass through.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model or default_model())
+    shared = _shared(docs.sparkSession, model)
+
+    def search(texts: Texts) -> tuple[list]:
+        return (shared.value.find([text.decode() for text in texts]),)
+
+    spans = text_function(docs.sparkSession, _SPANS, search, _SLICE_BYTES)
+    return attach(docs, spans(whole_text()))
+
+
+def mask_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
+    """Like `find_pii`, but also add or replace `masked_text`, which has `[KIND]` for each span.
+
+    A text without spans, a null one too, is its own masked text.
+    """
+    shared = _shared(docs.sparkSession, model)
 
     def search(texts: Texts) -> tuple[list, list]:
         contents = [text.decode() for text in texts]
         spans = shared.value.find(contents)
         return spans, [mask(text, own) if own else None for text, own in zip(contents, spans)]
 
-    found = attach(docs, text_function(spark, _SCHEMA, search, slice_bytes=1 << 21)(whole_text()))
+    masked = text_function(docs.sparkSession, f"{_SPANS}, masked_text string", search, _SLICE_BYTES)
+    found = attach(docs, masked(whole_text()))
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))
 
 
-def mask(text: str, spans: Sequence[Span]) -> str:
-    """Write `[KIND]` for each span; of spans that overlap, only for the one that starts first.
-
-    That can bare a match which its neighbour spoiled, such as a card number that ran into a network
-    address. Such matches are masked in turn.
-    """
-    while spans:
-        parts, done = [], 0
-        for kind, start, end in sorted(spans, key=lambda span: span.start):
-            if start >= done:
-                parts += [text[done:start], f"[{kind.upper()}]"]
-            done = max(done, end)
-        text = "".join(parts) + text[done:]
-        spans = pattern_spans(text)
-    return text
+def _shared(spark: SparkSession, model: PiiModel | None) -> Broadcast:
+    if model is None:
+        folder = spark.conf.get(MODEL_SETTING, None)
+        model = PiiModel.load(spark, folder) if folder else default_model()
+    return spark.sparkContext.broadcast(model)
 
 
 def _hide(text: str, spans: Sequence[Span]) -> str:

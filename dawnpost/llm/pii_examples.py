@@ -1,74 +1,139 @@
 """Labelled sentences to learn personal data from, made up at random: none of it is anyone's.
 
-Each entity is written after one of its usual lead-ins, among nonsense words and among look-alikes
-that are not personal: versions, dates, sums, hashes, and the announcing words in ordinary use.
+Most are ordinary prose, filled in from `pii_training/sentences.txt`: bare names, names that only
+their surroundings give away, addresses, and for each the capitals and numbers that merely look like
+them. The others put an entity after one of its lead-ins among nonsense words, so that shapes are
+also learned apart from any language.
 """
 
 import random
 import re
 import string
 from collections.abc import Iterator
+from functools import cache
+from importlib import resources
 
-from dawnpost.llm.pii_features import KEY_PREFIXES, ROLES
+from dawnpost.llm.pii_features import KEY_PREFIXES, ROLES, WORD_CLASSES
 from dawnpost.llm.pii_patterns import Span
 
-# In these templates # is a digit, a name in angle brackets is drawn anew each time, and | parts
-# alternatives. Each entry gives a kind, its lead-ins and its forms.
-_ENTITIES = (
-    ("spelled_email", "", "<user> <at> <word> <dot> <domain>"),
-    ("local_phone", "|<phone> |<phone>: ", "###-###-####|(###) ###-####|###.###.####"),
-    ("local_phone", "<phone> |<phone>: ", "### ### ####|##### ######|## ## ## ## ##|##########"),
-    ("ipv6", "", "<hex>:<hex>::<hex>|<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>:<hex>"),
-    ("id_number", "|<identity> |<identity>: ", "###-##-####|<CC>## #### #### #### #### ##"),
-    ("id_number", "<identity> |<identity>: |<identity> number ", "#########|<CC>##############"),
-    ("birth_date", "<birth> |<birth> on |<birth>: ", "<date>"),
-    ("address", "", "<count> <Word> <Street>|<count> <Word> <Word> <Street>"),
-    ("name", "<Title> |<Title>. |<name> |<name>: |name is ", "<Word> <Word>|<Word> <Word>|<Word>"),
-    ("secret", "|<secret>=|<secret>: ", "<key>"),
-    ("secret", "<secret>=|<secret>: |<secret> is |<secret> ", "<digest>|<code>|<word>#|<Word>##"),
-    ("secret", "<secret>=\"|<secret>: \"|<secret>='", "<digest>|<code>|<word>##|<word>"),
+# The entities that a sentence can ask for: the kind of each, and its forms.
+_ENTITIES = {
+    "spelled_email": ("spelled_email", "<user> <at> <word> <dot> <domain>"),
+    "local_phone": ("local_phone", "%%%-%%%-%%%%|(%%%) %%%-%%%%|%%%.%%%.%%%%"),
+    "any_phone": ("local_phone", "%%%[ |-]%%%[ |-]%%%%|%%%%% %%%%%%|%% %% %% %% %%|%%%%%%%%%%"),
+    "ipv6": ("ipv6", "<hex>:[|<hex>:|<hex>:<hex>:]:<hex>|" + ":".join(["<hex>"] * 8)),
+    "id": ("id_number", "%%%-%%-%%%%|<CC>%% %%%% %%%% %%%% %%%% %%"),
+    "any_id": ("id_number", "%%%%%%%%%|<CC>%%%%%%%%%%%%%%|%%%-%%-%%%%|<CC>%%%%%%%"),
+    "date": ("birth_date", "<date>"),
+    "address": ("address", "<house> <road>|<house> <road>, <locality>|<house> <Word> <road>"),
+    "person": ("name", "<Given> <surname>|" * 6 + "<Given> <middle> <surname>|<Word> <Family>"),
+    "stranger": ("name", "<Given> <surname>|<Word> <surname>|<Word> <Word>"),
+    "forename": ("name", "<Given>"),
+    "surname": ("name", "<surname>"),
+    "key": ("secret", "<prefix><code><code>"),
+    "secret": ("secret", "<digest>|<code>|<word>%|<word>%%%|<Word>%%|<Word>%%%%"),
+    "plain_secret": ("secret", "<word>"),
+}
+_FIELDS = {
+    "surname": "<Family>|<Family>|<Word>|<Word>|<Word><ending>|[Mc|O'|<Family>-]<Word>|<Given>",
+    "ending": "son|sen|man|mann|berg|ski|ova|ini|ley|ton|rez|ell|ard|ura",
+    "middle": "<C>.|<C>.|<Given>|<Family>|van|von|de|da|van der|de la",
+    "house": "<count>|<count>|<count>|<count><C>",
+    "road": "[<Word>|<Word>|<Family>|<Noun>|<Given>|<Town>|%th] <Street>",
+    "locality": "[<Town>|<Word>][ <postcode>|, <postcode>|, <CC> %%%%%]|<Town>",
+    "postcode": "[<C>|<CC>][%|%%|%<C>] %<CC>|%%%%%",
+    "place": "<Town>|<Word>|[New|North|South|East|West|Los|San|Costa|<Word>] <Word>|<Word> <Noun>",
+    "organisation": (
+        "<Word> <Noun>|<Noun> <Noun>|<Family> <Noun>|<Town> <Noun>|<Word> <Word>|<Word>"
+    ),
+    "product": "<Word> <Noun>|<Noun> <Noun>|<Word> <Word>|<CC> <Noun>",
+    "plain": "report|order|letter|contract|plan|parcel|budget|photo|invoice|survey|key|book|form",
+    "weekday": "Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday",
+    "year": "19%%|20%%",
+    "date": "%%/%%/%%%%|%%%%-%%-%%|%%.%%.%%%%|<day> <Month> %%%%|<Month> <day>, %%%%|%/%/%%%%",
+    "user": "<word>|<word>.<word>|<word>%%|<word> <dot> <word>",
+    "scope": "<hexword>::<hexword>|<word>::<word>|<Word>::<hexword>|std::<word>",
+}
+_AMONG_NONSENSE = (
+    "{spelled_email}|{ipv6}|{address}|{person}|{key}|{id}|{local_phone}",
+    "<phone>[ |: ][{local_phone}|{any_phone}]|<identity>[ |: | number ][{id}|{any_id}]",
+    "<birth>[ | on |: ]{date}|<Title>[.|] [{stranger}|{surname}]|<secret>[=|: ]{key}",
+    "<secret>[=|=|: | is | ]{secret}|<secret>[=|: | = ]\"[{secret}|{plain_secret}]\"",
+    "<secret>[=|: | = ]'[{secret}|{plain_secret}]'|{key}",
 )
 _LOOK_ALIKES = (
-    "<Word> #.#|<word> #.#.#|<word> <count>|<CC>-<CC> #.#|<count>|####|####-####|#,###|$##.##|##%",
-    "##:##|##:##:##|<date>|on <date>|<digest>|<code>|######|#########|##########|(####)|<CC>##",
-    "<count> <Word> <word>|<count> <Word> <Word>|## ## ## ##|### ### ###|#### #### #### ####",
-    '<word>=<digest>|<word> = "<word>"|<word>: <count>|<Word> <Word>|<word> at <word>|###-###',
+    "<Word> %.%|<word> %.%.%|<word> <count>|<CC>-<CC> %.%|<count>|%%%%|%%%%-%%%%|%,%%%|$%%.%%",
+    "%%:%%|%%:%%:%%|<date>|on <date>|<digest>|<code>|%%%%%%|%%%%%%%%%|%%%%%%%%%%|(%%%%)|<CC>%%",
+    "<count> <Word> <word>|<count> <Word> <Word>|%% %% %% %%|%%% %%% %%%|%%%% %%%% %%%% %%%%",
+    '<word>=<digest>|<word> = "<word>"|<word>: <count>|<Word> <Word>|<word> at <word>|%%%-%%%',
     "<secret> <word>|<secret> is <word>|<name> <word>|name is <word>|<phone> <word>|<title> <word>",
-    "<word> dot <word>|<birth> <word>|<identity> <word>|<word> <street>|<Month> ####|is|on|at",
-    "<word>@<word>.<domain>|10.#.##.#|+1 (###) 555-####",
+    "<word> dot <word>|<birth> <word>|<identity> <word>|<word> <street>|<Month> %%%%|is|on|at",
+    "<word>@<word>.<domain>|10.%.%%.%|+1 (%%%) 555-%%%%|<scope>|<Word> <Street>|<Given>|<Family>",
+    "<Word> <Word> <Word>|<Word> <word> <Word> <Word>|<CC><CC> <CC><CC><CC>|<Word>, <Word> <Word>",
 )
-_DATES = "##/##/####|####-##-##|##.##.####|<day> <Month> ####|<Month> <day>, ####|#/#/####"
 _SEPARATORS = (" ",) * 8 + (", ", ". ", ".\n", "\n", "!! ", "*** ", " | ", ": ", "; ")
-_FIELD = re.compile(r"#|<(\w+)>")
+_CHOICE = re.compile(r"\[([^][]*)\]")
+_FIELD = re.compile(r"%|<(\w+)>")
 
-KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _ENTITIES))
+KINDS = tuple(dict.fromkeys(kind for kind, _ in _ENTITIES.values()))
+
+
+def word_classes() -> dict[str, str]:
+    """The class of each listed given name, family name, town, and noun that names a thing."""
+    return {word: name for name in WORD_CLASSES for word in _listed(name)}
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Texts, each with the spans of its entities."""
     writer = _Writer(seed)
+    lines = _resource("sentences").replace(r"\n", "\r").split("\n")
+    sentences = [line.replace("\r", "\n") for line in lines if line and not line.startswith("//")]
     for _ in range(count):
-        text, spans = "", []
-        for _ in range(writer.randint(2, 6)):
-            draw = writer.random()
-            if draw < 0.25:
-                kind, lead_ins, forms = writer.choice(_ENTITIES)
-                lead_in, entity = writer.fill(lead_ins), writer.fill(forms)
-                text += lead_in + entity
-                spans.append(Span(kind, len(text) - len(entity), len(text)))
-                text += lead_in[-1] if lead_in.endswith(("'", '"')) else ""
-                text += writer.fill("| <word>| <word>|.|,")
-            elif draw < 0.65:
-                text += writer.fill(writer.choice(_LOOK_ALIKES))
-            else:
-                text += writer.fill("<word>|<word>|<Word>|<CC>")
-            text += writer.choice(_SEPARATORS)
-        yield text, spans
+        if writer.random() < 0.7:
+            around = writer.choice(["@", "@", "@", "<word>. @", "@[ |\n]<Word> <word>"])
+            yield writer.example([around.replace("@", writer.choice(sentences))], [""])
+        else:
+            parts = [writer.fragment() for _ in range(writer.randint(2, 5))]
+            yield writer.example(parts, writer.choices(_SEPARATORS, k=len(parts)))
+
+
+def _resource(name: str) -> str:
+    return (resources.files(__package__) / "pii_training" / f"{name}.txt").read_text("utf-8")
+
+
+@cache
+def _listed(name: str) -> list[str]:
+    return _resource(name).split()
 
 
 class _Writer(random.Random):
-    def fill(self, templates: str) -> str:
-        return _FIELD.sub(lambda field: self._value(field[1]), self.choice(templates.split("|")))
+    def fragment(self) -> str:
+        draw = self.random()
+        if draw < 0.25:
+            return f"[{self.choice(_AMONG_NONSENSE)}][| <word>| <word>|.|,]"
+        return self.choice(_LOOK_ALIKES) if draw < 0.7 else "<word>|<word>|<Word>|<CC>"
+
+    def example(self, templates: list[str], separators: list[str]) -> tuple[str, list[Span]]:
+        text, spans = "", []
+        for template, separator in zip(templates, separators):
+            for number, part in enumerate(re.split(r"\{(\w+)\}", self._chosen(template))):
+                if number % 2:
+                    kind, forms = _ENTITIES[part]
+                    entity = self._filled(forms)
+                    spans.append(Span(kind, len(text), len(text + entity)))
+                text += entity if number % 2 else self._filled(part)
+            text += separator
+        return text, spans
+
+    def _chosen(self, template: str) -> str:
+        """The template with its choices made, from the innermost to its own alternatives."""
+        template, choices = f"[{template}]", 1
+        while choices:
+            template, choices = _CHOICE.subn(lambda own: self.choice(own[1].split("|")), template)
+        return template
+
+    def _filled(self, template: str) -> str:
+        return _FIELD.sub(lambda field: self._value(field[1]), self._chosen(template))
 
     def _run(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
@@ -78,24 +143,23 @@ class _Writer(random.Random):
             case None:
                 return self.choice(string.digits)
             case "word":
-                return self._run(string.ascii_lowercase, 2, 10)
+                return self._run(string.ascii_lowercase, 2, 14)
             case "Word" | "Title" | "Street" | "Month":
                 return self._value(name.lower()).capitalize()
-            case "CC":
-                return self._run(string.ascii_uppercase, 2, 2)
+            case "Given" | "Family" | "Town" | "Noun":
+                return self.choice(_listed(name.lower()))
+            case "C" | "CC":
+                return self._run(string.ascii_uppercase, len(name), len(name))
             case "count" | "day":
                 return self._run("123456789", 1, 4 if name == "count" else 2)
             case "hex":
-                return self._run("0123456789abcdef", 2, 4)
+                return self._run(string.digits, 1, 1) + self._run("0123456789abcdef", 0, 3)
+            case "hexword":
+                return self._run("abcdef", 1, 4)
             case "digest":
                 return self._run("0123456789abcdef", 12, 64)
             case "code":
                 return self._run(string.ascii_letters + string.digits * 3, 8, 40)
-            case "key":
-                return self.choice(KEY_PREFIXES) + self.fill("<code><code>")
-            case "user":
-                return self.fill("<word>|<word>.<word>|<word>##|<word> <dot> <word>")
-            case "date":
-                return self.fill(_DATES)
-            case _:
-                return self.choice(ROLES[name])
+            case "prefix":
+                return self.choice(KEY_PREFIXES)
+        return self._filled(_FIELDS[name]) if name in _FIELDS else self.choice(ROLES[name])

@@ -2,8 +2,11 @@
 
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import lru_cache, reduce
+from typing import Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -11,20 +14,25 @@ from numpy.lib.stride_tricks import sliding_window_view
 from dawnpost.llm.arrays import chain, mix
 from dawnpost.llm.span_crf import Candidates
 
-BUCKET_BITS = 16
+BUCKET_BITS = 18
 LONGEST_ENTITY = 9
 # Stands for text that is already known to be personal data. No entity includes it or a line break.
 KNOWN = "\ue000"
 
-# Words that announce personal data or belong to it, by their role. Other words count by shape only.
+# Words that announce personal data or belong to it, by their role.
 ROLES = {
-    "title": ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sra"),
-    "name": ("name", "dear", "signed", "regards"),
+    "title": ("mr", "mrs", "ms", "miss", "dr", "prof", "professor", "herr", "frau", "mme", "sra"),
+    "name": ("name", "signed"),
+    "dear": ("dear",),
+    "farewell": ("regards", "sincerely", "faithfully", "truly", "wishes", "respectfully", "warmly"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "bearer"),
-    "phone": ("phone", "tel", "telephone", "call", "fax", "mobile"),
+    "phone": ("phone", "tel", "telephone", "call", "fax", "mobile", "cell"),
     "identity": ("ssn", "passport", "iban", "account"),
     "birth": ("born", "birth", "birthday", "dob"),
-    "street": ("street", "avenue", "road", "lane", "drive", "boulevard", "ave", "rd", "blvd"),
+    "street": (
+        *("street", "avenue", "road", "lane", "drive", "boulevard", "court", "place", "way"),
+        *("terrace", "square", "close", "crescent", "gardens", "st", "ave", "rd", "blvd"),
+    ),
     "month": (
         *("january", "february", "march", "april", "may", "june", "july", "august"),
         *("september", "october", "november", "december"),
@@ -36,19 +44,25 @@ ROLES = {
     "on": ("on",),
     "number": ("number",),
 }
+# What a lexicon may say of a capitalised word.
+WORD_CLASSES = ("town", "noun", "family", "given")
 # How the access keys of widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-")
+# How the names of settings that hold a secret end.
+_SECRET_ENDINGS = ("_password", "_secret", "_token", "_key")
 
 TOKEN = re.compile(
     r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b|\(\d++\)|[(\[](?i:at|dot)[)\]]"
-    rf"|\w++(?:[-./@+!#$%&*']\w++)*+|{KNOWN}+|\n|\S"
+    rf"|\w++(?:(?!'s\b)[-./@+!#$%&*']\w++)*+|{KNOWN}+|\n|\S"
 )
 
 _ROLE_OF = {word: role for role, words in ROLES.items() for word in words}
 _RUN = re.compile(r"\d+|[^\W\d_]+")
 _CONTEXT = 3
-_DIGIT, _UPPER, _LOWER, _SIGN, _BARRIER, _AT, _DOT, _STREET = (1 << bit for bit in range(8))
-_ROLE_FLAGS = {"at": _AT, "dot": _DOT, "street": _STREET}
+_DIGIT, _UPPER, _LOWER, _SIGN, _BARRIER = (1 << bit for bit in range(5))
+_FLAGGED = ("<at>", "<dot>", "<street>", "<given>", "<family>", "<noun>")
+_SHAPE_FLAGS = {name: 2 * _BARRIER << bit for bit, name in enumerate(_FLAGGED)}
+_CHARACTER_FLAGS = _BARRIER - 1
 # The one feature that depends on how long the tokens are, and its highest value.
 LENGTH_FEATURE = 4
 _LONGEST_LENGTH = 8
@@ -56,18 +70,26 @@ _BATCH_SITUATIONS = 2048
 # Keeps texts that are laid end to end out of each other's features.
 SEPARATOR = ("\n",) * _CONTEXT
 
+# A token's traits are four of its shape, and then hashes of its word and of its affixes.
+_WORD, _PREFIX, _SUFFIX = range(4, 7)
+# The features of spelling: a trait, and where it is read from a segment's first or last token.
+_AT_START = ((_WORD, -2), (_WORD, -1), (_WORD, 0), (_PREFIX, 0))
+_AT_END = ((_WORD, -1), (_WORD, 0), (_SUFFIX, 0), (_WORD, 1))
+
 
 def shape(token: str) -> str:
     """The token's role if it has one, else its pattern of digits, words and signs."""
     if role := _ROLE_OF.get(token.lower()):
         return f"<{role}>"
+    if token.lower().endswith(_SECRET_ENDINGS):
+        return "<secret>"
     if token.startswith(KNOWN):
         return "<known>"
     if token.startswith(KEY_PREFIXES) and len(token) >= 20:
         return "<key>"
-    if "::" in token or token.count(":") == 7:
-        return "<colons>"
     runs = _RUN.findall(token)
+    if "::" in token or token.count(":") == 7:
+        return "<colons>" if any(map(str.isdigit, runs)) else "<scope>"
     if len(runs) > 2 and len({run.isdigit() for run in runs}) == 2:
         return "<long mixed>" if len(token) >= 8 else "<mixed>"
     return _RUN.sub(_run_shape, token)[:16]
@@ -77,87 +99,141 @@ def _run_shape(run: re.Match) -> str:
     word = run[0]
     if word.isdigit():
         return "9" * min(len(word), 11)
-    return "XX" if word.isupper() and len(word) > 1 else "X" if word[0].isupper() else "x"
+    return ("XX" if len(word) > 1 else "I") if word.isupper() else "X" if word[0].isupper() else "x"
+
+
+def _affixes(token: str) -> tuple[str, ...]:
+    if len(token) > 4 and token[0].isupper() and token[-1].islower():
+        return f"{token[:3]}-", f"-{token[-3:]}"
+    return "", ""
 
 
 @lru_cache(maxsize=1 << 16)
-def _traits(token: str) -> tuple[int, int, int, int]:
-    """A hash of the token's shape, flags for what it holds, its digits and its length."""
-    digits = sum(map(str.isdigit, token))
+def _shape_traits(token: str, word_class: str | None) -> tuple[int, int, int]:
+    """A hash of the token's shape, flags for what it holds, and its digits."""
+    own, digits = f"<{word_class}>" if word_class else shape(token), sum(map(str.isdigit, token))
     flags = (
-        _ROLE_FLAGS.get(_ROLE_OF.get(token.lower()), 0)
+        _SHAPE_FLAGS.get(own, 0)
         | _DIGIT * (digits > 0)
         | _UPPER * token[0].isupper()
         | _LOWER * token[0].islower()
         | _SIGN * (not token.isalnum())
         | _BARRIER * (token[0] in (KNOWN, "\n"))
     )
-    return zlib.crc32(shape(token).encode()), flags, digits, len(token)
+    return zlib.crc32(own.encode()), flags, digits
 
 
-def candidates(sequences: Sequence[Sequence[str]]) -> Candidates:
-    """All segments of the token sequences, which are padded with line breaks to one length."""
-    size = max(map(len, sequences))
-    traits = np.empty((len(sequences), size + LONGEST_ENTITY + 2 * _CONTEXT, 4), np.uint64)
-    traits[:] = _traits("\n")
-    for row, tokens in zip(traits, sequences):
-        row[_CONTEXT : _CONTEXT + len(tokens)] = list(map(_traits, tokens))
-    return _segments(traits, size)
+def _stand_in(token: str) -> str:
+    """A token with the same shape; ordinary words share two."""
+    if token.isalpha() and token.lower() not in _ROLE_OF:
+        if token[0].islower():
+            return "x"
+        if token[0].isupper() and token[1:].islower():
+            return "Xx"
+    return token
 
 
-def situations(tokens: Sequence[str]) -> tuple[Iterator[Candidates], np.ndarray, np.ndarray]:
-    """Group the tokens whose segments have the same features, `LENGTH_FEATURE` aside.
+@dataclass(frozen=True)
+class Lexicon:
+    """The `classes` of capitalised words, and the words and affixes that are `known` well enough.
 
-    Gives the segments that start in each situation, in batches, then the place of one token of
-    each situation, and the situation of every token.
+    Others get no feature of their own, whose hash would only land on some unrelated weight.
     """
-    padded = [*SEPARATOR, *tokens, *["\n"] * (LONGEST_ENTITY + _CONTEXT)]
-    numbers: dict[tuple, int] = {}
-    number_of = {t: numbers.setdefault(_traits(_stand_in(t)), len(numbers)) for t in set(padded)}
-    numbered = np.fromiter(map(number_of.get, padded), np.intp, len(padded))
-    traits = np.array(list(numbers), np.uint64)
-
-    hashes = mix(reduce(chain, traits.T[:3]))[numbered]
-    around = (hashes[at : at + len(tokens)] for at in range(_CONTEXT + LONGEST_ENTITY + 1))
-    distinct, which = np.unique(reduce(chain, around), return_inverse=True)
-    places = np.empty(len(distinct), np.intp)
-    places[which] = np.arange(len(tokens))
-    windows = sliding_window_view(numbered, 1 + LONGEST_ENTITY + 2 * _CONTEXT)
-    batches = np.split(places, range(_BATCH_SITUATIONS, len(places), _BATCH_SITUATIONS))
-    return (_segments(traits[windows[batch]], 1) for batch in batches), places, which
+
+    classes: Mapping[str, str]
+    known: frozenset[str]
+
+    @classmethod
+    def of(cls, tokens: Iterable[str], classes: Mapping[str, str], min_count: int = 5) -> Self:
+        """Know the words that occur `min_count` times, and the affixes that so many words have."""
+        counts = Counter(tokens)
+        seen = Counter(affix for token in counts for affix in _affixes(token) if affix)
+        for token, count in counts.items():
+            if not any(map(str.isdigit, token)):
+                seen[token.lower()] += count
+        return cls(dict(classes), frozenset(own for own, n in seen.items() if n >= min_count))
+
+    def traits(self, token: str) -> tuple[int, ...]:
+        spellings, hashes = (token.lower(), *_affixes(token)), (0, 0, 0)
+        if not self.known.isdisjoint(spellings):
+            hashes = [zlib.crc32(own.encode()) if own in self.known else 0 for own in spellings]
+        return *_shape_traits(_stand_in(token), self.classes.get(token)), len(token), *hashes
+
+    def candidates(self, sequences: Sequence[Sequence[str]]) -> Candidates:
+        """All segments of the token sequences, which are padded with line breaks to one length."""
+        size, padding = max(map(len, sequences)), self.traits("\n")
+        places = size + LONGEST_ENTITY + 2 * _CONTEXT
+        traits = np.full((len(sequences), places, len(padding)), padding, np.uint64)
+        for row, tokens in zip(traits, sequences):
+            row[_CONTEXT : _CONTEXT + len(tokens)] = list(map(self.traits, tokens))
+        return _segments(traits, size)
+
+
+class Reading:
+    """A long run of tokens, for working out the features of all its segments in few steps."""
+
+    def __init__(self, tokens: Sequence[str], lexicon: Lexicon):
+        padded = [*SEPARATOR, *tokens, *["\n"] * (LONGEST_ENTITY + _CONTEXT)]
+        numbers: dict[tuple, int] = {}
+        number_of = {t: numbers.setdefault(lexicon.traits(t), len(numbers)) for t in set(padded)}
+        self._numbered = np.fromiter(map(number_of.get, padded), np.intp, len(padded))
+        self._traits, self._size = np.array(list(numbers), np.uint64), len(tokens)
+
+    def situations(self) -> tuple[Iterator[Candidates], np.ndarray]:
+        """Group the tokens whose segments have the same features, length and spelling aside.
+
+        Gives the segments that start in each situation, in batches and without the features of
+        spelling, and the situation of every token.
+        """
+        hashes = mix(reduce(chain, self._traits.T[:3]))[self._numbered]
+        around = (hashes[at : at + self._size] for at in range(_CONTEXT + LONGEST_ENTITY + 1))
+        distinct, which = np.unique(reduce(chain, around), return_inverse=True)
+        places = np.empty(len(distinct), np.intp)
+        places[which] = np.arange(self._size)
+        windows = sliding_window_view(self._numbered, 1 + LONGEST_ENTITY + 2 * _CONTEXT)
+        batches = np.split(places, range(_BATCH_SITUATIONS, len(places), _BATCH_SITUATIONS))
+        shapes = self._traits[:, :_WORD].copy()
+        return (_segments(shapes.take(windows[own], axis=0), 1) for own in batches), which
+
+    def spelling_scores(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By token and label, what spelling adds to segments that start, and that end, there."""
+
+        def total(features: Sequence[tuple[int, int]], count: int) -> np.ndarray:
+            scores = np.zeros((count, weights.shape[1]), weights.dtype)
+            for trait, offset in features:
+                own = weights[_spelling_bucket(features, trait, offset, self._traits[:, trait])]
+                scores += own.take(self._numbered[_CONTEXT + offset :][:count], axis=0)
+            return scores
+
+        return total(_AT_START, self._size), total(_AT_END, self._size + LONGEST_ENTITY - 1)
 
 
 def length_buckets() -> np.ndarray:
     """In each row, the buckets of `LENGTH_FEATURE` for segments that differ only in length."""
-    holds = np.arange(2 * _STREET, dtype=np.uint64)[:, None]
+    holds = np.arange(_CHARACTER_FLAGS + 1, dtype=np.uint64)[:, None]
     return _bucket(LENGTH_FEATURE, (holds, np.arange(_LONGEST_LENGTH + 1, dtype=np.uint64)))
 
 
-def _stand_in(token: str) -> str:
-    """A token with the same traits but for its length; ordinary words share two."""
-    if token.isalpha() and token.lower() not in _ROLE_OF:
-        if token[0].islower():
-            return "x"
-        if token[0].isupper() and token[1:].islower():
-            return "X"
-    return token
-
-
 def _bucket(feature: int, parts: Sequence[np.ndarray]) -> np.ndarray:
     return mix(reduce(chain, parts, np.uint64([feature + 1]))) >> 64 - BUCKET_BITS
 
 
+def _spelling_bucket(side: Sequence, trait: int, offset: int, hashes: np.ndarray) -> np.ndarray:
+    return _bucket(100 * trait + 10 * (side is _AT_END) + offset, (hashes,))
+
+
 def _segments(traits: np.ndarray, size: int) -> Candidates:
     windows = sliding_window_view(np.moveaxis(traits, 2, 0), LONGEST_ENTITY, axis=2)
 
     def shifted(by: int) -> np.ndarray:
         return windows[:, :, _CONTEXT + by : _CONTEXT + by + size]
 
-    last, flags, digits, lengths = shifted(0)
+    last, flags, digits, lengths = shifted(0)[:_WORD]
     first, after = last[..., :1], shifted(1)[0]
     before = [shifted(-distance)[0][..., :1] for distance in range(1, _CONTEXT + 1)]
     tokens = np.arange(LONGEST_ENTITY, dtype=np.uint64)
     holds = np.bitwise_or.accumulate(flags, axis=2)
+    characters = holds & _CHARACTER_FLAGS
     pattern = last.copy()
     for extra in range(1, LONGEST_ENTITY):
         pattern[..., extra] = chain(pattern[..., extra - 1], last[..., extra])
@@ -166,19 +242,25 @@ def _segments(traits: np.ndarray, size: int) -> Candidates:
         (tokens,),
         (pattern,),
         (holds, tokens),
-        (holds, np.minimum(digits.cumsum(axis=2), 25)),
-        (holds, np.minimum(lengths.cumsum(axis=2) // 4, _LONGEST_LENGTH)),
+        (characters, np.minimum(digits.cumsum(axis=2), 25)),
+        (characters, np.minimum(lengths.cumsum(axis=2) // 4, _LONGEST_LENGTH)),
+        (holds,),
         (first,),
         (last,),
-        (first, last, holds),
+        (first, last, characters),
         (last, after),
+        (after, characters),
         (before[0], first),
-        (before[0], holds),
+        (before[0], characters, tokens),
+        (before[1], before[0], characters, tokens),
         (before[1], before[0]),
-        (before[1], before[0], holds),
         (before[2], before[1], before[0]),
     ]
-    buckets = np.empty((len(features), *last.shape), np.uint16)
-    for number, parts in enumerate(features):
-        buckets[number] = _bucket(number, parts)
-    return Candidates(buckets, allowed=holds & _BARRIER == 0)
+    buckets = [_bucket(number, parts) for number, parts in enumerate(features)]
+    if len(windows) > _WORD:
+        for side, ends in ((_AT_START, 1), (_AT_END, LONGEST_ENTITY)):
+            for trait, offset in side:
+                hashes = shifted(offset)[trait][..., :ends]
+                buckets.append(_spelling_bucket(side, trait, offset, hashes))
+    stacked = np.stack(np.broadcast_arrays(*buckets), dtype=np.uint32, casting="unsafe")
+    return Candidates(stacked, allowed=holds & _BARRIER == 0)

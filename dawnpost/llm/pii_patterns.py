@@ -25,13 +25,21 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost matches of each kind that do not overlap, less those that fail its check."""
-    matches = (
-        _emails(text) if "@" in text else (),
-        (match for match in _IP.finditer(text) if all(map(_is_byte, match[0].split(".")))),
-        (match for match in _CARD.finditer(text) if _is_card(_digits(match[0]))),
-        (match for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15),
-    )
-    return [Span(kind, *match.span()) for kind, own in zip(KINDS, matches) for match in own]
+    return [span for kind in KINDS for span in spans_of_kind(kind, text)]
+
+
+def spans_of_kind(kind: str, text: str, offset: int = 0) -> list[Span]:
+    """The same for one kind, in a text that begins at `offset` of a longer one."""
+    match kind:
+        case "email":
+            found = _emails(text) if "@" in text else ()
+        case "ip":
+            found = (own for own in _IP.finditer(text) if all(map(_is_byte, own[0].split("."))))
+        case "card":
+            found = (own for own in _CARD.finditer(text) if _is_card(_digits(own[0])))
+        case "phone":
+            found = (own for own in _PHONE.finditer(text) if 9 <= len(_digits(own[0])) <= 15)
+    return [Span(kind, offset + own.start(), offset + own.end()) for own in found]
 
 
 def _emails(text: str) -> Iterator[re.Match]:

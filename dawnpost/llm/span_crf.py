@@ -1,12 +1,14 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over hashed span features.
 
 A sequence of tokens is cut into labelled segments. Label 0 is for a single token outside any
-entity. A cutting scores the weights of each segment's features for its label, and a weight for each
+entity. A cutting scores the weights of each entity's features for its label, and a weight for each
 pair of neighbouring labels. Arrays run over sequence, first token, length less one, and label.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import iadd
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,6 +16,7 @@ import numpy as np
 OUTSIDE = 0
 
 _IMPOSSIBLE = -1e6
+_NEGLIGIBLE = 1e-5
 
 
 class Segment(NamedTuple):
@@ -51,21 +54,21 @@ class SemiMarkovCRF:
         squares = [np.full_like(values, 0.1) for values in parameters]
         for candidates, entities in batches:
             slopes = model.gradient(candidates, entities)
-            for values, square, slope in zip(parameters, squares, slopes):
-                square += slope**2
-                values -= rate * slope / np.sqrt(square)
+            for values, square, (rows, slope) in zip(parameters, squares, slopes):
+                square[rows] += slope**2
+                values[rows] -= rate * slope / np.sqrt(square[rows])
         return model
 
     def scores(self, candidates: Candidates) -> np.ndarray:
-        scores = sum(self.weights.take(buckets, axis=0) for buckets in candidates.features)
-        scores[..., 1:][~candidates.allowed] = _IMPOSSIBLE
-        scores[:, :, 1:, OUTSIDE] = _IMPOSSIBLE
+        scores = reduce(iadd, (self.weights.take(own, axis=0) for own in candidates.features))
+        scores[~candidates.allowed] = scores[..., OUTSIDE] = _IMPOSSIBLE
+        scores[:, :, 0, OUTSIDE] = 0
         return scores
 
     def decode(self, candidates: Candidates) -> list[list[Segment]]:
         """The entities of each sequence's best cutting, choosing limits and labels together."""
         scores = self.scores(candidates)
-        reached, entered = self._forward(scores, np.maximum)
+        reached, entered = self._forward(scores, np.max)
         count, tokens, longest, _ = scores.shape
         entities: list[list[Segment]] = [[] for _ in range(count)]
 
@@ -84,12 +87,12 @@ class SemiMarkovCRF:
 
     def gradient(
         self, candidates: Candidates, entities: Sequence[Sequence[Segment]]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Expected less observed counts, for the weights and for the transitions."""
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For the weights and the transitions: some rows, and their expected less seen counts."""
         scores = self.scores(candidates)
         _, tokens, longest, labels = scores.shape
-        reached, entered = self._forward(scores, np.logaddexp)
-        total = np.logaddexp.reduce(reached[:, tokens], axis=1)[:, None, None]
+        reached, entered = self._forward(scores, _log_sum)
+        total = _log_sum(reached[:, tokens], axis=1)[:, None, None]
 
         rest = np.full_like(reached, _IMPOSSIBLE)
         rest[:, tokens] = 0
@@ -97,9 +100,9 @@ class SemiMarkovCRF:
         for first in reversed(range(tokens)):
             onward = scores[:, first] + rest[:, first + 1 : first + 1 + longest]
             segments[:, first] = np.exp(entered[:, first, None] + onward - total)
-            steps = self.transitions + np.logaddexp.reduce(onward, axis=1)[:, None]
+            steps = self.transitions + _log_sum(onward, axis=1)[:, None]
             pairs += np.exp(reached[:, first, :, None] + steps - total).sum(axis=0)
-            rest[:, first] = np.logaddexp.reduce(steps, axis=2)
+            rest[:, first] = _log_sum(steps, axis=2)
 
         for row, own in enumerate(entities):
             starting, first, before = {entity.first: entity for entity in own}, 0, OUTSIDE
@@ -109,19 +112,29 @@ class SemiMarkovCRF:
                 pairs[before, label] -= 1
                 first, before = end, label
 
-        weights, off = np.zeros_like(self.weights), np.abs(segments).max(axis=-1) > 1e-6
-        for buckets in candidates.features:
-            np.add.at(weights, buckets[off], segments[off])
-        return weights, pairs
+        segments[..., OUTSIDE] = 0
+        off = np.abs(segments) @ np.ones(labels, segments.dtype) > _NEGLIGIBLE
+        rows, which = np.unique(candidates.features[:, off].ravel(), return_inverse=True)
+        slopes = np.tile(segments[off].T, len(candidates.features))
+        weights = np.column_stack([np.bincount(which, slope) for slope in slopes])
+        return [(rows, weights), (np.arange(labels), pairs)]
 
-    def _forward(self, scores: np.ndarray, join: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, scores: np.ndarray, join: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Scores of the cuttings up to each token: by their last label, and by the next one."""
         count, tokens, longest, labels = scores.shape
-        reached = np.full((count, tokens + longest, labels), _IMPOSSIBLE)
+        reached = np.full((count, tokens + longest, labels), _IMPOSSIBLE, scores.dtype)
         reached[:, 0, OUTSIDE] = 0
-        entered = np.empty((count, tokens, labels))
-        for first in range(tokens):
-            entered[:, first] = join.reduce(reached[:, first, :, None] + self.transitions, axis=1)
-            ends = reached[:, first + 1 : first + 1 + longest]
-            join(ends, entered[:, first, None] + scores[:, first], out=ends)
+        entered = np.empty((count, tokens, labels), scores.dtype)
+        for last in range(tokens):
+            entered[:, last] = join(reached[:, last, :, None] + self.transitions, axis=1)
+            extra = np.arange(min(longest, last + 1))
+            ending = entered[:, last - extra] + scores[:, last - extra, extra]
+            reached[:, last + 1] = join(ending, axis=1)
         return reached, entered
+
+
+def _log_sum(logarithms: np.ndarray, axis: int) -> np.ndarray:
+    logarithms = logarithms.swapaxes(0, axis).copy()
+    highest = logarithms.max(axis=0)
+    total = np.log(np.exp(np.maximum(logarithms - highest, -50)).sum(axis=0)) + highest
+    return total.T if axis == 2 else total

@@ -2,19 +2,23 @@
 
 import re
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dawnpost.llm.pii import PiiModel, default_model, find_pii, mask
+from dawnpost.llm import masking
+from dawnpost.llm.masking import mask
+from dawnpost.llm.pii import MODEL_SETTING, PiiModel, default_model, find_pii, mask_pii
 from dawnpost.llm.pii_examples import made_up_examples
 from dawnpost.llm.pii_features import TOKEN
 from dawnpost.llm.pii_patterns import Span, pattern_spans
 from dawnpost.llm.span_crf import Candidates, Segment, SemiMarkovCRF
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows
-from tests.llm.plain import by_plain_patterns
+from tests.llm.plain import by_masking_again_and_again, by_plain_patterns
+from tests.support import settings as spark_settings
 
 MASKED = {
     "Write to ann.lee@mail.example.org today.": "Write to [EMAIL] today.",
@@ -28,12 +32,17 @@ MASKED = {
     "use password=0f3a9c1d77b2e4a6 to log in": "use password=[SECRET] to log in",
     'set token = "q7Zt2mLp09xKw3" first': 'set token = "[SECRET]" first',
     "the host 2001:db8::7334 is down": "the host [IPV6] is down",
+    "Contact John Smith, 221B Baker St, London NW1 6XE.": "Contact [NAME], [ADDRESS].",
+    "Sincerely, Maria Garcia": "Sincerely, [NAME]",
 }
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
     "On 3 March 1981 it cost $12.50, up 4% since 10:30.",
     "The password is long, and the name of the token is unknown.",
     "Fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8 of release 1.2.3.",
+    "Dear Customer",
+    "the name Windows Server",
+    "return a::b + 1;",
 ]
 
 
@@ -46,7 +55,7 @@ def test_the_linear_patterns_match_like_the_plain_ones(parts):
 def test_personal_data_is_masked_and_other_text_left_alone(spark):
     rows = with_odd_rows([*MASKED, *HARMLESS, "a" * 300_000 + "@", "1" * 300_000, "+1" * 9_000])
     expected = [(doc_id, MASKED.get(text, text)) for doc_id, text in rows]
-    assert_adds(find_pii(as_documents(spark, rows, "pii")), ["masked_text"], expected)
+    assert_adds(mask_pii(as_documents(spark, rows, "pii")), ["masked_text"], expected)
 
 
 def test_spans_count_code_points_to_the_end_of_a_long_text(spark):
@@ -70,6 +79,21 @@ def test_held_out_spans_are_found_exactly():
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
+def test_precision_and_recall_on_sentences_written_by_hand():
+    lines = Path(__file__).with_name("pii_sentences.txt").read_text("utf-8").splitlines()
+    marked = [line for line in lines if not line.startswith("//")]
+    mark = re.compile(r"{(\w+):(.*?)}")
+    true = {(n, *own) for n, line in enumerate(marked) for own in mark.findall(line)}
+    texts = [mark.sub(r"\2", line) for line in marked]
+    found = {
+        (n, span.kind, texts[n][span.start : span.end])
+        for n, spans in enumerate(default_model().find(texts))
+        for span in spans
+    }
+    assert len(texts) >= 100
+    assert len(true & found) >= 0.9 * len(found) and len(true & found) >= 0.9 * len(true)
+
+
 @pytest.fixture(scope="module")
 def bare_names():
     examples = []
@@ -84,7 +108,15 @@ def test_an_own_model_finds_names_far_from_any_digit_or_announcing_word(spark, b
     around = ["{} wrote to {}", f"dot {prose(200, 1)} {{}} wrote to {{}} {prose(200, 2)}"]
     rows = [(n, text.format("Mara Quill", "Ann Lee")) for n, text in enumerate(around)]
     expected = [(n, text.format("[NAME]", "[NAME]")) for n, text in enumerate(around)]
-    assert_adds(find_pii(as_documents(spark, rows), bare_names), ["masked_text"], expected)
+    assert_adds(mask_pii(as_documents(spark, rows), bare_names), ["masked_text"], expected)
+
+
+def test_a_saved_model_is_used_without_fitting(spark, bare_names, tmp_path, monkeypatch):
+    bare_names.save(spark, str(tmp_path / "model"))
+    monkeypatch.delattr("dawnpost.llm.pii.default_model")
+    with spark_settings(spark, {MODEL_SETTING: str(tmp_path / "model")}):
+        found = find_pii(as_documents(spark, [(1, "ask Mara Quill now")]))
+    assert_adds(found, ["pii"], [(1, [("name", 4, 14)])])
 
 
 def test_the_spans_are_those_of_decoding_every_chunk(bare_names, monkeypatch):
@@ -93,7 +125,7 @@ def test_the_spans_are_those_of_decoding_every_chunk(bare_names, monkeypatch):
     usual, random = default_model(), np.random.default_rng(0)
     parameters = usual.field.weights, usual.field.transitions
     shaken = SemiMarkovCRF(*(own + random.normal(0, 0.7, own.shape) for own in parameters))
-    models = [usual, bare_names, PiiModel(usual.kinds, shaken)]
+    models = [usual, bare_names, PiiModel(usual.kinds, usual.lexicon, shaken)]
     found = [model.find(texts) for model in models]
 
     def everywhere(_, texts):
@@ -107,6 +139,26 @@ def test_overlapping_spans_are_masked_once():
     assert mask("a +123 b", [Span("card", 3, 6), Span("phone", 2, 5)]) == "a [PHONE] b"
 
 
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*". -+7é", "1.1.1.", ".1.1.1", "4" + "1" * 15, "+1234", "@b.c"])))
+def test_rescanning_beside_new_masks_is_like_rescanning_everything(parts):
+    text = "".join(parts)
+    assert mask(text, pattern_spans(text)) == by_masking_again_and_again(text)
+
+
+def test_a_megabyte_of_matches_that_bare_each_other_is_read_only_a_few_times(monkeypatch):
+    spans_of_kind, read = masking.spans_of_kind, []
+
+    def noting(kind, text, offset):
+        read.append(len(text))
+        return spans_of_kind(kind, text, offset)
+
+    monkeypatch.setattr(masking, "spans_of_kind", noting)
+    text = "10.0.0.7 " + "4111111111111111.1.1.1.7 " * 40_000
+    assert mask(text, pattern_spans(text)) == "[IP] " + "[CARD].[IP] " * 40_000
+    assert sum(read) < 3 * len(text)
+
+
 def test_an_empty_table(spark):
     assert find_pii(as_documents(spark, [])).collect() == []
 
@@ -129,7 +181,7 @@ def test_the_field_agrees_with_listing_every_cutting(seed):
     def counts(cutting):
         weights, pairs = np.zeros_like(field.weights), np.zeros_like(field.transitions)
         for label, first, end in cutting:
-            np.add.at(weights[:, label], spans.features[:, 0, first, end - first - 1], 1)
+            np.add.at(weights[:, label], spans.features[:, 0, first, end - first - 1], label > 0)
         for pair in pairwise([0, *(segment.label for segment in cutting)]):
             pairs[pair] += 1
         return np.append(weights, pairs)
@@ -139,5 +191,6 @@ def test_the_field_agrees_with_listing_every_cutting(seed):
     odds = np.exp(table @ np.append(field.weights, field.transitions))
     entities = [[segment for segment in cutting if segment.label] for cutting in listed]
     assert field.decode(spans) == [entities[odds.argmax()]]
-    gradient = np.append(*field.gradient(spans, entities[-1:]))
+    (rows, slopes), (_, pairs) = field.gradient(spans, entities[-1:])
+    gradient = np.append(np.eye(20)[:, rows] @ slopes, pairs)
     assert gradient == pytest.approx(odds @ table / odds.sum() - table[-1], abs=1e-4)
