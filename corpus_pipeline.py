@@ -5,6 +5,7 @@ tables. All but the last return the columns of `documents`.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,31 +16,47 @@ from dawnpost.llm.frames import stage
 from dawnpost.llm.near_duplicates import drop_near_duplicates
 from dawnpost.llm.packing import assemble_sequences, pack_best_fit
 from dawnpost.llm.pieces import cut_into_pieces
-from dawnpost.llm.pii import find_pii
+from dawnpost.llm.pii import mask_pii
 from dawnpost.llm.quality import drop_low_quality, fit_quality
 from dawnpost.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, read_table
 from dawnpost.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on `labels` rejects; without labels, none."""
+    """Drop the documents that a classifier fitted on `labels` rejects; without labels, none.
+
+    Every text is scored whole, a null one as empty. Rows without an id or a label are scored too,
+    and repeated rows stay or go together. No column changes, and an empty table stays empty.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model, MIN_QUALITY)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group of near copies. Texts without words are no copies."""
+    """Keep the least `doc_id` of each group of near copies; a null id ranks last.
+
+    Texts are compared whole, and null or blank ones are no copies. Of rows with the same id and
+    text one stays. No column changes, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words of a `benchmark` item, or all of a shorter one."""
+    """Drop the documents that quote ten words of a `benchmark` item, or all of a shorter one.
+
+    Texts are searched whole. Null and empty ones stay, as do all if the benchmark is empty, and
+    repeated rows stay or go together. No column changes, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count `n_chars` anew. Other rows stay as they are."""
-    found = find_pii(docs.select("text", F.struct("*").alias("row")))
+    """Replace personal data by its kind, in texts of any length, and count `n_chars` anew.
+
+    Every row stays, repeated ones too. Those without personal data, null and empty texts among
+    them, are unchanged, as are all other columns. An empty table stays empty.
+    """
+    found = mask_pii(docs.select("text", F.struct("*").alias("row")))
     masked = F.col("row").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
         length = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
@@ -49,7 +66,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's tokens, with its ids and its place in a sequence of 2048."""
+    """One row per piece of each row's tokens, with its ids and its place in a sequence of 2048.
+
+    A null or empty text is one piece that holds only the closing id, and a very long one many.
+    Repeated rows are each packed. Only `doc_id` and `text` are read; an empty table gives nothing.
+    """
     return pack_best_fit(cut_into_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
@@ -74,11 +95,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("input_folder", help="holds documents, labels and benchmark as Parquet")
     parser.add_argument("sequences_folder", help="a new folder for the result, as Parquet")
-    options = parser.parse_args()
+    options = parser.parse_args(arguments)
     spark = build_session("corpus pipeline")
     with scratch.scope(spark):
         assemble_sequences(run(spark, options.input_folder)).write.parquet(options.sequences_folder)
