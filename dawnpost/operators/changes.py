@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dawnpost.operators.events import EVENT_KEY
 from dawnpost.operators.tasks import TASK_KEY, label_list
-from dawnpost.skew import lookup
 
 
 def refreshed_lists(stored: DataFrame, fetched: DataFrame, answered: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def refreshed_lists(stored: DataFrame, fetched: DataFrame, answered: DataFrame)
 
     `origin` says which of the two a row is from.
     """
-    kept = lookup(stored, answered, ["user_id"], "left_anti")
+    kept = stored.join(answered, "user_id", "left_anti")
     return fetched.withColumn("origin", F.lit("feed")).unionByName(
         kept.withColumn("origin", F.lit("stored"))
     )
@@ -72,7 +71,7 @@ def list_changes(
         .otherwise("changed")
     )
     both = _side_by_side(stored, fetched, key, "full")
-    marked = lookup(both, answered.withColumn("answered", F.lit(True)), ["user_id"], "left")
+    marked = both.join(answered.withColumn("answered", F.lit(True)), "user_id", "left")
     return marked.withColumns(figures).select(*key, "current.*", outcome.alias("outcome"), *figures)
 
 

@@ -20,12 +20,12 @@ RUNTIME_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after every stage, even though no page shows it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One digest compiles more pieces of code than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A megabyte of compressed responses is seconds of decoding, which idle cores should share.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,10 +66,9 @@ def lookup(rows: DataFrame, summary: DataFrame, key: list[str], how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Ahead of costly work on each row, deal out a scan that has fewer splits than cores."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def in_several_tasks(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, deal out a scan that one task would have to do alone."""
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() == 1 else scan
 
 
 def _group_limit(rows: DataFrame) -> int:

@@ -21,7 +21,7 @@ from dawnpost.functions.instants import (
     parse_instant,
 )
 from dawnpost.functions.payloads import decode
-from dawnpost.skew import first_per_key, on_all_cores
+from dawnpost.skew import in_several_tasks
 from dawnpost.sources.schemas import FEEDS
 from dawnpost.sources.snapshots import (
     AGE,
@@ -54,7 +54,7 @@ def current_responses(
     """
     feed, is_usable = F.col("feed"), F.isnull("reason")
     concerned = snapshots.where(feed.isin(feeds) | ~feed.isin(*FEEDS))
-    judged = computed_once(on_all_cores(concerned), reason=rejection(feeds))
+    judged = computed_once(in_several_tasks(concerned), reason=rejection(feeds))
     day = F.col("report_date")
     if "forecast" in feeds:
         judged = decode(judged, _FORECAST_TIMES, only_if=is_usable & (feed == "forecast"))
@@ -77,22 +77,37 @@ def current_responses(
     return scratch.stage(newest(labelled, ["source"]).drop("source"), partition_by=["usable_as"])
 
 
-def listed_records(pages: DataFrame, feed: str) -> DataFrame:
+def _each_record(pages: DataFrame, items: str, first_only: bool) -> DataFrame:
+    """Put in the place of the list `items` one row per `record`, at `list_pos` from 0.
+
+    `first_only` drops repeated ids while the list is still whole, which takes no shuffle.
+    """
+    records = F.col(items)
+    if not first_only:
+        return pages.select("*", F.posexplode(records).alias("list_pos", "record")).drop("body")
+
+    def is_first(entry: Column, index: Column) -> Column:
+        return ~entry["id"].eqNullSafe(F.get("by_id", index - 1)["id"])
+
+    def entry(record: Column, index: Column) -> Column:
+        return F.struct(record["id"].alias("id"), index.alias("pos"))
+
+    firsts = F.filter("by_id", is_first)["pos"]
+    listed = F.inline(F.transform(firsts, lambda pos: F.struct(pos, records[pos])))
+    ordered = pages.withColumn("by_id", F.sort_array(F.transform(records, entry)))
+    return ordered.select("*", listed.alias("list_pos", "record")).drop("body", "by_id")
+
+
+def listed_records(pages: DataFrame, feed: str, first_only: bool = False) -> DataFrame:
     """One row per `record` with an id in the given usable snapshots, at `list_pos` from 0."""
     spec = FEEDS[feed]
-    records = F.posexplode("body" if spec.sends_list else "body.items")
-    return (
-        decode(pages, spec.schema)
-        .select("*", records.alias("list_pos", "record"))
-        .drop("body")
-        .withColumn("record_id", F.col("record.id"))
-        .where(F.col("record_id").isNotNull())
-    )
+    items = "body" if spec.sends_list else "body.items"
+    records = _each_record(decode(pages, spec.schema), items, first_only)
+    return records.withColumn("record_id", F.col("record.id")).where(F.isnotnull("record_id"))
 
 
 def _current_records(snapshots: DataFrame, feed: str) -> DataFrame:
-    records = listed_records(newest_usable(snapshots, feed), feed)
-    return first_per_key(records, [*FEEDS[feed].keys, "record_id"], ["list_pos"])
+    return listed_records(newest_usable(snapshots, feed), feed, first_only=True)
 
 
 def scan_calendars(snapshots: DataFrame) -> DataFrame:
@@ -105,15 +120,10 @@ def scan_calendars(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def listed_events(pages: DataFrame) -> DataFrame:
+def listed_events(pages: DataFrame, first_only: bool = False) -> DataFrame:
     """Every listing of an event in the given usable pages, stamped with the page's zone."""
-    listed = decode(pages, FEEDS["events"].schema).select(
-        "user_id",
-        "calendar_id",
-        *AGE,
-        F.col("body.timeZone").alias("calendar_tz"),
-        F.posexplode("body.items").alias("list_pos", "record"),
-    )
+    zoned = decode(pages, FEEDS["events"].schema).withColumn("calendar_tz", F.col("body.timeZone"))
+    listed = _each_record(zoned, "body.items", first_only)
     start = F.struct("record.start.date", F.col("record.start.dateTime").alias("date_time"))
     return listed.where(F.col("record.id").isNotNull()).select(
         "user_id",
@@ -129,9 +139,7 @@ def listed_events(pages: DataFrame) -> DataFrame:
 
 def scan_calendar_events(snapshots: DataFrame) -> DataFrame:
     """The events on the current page of every calendar. Starts stay text, readable or not."""
-    listed = listed_events(newest_usable(snapshots, "events"))
-    first = first_per_key(listed, ["user_id", "calendar_id", "event_id"], ["list_pos"])
-    return first.drop(*AGE, "list_pos")
+    return listed_events(newest_usable(snapshots, "events"), first_only=True).drop(*AGE, "list_pos")
 
 
 def project_columns() -> list[Column]:

@@ -59,8 +59,12 @@ def usable(snapshots: DataFrame, feed: str) -> DataFrame:
 
 
 def answered_users(snapshots: DataFrame, feed: str) -> DataFrame:
-    """The users for whom a feed has a usable snapshot, even an empty one."""
-    return usable(snapshots, feed).select("user_id").distinct()
+    """The users for whom a feed has a usable snapshot, even an empty one.
+
+    Like the summary in a `lookup`, they keep no partitioning, so a skewed join can be split.
+    """
+    users = usable(snapshots, feed).select("user_id")
+    return users if are_current(snapshots) else users.distinct().hint("rebalance")
 
 
 def newest(snapshots: DataFrame, key: list[str]) -> DataFrame:
