@@ -10,14 +10,18 @@ earlier arrival ranks lower. One throw of a long text fills all slots, so the wo
 with their number.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost.llm.frames import let
+
 # Thai, kana and Han are written without blanks, so each of their characters is a word.
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# A word of more bytes than this is read as its runs of eight characters, so that an edit in it
+# changes only those that it touches.
+_LONGEST_WORD = 48
+_CHARACTER_RUN = r"(?s)(?=(.{8}))."
 # A string of Spark has fewer than 2**30 words.
 _PLACE_BITS = 30
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -31,7 +35,8 @@ def add_fingerprints(
     """Add the `fingerprint` of each whole text, without a shuffle.
 
     A null, empty or blank text has the empty fingerprint, and equal texts have equal ones. Every
-    word of a very long text can be chosen. Repeated rows stay, and an empty table stays empty.
+    word of a very long text can be chosen, and every part of a very long word. Repeated rows stay,
+    and an empty table stays empty. A column `fingerprint` is replaced; all others pass through.
     """
     return docs.withColumn("fingerprint", fingerprint(F.col("text"), k, tuple_size, slots))
 
@@ -48,10 +53,10 @@ def fingerprint(text: Column, k: int = 2, tuple_size: int = 2, slots: int = 64)
 
     def of_kmers(kmers: Column) -> Column:
         arrivals = _arrivals(kmers, slots, _SURPLUS * tuple_size * slots)
-        tuples = _let(arrivals, lambda ranked: _tuple_hashes(ranked, kmers, slots, tuple_size))
+        tuples = let(arrivals, lambda ranked: _tuple_hashes(ranked, kmers, slots, tuple_size))
         return F.when(F.size(kmers) > 0, tuples).otherwise(F.array().cast("array<int>"))
 
-    return _let(_let(words, lambda own: _kmers(own, k)), of_kmers)
+    return let(let(let(words, _long_words_cut), lambda own: _kmers(own, k)), of_kmers)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -66,9 +71,15 @@ def as_hex(values: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Work `value` out once. Written into a lambda, it would be worked out for every element."""
-    return F.transform(F.array(value), use)[0]
+def _long_words_cut(words: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return F.octet_length(word) > _LONGEST_WORD
+
+    def parts(word: Column) -> Column:
+        runs = F.regexp_extract_all(word, F.lit(_CHARACTER_RUN), 1)
+        return F.when(is_long(word), runs).otherwise(F.array(word))
+
+    return F.when(F.exists(words, is_long), F.flatten(F.transform(words, parts))).otherwise(words)
 
 
 def _kmers(words: Column, k: int) -> Column:
@@ -101,7 +112,7 @@ def _occurrence_numbers(ordered: Column) -> Column:
 
         return F.flatten(F.transform(starts, run))
 
-    return _let(_run_starts(ordered, _PLACE_BITS), count_up)
+    return let(_run_starts(ordered, _PLACE_BITS), count_up)
 
 
 def _arrivals(kmers: Column, slots: int, wanted: int) -> Column:
@@ -124,7 +135,7 @@ def _arrivals(kmers: Column, slots: int, wanted: int) -> Column:
         return F.sort_array(F.flatten(F.transform(shifted, throw_once)))
 
     placed = F.sort_array(F.transform(kmers, lambda kmer, place: kmer.bitwiseOR(place)))
-    return _let(placed, lambda own: _let(_occurrence_numbers(own), lambda n: throw_all(own, n)))
+    return let(placed, lambda own: let(_occurrence_numbers(own), lambda n: throw_all(own, n)))
 
 
 def _tuple_hashes(arrivals: Column, kmers: Column, slots: int, tuple_size: int) -> Column:

@@ -96,6 +96,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work `value` out once. Written into a lambda, it would be worked out for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_function(
     spark: SparkSession,
     schema: str,

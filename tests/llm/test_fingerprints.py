@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dawnpost.llm.fingerprints import add_fingerprints, as_hex, fingerprint, likeness
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
+from tests.llm.plain import spark_hash
 from tests.support import plan_of
 
 
@@ -53,6 +55,32 @@ def test_likeness_estimates_the_chance_of_the_same_pair_in_the_same_order(spark,
     assert sum(found) / 12 == pytest.approx(sum(expected) / 12, abs=0.035)
 
 
+def by_throwing_one_by_one(text):
+    """The fingerprint with 64 slots of a text of short words, in lower case."""
+    own, seen, arrivals = text.encode().split(), Counter(), defaultdict(list)
+    kmers = [spark_hash(*own[: n + 1][:-3:-1]) >> 30 << 30 for n in range(len(own))]
+    for place, kmer in enumerate(kmers):
+        for throw in range(-(-512 // len(kmers))):
+            lot = spark_hash(kmer, struct.pack("<i", seen[kmer]), throw << 49)
+            arrivals[lot >> 58].append((throw, lot % 2**49 >> 30, place))
+        seen[kmer] += 1
+    for slot, arrived in sorted(arrivals.items()):
+        places = sorted(place for *_, place in sorted(arrived)[:2])
+        yield (slot << 26) + (spark_hash(*(kmers[place] for place in places)) % 2**58 >> 32)
+
+
+def test_fingerprints_are_those_of_a_plain_loop(spark):
+    texts = [" ".join(random.Random(n).choices(words(9, n), k=n)) for n in (1, 2, 7, 100, 512, 900)]
+    result = add_fingerprints(as_documents(spark, list(enumerate(texts))))
+    assert_adds(result, ["fingerprint"], enumerate(map(list, map(by_throwing_one_by_one, texts))))
+
+
+def test_one_changed_character_in_a_text_without_blanks_is_a_small_edit(spark):
+    text, other = ("".join(words(1200, seed, "abcdé🎉"))[:5000] for seed in (1, 2))
+    edited, unrelated = likenesses(spark, [(text, f"{text[:2500]}!{text[2501:]}"), (text, other)])
+    assert edited > 0.9 and unrelated == 0
+
+
 def test_equal_unrelated_and_empty_texts(spark):
     text = prose(80, 1)
     pairs = {
@@ -74,7 +102,7 @@ def test_the_end_of_a_long_text_counts(spark):
 
 
 def test_every_row_gets_a_fingerprint_without_python(spark):
-    rows = with_odd_rows(["x"])
+    rows = with_odd_rows(["x", "y" * 200_000])
     result = add_fingerprints(as_documents(spark, rows, "fingerprint"))
     digits = as_hex(F.col("fingerprint"))
     expected = [(doc_id, bool((text or "").strip())) for doc_id, text in rows]
