@@ -30,7 +30,7 @@ MIN_SHOWN_SECONDS = 6
 
 # Every zone in use is a whole number of quarter hours from UTC.
 _QUARTER_HOUR = 900
-# A long span is first cut into blocks, so that no list of its quarter hours grows with it.
+# A long span is first cut into blocks, which different tasks cut into quarter hours.
 _BLOCK = 64 * 86_400
 
 
@@ -103,11 +103,20 @@ def hourly_activity(activity_log: DataFrame, located: DataFrame) -> DataFrame:
     first, end, quarter, zone = (F.col(name) for name in ("first", "end", "quarter", "tz"))
     blocks = F.sequence(first - first % _QUARTER_HOUR, end - 1, F.lit(_BLOCK))
     quarters = F.sequence("block", F.least(end, F.col("block") + _BLOCK) - 1, F.lit(_QUARTER_HOUR))
+
+    def in_blocks(which: Column) -> DataFrame:
+        return (
+            local_spans(activity_log.where(which), located)
+            .withColumn("first", second_number(F.col("ts_utc")))
+            .withColumn("end", F.when(_has_end(), first + F.col("seconds")))
+            .withColumn("block", F.explode_outer(blocks))
+        )
+
+    # With their number given, Spark does not merge these partitions for their small input.
+    n_tasks = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
-        local_spans(activity_log, located)
-        .withColumn("first", second_number(F.col("ts_utc")))
-        .withColumn("end", F.when(_has_end(), first + F.col("seconds")))
-        .withColumn("block", F.explode_outer(blocks))
+        in_blocks(F.col("seconds") <= _BLOCK)
+        .union(in_blocks(F.col("seconds") > _BLOCK).repartition(n_tasks, *SPAN, "block"))
         .withColumn("quarter", F.explode_outer(quarters))
         .withColumn("hour_start_utc", local_hour_start(from_second_number(quarter), zone))
     )
