@@ -167,14 +167,15 @@ def _message_columns(
 
 
 def _rendered(
-    readers: DataFrame,
+    make_readers: Callable[[], DataFrame],
     make_lines: Callable[[], Sequence[DataFrame]],
     shown: Sequence[Section],
     sources: DataFrame,
     **figures: Column,
 ) -> DataFrame:
     """The readers with the HTML of each section, `line_counts`, and `figures` of the sections."""
-    lines, busy = side_by_side(readers.sparkSession, make_lines, partial(busy_users, sources))
+    steps = partial(busy_users, sources), make_lines, make_readers
+    busy, lines, readers = side_by_side(sources.sparkSession, *steps)
     gathered = sections.gather_sections(readers, lines, shown, busy, _MAX_MESSAGE_BYTES)
     counts = _by_name({section.name: sections.line_count(section.name) for section in shown})
     tables = {section.name: sections.section_html(section) for section in shown}
@@ -186,8 +187,11 @@ def agendas(tables: Tables, days: Days, rules: Rules = Rules()) -> DataFrame:
 
     Beside the message is the `first_entry` that is left today.
     """
-    readers = report_headings(days, tables.users)
-    readers = readers.join(weather_report_html(tables.forecasts, days), "user_id", "left")
+
+    def readers() -> DataFrame:
+        weather = weather_report_html(tables.forecasts, days)
+        return report_headings(days, tables.users).join(weather, "user_id", "left")
+
     rendered = _rendered(
         readers,
         partial(agenda_lines, tables, days, rules),
@@ -222,7 +226,7 @@ def journals(
     """
     spent = F.col("time_spent")
     rendered = _rendered(
-        report_headings(days, tables.users),
+        partial(report_headings, days, tables.users),
         partial(journal_lines, tables, days, rules, time_reports),
         JOURNAL_SECTIONS,
         journal_sources(tables, days, time_reports),
