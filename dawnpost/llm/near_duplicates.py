@@ -17,9 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
+from dawnpost.functions.columns import pooled
 from dawnpost.llm.arrays import Texts, changes
 from dawnpost.llm.frames import attach, attach_by_key, row_key, stage, text_function, whole_text
 from dawnpost.llm.minhash import ShingleSets
@@ -84,21 +86,14 @@ def near_duplicates(
     A text of fewer than `shingle_words` words is one shingle; a null or blank one is linked with
     nothing. Very long texts count whole. A null `doc_id` ranks last, and of two texts under one id
     a fixed one is kept. Repeated rows stay and get the same values. An empty table stays empty.
+    Columns with the added names are replaced, and all others pass through.
     """
-    signed = stage(_signatures(docs, shingle_words, forest.trees * forest.root_depth))
-    seniority = [*nulls_last("key.id"), F.col("key.hash")]
-    nodes = first_per_key(signed.where(F.col("n_shingles") > 0), ["digest"], seniority)
-    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-    leaves = stage(_leaves(nodes, forest))
-    sets = stage(_full_sets(docs, nodes, leaves, shingle_words))
-    groups = nodes.select("node", "digest", "key", "n_shingles", F.col("node").alias("component"))
-    for cells in (_leaf_cells(leaves), _region_cells(leaves)):
-        members = stage(cells.join(groups.drop("digest", "key"), "node"))
-        groups = stage(_merge(groups, confirmed_links(members, sets, min_percent, tiling)))
+    signed, nodes, leaves = _plant(docs, shingle_words, forest)
+    keys = nodes.join(_with_neighbours(leaves), "node").select("key", "node")
+    compared = lookup(docs.select(row_key().alias("key"), "text"), keys, ["key"])
+    sets = _full_sets(compared.select("node", "text").distinct(), shingle_words)
+    led = _with_leaders(nodes, leaves, sets, min_percent, tiling)
 
-    leader = F.min_by("key", F.struct(*seniority)).alias("leader")
-    led = lookup(groups, groups.groupBy("component").agg(leader), ["component"])
     texts = signed.select("key", "digest", "n_shingles").distinct()
     found = lookup(texts, led.select("digest", "leader"), ["digest"], "left")
     return attach_by_key(
@@ -113,12 +108,58 @@ def near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    forest: Forest = Forest(),
+    tiling: Tiling = Tiling(),
+) -> DataFrame:
+    """The rows that `near_duplicates` keeps, with all columns unchanged, and repeated ones once.
+
+    The corpus is shuffled once. In that pass repeats and exact copies go, and the documents with a
+    neighbour in the forest are set apart. Only those are read again, and joined to the leaders.
+    """
+    signed, nodes, leaves = _plant(docs, shingle_words, forest)
+    copies = signed.where(F.col("n_shingles") > 0).select("key").subtract(nodes.select("key"))
+    keys = nodes.join(_with_neighbours(leaves), "node").select("key", "node")
+    fates = stage(pooled(keys, copies.withColumn("is_copy", F.lit(True))))
+    # With the very type of the staged keys, the join needs no cast and so no shuffle of its own.
+    key = row_key().cast(fates.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    left = rows.join(fates, "key", "left").where(F.isnull("is_copy"))
+    left = stage(left.select("row", "node", F.isnull("node").alias("alone")), ["alone"])
+
+    compared = left.where(~F.col("alone"))
+    sets = _full_sets(compared.select("node", "row.text"), shingle_words)
+    led = _with_leaders(nodes, leaves, sets, min_percent, tiling)
+    leaders = stage(led.where(F.col("leader") == F.col("key")).select("node"))
+    for spent in (signed, nodes, leaves, sets):
+        scratch.release(spent)
+    return left.where("alone").unionByName(compared.join(leaders, "node")).select("row.*")
+
+
+def _seniority() -> list[Column]:
+    return [*nulls_last("key.id"), F.col("key.hash")]
+
+
+def _plant(docs: DataFrame, shingle_words: int, forest: Forest) -> tuple[DataFrame, ...]:
+    """The signature of every row, a `node` for each different set, and the leaves of the trees."""
+    signed = stage(_signatures(docs, shingle_words, forest.trees * forest.root_depth))
+    nodes = first_per_key(signed.where(F.col("n_shingles") > 0), ["digest"], _seniority())
+    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+    return signed, nodes, stage(_leaves(nodes, forest))
+
+
+def _with_leaders(
+    nodes: DataFrame, leaves: DataFrame, sets: DataFrame, min_percent: int, tiling: Tiling
 ) -> DataFrame:
-    """One row of `docs`, unchanged, for each component; also only one of repeated rows."""
-    rows = docs.select("doc_id", "text", row_key().alias("key"), F.struct("*").alias("row"))
-    kept = near_duplicates(rows, shingle_words, min_percent).where("kept")
-    return kept.select("key", "row").dropDuplicates(["key"]).select("row.*")
+    """Each node with the key of its component's `leader`."""
+    groups = nodes.select("node", "digest", "key", "n_shingles", F.col("node").alias("component"))
+    for cells in (_leaf_cells(leaves), _region_cells(leaves)):
+        members = stage(cells.join(groups.drop("digest", "key"), "node"))
+        groups = stage(_merge(groups, confirmed_links(members, sets, min_percent, tiling)))
+    leader = F.min_by("key", F.struct(*_seniority())).alias("leader")
+    return lookup(groups, groups.groupBy("component").agg(leader), ["component"])
 
 
 def _signatures(docs: DataFrame, shingle_words: int, length: int) -> DataFrame:
@@ -160,19 +201,18 @@ def _leaves(nodes: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _full_sets(
-    docs: DataFrame, nodes: DataFrame, leaves: DataFrame, shingle_words: int
-) -> DataFrame:
-    """The `shingles` of each `node` that has a neighbour."""
+def _with_neighbours(leaves: DataFrame) -> DataFrame:
+    return leaves.select(F.explode("members").alias("node")).distinct()
+
+
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The `shingles` of each `node`, in the place of its `text`."""
 
-    def shingle(texts: Texts) -> list[pa.Array]:
-        return [ShingleSets.of(texts, shingle_words).pack().to_arrow()]
+    def shingle(own: Texts) -> list[pa.Array]:
+        return [ShingleSets.of(own, shingle_words).pack().to_arrow()]
 
-    candidates = leaves.select(F.explode("members").alias("node")).distinct()
-    keys = nodes.join(candidates, "node").select("key", "node")
-    texts = lookup(docs.select(row_key().alias("key"), "text"), keys, ["key"])
-    shingles = text_function(docs.sparkSession, "shingles binary", shingle)(whole_text())
-    return attach(texts.select("node", "text").distinct(), shingles).drop("text")
+    shingles = text_function(texts.sparkSession, "shingles binary", shingle)(whole_text())
+    return stage(attach(texts, shingles).drop("text"))
 
 
 # A cell is a set of nodes to compare with each other. The trees find much the same neighbours, so

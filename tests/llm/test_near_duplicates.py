@@ -1,13 +1,16 @@
 import random
+import re
 
 import numpy as np
 
+from dawnpost import scratch
 from dawnpost.llm.arrays import Texts
 from dawnpost.llm.minhash import ShingleSets, spanning_links
-from dawnpost.llm.near_duplicates import Forest, near_duplicates
+from dawnpost.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicates
 from dawnpost.llm.set_tiles import Tiling, confirmed_links, tiles
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_comparing_every_pair
+from tests.support import plan_of, settings
 
 
 def check(spark, rows, size, **settings):
@@ -40,6 +43,26 @@ def test_copies_chains_and_the_exact_threshold(spark):
     check(spark, with_odd_rows(texts), size=4)
 
 
+def test_dropping_keeps_one_row_of_each_group_and_shuffles_the_rows_once(spark, monkeypatch):
+    stage, plans = scratch.stage, []
+
+    def noting(rows, *arguments):
+        plans.append(plan_of(rows))
+        return stage(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "stage", noting)
+    texts = [prose(size, seed) for seed in range(3) for size in (99, 100, 100, 30, 30)]
+    rows = with_odd_rows(texts, long_words=5_000)
+    docs = as_documents(spark, rows, "alone", "is_copy")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+    verdicts = by_comparing_every_pair(rows, 5)
+    assert_adds(kept, ["text"], {row for row, (*_, stays) in zip(rows, verdicts) if stays})
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join([*plans, plan_of(kept)]))
+    assert kept.dtypes == docs.dtypes
+    assert sum("first#" in own or "row#" in own for own in shuffled) == 1
+
+
 def test_a_crowd_around_the_threshold_loses_no_link(spark):
     chance, base = random.Random(3), words(120, "base")
     texts = [edited(base, chance, chance.choice([1, 2, 2, 3, 3, 4, 6])) for _ in range(250)]

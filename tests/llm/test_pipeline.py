@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -63,5 +64,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, libr
     )
 
 
+def test_the_command_line_writes_whole_sequences(spark, tmp_path, library_ids):
+    texts = {1: prose(40, 1), 2: None}
+    folder = write_corpus(tmp_path, documents=[document(*row) for row in texts.items()])
+    corpus_pipeline.main([folder, str(tmp_path / "sequences")])
+    [sequence] = pq.read_table(tmp_path / "sequences").to_pylist()
+    assert sequence["doc_ids"] == [1, 2]
+    assert np.frombuffer(sequence["ids"], "<u4").tolist() == [*library_ids(texts[1]), 0, 0]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
