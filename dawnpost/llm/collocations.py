@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import scratch
 from dawnpost.llm.arrays import Texts, changes
-from dawnpost.llm.frames import prepare, stage, whole_text
+from dawnpost.llm.frames import SLICE_BYTES, prepare, stage, whole_text
 from dawnpost.skew import lookup, top_per_key
 
 _UNDETERMINED = "und"
@@ -131,21 +131,29 @@ def _in_place_of(spent: DataFrame, relation: DataFrame) -> DataFrame:
 def _word_relation(batches: Batches) -> Batches:
     """Each batch is a block, named after its first row."""
     for batch in filter(len, batches):
-        texts = Texts.of(batch["text"]).translated(_FOLD)
-        is_stop = texts.data == _STOP
-        words, starts = texts.runs(~is_stop & (texts.data != _BLANK))
-        owner = np.searchsorted(texts.offsets, starts, "right") - 1
-        piece = owner + np.searchsorted(np.flatnonzero(is_stop), starts)
-        places = np.arange(len(starts)) + np.cumsum(changes(piece))
-
-        spellings = words.to_arrow()
-        language = batch["lang"].dictionary_encode().indices.to_numpy()[owner]
-        word = spellings.dictionary_encode().indices.to_numpy()
-        first, postings = _postings(batch["row"][0], language, word, places)
-        lang, word = batch["lang"].take(owner[first]), spellings.take(first).cast(pa.string())
+        parts = map(_placed_words, Texts.of(batch["text"]).slices(SLICE_BYTES))
+        words, sizes, steps = (pa.concat_arrays(map(pa.array, own)) for own in zip(*parts))
+        words, languages = words.dictionary_encode(), batch["lang"].dictionary_encode()
+        language = np.repeat(languages.indices.to_numpy(), sizes)
+        places = np.cumsum(steps, dtype=np.int32)
+
+        first, postings = _postings(batch["row"][0], language, words.indices.to_numpy(), places)
+        lang = languages.dictionary.take(language[first])
+        word = words.take(first).dictionary_decode().cast(pa.string())
         yield pa.record_batch({"lang": lang, "word": word, **postings})
 
 
+def _placed_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, how many each text has, and how far each one's place is from the one before."""
+    texts = texts.translated(_FOLD)
+    is_stop = texts.data == _STOP
+    words, starts = texts.runs(~is_stop & (texts.data != _BLANK))
+    offsets = np.searchsorted(starts, texts.offsets)
+    steps = np.ones(len(words) + 1, np.int8)
+    steps[offsets] = steps[np.searchsorted(starts, np.flatnonzero(is_stop))] = 2
+    return words.to_arrow(), np.diff(offsets), steps[:-1]
+
+
 def _merge_adjacent(block: pa.Table) -> pa.Table:
     """Sort a block's occurrences by place, and join each to the one at the next position."""
     lists = block["places"].combine_chunks()
