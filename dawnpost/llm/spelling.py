@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from dawnpost.llm.frames import prepare, stage, whole_text
 from dawnpost.skew import lookup
 
-_LETTER = r"[A-Za-zÀ-ÿ]"
+_LETTER = r"[A-Za-z\xC0-\xFF]"
 # No valid text holds a lone surrogate.
 _TERMINATOR = "\ud800"
 # A longer rotation is sorted by digests, so that the work on a word stays linear in its length.
 _LONGEST_ROTATION = 64
 _BATCH_ROTATIONS = 50_000
+_TASK_LETTERS = 250_000
 
 # A word is in a group with a whole rotation, or with one that skips a character. If that character
 # repeats the one before it, deleting it leads to a neighbour that has been counted there.
@@ -67,7 +68,10 @@ def group_spellings(
     ranked = counted.orderBy(F.desc("n"), "word")
     vocabulary = stage(ranked.withColumn("rank", F.monotonically_increasing_id()))
 
-    near = stage(_scan_groups(vocabulary.mapInArrow(_index, "prefix binary, role byte, rank long")))
+    # The index is far larger than the vocabulary, whose files would make far too few tasks.
+    letters = vocabulary.agg(F.sum(F.length("word"))).first()[0] or 0
+    dealt = vocabulary.repartition(letters // _TASK_LETTERS + 1, "rank")
+    near = stage(_scan_groups(dealt.mapInArrow(_index, "prefix binary, role byte, rank long")))
     forms = vocabulary.toDF("form", "form_n", "best")
     dominates = F.col("form_n") >= dominance * F.col("n")
     formed = stage(
