@@ -9,7 +9,7 @@ and are then joined on the SHA-256 of what is left.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dawnpost.llm.frames import attach_by_key, row_key, stage, whole_text
+from dawnpost.llm.frames import attach_by_key, let, row_key, stage, whole_text
 from dawnpost.llm.known_licenses import known_licenses
 from dawnpost.skew import lookup
 
@@ -30,10 +30,8 @@ _COPYRIGHT_STATEMENT = (
     rf"(?:copyright(?:[^\p{{L}}\p{{N}}©(]*+{_SYMBOL}|{_HOLDER_WORD}{{0,6}}?{_YEAR})"
     rf"|{_SYMBOL}(?:{_YEAR}|{_GAP}copyright)){_HOLDER_WORD}{{0,32}}+"
 )
-# A number or letter with its stop or bracket, at the start of a text, a sentence or a clause.
-_LIST_MARKER = (
-    r"(?:\A|(?<=[.:;]))([^\p{L}\p{N}.:;]*+)(?<![^\s(])(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)"
-)
+# A number or letter before a stop or bracket, at the start of a sentence or a clause.
+_LIST_MARKER = r"([.:;][^\p{L}\p{N}.:;]*+)(?<=[\s(])(?:\d{1,2}|[a-z]|[ivx]{2,4})(?=[.)](?!\S))"
 # Spellings that mean the same in a licence, as they read once blanks and hyphens are gone.
 _EQUIVALENTS = {
     "acknowledgement": "acknowledgment",
@@ -51,7 +49,13 @@ _EQUIVALENTS = {
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits that count, with the line breaks still between them."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_STATEMENT, ".\n")
+
+    def without_statements(own: Column) -> Column:
+        may_hold_one = own.contains("copyright") | own.contains("©") | own.contains("(c)")
+        removed = F.regexp_replace(own, _COPYRIGHT_STATEMENT, ".\n")
+        return F.when(may_hold_one, removed).otherwise(own)
+
+    text = let(F.lower(F.concat(F.lit(". "), text)), without_statements)
     text = F.regexp_replace(text, _LIST_MARKER, "$1")
     return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), f"{_SIGNS}+", "")
 
@@ -69,14 +73,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     replaced, and all others pass through.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    lines = canonical_lines(whole_text()).alias("lines")
-    digests = known.select("license", _digest(lines).alias("digest"))
-    digests = stage(digests.where(F.col("digest") != _digest(F.lit(""))).dropna().distinct())
+    lines = canonical_lines(whole_text())
+    digests = known.select("license", F.sha2(_respelt(_joined(lines)), 256).alias("digest"))
+    digests = stage(digests.where(F.col("digest") != F.sha2(F.lit(""), 256)).dropna().distinct())
 
-    parts = F.concat(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n"))
-    units = docs.select(row_key().alias("key"), lines).select(
-        "key", F.posexplode(F.transform(F.array_distinct(parts), _digest)).alias("part", "digest")
-    )
+    own_digests = F.posexplode(let(lines, _digests)).alias("part", "digest")
+    units = docs.select(row_key().alias("key"), "text").select("key", own_digests)
     if digests.count() <= MAX_BROADCAST_DIGESTS:
         matches = units.join(F.broadcast(digests), "digest")
     else:
@@ -95,8 +97,25 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _digest(lines: Column) -> Column:
-    joined = F.replace(lines, F.lit("\n"))
+def _digests(lines: Column) -> Column:
+    """The digest of the entire text, and then those of its paragraphs and lines."""
+
+    def of_parts(entire: Column) -> Column:
+        parts = F.array_distinct(F.concat(F.split(lines, "\n\n"), F.split(lines, "\n")))
+        # If no spelling changes in the entire text, none does in a part.
+        respelt = F.when(entire == _joined(lines), F.transform(parts, _joined)).otherwise(
+            F.transform(parts, lambda part: _respelt(_joined(part)))
+        )
+        return F.transform(F.array_prepend(respelt, entire), lambda own: F.sha2(own, 256))
+
+    return let(_respelt(_joined(lines)), of_parts)
+
+
+def _joined(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"))
+
+
+def _respelt(letters: Column) -> Column:
     for spelling, usual in _EQUIVALENTS.items():
-        joined = F.replace(joined, F.lit(spelling), F.lit(usual))
-    return F.sha2(joined, 256)
+        letters = F.replace(letters, F.lit(spelling), F.lit(usual))
+    return letters
