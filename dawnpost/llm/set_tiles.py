@@ -24,6 +24,8 @@ from dawnpost.skew import lookup
 # The low bits of a block's number give its kind. Blocks with a bit in common make no tile.
 _JOINED, _ALOOF = 1, 2
 _KINDS = 4
+# Members meet their cell's row under one of so many salts. One long holds those that a cell uses.
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -63,29 +65,32 @@ def confirmed_links(
 def tiles(members: DataFrame, sets: DataFrame, min_percent: int, tiling: Tiling) -> DataFrame:
     """Each member once for each tile, `low` by `high`, that its `block` is part of."""
     weight = F.col("n_shingles") / tiling.block_shingles + 1 / tiling.block_nodes
-    weights = members.groupBy("cell", "component").agg(F.sum(weight).alias("weight"))
+    members = members.withColumn("salt", _bit(F.pmod(F.hash("node"), F.lit(_SALTS))))
+    salts = F.bit_or("salt").alias("salt")
+    weights = members.groupBy("cell", "component").agg(salts, F.sum(weight).alias("weight"))
     cells = weights.groupBy("cell").agg(
+        salts,
         F.count("*").alias("components"),
         F.sum("weight").alias("total"),
         F.max_by("component", F.struct("weight", "component")).alias("largest"),
     )
     cells = stage(cells.where(F.col("components") > 1))
     is_joined = (F.col("total") > 1) & (F.col("component") == F.col("largest"))
-    members = lookup(members, cells, ["cell"]).withColumn("kind", is_joined.cast("int") * _JOINED)
+    members = _with_cell(members, cells).withColumn("kind", is_joined.cast("int") * _JOINED)
     is_crowded = F.col("total") > tiling.screen_blocks
     if not cells.where(is_crowded).isEmpty():
         screened = _screen(members.where(is_crowded), sets, min_percent)
         members = members.where(~is_crowded).unionByName(screened)
 
-    counts = members.groupBy("cell", "kind").agg(F.ceil(F.sum(weight)).alias("count"))
+    counts = members.groupBy("cell", "kind").agg(salts, F.ceil(F.sum(weight)).alias("count"))
     numbers = F.sequence("kind", F.col("count") * _KINDS - 1, F.lit(_KINDS))
-    layout = counts.groupBy("cell").agg(F.flatten(F.collect_list(numbers)).alias("blocks"))
+    layout = counts.groupBy("cell").agg(salts, F.flatten(F.collect_list(numbers)).alias("blocks"))
 
     kind = F.col("kind")
     own = F.filter("blocks", lambda block: block % _KINDS == kind)
     partners = F.filter("blocks", lambda block: block.bitwiseAND(kind) == 0)
     return (
-        lookup(members, stage(layout), ["cell"])
+        _with_cell(members, stage(layout))
         .withColumn("block", own[F.pmod(F.xxhash64("node"), F.size(own)).cast("int")])
         .select("cell", "node", "component", "block", partners.alias("partners"))
         .join(sets, "node")
@@ -95,6 +100,19 @@ def tiles(members: DataFrame, sets: DataFrame, min_percent: int, tiling: Tiling)
     )
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """Join members to their cell's row, which is copied for each bit of its `salt`."""
+    bits = F.array(*(_bit(F.lit(place)) for place in range(_SALTS)))
+    used = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("salt")) != 0)
+    # Spark would judge a broadcast by the size that the cells have before they are copied.
+    copies = cells.withColumn("salt", F.explode(used)).hint("merge")
+    return members.join(copies, ["cell", "salt"])
+
+
 def _screen(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Mark the members that are aloof, and leave out those that can be similar to no other."""
     nodes = members.select("node", "component").distinct().join(sets, "node")

@@ -1,17 +1,19 @@
 import random
-import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from dawnpost import scratch
 from dawnpost.llm.arrays import Texts
 from dawnpost.llm.minhash import ShingleSets, spanning_links
 from dawnpost.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicates
 from dawnpost.llm.set_tiles import Tiling, confirmed_links, tiles
 from tests.llm.corpus import as_documents, assert_adds, prose, with_odd_rows, words
 from tests.llm.plain import by_comparing_every_pair
+from tests.llm.plans import shuffles, staged_plans
 from tests.support import plan_of, settings
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def check(spark, rows, size, **settings):
     result = near_duplicates(as_documents(spark, rows, "kept", "component"), size, **settings)
@@ -43,24 +45,17 @@ def test_copies_chains_and_the_exact_threshold(spark):
     check(spark, with_odd_rows(texts), size=4)
 
 
-def test_dropping_keeps_one_row_of_each_group_and_shuffles_the_rows_once(spark, monkeypatch):
-    stage, plans = scratch.stage, []
-
-    def noting(rows, *arguments):
-        plans.append(plan_of(rows))
-        return stage(rows, *arguments)
-
-    monkeypatch.setattr(scratch, "stage", noting)
+def test_dropping_keeps_one_row_of_each_group_and_shuffles_the_rows_once(spark):
     texts = [prose(size, seed) for seed in range(3) for size in (99, 100, 100, 30, 30)]
     rows = with_odd_rows(texts, long_words=5_000)
     docs = as_documents(spark, rows, "alone", "is_copy")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS), staged_plans() as plans:
         kept = drop_near_duplicates(docs)
     verdicts = by_comparing_every_pair(rows, 5)
     assert_adds(kept, ["text"], {row for row, (*_, stays) in zip(rows, verdicts) if stays})
-    shuffled = re.findall(r"\) Exchange\nInput .*", "".join([*plans, plan_of(kept)]))
+    shuffled = [columns for _, columns in shuffles(*plans, plan_of(kept))]
     assert kept.dtypes == docs.dtypes
-    assert sum("first#" in own or "row#" in own for own in shuffled) == 1
+    assert sum("first" in own or "row" in own for own in shuffled) == 1
 
 
 def test_a_crowd_around_the_threshold_loses_no_link(spark):
@@ -87,6 +82,18 @@ def test_documents_from_one_template_are_only_compared_with_likely_partners(spar
     assert linked == set(range(0, 2001, 2))
 
 
+def test_the_members_of_a_crowded_cell_never_meet_in_one_task(spark):
+    rows = [(0, node, node, 1) for node in range(3000)]
+    members = spark.createDataFrame(rows, "cell long, node long, component long, n_shingles long")
+    sets = members.select("node", F.lit(b"").alias("shingles"))
+    with settings(spark, NO_BROADCASTS), staged_plans() as plans:
+        dealt = tiles(members, sets, 80, Tiling())
+        plans.append(plan_of(dealt))
+    keys = [key for key, columns in shuffles(*plans) if "node" in columns]
+    assert ["cell", "salt"] in keys and ["cell"] not in keys
+    assert dealt.select("component").distinct().count() == 3000
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(as_documents(spark, [])).collect() == []
 
