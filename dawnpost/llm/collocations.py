@@ -1,15 +1,18 @@
 """Phrases whose words keep together, mined length by length as in SETM (Houtsma and Swami, 1995).
 
 The occurrence relation of a length says where each phrase of that length stands. It is written to
-the shared folder, grouped and counted, and semi-joined to its frequent groups. What is left is
-sorted by place and merge-joined with itself on piece and adjacent position. That gives the relation
-of the next length, in which a phrase is the pair of its `head` and its `tail`: itself without the
-last word, and without the first.
-
-Texts are read in blocks of a few megabytes, and one row of a relation holds the sorted places of a
-phrase in a block. So even the most frequent word is counted from one row a block. A place numbers
-the words of its block and skips a number between pieces: two places that differ by one are adjacent
-positions of the same piece.
+the shared folder sorted by place, grouped and counted, and semi-joined to its frequent groups. What
+is left is merge-joined with itself on piece and adjacent position. That gives the relation of the
+next length, in which a phrase is the pair of its `head` and its `tail`: itself without the last
+word, and without the first.
+
+Texts are read in blocks of a few megabytes. A place numbers the words of its block and skips a
+number between pieces: two places that differ by one are adjacent positions of the same piece.
+
+A block's part of a relation is dictionary-encoded. Each different phrase is one narrow row, with a
+number, `entry`, and its `count`. The first row also holds the `occurrences`: the entry at every
+place. Counts and semi-joins read only the narrow rows, so even the most frequent word brings a task
+a few bytes for each block, and occurrences travel once, dealt by block.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost import scratch
-from dawnpost.llm.arrays import Texts, changes
+from dawnpost.llm.arrays import Texts
 from dawnpost.llm.frames import SLICE_BYTES, prepare, stage, whole_text
 from dawnpost.skew import lookup, top_per_key
 
@@ -30,7 +33,9 @@ _UNDETERMINED = "und"
 _BLANK, _STOP = b" ."
 # Lowers A-Z, and writes every byte between words as a blank and between pieces as a full stop.
 _FOLD = bytes.maketrans(b"\t,;:!?\n\v\f\r", b" .........").lower()
-_POSTINGS = "block long, count int, places array<int>"
+_ENTRIES = "block long, entry int, count int, occurrences binary"
+# The entry at a place where no phrase starts, and the id of an entry that is not frequent.
+_NONE = -1
 _SCALE = 1_000_000
 # A language's best phrases are picked in so many shares, then from the best of those, and so on.
 _SHARES = (4096, 64)
@@ -103,7 +108,7 @@ def _mine(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, l
         F.coalesce(F.col("lang").cast("string"), F.lit(_UNDETERMINED)).alias("lang"),
         whole_text().alias("text"),
     )
-    relation = stage(texts.mapInArrow(_word_relation, f"lang string, word string, {_POSTINGS}"))
+    relation = stage(texts.mapInArrow(_word_relation, f"lang string, word string, {_ENTRIES}"))
     totals = stage(relation.groupBy("lang").agg(F.sum("count").alias("n")))
 
     key, groups = ["lang", "word"], []
@@ -112,20 +117,23 @@ def _mine(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, l
         frequent = counted.where(F.col("a") >= min_count)
         groups.append(stage(frequent.withColumn("id", F.monotonically_increasing_id())))
         if length < max_words:
-            # A key has at most one group, so this is a semi-join that also brings the group's id.
-            kept = relation.join(groups[-1].hint("merge"), key).select("block", "id", "places")
-            relation = _in_place_of(relation, kept)
-            pairs = relation.groupBy("block")
-            extended = pairs.applyInArrow(_merge_adjacent, f"head long, tail long, {_POSTINGS}")
-            relation, key = _in_place_of(relation, extended), ["head", "tail"]
+            relation = _extended(relation, groups[-1], key, is_last=length + 1 == max_words)
+            key = ["head", "tail"]
     scratch.release(relation)
     return totals, groups
 
 
-def _in_place_of(spent: DataFrame, relation: DataFrame) -> DataFrame:
-    staged = stage(relation)
-    scratch.release(spent)
-    return staged
+def _extended(relation: DataFrame, frequent: DataFrame, key: list[str], is_last: bool) -> DataFrame:
+    """The relation of the next length, staged in the place of this one."""
+    # A key has at most one group, so this is a semi-join that also brings the group's id.
+    kept = stage(relation.join(frequent.hint("merge"), key).select("block", "entry", "id"))
+    occurrences = relation.where(F.col("entry") == 0).select("block", "occurrences")
+    blocks = occurrences.groupBy("block").cogroup(kept.groupBy("block"))
+    longer = blocks.applyInArrow(_merge_adjacent, f"head long, tail long, {_ENTRIES}")
+    longer = stage(longer.select("head", "tail", "count") if is_last else longer)
+    for spent in (relation, kept):
+        scratch.release(spent)
+    return longer
 
 
 def _word_relation(batches: Batches) -> Batches:
@@ -137,10 +145,9 @@ def _word_relation(batches: Batches) -> Batches:
         language = np.repeat(languages.indices.to_numpy(), sizes)
         places = np.cumsum(steps, dtype=np.int32)
 
-        first, postings = _postings(batch["row"][0], language, words.indices.to_numpy(), places)
-        lang = languages.dictionary.take(language[first])
-        word = words.take(first).dictionary_decode().cast(pa.string())
-        yield pa.record_batch({"lang": lang, "word": word, **postings})
+        lang, word, entries = _encoded(batch["row"][0], language, words.indices.to_numpy(), places)
+        lang, word = languages.dictionary.take(lang), words.dictionary.take(word).cast(pa.string())
+        yield pa.record_batch({"lang": lang, "word": word, **entries})
 
 
 def _placed_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -154,32 +161,36 @@ def _placed_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.to_arrow(), np.diff(offsets), steps[:-1]
 
 
-def _merge_adjacent(block: pa.Table) -> pa.Table:
-    """Sort a block's occurrences by place, and join each to the one at the next position."""
-    lists = block["places"].combine_chunks()
-    places = lists.flatten().to_numpy().astype(np.int64)
-    ordered = np.sort(places << 32 | pc.list_parent_indices(lists).to_numpy())
-    places, row = ordered >> 32, ordered.astype(np.uint32)
-    joined = np.flatnonzero(np.diff(places) == 1)
-    head, tail = row[joined], row[joined + 1]
+def _merge_adjacent(block: pa.Table, kept: pa.Table) -> pa.Table:
+    """Join each occurrence of a block's `kept` entries to the one at the next position."""
+    occurrences = np.frombuffer(block["occurrences"][0].as_buffer(), np.int32)
+    # The last id is read for the places without an entry.
+    ids = np.full(occurrences.max() + 2, _NONE, np.int64)
+    ids[kept["entry"].to_numpy()] = kept["id"].to_numpy()
+    places = np.flatnonzero((ids != _NONE)[occurrences])
+    joined = places[:-1][np.diff(places) == 1]
 
-    first, postings = _postings(block["block"][0], head, tail, places[joined])
-    ids = block["id"].to_numpy()
-    return pa.table({"head": ids[head[first]], "tail": ids[tail[first]], **postings})
+    parts = occurrences[joined], occurrences[joined + 1]
+    head, tail, entries = _encoded(block["block"][0], *parts, joined)
+    return pa.table({"head": ids[head], "tail": ids[tail], **entries})
 
 
-def _postings(
+def _encoded(
     block: pa.Scalar, major: np.ndarray, minor: np.ndarray, places: np.ndarray
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """Group occurrences by two numbers. Gives the first of each group, and the groups' rows."""
+) -> tuple[np.ndarray, np.ndarray, dict[str, pa.Array]]:
+    """Group a block's occurrences by two numbers. Gives those of each entry, and its columns."""
     pair = major.astype(np.int64) << 32 | minor
-    order = np.argsort(pair, kind="stable")
-    offsets = np.append(np.flatnonzero(changes(pair[order])), len(order)).astype(np.int32)
-    return order[offsets[:-1]], {
-        "block": pa.repeat(block, len(offsets) - 1),
-        "count": pa.array(np.diff(offsets)),
-        "places": pa.ListArray.from_arrays(offsets, places[order].astype(np.int32)),
+    pairs, entries, counts = np.unique(pair, return_inverse=True, return_counts=True)
+    occurrences = np.full(places.max(initial=0) + 1, _NONE, np.int32)
+    occurrences[places] = entries
+    in_first_row = [pa.array([occurrences.tobytes()]), pa.nulls(len(pairs), pa.binary())]
+    columns = {
+        "block": pa.repeat(block, len(pairs)),
+        "entry": pa.array(np.arange(len(pairs), dtype=np.int32)),
+        "count": pa.array(counts, pa.int32()),
+        "occurrences": pa.concat_arrays(in_first_row)[: len(pairs)],
     }
+    return *np.divmod(pairs, 1 << 32), columns
 
 
 # For each way to cut a phrase in two, `lefts` and `rights` hold the counts of the parts.

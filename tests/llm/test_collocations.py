@@ -47,6 +47,15 @@ def test_every_phrase_is_counted_across_blocks(spark, max_words, nested_percent)
     assert {len(row.phrase.split(" ")) for row in found} == set(range(2, max_words + 1))
 
 
+def test_blocks_without_words_or_frequent_phrases_lie_among_others(spark):
+    texts = [None, "rare words only", "to be", " . ", "be. to", "to be", "be to", "to " * 5000]
+    rows = [("en", text) for text in texts]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = find_collocations(labelled(spark, rows), min_count=2).collect()
+    assert_same_rows(found, by_counting_phrases(rows, 3, 2, 50))
+    assert {row.phrase: row.a for row in found} == {"to be": 2, "to to to": 4998}
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     huge = 10**15 + 1
     rows = [(huge, [huge, huge + 1], [huge, huge]), (10, [10**7, 10**8], [10**4, 10**5])]
