@@ -18,11 +18,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dawnpost import scratch
 from dawnpost.llm.arrays import Texts, changes, mix, spread, sum_runs
-from dawnpost.llm.frames import attach, bounded_sample, prepare, stage, text_function, whole_text
+from dawnpost.llm.frames import attach, prepare, stage, text_function, whole_text
 from dawnpost.llm.mapped import Arrays, mapped, packed, share_rows
 from dawnpost.session import side_by_side
 
@@ -35,6 +36,14 @@ _DISCOUNT = 0.75
 _SLICE_BYTES = 1 << 21
 # Fewer held-out texts than this say too little about a language to reject anything.
 _MIN_CALIBRATION_TEXTS = 10
+_FOLDS = 5
+_NO_FOLD = -1
+_SHARPNESSES = np.geomspace(0.02, 2, 21)
+# Quantiles are counted in this many steps per bit, so their tallies do not grow with the corpus.
+_STEPS = 1_000
+# Losses are added up as whole multiples of this, which gives the same sum in any order.
+_LOSS_UNIT = 1e-8
+_SCORED = "language int, digest long, entropy double, scatter double, losses array<long>"
 _SCHEMA = "nearest_language string, cross_entropy double, confidence double, rejected boolean"
 
 
@@ -97,7 +106,7 @@ def _look_up(shard: Arrays, name: str, keys: np.ndarray) -> tuple[np.ndarray, ..
 
 def _smooth(counts: pa.Table) -> pa.Table:
     """A shard, by order: each gram's discounted share, and the weight its context passes down."""
-    shard = {"number": counts["shard"].to_numpy()[:1]}
+    shard = {"number": counts["shard"].to_numpy()[:1], "without": counts["without"].to_numpy()[:1]}
     columns = [counts[name].to_numpy() for name in ("gram", "language", "seen")]
     for order in range(1, _ORDER + 1):
         own = np.flatnonzero(counts["order"].to_numpy() == order)
@@ -133,31 +142,36 @@ class _Judge:
             np.where(blank, UNDETERMINED, np.array(self.languages, object)[best]),
             pa.array(lowest, mask=blank),
             np.where(blank, 0.0, confidence),
-            blank | (_excess(lowest, self.usual[best], sizes) > self.tolerance),
+            blank | ((lowest - self.usual[best]) / _scatter(sizes) > self.tolerance),
         )
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """One model per language, in mapped `files`. A context modulo `n_shards` is its shard."""
+    """One model per language, in mapped `files`. A context modulo `n_shards` is its shard.
+
+    The files may hold several sets of models, each learned `without` one fold of the texts.
+    """
 
     judge: _Judge
     files: tuple[str, ...]
     n_shards: int
+    without: int = _NO_FOLD
 
     @classmethod
     def of(cls, counts: DataFrame, languages: list[str], n_shards: int) -> Self:
-        """Derive every order from the longest grams: rows of `lang`, `gram` and `seen`."""
-        language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        levels = [counts.select(language.alias("language"), "gram", "seen")]
+        """Derive every order from the longest grams: rows of `without`, `lang`, `gram`, `seen`."""
+        levels = [counts.select("without", _language_number(languages), "gram", "seen")]
         for order in range(_ORDER - 1, 0, -1):
             # A shorter gram counts once for each different symbol that it was seen after.
             shorter = F.col("gram").bitwiseAND((1 << _BITS * order) - 1).alias("gram")
-            levels.append(levels[-1].groupBy("language", shorter).agg(F.count("*").alias("seen")))
+            grouped = levels[-1].groupBy("without", "language", shorter)
+            levels.append(grouped.agg(F.count("*").alias("seen")))
         orders = (own.withColumn("order", F.lit(_ORDER - n)) for n, own in enumerate(levels))
         shard = F.shiftrightunsigned("gram", _BITS) % n_shards
-        dealt = reduce(DataFrame.union, orders).withColumn("shard", shard).groupBy("shard")
-        files = share_rows(dealt.applyInArrow(_smooth, "content binary"))
+        dealt = reduce(DataFrame.union, orders).withColumn("shard", shard)
+        shards = dealt.groupBy("without", "shard").applyInArrow(_smooth, "content binary")
+        files = share_rows(shards)
         return cls(_Judge.of(languages), files, n_shards)
 
     def chances(self, grams: np.ndarray, order: int = _ORDER) -> np.ndarray:
@@ -171,6 +185,8 @@ class LanguageModels:
         by_home = np.argsort(homes)
         limits = np.searchsorted(homes[by_home], np.arange(self.n_shards + 1, dtype=np.uint64))
         for shard in mapped(*self.files):
+            if shard["without"][0] != self.without:
+                continue
             [number] = shard["number"]
             own = by_home[limits[number] : limits[number + 1]]
             which, languages, weights = _look_up(shard, f"weights {order}", grams[own] >> _BITS)
@@ -200,78 +216,119 @@ def _log_posteriors(entropies: np.ndarray, sizes: np.ndarray, sharpness: float)
     return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
-def _excess(entropy: np.ndarray, usual: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Bits above the usual, allowing for the wider scatter of short texts."""
-    return (entropy - usual) / np.sqrt(1 + 100 / np.maximum(sizes, 1))
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            own = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language)))
-            for texts in own.slices(_SLICE_BYTES):
-                grams, seen = np.unique(grams_of(texts)[0], return_counts=True)
-                columns = [pa.repeat(language, len(grams)), grams.view(np.int64), seen]
-                yield pa.record_batch(columns, ["lang", "gram", "seen"])
-
+def _scatter(sizes: np.ndarray) -> np.ndarray:
+    """How much wider the cross-entropies of short texts scatter than those of long ones."""
+    return np.sqrt(1 + 100 / np.maximum(sizes, 1))
 
-def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
 
+def _language_number(languages: list[str]) -> Column:
+    return (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("language")
 
-def _without(counts: DataFrame, held: list[Row]) -> DataFrame:
-    """The counts as they would be without some of the texts."""
-    texts = pa.record_batch({name: [row[name] for row in held] for name in ("lang", "text")})
-    theirs = counts.sparkSession.createDataFrame(pa.Table.from_batches(_count_batches([texts])))
-    signed = counts.union(theirs.withColumn("seen", -F.col("seen")))
-    return _summed(signed).where(F.col("seen") > 0)
 
+def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut up so that each part has one value in `column`."""
+    for batch in batches:
+        for value in batch[column].unique():
+            yield batch.filter(pc.equal(batch[column], value))
 
-def _calibrated(models: LanguageModels, held: list[Row], false_rejections: float) -> _Judge:
-    """Fit confidence and rejection on texts that the models have not seen."""
-    judge, slices = models.judge, Texts.of([row.text for row in held]).slices(_SLICE_BYTES)
-    entropies, sizes = map(np.concatenate, zip(*map(models.cross_entropies, slices)))
-    truth = np.array([judge.languages.index(row.lang) for row in held])
-    rows = np.arange(len(held))
 
-    def loss(sharpness: float) -> float:
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(_parts(batches, "lang"), "fold"):
+        for texts in Texts.of(part["text"]).slices(_SLICE_BYTES):
+            grams, seen = np.unique(grams_of(texts)[0], return_counts=True)
+            labels = (pa.repeat(part[name][0], len(grams)) for name in ("lang", "fold"))
+            columns = [*labels, grams.view(np.int64), seen]
+            yield pa.record_batch(columns, ["lang", "fold", "gram", "seen"])
+
+
+def _counts(labelled: DataFrame) -> DataFrame:
+    """How often each language has each gram: `seen` in all its texts, and `outside` each fold."""
+    parts = labelled.mapInArrow(_count_batches, "lang string, fold long, gram long, seen long")
+    outside = (F.sum(F.when(F.col("fold") != fold, F.col("seen"))) for fold in range(_FOLDS))
+    return parts.groupBy("lang", "gram").agg(
+        F.sum("seen").alias("seen"), F.array(*outside).alias("outside")
+    )
+
+
+def _score_batches(
+    models: LanguageModels, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches, "fold"):
+        unseen = replace(models, without=part["fold"][0].as_py())
+        slices = Texts.of(part["text"]).slices(_SLICE_BYTES)
+        entropies, sizes = map(np.concatenate, zip(*map(unseen.cross_entropies, slices)))
+        own = np.arange(len(part)), part["language"].to_numpy()
+        fits = [_log_posteriors(entropies, sizes, sharpness)[own] for sharpness in _SHARPNESSES]
         # The floor keeps a wrongly labelled text from deciding the fit.
-        return -np.maximum(_log_posteriors(entropies, sizes, sharpness)[rows, truth], -10).mean()
-
-    fitted = {"sharpness": min(np.geomspace(0.02, 2, 21), key=loss)}
-    own, usual = entropies[rows, truth], judge.usual.copy()
-    for language in np.flatnonzero(np.bincount(truth) >= _MIN_CALIBRATION_TEXTS):
-        usual[language] = np.median(own[truth == language])
-    excess = _excess(own, usual[truth], sizes)[np.isfinite(usual[truth])]
-    if len(excess):
-        tolerance = np.quantile(excess, 1 - false_rejections, method="higher")
-        fitted |= {"usual": usual, "tolerance": float(tolerance)}
-    return replace(judge, **fitted)
+        losses = np.rint(-np.maximum(np.column_stack(fits), -10) / _LOSS_UNIT).astype(np.int64)
+        offsets = np.arange(len(part) + 1, dtype=np.int32) * len(_SHARPNESSES)
+        scored = {
+            "language": part["language"],
+            "digest": part["digest"],
+            "entropy": entropies[own],
+            "scatter": _scatter(sizes),
+            "losses": pa.ListArray.from_arrays(offsets, losses.ravel()),
+        }
+        yield pa.record_batch(scored).filter(sizes > 0)
+
+
+def _held_out_scores(labelled: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each distinct text with letters, as the models that were learned without its fold see it."""
+    digest = F.xxhash64("text").alias("digest")
+    return (
+        labelled.select(_language_number(models.judge.languages), digest, "fold", "text")
+        .where(F.col("language") >= 0)
+        .mapInArrow(lambda batches: _score_batches(models, batches), _SCORED)
+        .dropDuplicates(["language", "digest"])
+    )
+
+
+def _calibrated(judge: _Judge, scored: DataFrame, false_rejections: float) -> _Judge:
+    """Fit confidence and rejection on all the `_held_out_scores`."""
+    losses = (F.sum(F.col("losses")[n].cast("decimal(20,0)")) for n in range(len(_SHARPNESSES)))
+    totals = scored.groupBy("language").agg(
+        F.count("*").alias("n_texts"),
+        (F.median(F.rint(F.col("entropy") * _STEPS)) / _STEPS).alias("usual"),
+        F.array(*losses).alias("losses"),
+    )
+    if not (languages := totals.collect()):
+        return judge
+    best = np.argmin(np.sum([own.losses for own in languages], axis=0))
+    judge = replace(judge, sharpness=float(_SHARPNESSES[best]))
+    known = {own.language: own.usual for own in languages if own.n_texts >= _MIN_CALIBRATION_TEXTS}
+    if not known:
+        return judge
+
+    usual = [known.get(language, np.inf) for language in range(len(judge.languages))]
+    excess = (F.col("entropy") - F.lit(usual)[F.col("language")]) / F.col("scatter")
+    tally = scored.where(F.col("language").isin(*known)).groupBy(F.ceil(excess * _STEPS)).count()
+    steps, n_texts = np.array(sorted(tally.collect())).T
+    place = np.ceil((1 - false_rejections) * (n_texts.sum() - 1))
+    tolerance = steps[np.searchsorted(n_texts.cumsum(), place, "right")] / _STEPS
+    return replace(judge, usual=np.array(usual), tolerance=float(tolerance))
 
 
 def fit_languages(
-    docs: DataFrame,
-    false_rejections: float = 0.005,
-    calibration_rows: int = 2_000,
-    calibration_bytes: int = 16 << 20,
-    shard_grams: int = 1_000_000,
+    docs: DataFrame, false_rejections: float = 0.005, shard_grams: int = 1_000_000
 ) -> LanguageModels:
     """Learn a model for each value of `lang` from the whole texts of all rows that have one.
 
-    Every gram is kept with its full count, at about 25 bytes of each executor's disk; a task builds
-    the arrays of about `shard_grams`. The models last as long as the application. Confidence and
-    rejection are fitted on a held-out sample of at most `calibration_rows` texts and
-    `calibration_bytes`, so that about `false_rejections` of known texts are rejected.
+    Every gram is kept with its full count; a task builds the arrays of about `shard_grams`.
+    Confidence and rejection are fitted on every distinct labelled text, each scored by models
+    learned without its fifth of the texts, so that about `false_rejections` of known texts are
+    rejected. With those five sets, a gram takes up to 150 bytes of each executor's disk. The models
+    last as long as the application.
 
     Null texts and those without letters teach nothing, and repeated rows count each time.
     """
+    if not 0 <= false_rejections <= 1:
+        raise ValueError(f"false_rejections must be from 0 to 1, not {false_rejections}")
     spark = docs.sparkSession
     prepare(spark)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    # At most a fifth is held out, so that a small corpus keeps enough to be measured against.
-    fold = labelled.where((F.crc32("text") % 5 == 0) & F.col("text").rlike(r"\p{L}"))
-    parts = labelled.mapInArrow(_count_batches, "lang string, gram long, seen long")
-    counts = stage(_summed(parts))
+    # Copies of a text share a fold, so none is scored by models that have seen another.
+    labelled = labelled.withColumn("fold", F.crc32("text") % _FOLDS)
+    counts = stage(_counts(labelled))
     sizes = dict(counts.groupBy("lang").count().collect())
     if not sizes:
         return LanguageModels(_Judge.of([]), (), 1)
@@ -280,13 +337,15 @@ def fit_languages(
     n_shards = sum(sizes.values()) // shard_grams + 1 | 1
     build = partial(LanguageModels.of, languages=sorted(sizes), n_shards=n_shards)
 
-    def calibrate() -> _Judge | None:
-        sample = bounded_sample(fold, calibration_rows, calibration_bytes)
-        held = [row for row in sample if row.lang in sizes]
-        return _calibrated(build(_without(counts, held)), held, false_rejections) if held else None
+    def calibrate() -> _Judge:
+        outside = counts.select("lang", "gram", F.posexplode("outside").alias("without", "seen"))
+        by_fold = build(outside.dropna())
+        scored = scratch.stage(_held_out_scores(labelled, by_fold))
+        return _calibrated(by_fold.judge, scored, false_rejections)
 
-    models, judge = side_by_side(spark, partial(build, counts), calibrate)
-    return replace(models, judge=judge or models.judge)
+    whole = counts.withColumn("without", F.lit(_NO_FOLD))
+    models, judge = side_by_side(spark, partial(build, whole), calibrate)
+    return replace(models, judge=judge)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

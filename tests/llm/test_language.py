@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -69,6 +70,29 @@ def test_rare_grams_of_a_large_language_keep_their_full_counts(spark):
     assert_textbook(fitted, learned, ["quiz", "kato mine", "katz"])
 
 
+def test_thresholds_come_from_every_labelled_text(spark):
+    rows = [(name, sentence(name, n, 2 + n % 7)) for name in ("ak", "ka") for n in range(1500)]
+    rows += [("ру", sentence("ру", n)) for n in range(10)] + [rows[0]] * 300
+    fitted = fit_languages(spark.createDataFrame(rows, ["lang", "text"]), false_rejections=0.02)
+
+    bits = {}
+    for fold in range(5):
+        held = {row for row in rows if zlib.crc32(row[1].encode()) % 5 == fold}
+        entropies = by_textbook_kneser_ney([row for row in rows if row not in held])
+        bits |= {(name, text): entropies(text)[name] for name, text in held}
+    usual = {
+        language: np.median([own for (name, _), own in bits.items() if name == language])
+        for language in sorted(SYLLABLES)
+    }
+    excess = [
+        (own - usual[name]) / np.sqrt(1 + 100 / (len(text) + 1))
+        for (name, text), own in bits.items()
+    ]
+    assert list(fitted.judge.usual) == pytest.approx(list(usual.values()), abs=0.001)
+    tolerance = np.quantile(excess, 0.98, method="higher")
+    assert fitted.judge.tolerance == pytest.approx(tolerance, abs=0.002)
+
+
 def test_models_in_many_shards_give_the_same_results_without_a_shuffle(spark, tmp_path):
     rows = [(language, sentence(language, n)) for language in SYLLABLES for n in range(100)]
     # Hangul sets the highest bit of a gram, which is the sign in Spark.
