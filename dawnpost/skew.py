@@ -5,13 +5,17 @@ the groups are counted first. Those that fit a task take one shuffle and a plain
 are cut into ranges of their order, which are worked on side by side; all that a range needs to
 know of the ranges before it is one row of totals.
 
+The count also sets the number of tasks of a walk. Left to itself, Spark would size them by their
+compressed bytes and the session's shuffle width, and each would hold more as the table grows.
+
 An order is a list of ascending columns. Use `nulls_last`, or negate a number, for anything else.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -20,6 +24,11 @@ from dawnpost import scratch
 # The most rows of one group that a single task is given.
 GROUP_ROWS_SETTING = "spark.dawnpost.groupRows"
 DEFAULT_GROUP_ROWS = 100_000
+# About how many rows of all its groups together a task is given.
+TASK_ROWS_SETTING = "spark.dawnpost.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+# Ranges reach their tasks by hash. Several to a task keep the loads even.
+_RANGES_PER_TASK = 4
 
 Order = Sequence[Column | str]
 # F.sum, F.min or F.max, and the value it is taken of.
@@ -101,22 +110,55 @@ def set_apart(rows: DataFrame, groups: DataFrame | None) -> tuple[DataFrame, Dat
     return rows.join(groups, key, "left_anti"), rows.join(groups, key, "left_semi")
 
 
+def _sizes(rows: DataFrame, group: list[str], weight: Column | int) -> DataFrame:
+    return rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size"))
+
+
 def _large_groups(
     rows: DataFrame, group: list[str], limit: int, weight: Column | int
 ) -> DataFrame | None:
-    sizes = rows.groupBy(*group).agg(F.sum(F.lit(weight)).alias("size"))
-    large = scratch.stage(sizes.where(F.col("size") > limit).select(*group))
+    large = scratch.stage(_sizes(rows, group, weight).where(F.col("size") > limit).select(*group))
     return None if large.isEmpty() else large
 
 
-def in_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks should share so many rows; None, for Spark to choose, if one could do it."""
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _census(
+    rows: DataFrame, group: list[str], weight: int
+) -> tuple[DataFrame | None, int | None, int | None]:
+    """The large groups if there are any, and the `tasks_for` the small and for the large ones."""
+    # All small groups are added up in one row, whose `large` is null.
+    large = F.when(F.col("size") > _group_limit(rows), F.struct(*group)).alias("large")
+    sizes = _sizes(rows, group, weight).groupBy(large).agg(F.sum("size").alias("size"))
+    sizes, is_large = scratch.stage(sizes), F.col("large").isNotNull()
+    totals = dict(sizes.groupBy(is_large).sum("size").collect())
+    n_small, n_large = totals.get(False, 0), totals.get(True, 0)
+    groups = sizes.where(is_large).select("large.*") if n_large else None
+    return groups, tasks_for(rows.sparkSession, n_small), tasks_for(rows.sparkSession, n_large)
+
+
+def _dealt(rows: DataFrame, group: list[str], n_tasks: int | None) -> DataFrame:
+    return rows.repartition(*group) if n_tasks is None else rows.repartition(n_tasks, *group)
+
+
+def in_ranges(
+    rows: DataFrame, group: list[str], order: Order, n_ranges: int | None = None
+) -> DataFrame:
     """Deal rows into ranges of their order, numbered by `_range`. The result may be read once."""
-    return rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    number = [] if n_ranges is None else [n_ranges]
+    ranged = rows.repartitionByRange(*number, *group, *order)
+    return ranged.withColumn("_range", F.spark_partition_id())
 
 
-def _cut_into_ranges(rows: DataFrame, group: list[str], order: Order) -> DataFrame:
+def _cut_into_ranges(
+    rows: DataFrame, group: list[str], order: Order, n_ranges: int | None = None
+) -> DataFrame:
     # The range limits come from a sample. The checkpoint makes every reader see the same ones.
-    return scratch.checkpoint(in_ranges(rows, group, order))
+    return scratch.checkpoint(in_ranges(rows, group, order, n_ranges))
 
 
 def _leading_rows(group: list[str], order: Order, exclusive: bool) -> WindowSpec:
@@ -131,6 +173,7 @@ class Walk:
     group: list[str]
     order: Order
     in_ranges: bool = False
+    n_tasks: int | None = None
 
     def up_to(self, rows: DataFrame, **aggregates: Aggregate) -> DataFrame:
         """Add aggregates over each row and all rows before it."""
@@ -181,6 +224,8 @@ class Walk:
             name: _COMBINE[function](F.col("_carried")[name], F.col(name))
             for name, (function, _) in aggregates.items()
         }
+        if self.n_tasks is not None:
+            rows = rows.repartition(self.n_tasks, *ranges)
         return (
             rows.join(carried, ranges)
             .withColumns(over(_leading_rows(ranges, order, exclusive)))
@@ -202,9 +247,11 @@ def walk_groups(
     `group` and further columns needs no more shuffles. `rows` is read once more to count groups,
     so checkpoint it if it is costly. A bulky row counts as `row_weight` ordinary ones.
     """
-    small, large = split_large_groups(rows, group, _group_limit(rows), row_weight)
+    groups, small_tasks, large_tasks = _census(rows, group, row_weight)
+    small, large = set_apart(rows, groups)
+    small = _dealt(small, group, small_tasks).distinct()
     large = None if large is None else large.distinct()
-    return walk_apart(small.repartition(*group).distinct(), large, group, order, work)
+    return walk_apart(small, large, group, order, work, large_tasks)
 
 
 def walk_apart(
@@ -213,13 +260,15 @@ def walk_apart(
     group: list[str],
     order: Order,
     work: Callable[[DataFrame, Walk], DataFrame],
+    large_tasks: int | None = None,
 ) -> DataFrame:
     """Like `walk_groups`, for distinct rows whose large groups have been `set_apart` already."""
     result = work(small, Walk(group, order))
     if large is None:
         return result
-    ranged = _cut_into_ranges(large, group, order)
-    return result.unionByName(work(ranged, Walk(group, order, in_ranges=True)).drop("_range"))
+    ranged = _cut_into_ranges(large, group, order, large_tasks and large_tasks * _RANGES_PER_TASK)
+    walk = Walk(group, order, in_ranges=True, n_tasks=large_tasks)
+    return result.unionByName(work(ranged, walk).drop("_range"))
 
 
 def number_rows(
