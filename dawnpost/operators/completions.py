@@ -45,7 +45,7 @@ def dedupe_completions(named: DataFrame) -> DataFrame:
 
 def completed_tasks(completions: DataFrame, projects: DataFrame, days: Days) -> DataFrame:
     """The journal's completed tasks for each covered day."""
-    named = with_projects(completions_today(completions, days), projects)
+    named = with_projects(completions_today(completions, days), days.for_join(projects))
     return dedupe_completions(named).drop("n_ticks")
 
 

@@ -17,6 +17,10 @@ WIDEST_OFFSET = timedelta(hours=16)
 
 USER_DAY = ["user_id", "local_date"]
 
+# The most users for whom a single day's run lets Spark broadcast their tables.
+BROADCAST_USERS_SETTING = "spark.dawnpost.broadcastUsers"
+DEFAULT_BROADCAST_USERS = 10_000
+
 _ANY_DAY = date(2000, 1, 1)
 
 
@@ -62,12 +66,14 @@ class Days:
     `bounds` has one row per user, whose days run from `local_date` to `last_date`, that is from
     `d0` to `d1`. `only` can narrow them to listed dates. `earliest` and `latest` enclose
     everybody's days; being constants, they reach the file scan, which limits from a join do not.
+    If `shuffled`, no join that has a side from `for_join` is a broadcast.
     """
 
     bounds: DataFrame
     earliest: datetime
     latest: datetime
     only: DataFrame | None = None
+    shuffled: bool = False
 
     @classmethod
     def at(cls, located: DataFrame, as_of: datetime) -> "Days":
@@ -120,8 +126,20 @@ class Days:
         return replace(self, bounds=bounds.drop("today"), latest=latest)
 
     def staged(self) -> "Days":
-        """The same days with their bounds worked out once, for a job that joins them many times."""
-        return replace(self, bounds=scratch.stage(self.bounds))
+        """The same days with their bounds worked out once, for a job that joins them many times.
+
+        A single day of many users is `shuffled`. Bounds, projects and the like compress so well
+        that Spark takes them for small, and would collect them on one machine anew for each join.
+        That pays for a long history, but one day's records are hardly more than those tables.
+        """
+        bounds = scratch.stage(self.bounds)
+        most = bounds.sparkSession.conf.get(BROADCAST_USERS_SETTING, str(DEFAULT_BROADCAST_USERS))
+        is_one_day = self.latest - self.earliest <= LONGEST_DAY + 2 * WIDEST_OFFSET
+        return replace(self, bounds=bounds, shuffled=is_one_day and bounds.count() > int(most))
+
+    def for_join(self, rows: DataFrame) -> DataFrame:
+        """Rows that grow with the number of users, as one side of a join."""
+        return rows.hint("merge") if self.shuffled else rows
 
     def of_users(self, users: DataFrame) -> "Days":
         """The same days for only the users that occur in a frame."""
@@ -139,12 +157,12 @@ class Days:
             covered, dates = self.only, F.array("local_date")
         covered = covered.select("user_id", dates.alias("dates"))
         if details is not None:
-            covered = covered.join(details, "user_id")
+            covered = covered.join(self.for_join(details), "user_id")
         return covered.withColumn("local_date", F.explode("dates")).drop("dates")
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows of covered users, with the named columns of their bounds."""
-        return rows.join(self.bounds.select("user_id", *columns), "user_id")
+        return rows.join(self.for_join(self.bounds.select("user_id", *columns)), "user_id")
 
     def near(self, rows: DataFrame, moment: str) -> DataFrame:
         """The rows whose `moment` may fall on a covered day, found by the scan alone."""

@@ -91,9 +91,10 @@ def agenda_lines(tables: Tables, days: Days, rules: Rules = Rules()) -> list[Dat
     """The lines of the agenda's five sections."""
     entries = agenda_entries(tables, days, rules.day_limits)
     due = due_tasks(tables.tasks, tables.task_labels, days, rules.work_label)
+    named = with_projects(due, days.for_join(tables.projects))
     return [
         sections.event_lines(entries, text(F.col("section"), "_events")),
-        sections.task_lines(with_projects(due, tables.projects), text(F.col("section"), "_tasks")),
+        sections.task_lines(named, text(F.col("section"), "_tasks")),
     ]
 
 

@@ -72,7 +72,7 @@ def due_tasks(
     section = (
         F.when(days_overdue() < 0, "tomorrow").when(F.col("has_label"), "work").otherwise("other")
     )
-    flagged = with_label_flag(_due_by_tomorrow(tasks, days), task_labels, label)
+    flagged = with_label_flag(_due_by_tomorrow(tasks, days), days.for_join(task_labels), label)
     return flagged.withColumn("section", section).drop("has_label")
 
 

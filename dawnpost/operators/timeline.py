@@ -1,5 +1,6 @@
 """Cutting events into each user's local days and putting them in order."""
 
+from datetime import datetime
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,14 @@ def stored_events_near(tables: Tables, days: Days) -> DataFrame:
     return tables.calendar_events.where(may_be_shown(days))
 
 
+def _events_until(
+    tables: Tables, days: Days, latest: datetime, all_day_offset_hours: int | None = None
+) -> DataFrame:
+    """The subscribed events that may start between the first covered day and `latest`."""
+    tables = tables.replacing(calendar_events=days.for_join(tables.calendar_events))
+    return subscribed_events(tables, (days.earliest, latest), all_day_offset_hours)
+
+
 def events_rest_of_today(
     timeline: DataFrame, days: Days, bounds: Bounds = Bounds.OPEN
 ) -> DataFrame:
@@ -100,7 +109,7 @@ def agenda_entries(tables: Tables, days: Days, bounds: Bounds = Bounds.OPEN) ->
     Each calendar gives its next hundred events. Only then do entries with the same start and
     summary merge, so a duplicate takes up a place.
     """
-    events = subscribed_events(tables, near=(days.earliest, days.latest + LONGEST_DAY))
+    events = _events_until(tables, days, days.latest + LONGEST_DAY)
     # Later events could not push these out of the next hundred, so they need no ranking.
     soon = days.attach(events.drop("all_day", "source_pos"), *_AGENDA_BOUNDS).where(
         F.col("start_utc") < F.col("d2")
@@ -132,7 +141,7 @@ def journal_entries(
     all_day_offset_hours: int | None = None,
 ) -> DataFrame:
     """The distinct events of each covered day. There is no weather and no limit per calendar."""
-    events = subscribed_events(tables, (days.earliest, days.latest), all_day_offset_hours)
+    events = _events_until(tables, days, days.latest, all_day_offset_hours)
     shown = events_whole_day(events, days, bounds)
     return shown.select(*USER_DAY, "tz", "start_utc", "summary").distinct()
 

@@ -30,7 +30,8 @@ def _forecasts_near(forecasts: DataFrame, days: Days) -> DataFrame:
 def _per_user(forecasts: DataFrame, days: Days, *columns: Column | str) -> DataFrame:
     """The bounds of each user who has a forecast for today, with columns taken from it."""
     areas = _forecasts_near(forecasts, days).select(*AREA_DAY, *columns)
-    return lookup(days.bounds.withColumn("forecast_date", F.col("local_date")), areas, AREA_DAY)
+    users = days.bounds.withColumn("forecast_date", F.col("local_date"))
+    return lookup(days.for_join(users), areas, AREA_DAY)
 
 
 def forecast_glyphs(forecasts: DataFrame) -> DataFrame:
