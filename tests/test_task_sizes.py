@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import skew
 from dawnpost.functions.instants import instant, seconds
-from dawnpost.operators import sessions
+from dawnpost.operators import schedule, sessions
 from dawnpost.plans.defaults import AS_OF
 from tests.support import rows_of, settings
 
@@ -54,3 +54,16 @@ def test_a_single_large_group(spark, walks):
         walked = skew.walk_groups(rows, ["key"], ["id"], numbered).checkpoint()
     assert rows_of(walked, "id", "pos") == [(n, n + 1) for n in range(1200)]
     assert max(len(task) for task in walked.rdd.glom().collect()) <= 4 * TASK_ROWS
+
+
+def test_clashes(log, walks):
+    events = log.select(
+        "user_id",
+        F.lit("c").alias("calendar_id"),
+        F.col("ts_utc").cast("string").alias("event_id"),
+        F.col("ts_utc").alias("start_utc"),
+        F.col("activity").alias("summary"),
+    )
+    found = rows_of(schedule.calendar_clashes(events), "n_clashes", "nearest_seconds")
+    assert found == [(3, 60)] * N_USERS * ROWS_PER_USER
+    assert_tasks_are_bounded(walks.call_args.args[0])
