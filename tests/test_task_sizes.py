@@ -67,3 +67,9 @@ def test_clashes(log, walks):
     found = rows_of(schedule.calendar_clashes(events), "n_clashes", "nearest_seconds")
     assert found == [(3, 60)] * N_USERS * ROWS_PER_USER
     assert_tasks_are_bounded(walks.call_args.args[0])
+
+
+def test_switches(log, walks):
+    found = rows_of(sessions.activity_switches(log), "from_activity", "n_switches", "n_users")
+    assert found == [("a", 2 * N_USERS, N_USERS), ("b", N_USERS, N_USERS)]
+    assert_tasks_are_bounded(walks.call_args.args[0])
