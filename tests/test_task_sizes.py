@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dawnpost import skew
 from dawnpost.functions.instants import instant, seconds
-from dawnpost.operators import schedule, sessions
+from dawnpost.operators import attribution, schedule, sessions
 from dawnpost.plans.defaults import AS_OF
 from tests.support import rows_of, settings
 
@@ -73,3 +73,14 @@ def test_switches(log, walks):
     found = rows_of(sessions.activity_switches(log), "from_activity", "n_switches", "n_users")
     assert found == [("a", 2 * N_USERS, N_USERS), ("b", N_USERS, N_USERS)]
     assert_tasks_are_bounded(walks.call_args.args[0])
+
+
+def test_completion_context(spark, log, walks):
+    done = spark.range(N_USERS).select(
+        F.col("id").alias("user_id"),
+        F.col("id").alias("completion_id"),
+        (instant(AS_OF) + seconds(90)).alias("completed_utc"),
+    )
+    found = rows_of(attribution.completion_context(done, log), "activity", "still_running")
+    assert found == [("b", True)] * N_USERS
+    assert_tasks_are_bounded(walks.call_args.args[0])
