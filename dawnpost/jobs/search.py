@@ -11,16 +11,20 @@ from dawnpost.functions.columns import pooled
 from dawnpost.operators.days import Days, located_users
 from dawnpost.operators.digests import Rules
 from dawnpost.operators.search import LINE, best_lines, journal_texts, postings, with_words
+from dawnpost.skew import in_ranges, tasks_for
 from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.tables import Tables
 
 _PARTS = {"lines": [*LINE, "length", "text"], "postings": [*LINE, "length", "word", "count"]}
+# Where a line stands within its day.
+_PLACE = ["user_id", "section", "pos"]
 
 
 class JournalIndex:
     """One table kept by `report_date` and `part`, so a day's lines and postings change together.
 
-    Postings are sorted by word and user, which lets a search skip nearly all of their files.
+    A file holds a range of users. Its postings are sorted by word and user, which lets a search
+    skip nearly all of their pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,12 +32,16 @@ class JournalIndex:
 
     def replace_days(self, texts: DataFrame, first: date, last: date) -> None:
         """Put the lines in `texts` in the place of all from `first` to `last`."""
-        lines = scratch.stage(with_words(texts))
+        texts = scratch.stage(texts)
+        n_tasks = tasks_for(texts.sparkSession, texts.count())
+        # Lines are dealt once, before they are split, so their many postings are never shuffled.
+        dealt = in_ranges(texts, ["report_date"], _PLACE, n_tasks).drop("_range")
+        lines = with_words(dealt)
         parts = {"lines": lines, "postings": postings(lines)}
         rows = pooled(*(parts[n].select(*_PARTS[n], F.lit(n).alias("part")) for n in _PARTS))
-        order = [*self.table.partition_by, "word", "user_id"]
+        order = [*self.table.partition_by, "word", *_PLACE]
         replaced = [own for own in self.table.partitions() if str(first) <= own[0] <= str(last)]
-        self.table.replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), replaced)
+        self.table.replace(rows.sortWithinPartitions(*order), replaced)
 
     def read(self, part: str) -> DataFrame:
         """The `lines` or the `postings` of all days."""

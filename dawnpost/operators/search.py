@@ -7,7 +7,7 @@ have it. How rare a word is and how long a line usually is are counted per user
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dawnpost.functions.columns import computed_once, pooled
@@ -18,7 +18,7 @@ from dawnpost.operators.days import Days
 from dawnpost.operators.digests import Rules
 from dawnpost.operators.timeline import journal_entries, order_timeline, stored_events_near
 from dawnpost.session import side_by_side
-from dawnpost.skew import lookup, top_per_key
+from dawnpost.skew import by_user, lookup, top_per_key
 from dawnpost.sources.tables import Tables
 
 LINE = ["user_id", "report_date", "section", "pos"]
@@ -31,14 +31,23 @@ _DECIMALS = 6
 
 def journal_texts(tables: Tables, days: Days, rules: Rules = Rules()) -> DataFrame:
     """The `text` of each line in the journals of the covered days, at its `pos` in its section."""
-    events = journal_entries(tables, days, rules.day_limits, rules.all_day_offset_hours)
-    done = completed_tasks(tables.completions, tables.projects, days)
-    spent = activity_minutes(activity_totals(tables.activity_log, days))
+
+    def events(stored: DataFrame, sources: DataFrame) -> DataFrame:
+        own = tables.replacing(calendar_events=stored)
+        entries = journal_entries(own, days, rules.day_limits, rules.all_day_offset_hours)
+        return order_timeline(entries, "local_date", sources=sources)
+
+    def done(completions: DataFrame, sources: DataFrame) -> DataFrame:
+        return order_completions(completed_tasks(completions, tables.projects, days), sources)
+
+    def spent(log: DataFrame, sources: DataFrame) -> DataFrame:
+        return rank_activities(activity_minutes(activity_totals(log, days)), sources)
+
     numbered = side_by_side(
         tables.spark,
-        partial(order_timeline, events, "local_date", sources=stored_events_near(tables, days)),
-        partial(order_completions, done, days.near(tables.completions, "completed_utc")),
-        partial(rank_activities, spent, days.near(tables.activity_log, "ts_utc")),
+        partial(by_user, stored_events_near(tables, days), events),
+        partial(by_user, days.near(tables.completions, "completed_utc"), done),
+        partial(by_user, days.near(tables.activity_log, "ts_utc"), spent),
     )
     shown = {"day_events": "summary", "completed_tasks": "content", "time_spent": "activity"}
     lines = (
@@ -49,14 +58,27 @@ def journal_texts(tables: Tables, days: Days, rules: Rules = Rules()) -> DataFra
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """The lines that have any `words`, with those and their number as `length`."""
-    worded = computed_once(lines, words=all_words(F.col("text")))
+    """The lines that have any `words`, with those, sorted, and their number as `length`."""
+    worded = computed_once(lines, words=F.sort_array(all_words(F.col("text"))))
     return worded.withColumn("length", F.size("words")).where(F.col("length") > 0)
 
 
 def postings(lines: DataFrame) -> DataFrame:
-    """One row for each `word` of each line, with its `count` there and the line's `length`."""
-    return lines.withColumn("word", F.explode("words")).groupBy(*LINE, "length", "word").count()
+    """One row for each `word` of each line, with its `count` there and the line's `length`.
+
+    Equal words of a line are neighbours, so a count is the length of a run and needs no shuffle.
+    """
+    own, ends = F.col("words"), F.col("ends")
+
+    def ends_run(n: Column) -> Column:
+        return ~F.get(own, n - 1).eqNullSafe(F.get(own, n))
+
+    def run(end: Column, n: Column) -> Column:
+        count = (end - F.coalesce(F.get(ends, n - 1), F.lit(0))).cast("long")
+        return F.struct(F.get(own, end - 1).alias("word"), count.alias("count"))
+
+    marked = computed_once(lines, ends=F.filter(F.sequence(F.lit(1), "length"), ends_run))
+    return marked.select(*LINE, "length", F.inline(F.transform(ends, run)))
 
 
 def best_lines(lines: DataFrame, index: DataFrame, searches: Sequence[str], hits: int) -> DataFrame:
@@ -68,7 +90,8 @@ def best_lines(lines: DataFrame, index: DataFrame, searches: Sequence[str], hits
     asked = F.explode(F.array_distinct(F.lit(list(searches)).cast("array<string>")))
     terms = lines.sparkSession.range(1).select(asked.alias("search"))
     terms = terms.withColumn("word", F.explode(words(F.col("search"))))
-    found = index.where(F.col("word").isin([term.word for term in terms.collect()]))
+    searched = [term.word for term in terms.collect()]
+    found = index.where(F.col("word").isin(searched))
 
     users = lines.groupBy("user_id").agg(F.count("*").alias("n"), F.avg("length").alias("usual"))
     holding = F.col("holding")
@@ -89,4 +112,6 @@ def best_lines(lines: DataFrame, index: DataFrame, searches: Sequence[str], hits
     order = [F.round("score", _DECIMALS).desc(), F.desc("report_date"), "section", "line"]
     best = top_per_key(scored.withColumnRenamed("pos", "line"), ["user_id", "search"], order, hits)
     ranked = best.withColumnRenamed("pos", "rank").withColumnRenamed("line", "pos")
-    return ranked.join(lines, LINE).select("user_id", "search", "rank", *LINE[1:], "text", "score")
+    # A hit has a searched word somewhere in its text, so no other line is shuffled to meet it.
+    texts = lines.where(F.col("text").rlike(f"(?i){'|'.join(searched)}"))
+    return ranked.join(texts, LINE).select("user_id", "search", "rank", *LINE[1:], "text", "score")

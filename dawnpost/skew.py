@@ -271,6 +271,18 @@ def walk_apart(
     return result.unionByName(work(ranged, walk).drop("_range"))
 
 
+def by_user(records: DataFrame, work: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Apply `work`, which must treat each user on their own, to ordinary and to busy users apart.
+
+    The records of ordinary users are dealt by user first, so that all groupings and windows within
+    a user share that one shuffle. `work` also gets its records undealt, as `sources` to count.
+    """
+    busy, n_tasks, _ = _census(records, ["user_id"], 1)
+    small, large = set_apart(records, busy)
+    result = work(_dealt(small, ["user_id"], n_tasks), small)
+    return result if large is None else result.unionByName(work(large, large))
+
+
 def number_rows(
     rows: DataFrame, group: list[str], order: Order, sources: DataFrame | None = None
 ) -> DataFrame:

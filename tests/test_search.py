@@ -1,12 +1,17 @@
 """The word index of the journals, and searches in it."""
 
+import re
 from datetime import date, datetime
 from math import log
+from unittest.mock import patch
 
 import pytest
 
 from dawnpost.jobs.search import JournalIndex, index_journals, search_journals
+from dawnpost.operators.days import Days, located_users
+from dawnpost.operators.search import journal_texts
 from dawnpost.plans.defaults import AS_OF
+from dawnpost.sources.tables import Tables
 from tests.support import ONE_USER, assert_same_rows, plan_of, rows_of, write_tables
 
 FRIDAY, SATURDAY, SUNDAY = (date(2024, 3, day) for day in (8, 9, 10))
@@ -65,3 +70,32 @@ def test_indexing_days_again_replaces_only_those(spark, tmp_path):
     found = search_journals(spark, ["old new"], folder)
     assert rows_of(found, "report_date", "text") == [(FRIDAY, "old"), (SATURDAY, "new")]
     assert table.folders([(FRIDAY,)]) == friday
+
+
+def test_postings_are_counted_and_written_without_being_shuffled(spark, tmp_path):
+    texts = spark.createDataFrame(
+        [(1, FRIDAY, "day_events", n, text) for n, text in enumerate(["b A c a b a", "z", None])],
+        "user_id long, report_date date, section string, pos long, text string",
+    )
+    index = JournalIndex(spark, str(tmp_path / "index"))
+    with patch.object(index.table, "replace", wraps=index.table.replace) as write:
+        index.replace_days(texts, FRIDAY, FRIDAY)
+    found = rows_of(index.read("postings"), "word", "count", "length")
+    assert found == [("a", 3, 6), ("b", 2, 6), ("c", 1, 6), ("z", 1, 1)]
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(write.call_args.args[0]))
+    assert shuffled and "word" not in "".join(shuffled)
+
+
+def test_the_records_of_ordinary_users_are_shuffled_once(spark, tmp_path):
+    # The records must outweigh the user's own tables, or Spark would broadcast them instead.
+    many = range(20_000)
+    records = {
+        "calendar_events": [{"user_id": 1, "calendar_id": "c", "event_id": str(n)} for n in many],
+        "completions": [(1, n, None, None, f"task {n}", AS_OF, AS_OF) for n in many],
+        "activity_log": [(1, AS_OF, f"site {n}", 60, AS_OF) for n in many],
+    }
+    tables = Tables(spark, write_tables(tmp_path, **records, **ONE_USER))
+    days = Days.between(located_users(tables), FRIDAY, SUNDAY).staged()
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(journal_texts(tables, days)))
+    for column in ("summary#", "content#", "activity#"):
+        assert sum(column in columns for columns in shuffled) == 1
