@@ -108,7 +108,7 @@ def journal_lines(
     if time_reports is None:
         spent = sections.time_lines(activity_minutes(activity_totals(tables.activity_log, days)))
     else:
-        reported = time_reports.withColumnRenamed("report_date", "local_date")
+        reported = days.for_join(time_reports.withColumnRenamed("report_date", "local_date"))
         covered = reported.dropna(subset="seconds").join(days.dates(), USER_DAY, "left_semi")
         spent = sections.time_lines(activity_minutes(covered), order=["pos"])
     entries = journal_entries(tables, days, rules.day_limits, rules.all_day_offset_hours)
@@ -190,7 +190,7 @@ def agendas(tables: Tables, days: Days, rules: Rules = Rules()) -> DataFrame:
     """
 
     def readers() -> DataFrame:
-        weather = weather_report_html(tables.forecasts, days)
+        weather = days.for_join(weather_report_html(tables.forecasts, days))
         return report_headings(days, tables.users).join(weather, "user_id", "left")
 
     rendered = _rendered(

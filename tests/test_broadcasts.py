@@ -1,12 +1,14 @@
 """A day's run for many users collects none of their tables for its joins."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from dawnpost.operators.days import Days, located_users, today
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.plans.digests import queries
+from dawnpost.sources.outputs import OutputTable
 from dawnpost.sources.tables import Tables
 from tests.support import ONE_USER, plan_of, rows_of, settings, write_tables
 
@@ -34,3 +36,17 @@ def test_few_users_and_long_histories_keep_their_broadcasts(spark, folder):
         history = Days.between(located_users(tables), date(2024, 1, 1), AS_OF.date()).staged()
     for days in (few, history):
         assert "Broadcast" in plan_of(days.records(tables.activity_log, "ts_utc"))
+
+
+def test_messages_of_many_users_need_no_broadcast_and_are_the_same(spark, folder):
+    replace, plans = OutputTable.replace, []
+
+    def noting(table, rows, *arguments, **progress):
+        plans.append(plan_of(rows))
+        replace(table, rows, *arguments, **progress)
+
+    with settings(spark, MANY_USERS), patch.object(OutputTable, "replace", noting):
+        messages = rows_of(queries.publish_outbox(spark, folder, [AS_OF]))
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+    assert len(messages) == 2
+    assert messages == rows_of(queries.publish_outbox(spark, folder, [AS_OF]))
