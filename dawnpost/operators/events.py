@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dawnpost.functions.columns import computed_once
 from dawnpost.functions.instants import from_local, known_zone, parse_date, parse_instant, seconds
-from dawnpost.skew import top_per_key
+from dawnpost.skew import census, dealt, merge_by_key, set_apart, top_per_key
 from dawnpost.sources.tables import Tables
 
 EVENT_KEY = ["user_id", "calendar_id", "event_id"]
@@ -99,32 +99,53 @@ def upcoming_events(
     return top_per_key(ahead, ["user_id", "calendar_id"], ["start_utc", "event_id"], count)
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
+def dedupe_events(events: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """One subscribed event per user, start and summary; `n_copies` counts those merged into it.
 
     The one from the calendar that the user lists first survives. Events without a start drop out.
+    `n_tasks` tasks share the work, or else as many as Spark chooses.
     """
-    survivor = F.min(F.struct("source_pos", "event_id", "calendar_id", "all_day"))
-    return (
-        events.where(F.col("start_utc").isNotNull())
-        .groupBy("user_id", "start_utc", "summary")
-        .agg(survivor.alias("kept"), F.count("*").alias("n_copies"))
-        .select(
-            "user_id",
-            "kept.calendar_id",
-            "kept.event_id",
-            "kept.source_pos",
-            "start_utc",
-            "kept.all_day",
-            "summary",
-            "n_copies",
-        )
+    return merge_by_key(
+        events.where(F.col("start_utc").isNotNull()),
+        ["user_id", "start_utc", "summary"],
+        n_tasks,
+        kept=(F.min, F.struct("source_pos", "event_id", "calendar_id", "all_day")),
+        n_copies=(F.sum, F.lit(1)),
+    ).select(
+        "user_id",
+        "kept.calendar_id",
+        "kept.event_id",
+        "kept.source_pos",
+        "start_utc",
+        "kept.all_day",
+        "summary",
+        "n_copies",
     )
 
 
+def event_history(tables: Tables) -> DataFrame:
+    """`dedupe_events` of the subscribed events of all time. More events make more tasks.
+
+    The events of ordinary users are dealt by calendar to lose their repeats and to meet their
+    subscriptions, and then by user to be merged. Those of busy users are spread one by one.
+    """
+    busy, small_tasks, large_tasks = census(tables.calendar_events, ["user_id"], 1)
+    small, large = set_apart(tables.calendar_events, busy)
+    small = dealt(small, ["user_id", "calendar_id"], small_tasks)
+    small = subscribed_events(tables.replacing(calendar_events=small))
+    history = dedupe_events(dealt(small, ["user_id"], small_tasks))
+    if large is None:
+        return history
+    large = dealt(merge_by_key(large, large.columns, large_tasks), EVENT_KEY, large_tasks)
+    # The subscriptions of a few users can be broadcast, which saves sorting their calendars.
+    _, subscriptions = set_apart(tables.subscriptions, busy)
+    large = subscribed_events(tables.replacing(calendar_events=large, subscriptions=subscriptions))
+    return history.unionByName(dedupe_events(large, large_tasks))
+
+
 def distinct_events(tables: Tables) -> DataFrame:
     """Every user's subscribed events over all time, without duplicates."""
-    return dedupe_events(subscribed_events(tables)).drop("n_copies")
+    return event_history(tables).drop("n_copies")
 
 
 def timed_events(tables: Tables) -> DataFrame:

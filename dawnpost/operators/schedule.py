@@ -8,7 +8,7 @@ from dawnpost.functions.display import clock_24
 from dawnpost.functions.instants import iso_weekday, local_time, seconds
 from dawnpost.operators.days import with_local_date
 from dawnpost.operators.events import EVENT_KEY
-from dawnpost.skew import Walk, walk_groups
+from dawnpost.skew import Walk, merge_by_key, walk_groups
 
 
 def calendar_clashes(events: DataFrame, within_seconds: int = 1800) -> DataFrame:
@@ -35,12 +35,15 @@ def calendar_clashes(events: DataFrame, within_seconds: int = 1800) -> DataFrame
         rows = walk.before(rows, passed=(F.sum, is_start.cast("long")), previous=(F.max, start))
         rows = walk.after(rows, following=(F.min, start))
         nearest = F.least(start - F.col("previous"), F.col("following") - start)
-        return rows.groupBy(*EVENT_KEY).agg(
-            F.max(start).alias("start_utc"),
-            F.max("summary").alias("summary"),
-            (F.sum(edge * F.col("passed")) - 1).alias("n_clashes"),
-            F.min(nearest).cast("long").alias("nearest_seconds"),
-        )
+        return merge_by_key(
+            rows,
+            EVENT_KEY,
+            walk.n_tasks,
+            start_utc=(F.max, start),
+            summary=(F.max, F.col("summary")),
+            n_clashes=(F.sum, edge * F.col("passed")),
+            nearest_seconds=(F.min, nearest.cast("long")),
+        ).withColumn("n_clashes", F.col("n_clashes") - 1)
 
     # At one instant, neighbourhoods close before the starts and open after them.
     order = [moment, -edge, "calendar_id", "event_id"]

@@ -58,7 +58,7 @@ def upcoming_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's subscribed events over all time, one per start and title."""
-    return events.dedupe_events(events.subscribed_events(Tables(spark, data_dir)))
+    return events.event_history(Tables(spark, data_dir))
 
 
 def _events_near(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[DataFrame, Days]:

@@ -127,7 +127,7 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
-def _census(
+def census(
     rows: DataFrame, group: list[str], weight: int
 ) -> tuple[DataFrame | None, int | None, int | None]:
     """The large groups if there are any, and the `tasks_for` the small and for the large ones."""
@@ -141,10 +141,32 @@ def _census(
     return groups, tasks_for(rows.sparkSession, n_small), tasks_for(rows.sparkSession, n_large)
 
 
-def _dealt(rows: DataFrame, group: list[str], n_tasks: int | None) -> DataFrame:
+def dealt(rows: DataFrame, group: list[str], n_tasks: int | None) -> DataFrame:
+    """Hand each group whole to one of `n_tasks` tasks, or of as many as Spark chooses."""
     return rows.repartition(*group) if n_tasks is None else rows.repartition(n_tasks, *group)
 
 
+def merge_by_key(
+    rows: DataFrame, key: list[str], n_tasks: int | None, **aggregates: Aggregate
+) -> DataFrame:
+    """Each key once with its aggregates, shared among `n_tasks` tasks; if None, a plain grouping.
+
+    The rows that come from the same task are merged first, so a frequent key does no harm. Spark
+    would do that inside the task itself, and hold in memory however many keys it reads.
+    """
+    rows = rows.select(*key, *(value.alias(name) for name, (_, value) in aggregates.items()))
+    totals = [function(F.col(name)).alias(name) for name, (function, _) in aggregates.items()]
+
+    def merged(some: DataFrame, by: list[str]) -> DataFrame:
+        return some.groupBy(*by).agg(*totals) if totals else some.select(*by).distinct()
+
+    if n_tasks is None:
+        return merged(rows, key)
+    part = [*key, "_origin"]
+    parts = merged(dealt(rows.withColumn("_origin", F.spark_partition_id()), part, n_tasks), part)
+    return merged(dealt(parts, key, n_tasks), key)
+
+
 def in_ranges(
     rows: DataFrame, group: list[str], order: Order, n_ranges: int | None = None
 ) -> DataFrame:
@@ -247,9 +269,9 @@ def walk_groups(
     `group` and further columns needs no more shuffles. `rows` is read once more to count groups,
     so checkpoint it if it is costly. A bulky row counts as `row_weight` ordinary ones.
     """
-    groups, small_tasks, large_tasks = _census(rows, group, row_weight)
+    groups, small_tasks, large_tasks = census(rows, group, row_weight)
     small, large = set_apart(rows, groups)
-    small = _dealt(small, group, small_tasks).distinct()
+    small = dealt(small, group, small_tasks).distinct()
     large = None if large is None else large.distinct()
     return walk_apart(small, large, group, order, work, large_tasks)
 
@@ -277,9 +299,9 @@ def by_user(records: DataFrame, work: Callable[[DataFrame, DataFrame], DataFrame
     The records of ordinary users are dealt by user first, so that all groupings and windows within
     a user share that one shuffle. `work` also gets its records undealt, as `sources` to count.
     """
-    busy, n_tasks, _ = _census(records, ["user_id"], 1)
+    busy, n_tasks, _ = census(records, ["user_id"], 1)
     small, large = set_apart(records, busy)
-    result = work(_dealt(small, ["user_id"], n_tasks), small)
+    result = work(dealt(small, ["user_id"], n_tasks), small)
     return result if large is None else result.unionByName(work(large, large))
 
 

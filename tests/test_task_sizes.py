@@ -1,5 +1,6 @@
 """More rows make more tasks of ordered work, not larger ones."""
 
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,8 @@ from dawnpost import skew
 from dawnpost.functions.instants import instant, seconds
 from dawnpost.operators import attribution, schedule, sessions
 from dawnpost.plans.defaults import AS_OF
-from tests.support import rows_of, settings
+from dawnpost.plans.events import queries
+from tests.support import rows_of, settings, write_tables
 
 N_USERS, ROWS_PER_USER, TASK_ROWS = 600, 4, 100
 
@@ -34,6 +36,26 @@ def log(spark):
     )
 
 
+@pytest.fixture(params=[N_USERS, 1], ids=["ordinary users", "one busy user"])
+def calendar_dir(spark, tmp_path, request):
+    """Meetings come in pairs a minute apart. Each is in two calendars, and stored twice in both."""
+    users, calendars = range(request.param), [("a", 0), ("b", 1)]
+    starts = [AS_OF + timedelta(hours=n // 2, minutes=n % 2) for n in range(1200 // len(users))]
+    events = [
+        (user, name, f"{name}{n}", "Meeting", {"date_time": f"{start.isoformat()}Z"}, "UTC")
+        for user in users
+        for name, _ in calendars
+        for n, start in enumerate(starts)
+    ]
+    with settings(spark, {skew.GROUP_ROWS_SETTING: "50"}):
+        yield write_tables(
+            tmp_path,
+            subscriptions=[(user, name, pos) for user in users for name, pos in calendars],
+            calendars=[(user, name, name, pos) for user in users for name, pos in calendars],
+            calendar_events=events * 2,
+        )
+
+
 def assert_tasks_are_bounded(rows):
     sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(size for _, size in sizes.collect()) <= 3 * TASK_ROWS
@@ -69,6 +91,28 @@ def test_clashes(log, walks):
     assert_tasks_are_bounded(walks.call_args.args[0])
 
 
+def test_merging_stored_events(spark, calendar_dir, walks):
+    merged = queries.dedupe_events(spark, calendar_dir)
+    assert rows_of(merged, "calendar_id", "n_copies") == [("a", 2)] * 1200
+    assert_tasks_are_bounded(merged)
+
+
+def test_clashes_of_stored_events(spark, calendar_dir, walks):
+    with patch.object(schedule, "calendar_clashes", wraps=schedule.calendar_clashes) as calls:
+        found = queries.calendar_clashes(spark, calendar_dir).checkpoint()
+    assert rows_of(found, "calendar_id", "n_clashes", "nearest_seconds") == [("a", 1, 60)] * 1200
+    assert_tasks_are_bounded(calls.call_args.args[0])
+    assert_tasks_are_bounded(found)
+
+
+def test_merging_a_frequent_key_and_a_null_one(spark):
+    number = F.col("id")
+    rows = spark.range(900, numPartitions=3).withColumn("key", F.when(number >= 10, 1))
+    merged = skew.merge_by_key(rows, ["key"], 5, n=(F.sum, F.lit(1)), last=(F.max, number))
+    assert rows_of(merged) == [(None, 10, 9), (1, 890, 899)]
+    assert rows_of(skew.merge_by_key(rows, ["key"], 5)) == [(None,), (1,)]
+
+
 def test_switches(log, walks):
     found = rows_of(sessions.activity_switches(log), "from_activity", "n_switches", "n_users")
     assert found == [("a", 2 * N_USERS, N_USERS), ("b", N_USERS, N_USERS)]
