@@ -7,7 +7,7 @@ from dawnpost import scratch
 from dawnpost.functions.columns import total_or_null
 from dawnpost.functions.instants import seconds
 from dawnpost.operators.activity import never, span_end, span_rows, top_activity
-from dawnpost.skew import Walk, lookup, walk_groups
+from dawnpost.skew import Walk, lookup, merge_by_key, walk_groups
 
 LONGEST_PAUSE_SECONDS = 300
 
@@ -83,13 +83,12 @@ def activity_switches(activity_log: DataFrame) -> DataFrame:
     def per_user(spans: DataFrame, walk: Walk) -> DataFrame:
         last = F.col("last")
         latest_start = last["end_utc"] + seconds(LONGEST_PAUSE_SECONDS)
-        return (
+        turns = (
             walk.before(spans, last=(F.max, F.struct(*_SPAN_ORDER, span_end().alias("end_utc"))))
             .where((last["activity"] != F.col("activity")) & (F.col("ts_utc") <= latest_start))
             .withColumns({"from_activity": last["activity"], "to_activity": F.col("activity")})
-            .groupBy("user_id", *pair)
-            .count()
         )
+        return merge_by_key(turns, ["user_id", *pair], walk.n_tasks, count=(F.sum, F.lit(1)))
 
     switches = scratch.checkpoint(
         walk_groups(span_rows(activity_log), ["user_id"], _SPAN_ORDER, per_user)

@@ -272,7 +272,7 @@ def walk_groups(
     groups, small_tasks, large_tasks = census(rows, group, row_weight)
     small, large = set_apart(rows, groups)
     small = dealt(small, group, small_tasks).distinct()
-    large = None if large is None else large.distinct()
+    large = None if large is None else merge_by_key(large, large.columns, large_tasks)
     return walk_apart(small, large, group, order, work, large_tasks)
 
 

@@ -36,6 +36,19 @@ def log(spark):
     )
 
 
+@pytest.fixture
+def busy_log(spark):
+    """One user turns between a and b every minute, and each of the 1200 spans is sent twice."""
+    turn = F.col("id") % 1200
+    with settings(spark, {skew.GROUP_ROWS_SETTING: "50"}):
+        yield spark.range(2400, numPartitions=2).select(
+            F.floor(F.col("id") / 2400).alias("user_id"),
+            (instant(AS_OF) + seconds(turn * 60)).alias("ts_utc"),
+            F.when(turn % 2 == 0, "a").otherwise("b").alias("activity"),
+            F.lit(60).cast("long").alias("seconds"),
+        )
+
+
 @pytest.fixture(params=[N_USERS, 1], ids=["ordinary users", "one busy user"])
 def calendar_dir(spark, tmp_path, request):
     """Meetings come in pairs a minute apart. Each is in two calendars, and stored twice in both."""
@@ -119,6 +132,12 @@ def test_switches(log, walks):
     assert_tasks_are_bounded(walks.call_args.args[0])
 
 
+def test_switches_of_a_busy_user(busy_log, walks):
+    found = rows_of(sessions.activity_switches(busy_log), "from_activity", "n_switches", "n_users")
+    assert found == [("a", 600, 1), ("b", 599, 1)]
+    assert_tasks_are_bounded(walks.call_args.args[1])
+
+
 def test_completion_context(spark, log, walks):
     done = spark.range(N_USERS).select(
         F.col("id").alias("user_id"),
