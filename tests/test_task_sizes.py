@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from dawnpost import skew
+from dawnpost import scratch, skew
 from dawnpost.functions.instants import instant, seconds
 from dawnpost.operators import attribution, schedule, sessions
 from dawnpost.plans.defaults import AS_OF
@@ -41,12 +41,13 @@ def busy_log(spark):
     """One user turns between a and b every minute, and each of the 1200 spans is sent twice."""
     turn = F.col("id") % 1200
     with settings(spark, {skew.GROUP_ROWS_SETTING: "50"}):
-        yield spark.range(2400, numPartitions=2).select(
+        spans = spark.range(2400, numPartitions=2).select(
             F.floor(F.col("id") / 2400).alias("user_id"),
             (instant(AS_OF) + seconds(turn * 60)).alias("ts_utc"),
             F.when(turn % 2 == 0, "a").otherwise("b").alias("activity"),
             F.lit(60).cast("long").alias("seconds"),
         )
+        yield scratch.stage(spans)
 
 
 @pytest.fixture(params=[N_USERS, 1], ids=["ordinary users", "one busy user"])
@@ -147,3 +148,15 @@ def test_completion_context(spark, log, walks):
     found = rows_of(attribution.completion_context(done, log), "activity", "still_running")
     assert found == [("b", True)] * N_USERS
     assert_tasks_are_bounded(walks.call_args.args[0])
+
+
+def test_completion_context_of_a_busy_user(spark, busy_log, walks):
+    number = F.col("id") % 100
+    done = spark.range(200).select(
+        F.floor(F.col("id") / 200).alias("user_id"),
+        number.alias("completion_id"),
+        (instant(AS_OF) + seconds(number * 660 + 30)).alias("completed_utc"),
+    )
+    found = rows_of(attribution.completion_context(done, busy_log), "completion_id", "activity")
+    assert found == [(n, "ab"[n % 2]) for n in range(100)]
+    assert_tasks_are_bounded(walks.call_args.args[1])
