@@ -31,9 +31,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, settings: dict[str, str] = RUNTIME_SETTINGS) -> SparkSession:
     """Apply the runtime settings for which the session's owner has made no choice."""
-    for key, value in RUNTIME_SETTINGS.items():
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

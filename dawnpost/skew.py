@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from dawnpost import scratch
+from dawnpost.session import prepare
 
 # The most rows of one group that a single task is given.
 GROUP_ROWS_SETTING = "spark.dawnpost.groupRows"
@@ -29,6 +30,9 @@ TASK_ROWS_SETTING = "spark.dawnpost.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 # Ranges reach their tasks by hash. Several to a task keep the loads even.
 _RANGES_PER_TASK = 4
+# A scan that deals its rows to hundreds of tasks holds them all to sort them. A stored span takes
+# about ten bytes, so Spark's usual 128 MB a task would be some 13 million rows.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 Order = Sequence[Column | str]
 # F.sum, F.min or F.max, and the value it is taken of.
@@ -130,7 +134,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
 def census(
     rows: DataFrame, group: list[str], weight: int
 ) -> tuple[DataFrame | None, int | None, int | None]:
-    """The large groups if there are any, and the `tasks_for` the small and for the large ones."""
+    """The large groups if there are any, and the `tasks_for` the small and for the large ones.
+
+    The scans that feed those tasks are kept small too, unless the session has chosen their size.
+    """
+    prepare(rows.sparkSession, _SMALL_SCANS)
     # All small groups are added up in one row, whose `large` is null.
     large = F.when(F.col("size") > _group_limit(rows), F.struct(*group)).alias("large")
     sizes = _sizes(rows, group, weight).groupBy(large).agg(F.sum("size").alias("size"))

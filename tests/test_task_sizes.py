@@ -3,15 +3,17 @@
 from datetime import timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dawnpost import scratch, skew
 from dawnpost.functions.instants import instant, seconds
 from dawnpost.operators import attribution, schedule, sessions
+from dawnpost.plans.activity.queries import completion_context
 from dawnpost.plans.defaults import AS_OF
 from dawnpost.plans.events import queries
-from tests.support import rows_of, settings, write_tables
+from tests.support import arrow_table, rows_of, settings, write_tables
 
 N_USERS, ROWS_PER_USER, TASK_ROWS = 600, 4, 100
 
@@ -160,3 +162,31 @@ def test_completion_context_of_a_busy_user(spark, busy_log, walks):
     found = rows_of(attribution.completion_context(done, busy_log), "completion_id", "activity")
     assert found == [(n, "ab"[n % 2]) for n in range(100)]
     assert_tasks_are_bounded(walks.call_args.args[1])
+
+
+@pytest.mark.parametrize("n_spans", [24_000, 72_000])
+def test_a_longer_log_is_scanned_in_more_tasks(spark, tmp_path, n_spans):
+    users, name = range(N_USERS), "a" * 1000
+    starts = [AS_OF - timedelta(minutes=n) for n in range(n_spans // N_USERS)]
+    spans = arrow_table("activity_log", [(user, at, name, 60) for at in starts for user in users])
+    done = [{"user_id": user, "completion_id": user, "completed_utc": AS_OF} for user in users]
+    folder = write_tables(tmp_path, completions=done)
+    # Stored plainly, each row group takes a megabyte.
+    plain = {"row_group_size": 1000, "compression": "none", "use_dictionary": False}
+    pq.write_table(spans, f"{folder}/activity_log.parquet", **plain)
+
+    # As with a table that dwarfs its cluster, no file is split just to keep cores busy.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    with patch.object(skew, "dealt", wraps=skew.dealt) as shuffles:
+        context = completion_context(session, folder)
+    found = rows_of(context, "user_id", "activity", "activity_start_utc", "still_running")
+    assert found == [(user, name, AS_OF, True) for user in users]
+    scans = shuffles.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in scans.collect()) <= 18_000
+
+
+def test_a_walk_keeps_the_scan_size_that_the_session_chose(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64m"}):
+        skew.walk_groups(spark.range(3), ["id"], ["id"], lambda rows, _: rows)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
